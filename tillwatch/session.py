@@ -1,12 +1,15 @@
-"""A Spark session for the command line. The library itself works with whatever session it is given."""
+"""Spark sessions and their settings. The library works with whatever session it is given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the call site of every column expression costs more than planning these jobs does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -14,3 +17,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("tillwatch").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Use a tuning setting for the length of the block, unless the session has a value of its own for it."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.schema import require_columns
+from tillwatch.session import preferring
 from tillwatch.sources import files
 from tillwatch.sources.scratch import scratch_path
 
 Steps = Collection[int | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 class IncompleteGoldError(RuntimeError):
@@ -32,13 +35,15 @@ def _journal_path(path: str) -> str:
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
     """Read gold from one Parquet file or a partitioned folder, checking that it is complete and has scores and labels."""
     journal = files.read_note(spark, _journal_path(path))
-    if journal is None:
-        gold = spark.read.parquet(path)
-    elif journal.get("complete"):
-        schema = StructType.fromJson(journal["schema"])
-        gold = spark.read.schema(schema).parquet(path).select(schema.fieldNames())
-    else:
+    if journal is not None and not journal.get("complete"):
         raise IncompleteGoldError(f"the last write to {path} did not finish; run it again")
+    # Left alone, Spark starts one task for each hour's folder just to list it.
+    with preferring(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        if journal is None:
+            gold = spark.read.parquet(path)
+        else:
+            schema = StructType.fromJson(journal["schema"])
+            gold = spark.read.schema(schema).parquet(path).select(schema.fieldNames())
     return require_columns(gold, "score", "isFraud", source=path)
 
 
@@ -65,7 +70,9 @@ def writing_gold(spark: SparkSession, path: str, schema: StructType, **redo: Any
 def write_partitions(scored: DataFrame, path: str, keep_others: bool = False) -> None:
     """Write one folder per step. Rebalancing gives a quiet hour one file and spreads a busy one over many tasks."""
     writer = scored.hint("rebalance", "step").write.mode("overwrite").partitionBy("step")
-    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
+    # Small hours cost by the file rather than by the byte, so they must not all be merged into one task.
+    with preferring(scored.sparkSession, _SMALLEST_TASK, "1k"):
+        writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
 
 
 def write_gold(scored: DataFrame, path: str) -> None:
