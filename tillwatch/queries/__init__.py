@@ -6,9 +6,34 @@ The folder holds ``payments``, ``payment_lines``, ``payment_feed``, ``scored_pay
 Beside the functions lie ``.sql`` files that state the same results in plain DuckDB SQL; the tests compare the two.
 """
 
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
+from importlib import import_module
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Query]:
+    """Every query of this package by name."""
+    modules = [import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in modules
+        if hasattr(module, "__path__")
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def sql_names() -> set[str]:
+    """The names of all ``.sql`` files: those of whole queries, and the parts that they share."""
+    return {path.stem for path in Path(__file__).parent.glob("*/*.sql")}
+
 
 def sql_for(name: str) -> str:
     """The SQL in the file ``<name>.sql``, with each ``{{other}}`` replaced by the SQL of that name."""
