@@ -8,6 +8,7 @@ They read their input more than once, so give them stored or checkpointed rows.
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -17,15 +18,47 @@ from pyspark.sql import functions as F
 
 SLICE = "_slice"
 
-# A slice is the share of the rows that is safe to give to one task.
+# A slice is the share of the rows that is safe to give to one task. A sample holds at most
+# MAX_SLICES * SAMPLES_PER_SLICE rows of a few numbers each, which is about four million.
 ROWS_PER_SLICE = 100_000
 MIN_SLICES = 64
-MAX_SLICES = 32_768
+MAX_SLICES = 131_072
 SAMPLES_PER_SLICE = 32
 
 MAX_BROADCAST_ROWS = 100_000
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``columns`` that fill a slice or more, by their hashes, and the slices that the largest fills."""
+
+    columns: Sequence[str]
+    hashes: Sequence[int]
+    slices: int
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def contain_row(self) -> Column:
+        """Whether the row's key is one of them."""
+        listed = ", ".join(f"{value}L" for value in self.hashes)
+        return F.expr(f"{_key_hash(self.columns)} IN ({listed})" if self else "false")
+
+    def salt(self, spread_by: str) -> Column:
+        """A number that deals the rows of a hot key out by the column ``spread_by``; 0 for all other rows."""
+        return F.when(self.contain_row(), F.pmod(F.hash(spread_by), F.lit(self.slices))).otherwise(0)
+
+    def salts(self) -> Column:
+        """An array of all the salts that rows of this key can get."""
+        return F.sequence(F.lit(0), F.when(self.contain_row(), self.slices - 1).otherwise(0))
+
+
+def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
+    """The hot values of each of several keys, all from one sample."""
+    sample = _sample(rows.selectExpr(*(f"{_key_hash(key)} AS key_{index}" for index, key in enumerate(keys))))
+    return [_hot_in(sample[name], key) for name, key in zip(sample, keys, strict=True)]
+
+
 def with_bucket(rows: DataFrame, name: str, value: Column, cuts: Iterable[float]) -> DataFrame:
     """Add the column ``name``: how many of the distinct, finite ``cuts`` are at or below ``value``."""
     # Adding zero turns -0.0 into 0.0, which a binary search would otherwise tell apart.
@@ -42,48 +75,70 @@ def isolating_cuts(values: Sequence[float]) -> list[float]:
     return [*values, *np.nextafter(values, np.inf)]
 
 
-def with_slices(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
-    """Add ``_slice``, which never falls along ``order`` and cuts each large group into pieces of one task's size.
+@dataclass(frozen=True)
+class Slicing:
+    """A numbering that never falls along an order and cuts each large group into pieces of one task's size.
 
     A group that is small enough stays whole, in slice 0. A larger one is cut along the first order column, and a
-    value of that column that is itself too frequent is cut along the second. Both must be non-null numbers, and
-    the first must fit a double exactly. Negate a column to sort it in descending order.
+    value of that column that is itself too frequent is cut along the second.
     """
-    group = _key_hash(by)
-    lead = order[0].cast("double") + 0.0
-    tie = order[1].cast("double") if len(order) > 1 else F.lit(0.0)
-    sample = _sample(rows.select(group.alias("group"), lead.alias("lead"), tie.alias("tie")))
-
-    large_groups = _frequent(sample["group"]).index.tolist()
-    sample = sample[sample["group"].isin(large_groups)]
-    crowded = _frequent(sample["lead"]).index.tolist() if len(order) > 1 else []
-    lead_cuts = _even_cuts(sample["lead"]) + isolating_cuts(crowded)
-    tie_cuts = _even_cuts(sample["tie"][sample["lead"].isin(crowded)])
-
-    bucketed = with_bucket(with_bucket(rows, "_lead", lead, lead_cuts), "_tie", tie, tie_cuts)
-    within_value = F.when(lead.isin(crowded), F.col("_tie")).otherwise(0)
-    number = 1 + F.col("_lead").cast("long") * (len(tie_cuts) + 1) + within_value
-    return bucketed.withColumn(SLICE, F.when(group.isin(large_groups), number).otherwise(0)).drop("_lead", "_tie")
-
-
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, sample_from: DataFrame | None = None
-) -> DataFrame:
+
+    large_groups: HotKeys
+    lead: Column
+    lead_cuts: Sequence[float]
+    crowded_leads: Sequence[float]
+    tie: Column
+    tie_cuts: Sequence[float]
+
+    @classmethod
+    def of(cls, rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> "Slicing":
+        """Choose the cuts from a sample.
+
+        The first two order columns must be non-null numbers, and where there is a second, the first must fit a
+        double exactly. Negate a column to sort it in descending order.
+        """
+        lead = order[0].cast("double") + 0.0
+        tie = order[1].cast("double") if len(order) > 1 else F.lit(0.0)
+        sample = _sample(rows.select(F.expr(_key_hash(by)), lead, tie).toDF("group", "lead", "tie"))
+        large_groups = _hot_in(sample["group"], by)
+        sample = sample[sample["group"].isin(large_groups.hashes)]
+        crowded = _frequent(sample["lead"]).index.tolist() if len(order) > 1 else []
+        lead_cuts = _even_cuts(sample["lead"]) + isolating_cuts(crowded)
+        return cls(large_groups, lead, lead_cuts, crowded, tie, _even_cuts(sample["tie"][sample["lead"].isin(crowded)]))
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add each row's number as ``_slice``."""
+        rows = with_bucket(rows, "_lead", self.lead, self.lead_cuts)
+        number = F.expr(f"1 + _lead * {len(self.tie_cuts) + 1}L")
+        if self.tie_cuts:
+            rows = with_bucket(rows, "_tie", self.tie, self.tie_cuts)
+            number += F.when(self.lead.isin(self.crowded_leads), F.col("_tie")).otherwise(0)
+        return rows.withColumn(SLICE, F.when(self.large_groups.contain_row(), number).otherwise(0)).drop("_lead", "_tie")
+
+
+def with_slices(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``_slice`` by a ``Slicing`` of the rows themselves."""
+    return Slicing.of(rows, order, by).apply(rows)
+
+
+def join_on_values(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which null is a key like any other. The keys of ``rows`` are kept."""
+    renamed = {name: f"_other_{name}" for name in keys}
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `{twin}`" for name, twin in renamed.items()))
+    return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str] | HotKeys, spread_by: str) -> DataFrame:
     """Left-join ``table``, which has at most one row per key, to ``rows``. Null keys match each other.
 
     Rows of a hot key are salted by the column ``spread_by``, and only those keys are repeated in ``table``.
-    ``sample_from`` is a cheaper frame with the same keys to find them in.
+    ``key`` names the columns, or gives them with their hot values where these are already known.
     """
-    key = _key_hash(keys)
-    hot = _frequent(_sample((rows if sample_from is None else sample_from).select(key.alias("key")))["key"])
-    if len(hot):
-        salts = F.when(key.isin(hot.index.tolist()), int(hot.max()) // SAMPLES_PER_SLICE).otherwise(1)
-        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        keys = [*keys, "_salt"]
-    renamed = {name: f"_looked_up_{name}" for name in keys}
-    condition = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), condition, "left").drop("_salt", *renamed.values())
+    (hot,) = [key] if isinstance(key, HotKeys) else hot_keys(rows, key)
+    if not hot:
+        return join_on_values(rows, table, hot.columns, "left")
+    salted, repeated = rows.withColumn("_salt", hot.salt(spread_by)), table.withColumn("_salt", F.explode(hot.salts()))
+    return join_on_values(salted, repeated, [*hot.columns, "_salt"], "left").drop("_salt")
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -94,12 +149,12 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
+def _key_hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{name}`' for name in columns)})" if columns else "0L"
 
 
 def _sample(rows: DataFrame) -> pd.DataFrame:
-    """About ``SAMPLES_PER_SLICE`` rows per slice, and so never much more than a million."""
+    """About ``SAMPLES_PER_SLICE`` rows per slice."""
     total = rows.count()
     slices = min(max(total // ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
     fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1))
@@ -112,5 +167,10 @@ def _frequent(sampled: pd.Series) -> pd.Series:
     return counts[counts >= SAMPLES_PER_SLICE]
 
 
+def _hot_in(sampled_hashes: pd.Series, columns: Sequence[str]) -> HotKeys:
+    counts = _frequent(sampled_hashes)
+    return HotKeys(columns, counts.index.tolist(), max(counts.tolist(), default=SAMPLES_PER_SLICE) // SAMPLES_PER_SLICE)
+
+
 def _even_cuts(sampled: pd.Series) -> list[float]:
     return np.sort(sampled.to_numpy())[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE].tolist()

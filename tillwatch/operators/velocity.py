@@ -1,8 +1,10 @@
 """Velocity: how active an account was over the trailing day, week and month.
 
-Payments are first summed per account and hour, which combines on the map side. A window over an account then sees
-one row per active hour, however many payments the account has. All ranges include both ends, and an account's
-payments without a step see only each other.
+All ranges include both ends, and an account's payments without a step see only each other.
+
+Per payment, velocity takes one shuffle of the ledger for each side and no join. An ordinary account is one window
+partition. A busy one is cut into pieces of an hour or less: the pieces are summed on the map side, a window over
+those sums gives the measures, and each piece gets them as one extra opening row.
 """
 
 from collections.abc import Sequence
@@ -12,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
 from tillwatch.functions.periods import DAY, MONTH, WEEK, long_step
-from tillwatch.operators.running import running_totals
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.skew import SLICE, HotKeys, Slicing, hot_keys, join_on_values
 from tillwatch.schema import SIDES, VELOCITY_FEATURES, velocity_names
 
 # Each measure's aggregate, the hourly total that it is applied to, and how many steps it looks back.
@@ -25,6 +26,9 @@ MEASURES = {
 }
 LOOKBACK = max(reach for _, _, reach in MEASURES.values())
 
+_HOURLY_TOTALS = tuple(total for _, total, _ in MEASURES.values())
+_WANTED = "_wanted"
+
 
 def account_entries(payments: DataFrame, *columns: str) -> DataFrame:
     """Two rows per payment, with ``side``, that side's ``account`` and the given columns."""
@@ -44,10 +48,15 @@ def merged_totals() -> dict[str, Column]:
     return {total: fold(total) for fold, total, _ in MEASURES.values()}
 
 
-def trailing_measures(keys: Sequence[str], through: int = 0) -> list[Column]:
-    """The four measures as windows over hourly totals, ending ``through`` steps after the row's own."""
+def trailing_measures(
+    keys: Sequence[Column | str], inputs: Sequence[str] = _HOURLY_TOTALS, through: int = 0
+) -> list[Column]:
+    """The four measures as windows over their four ``inputs``, ending ``through`` steps after the row's own."""
     by_step = Window.partitionBy(*keys).orderBy(long_step())
-    return [fold(total).over(by_step.rangeBetween(-reach, through)) for fold, total, reach in MEASURES.values()]
+    return [
+        fold(name).over(by_step.rangeBetween(-reach, through))
+        for (fold, _, reach), name in zip(MEASURES.values(), inputs, strict=True)
+    ]
 
 
 def measures_as_of(step: Column, where: Column | None = None) -> list[Column]:
@@ -71,41 +80,74 @@ def named(columns: Sequence[Column], names: Sequence[str]) -> list[Column]:
     return [column.alias(name) for column, name in zip(columns, names, strict=True)]
 
 
+def own_measures(where: Column | None = None) -> list[Column]:
+    """The four measures of a single payment, or nulls if it does not meet the condition."""
+    own = [F.lit(1) if total == "payments" else F.col("amount") for _, total, _ in MEASURES.values()]
+    return own if where is None else [F.when(where, measure) for measure in own]
+
+
 def with_velocity(payments: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Add the eight velocity features, in which all payments of the same hour count.
 
     ``history`` is the ledger to look back into where ``payments`` is only a part of it; it must include them.
     """
-    enriched = payments
+    ledger = payments if history is None else history
+    found = iter(hot_keys(ledger, *(key for account in SIDES.values() for key in ([account], [account, "step"]))))
+    enriched = payments.withColumn(_WANTED, F.lit(True))
     for side, account in SIDES.items():
-        hours = hourly_totals(payments if history is None else history, [account])
-        if history is not None:
-            wanted = payments.select(F.col(account).alias("wanted")).distinct()
-            hours = hours.join(wanted, F.col(account).eqNullSafe(F.col("wanted")), "semi")
-        trailing = hours.select(account, "step", *named(trailing_measures([account]), velocity_names(side)))
-        enriched = lookup(enriched, trailing, [account, "step"], spread_by="txn_id", sample_from=payments)
-    return enriched
+        busy_accounts, busy_hours, names = next(found), next(found), velocity_names(side)
+        busy, salt = busy_accounts.contain_row(), busy_hours.salt("txn_id")
+        own = named(own_measures(~busy), names)
+        if history is None:
+            rows = enriched.select("*", *own, salt.alias(SLICE))
+        else:
+            context = join_on_values(history.where(~busy), payments.where(~busy).select(account), [account], "semi")
+            rows = _stack(enriched.withColumn(SLICE, salt), context.select(account, "step", *own, F.lit(0).alias(SLICE)))
+        if busy_accounts:
+            pieces = hourly_totals(ledger.where(busy).withColumn(SLICE, salt), [account, SLICE])
+            rows = _stack(rows, pieces.select(account, "step", SLICE, *named(trailing_measures([account]), names)))
+        measures = trailing_measures(_piece(busy_accounts), names)
+        enriched = rows.withColumns(dict(zip(names, measures, strict=True))).where(_WANTED).drop(SLICE)
+    return enriched.drop(_WANTED)
 
 
 def point_in_time_velocity(payments: DataFrame) -> DataFrame:
     """Velocity without look-ahead: of a payment's own hour, only payments up to its ``txn_id`` count."""
-    hour = ["side", "account", "step"]
-    entries = account_entries(payments, "txn_id", "step", "amount")
-    amount = F.col("amount")
-    own_hour = running_totals(
-        entries,
-        [F.col("txn_id")],
-        {"payments": (F.sum, F.lit(1)), "amount_sum": (F.sum, amount), "amount_max": (F.max, amount)},
-        by=hour,
-    )
-    earlier_hours = hourly_totals(entries.where(filled("step")), ["side", "account"]).select(
-        *hour, *named(trailing_measures(["side", "account"], through=-1), list(MEASURES))
-    )
-    measures = combine_measures(
-        [F.col(name) for name in MEASURES], [F.col(total) for _, total, _ in MEASURES.values()]
-    )
-    joined = lookup(own_hour, earlier_hours, hour, spread_by="txn_id", sample_from=entries)
-    return sides_to_columns(joined.select("txn_id", "step", "side", *named(measures, list(MEASURES))), "txn_id", "step")
+    enriched = payments.select("txn_id", "step", "amount", *SIDES.values())
+    for side, busy_accounts in zip(SIDES, hot_keys(payments, *([account] for account in SIDES.values())), strict=True):
+        account, names = SIDES[side], velocity_names(side)
+        rows = enriched.select("*", *named(own_measures(), names), F.lit(0).alias(SLICE))
+        if busy_accounts:
+            slicing = Slicing.of(payments, [F.col("txn_id")], by=[account, "step"])
+            pieces = hourly_totals(slicing.apply(payments.where(busy_accounts.contain_row())), [account, SLICE])
+            before = _measures_so_far([account], _HOURLY_TOTALS, SLICE, through=-1)
+            rows = _stack(slicing.apply(rows), pieces.select(account, "step", SLICE, *named(before, names)))
+        measures = _measures_so_far(_piece(busy_accounts), names, "txn_id")
+        enriched = (
+            rows.repartition(*_piece(busy_accounts))
+            .withColumns(dict(zip(names, measures, strict=True)))
+            .where(filled("txn_id"))
+            .drop(SLICE, account)
+        )
+    return enriched.drop("amount")
+
+
+def _piece(busy_accounts: HotKeys) -> list[Column | str]:
+    """The window partition of a row: its whole account, or a piece of one hour if the account is busy."""
+    hour = [F.when(busy_accounts.contain_row(), F.col("step")), SLICE] if busy_accounts else []
+    return [*busy_accounts.columns, *hour]
+
+
+def _stack(rows: DataFrame, more: DataFrame) -> DataFrame:
+    return rows.unionByName(more, allowMissingColumns=True)
+
+
+def _measures_so_far(keys: Sequence[Column | str], inputs: Sequence[str], order: str, through: int = 0) -> list[Column]:
+    """The four measures over earlier hours, and over the own hour in ``order`` up to ``through`` rows on."""
+    in_hour = Window.partitionBy(*keys, "step").orderBy(order).rowsBetween(Window.unboundedPreceding, through)
+    own_hour = [fold(name).over(in_hour) for (fold, _, _), name in zip(MEASURES.values(), inputs, strict=True)]
+    earlier = [F.when(filled("step"), measure) for measure in trailing_measures(keys, inputs, through=-1)]
+    return combine_measures(earlier, own_hour)
 
 
 def sides_to_columns(measures: DataFrame, *keys: str) -> DataFrame:
