@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
 from tillwatch.functions.periods import long_step
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.skew import hot_keys, lookup
 from tillwatch.operators.velocity import LOOKBACK
 from tillwatch.schema import SIDES
 
@@ -66,7 +66,7 @@ def reached_by(ledger: DataFrame, changed: DataFrame) -> DataFrame:
         )
         reached = F.when(undated, F.col("_undated")).otherwise(F.col("step").between(F.col("_from"), F.col("_to")))
         marked = (
-            lookup(marked, spans, [account], spread_by="txn_id", sample_from=nearby)
+            lookup(marked, spans, hot_keys(nearby, [account])[0], spread_by="txn_id")
             .withColumn("_reached", F.col("_reached") | reached)
             .drop("_from", "_to", "_undated")
         )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.payments import filled, flag
 from tillwatch.functions.periods import long_step
 from tillwatch.operators.running import with_previous
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.skew import hot_keys, lookup
 
 EARTH_RADIUS_KM = 6371.0
 AIRLINER_KMH = 900.0
@@ -46,7 +46,7 @@ def device_signals(sessions: DataFrame) -> DataFrame:
         (first_payments, ["nameOrig"]),
         (senders_so_far, ["device_id", "step"]),
     ):
-        enriched = lookup(enriched, table, keys, spread_by="txn_id", sample_from=known)
+        enriched = lookup(enriched, table, hot_keys(known, keys)[0], spread_by="txn_id")
     return enriched.select(
         "txn_id",
         flag((F.col("step") == F.col("first_use")) & (F.col("step") > F.col("first_payment"))).alias("new_device"),

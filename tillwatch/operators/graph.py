@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import amount_total, filled, is_fraud
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.skew import hot_keys, lookup
 from tillwatch.sources.scratch import stage
 
 # How many edges a task holds in memory at a time.
@@ -67,8 +67,9 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The distinct edges that remain between merged nodes, with neighbouring edges stored next to each other."""
-    moved = lookup(edges, merge.toDF("source", "one"), ["source"], spread_by="target")
-    moved = lookup(moved, merge.toDF("target", "other"), ["target"], spread_by="source", sample_from=edges)
+    sources, targets = hot_keys(edges, ["source"], ["target"])
+    moved = lookup(edges, merge.toDF("source", "one"), sources, spread_by="target")
+    moved = lookup(moved, merge.toDF("target", "other"), targets, spread_by="source")
     between = moved.where(F.col("one") != F.col("other"))
     ordered = between.select(F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target"))
     return ordered.distinct().orderBy("source", "target")
