@@ -54,6 +54,11 @@ def type_group() -> Column:
     return F.when(F.col("type").isin(*PAYMENT_TYPES), F.col("type")).otherwise("OTHER")
 
 
+def has_label() -> Column:
+    """Whether the payment is labelled as fraud or as no fraud."""
+    return F.col("isFraud").isin(0, 1)
+
+
 def is_fraud() -> Column:
     """Whether the payment is labelled as fraud; an unlabelled payment is not."""
     return F.col("isFraud").eqNullSafe(1)

@@ -75,7 +75,7 @@ class SigmoidMap:
 
     @classmethod
     def fit(cls, scored: DataFrame) -> "SigmoidMap":
-        """Maximise the labels' likelihood by Newton's method, with one aggregation over the distinct scores per step."""
+        """Maximise the labels' likelihood by Newton's method; each step is one aggregation of the distinct scores."""
         levels = checkpoint(score_levels(scored).select(_log_odds().alias("x"), "n", "frauds"))
         fraud_x = F.when(F.col("frauds") > 0, F.col("x"))
         other_x = F.when(F.col("frauds") < F.col("n"), F.col("x"))

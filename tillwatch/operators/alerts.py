@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.budgets import ALERT_QUANTILE
 from tillwatch.functions.payments import amount_total, filled, is_alert, is_fraud, label_total
 from tillwatch.functions.periods import day, long_step
+from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.operators.ranking import quantile, quantiles, with_rank
-from tillwatch.operators.skew import broadcast_if_small
 from tillwatch.sources.scratch import checkpoint
 from tillwatch.sources.tables import local_table
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions.periods import long_step
 from tillwatch.operators import velocity
 from tillwatch.operators.skew import SLICE, with_slices
+from tillwatch.operators.spans import Span
 from tillwatch.operators.velocity import LOOKBACK, MEASURES
-from tillwatch.sources.scratch import checkpoint
+from tillwatch.sources.scratch import stage
 
 _ACCOUNT = ["account", "side"]
 _ACCOUNT_SLICE = [*_ACCOUNT, SLICE]
@@ -24,9 +25,10 @@ def with_arrival_velocity(arrivals: DataFrame, history: DataFrame) -> DataFrame:
 
     Arrival order is ``received_at``, then ``delivery_id``. No arrival may be in ``history`` already.
     """
+    history = history.where(Span.of(arrivals, "step").widened(back=LOOKBACK).holds_row())
     timed = arrivals.withColumn("arrived", F.unix_micros("received_at"))
     entries = velocity.account_entries(timed, "txn_id", "arrived", "delivery_id", "step", "amount")
-    sliced = checkpoint(with_slices(entries, [F.col("arrived"), F.col("delivery_id")], _ACCOUNT))
+    sliced = stage(with_slices(entries, [F.col("arrived"), F.col("delivery_id")], _ACCOUNT))
 
     # What was known before the slice has no arrival time and so sorts first.
     so_far = (
@@ -86,7 +88,7 @@ def _known_before_slice(sliced: DataFrame, history: DataFrame) -> DataFrame:
         .select(*_ACCOUNT, F.explode(holds_for).alias(SLICE), "step", *velocity.merged_totals())
     )
     questions = asked.select(*_ACCOUNT_SLICE, "step", F.lit(True).alias("asked"))
-    measures = velocity.named(velocity.trailing_measures(_ACCOUNT_SLICE), list(MEASURES))
+    measures = velocity.named(velocity.trailing_measures(_ACCOUNT_SLICE), MEASURES)
     return (
         known.unionByName(questions, allowMissingColumns=True)
         .select(*_ACCOUNT_SLICE, F.col("step").alias("hour"), "asked", *measures)

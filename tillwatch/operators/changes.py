@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
 from tillwatch.functions.periods import long_step
-from tillwatch.operators.skew import hot_keys, lookup
+from tillwatch.operators.joins import lookup
+from tillwatch.operators.skew import hot_keys
+from tillwatch.operators.spans import Span
 from tillwatch.operators.velocity import LOOKBACK
 from tillwatch.schema import SIDES
 
@@ -36,37 +38,24 @@ def latest_rulings(verdicts: DataFrame) -> DataFrame:
     return one_per_payment(verdicts.where(filled("isFraud")), F.desc("decided_at"), F.desc("verdict_id"))
 
 
-def not_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is absent from ``stored``.
-
-    ``stored`` is first narrowed to the keys in question, so a small batch never shuffles a large table.
-    """
-    return rows.join(stored.select(key).join(rows.select(key), key, "semi"), key, "anti")
-
-
-def near_in_time(ledger: DataFrame, payments: DataFrame, back: int = 0, ahead: int = 0) -> DataFrame:
-    """The part of ``ledger`` within some steps of the span of ``payments``, as a filter that reaches the scan."""
-    first, last, undated = payments.agg(F.min("step"), F.max("step"), F.bool_or(F.col("step").isNull())).first()
-    in_span = F.lit(False) if first is None else F.col("step").between(first - back, last + ahead)
-    return ledger.where(in_span | F.col("step").isNull() if undated else in_span)
-
-
 def reached_by(ledger: DataFrame, changed: DataFrame) -> DataFrame:
     """The payments of ``ledger`` whose velocity may depend on one of the ``changed`` payments.
 
     These share a sender or receiver with a change and lie between that account's first change and one lookback
     after its last.
     """
-    nearby = near_in_time(ledger, changed, ahead=LOOKBACK)
-    marked = nearby.withColumn("_reached", F.lit(False))
+    nearby = ledger.where(Span.of(changed, "step").widened(ahead=LOOKBACK).holds_row())
     undated = F.col("step").isNull()
-    for account in SIDES.values():
-        spans = changed.groupBy(account).agg(
-            F.min("step").alias("_from"), F.max(long_step() + LOOKBACK).alias("_to"), F.bool_or(undated).alias("_undated")
+    reached = F.when(undated, F.col("_undated")).otherwise(F.col("step").between(F.col("_from"), F.col("_to")))
+    marked = nearby.withColumn("_reached", F.lit(False))
+    for account in hot_keys(nearby, *([name] for name in SIDES.values())):
+        reach = changed.groupBy(*account.columns).agg(
+            F.min("step").alias("_from"),
+            F.max(long_step() + LOOKBACK).alias("_to"),
+            F.bool_or(undated).alias("_undated"),
         )
-        reached = F.when(undated, F.col("_undated")).otherwise(F.col("step").between(F.col("_from"), F.col("_to")))
         marked = (
-            lookup(marked, spans, hot_keys(nearby, [account])[0], spread_by="txn_id")
+            lookup(marked, reach, account, spread_by="txn_id")
             .withColumn("_reached", F.col("_reached") | reached)
             .drop("_from", "_to", "_undated")
         )

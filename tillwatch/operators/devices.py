@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled, flag
 from tillwatch.functions.periods import long_step
+from tillwatch.operators.joins import lookup
 from tillwatch.operators.running import with_previous
-from tillwatch.operators.skew import hot_keys, lookup
+from tillwatch.operators.skew import hot_keys
 
 EARTH_RADIUS_KM = 6371.0
 AIRLINER_KMH = 900.0

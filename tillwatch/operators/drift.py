@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
 from tillwatch.functions.periods import week
-from tillwatch.operators.features import feature_name, feature_values
-from tillwatch.operators.metrics import areas, side_by_side
+from tillwatch.operators.features import feature_name, feature_values, for_every_feature
+from tillwatch.operators.joins import broadcast_if_small
+from tillwatch.operators.metrics import areas
 from tillwatch.operators.ranking import values_at
 from tillwatch.operators.running import running_totals
-from tillwatch.operators.skew import broadcast_if_small
 from tillwatch.operators.splits import TimeSplit, usable
 from tillwatch.schema import FEATURES
 from tillwatch.sources.scratch import stage
-from tillwatch.sources.tables import local_table
 
 
 def weekly_score_drift(scored: DataFrame, bins: int = 10) -> DataFrame:
@@ -87,21 +86,15 @@ def feature_drift(matrix: DataFrame, split: TimeSplit) -> DataFrame:
         F.max("valid_n").alias("valid_n"),
         F.max(F.abs(F.try_divide("train", "train_n") - F.try_divide("valid", "valid_n"))).alias("ks"),
     )
-    return _for_every_feature(distances).fillna(0, ["train_n", "valid_n"])
+    return for_every_feature(distances).fillna(0, ["train_n", "valid_n"])
 
 
 def feature_auc(matrix: DataFrame) -> DataFrame:
     """How well each feature ranks fraud on its own; a value near 0 or 1 may point to a label leak."""
     values = feature_values(_in_cents(matrix), "isFraud").withColumnRenamed("value", "score")
-    return _for_every_feature(areas(values, by=["feature"]).drop("pr_auc")).fillna(0, ["n", "frauds"])
+    return for_every_feature(areas(values, by=["feature"]).drop("pr_auc")).fillna(0, ["n", "frauds"])
 
 
 def _in_cents(matrix: DataFrame) -> DataFrame:
     """Round the amount sums, so that equal sums tie in whatever order they were added."""
     return matrix.withColumns({name: F.round(name, 2) for name in FEATURES if name.startswith("sum_amount")})
-
-
-def _for_every_feature(results: DataFrame) -> DataFrame:
-    """Name the features of a result, and add a row of nulls for each feature that had no values."""
-    numbers = local_table(results.sparkSession, [(number,) for number in range(len(FEATURES))], "feature int")
-    return side_by_side(numbers, results, ["feature"]).withColumn("feature", feature_name())

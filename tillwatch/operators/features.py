@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import row_features, silver_columns
-from tillwatch.operators.velocity import with_velocity
+from tillwatch.operators.joins import side_by_side
+from tillwatch.operators.velocity import with_ledger_velocity, with_velocity
 from tillwatch.schema import FEATURES
+from tillwatch.sources.tables import local_table
 
 
 def to_silver(bronze: DataFrame) -> DataFrame:
@@ -13,12 +15,13 @@ def to_silver(bronze: DataFrame) -> DataFrame:
     return bronze.withColumns(silver_columns())
 
 
-def feature_matrix(silver: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def feature_matrix(silver: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """One row per payment: ``txn_id``, the 29 features in model order and the label.
 
-    Pass the whole ledger as ``history`` to build the matrix for just a part of it.
+    If ``silver`` is only a part of the payments, pass all of them as ``ledger`` so that velocity sees them.
     """
-    return with_velocity(silver, history).withColumns(row_features()).select("txn_id", *FEATURES, "isFraud")
+    enriched = with_velocity(silver) if ledger is None else with_ledger_velocity(silver, ledger)
+    return enriched.withColumns(row_features()).select("txn_id", *FEATURES, "isFraud")
 
 
 def feature_values(matrix: DataFrame, *columns: str | Column) -> DataFrame:
@@ -30,3 +33,9 @@ def feature_values(matrix: DataFrame, *columns: str | Column) -> DataFrame:
 def feature_name(number: str = "feature") -> Column:
     """The name that belongs to a feature's number."""
     return F.lit(list(FEATURES))[F.col(number)]
+
+
+def for_every_feature(results: DataFrame) -> DataFrame:
+    """Name the features of a result with one row per feature, and add a row of nulls for each one that it lacks."""
+    numbers = local_table(results.sparkSession, [(number,) for number in range(len(FEATURES))], "feature int")
+    return side_by_side(numbers, results, by=["feature"]).withColumn("feature", feature_name())

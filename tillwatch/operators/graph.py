@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import amount_total, filled, is_fraud
-from tillwatch.operators.skew import hot_keys, lookup
+from tillwatch.operators.joins import lookup
+from tillwatch.operators.skew import hot_keys
 from tillwatch.sources.scratch import stage
 
 # How many edges a task holds in memory at a time.
@@ -37,7 +38,8 @@ def fraud_rings(payments: DataFrame) -> DataFrame:
             amount_total().alias("ring_amount"),
         )
     )
-    return lookup(members, rings, ["component"], spread_by="node").drop("component").withColumnRenamed("node", "account")
+    accounts = members.withColumnRenamed("node", "account")
+    return lookup(accounts, rings, ["component"], spread_by="account").drop("component")
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:

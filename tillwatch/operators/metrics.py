@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.budgets import QUEUE_RATE, REVIEW_RATES, Rounding, budget, exact, recall
-from tillwatch.functions.payments import amount_total, filled, is_fraud, type_group
+from tillwatch.functions.payments import amount_total, filled, has_label, is_fraud, type_group
 from tillwatch.functions.periods import day
+from tillwatch.operators.joins import side_by_side
 from tillwatch.operators.review import top_share
 from tillwatch.operators.running import running_totals, with_previous
 from tillwatch.sources.scratch import stage
@@ -20,7 +21,7 @@ from tillwatch.sources.tables import local_table
 
 def labelled(scored: DataFrame) -> DataFrame:
     """The rows that can be evaluated."""
-    return scored.where(filled("score", "isFraud"))
+    return scored.where(filled("score") & has_label())
 
 
 def score_levels(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -88,12 +89,6 @@ def budget_metrics(
     return queue.unionByName(frauds, allowMissingColumns=True).groupBy(*by).agg(*columns)
 
 
-def side_by_side(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Merge two tables that have one row per group, or just one row, into one with the columns of both."""
-    both = left.unionByName(right, allowMissingColumns=True)
-    return both.groupBy(*by).agg(*(F.max(name).alias(name) for name in both.columns if name not in by))
-
-
 def metric_bundle(scored: DataFrame, rounding: Rounding = "ceil") -> DataFrame:
     """One row with both areas, and precision and recall at the three standard review rates."""
     return side_by_side(areas(scored).select("roc_auc", "pr_auc"), budget_metrics(scored, rounding=rounding))
@@ -104,7 +99,7 @@ def segment_metrics(scored: DataFrame) -> DataFrame:
     segments = F.create_map(F.lit("day"), day().cast("string"), F.lit("type"), type_group())
     by = ["dimension", "segment"]
     rows = scored.select(F.explode(segments).alias(*by), "txn_id", "score", "isFraud").where(filled("segment"))
-    return side_by_side(areas(rows, by), budget_metrics(rows, {"p005": QUEUE_RATE}, by=by), by)
+    return side_by_side(areas(rows, by), budget_metrics(rows, {"p005": QUEUE_RATE}, by=by), by=by)
 
 
 def roc_curve(points: DataFrame) -> DataFrame:

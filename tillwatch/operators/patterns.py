@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import MONEY_TOLERANCE, amount_total, filled, is_fraud, same_money, type_group
 from tillwatch.functions.periods import DAY, hour_of_day, long_step
+from tillwatch.operators.joins import lookup
 from tillwatch.operators.running import with_previous
-from tillwatch.operators.skew import lookup
 from tillwatch.operators.velocity import account_entries
 from tillwatch.schema import BALANCES
 from tillwatch.sources.scratch import stage

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.cells import READABLE_NUMBER, cell_count, typed_cell
 from tillwatch.functions.periods import day
-from tillwatch.operators.skew import lookup
+from tillwatch.operators.joins import lookup
 from tillwatch.schema import BALANCES, PAYMENT_COLUMNS, PAYMENT_SCHEMA, PAYMENT_TYPES
 from tillwatch.sources.csv_export import CELLS_DDL, DIALECT
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.budgets import exact
+from tillwatch.operators.joins import broadcast_if_small, lookup
 from tillwatch.operators.running import running_totals
-from tillwatch.operators.skew import SLICE, broadcast_if_small, lookup, with_slices
+from tillwatch.operators.skew import SLICE, with_slices
 from tillwatch.sources.scratch import checkpoint
 
 

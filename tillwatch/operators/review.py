@@ -20,9 +20,11 @@ def top_scores(scored: DataFrame, count: int, by: Sequence[str] = ()) -> DataFra
 
     Meant for short lists: Spark keeps ``count`` rows per group in each task before it shuffles anything.
     """
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*review_order()))
-    listed = scored.where(filled("score")).withColumn("position", position).where(F.col("position") <= count)
-    return listed.withColumn("position", F.col("position").cast("long"))
+    rows = scored.where(filled("score"))
+    if not by:
+        rows = rows.orderBy(*review_order()).limit(count)
+    numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*review_order())))
+    return numbered.where(F.col("position") <= count).withColumn("position", F.col("position").cast("long"))
 
 
 def top_share(scored: DataFrame, rate: float = QUEUE_RATE, by: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.budgets import exact
 from tillwatch.functions.payments import filled, is_fraud
 from tillwatch.functions.periods import day
-from tillwatch.operators.features import feature_name, feature_values
+from tillwatch.operators.features import feature_values, for_every_feature
 from tillwatch.operators.metrics import area_aggregates, false_positive_rate, labelled
 from tillwatch.operators.skew import isolating_cuts, with_bucket
 from tillwatch.operators.velocity import account_entries
@@ -30,12 +30,11 @@ def alert_thresholds(scored: DataFrame, per_milles: Sequence[int] = (1, 5, 10),
 
 def feature_quantiles(matrix: DataFrame, accuracy: int = 3_000) -> DataFrame:
     """Percentiles 1 to 99 of every feature, off by at most ``1 / accuracy`` of its values in rank."""
-    percents = list(range(1, 100))
-    found = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
+    percents, quantile = F.sequence(F.lit(1), F.lit(99)), F.get("found", "index")
+    found = F.percentile_approx("value", [percent / 100 for percent in range(1, 100)], accuracy)
     sketches = feature_values(matrix).groupBy("feature").agg(F.count("value").alias("n"), found.alias("found"))
-    return sketches.select("*", F.posexplode(F.lit(percents)).alias("index", "pct")).select(
-        feature_name().alias("feature"), "pct", "n", F.get("found", "index").alias("quantile_value")
-    )
+    per_percent = for_every_feature(sketches).select("*", F.posexplode(percents).alias("index", "pct"))
+    return per_percent.select("feature", "pct", F.ifnull("n", F.lit(0)).alias("n"), quantile.alias("quantile_value"))
 
 
 def areas(scored: DataFrame, resolution: int = 4096) -> DataFrame:

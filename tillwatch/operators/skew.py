@@ -21,11 +21,13 @@ SLICE = "_slice"
 # A slice is the share of the rows that is safe to give to one task. A sample holds at most
 # MAX_SLICES * SAMPLES_PER_SLICE rows of a few numbers each, which is about four million.
 ROWS_PER_SLICE = 100_000
-MIN_SLICES = 64
 MAX_SLICES = 131_072
 SAMPLES_PER_SLICE = 32
 
-MAX_BROADCAST_ROWS = 100_000
+# Small tables are cut up too, so that they take the same path as large ones. Keys get the finer cut because the
+# cost of a sliding window grows much faster than its number of rows.
+MIN_ORDER_SLICES = 64
+MIN_KEY_SLICES = 512
 
 
 @dataclass(frozen=True)
@@ -54,9 +56,11 @@ class HotKeys:
 
 
 def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
-    """The hot values of each of several keys, all from one sample."""
-    sample = _sample(rows.selectExpr(*(f"{_key_hash(key)} AS key_{index}" for index, key in enumerate(keys))))
-    return [_hot_in(sample[name], key) for name, key in zip(sample, keys, strict=True)]
+    """The hot values of each of several keys, all from one sample. A key has at most one hot value per slice."""
+    hashes = rows.selectExpr(f"array({', '.join(map(_key_hash, keys))}) AS hashes")
+    sampled = _sample(hashes, MIN_KEY_SLICES).selectExpr("posexplode(hashes) AS (key, hash)")
+    hot = sampled.groupBy("key", "hash").count().where(f"count >= {SAMPLES_PER_SLICE}").toArrow().to_pandas()
+    return [_as_hot_keys(hot[hot["key"] == index].set_index("hash")["count"], key) for index, key in enumerate(keys)]
 
 
 def with_bucket(rows: DataFrame, name: str, value: Column, cuts: Iterable[float]) -> DataFrame:
@@ -99,12 +103,14 @@ class Slicing:
         """
         lead = order[0].cast("double") + 0.0
         tie = order[1].cast("double") if len(order) > 1 else F.lit(0.0)
-        sample = _sample(rows.select(F.expr(_key_hash(by)), lead, tie).toDF("group", "lead", "tie"))
-        large_groups = _hot_in(sample["group"], by)
+        places = rows.select(F.expr(_key_hash(by)), lead, tie).toDF("group", "lead", "tie")
+        sample = _sample(places, MIN_ORDER_SLICES).toArrow().to_pandas()
+        large_groups = _as_hot_keys(_frequent(sample["group"]), by)
         sample = sample[sample["group"].isin(large_groups.hashes)]
         crowded = _frequent(sample["lead"]).index.tolist() if len(order) > 1 else []
         lead_cuts = _even_cuts(sample["lead"]) + isolating_cuts(crowded)
-        return cls(large_groups, lead, lead_cuts, crowded, tie, _even_cuts(sample["tie"][sample["lead"].isin(crowded)]))
+        tie_cuts = _even_cuts(sample["tie"][sample["lead"].isin(crowded)])
+        return cls(large_groups, lead, lead_cuts, crowded, tie, tie_cuts)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add each row's number as ``_slice``."""
@@ -113,7 +119,8 @@ class Slicing:
         if self.tie_cuts:
             rows = with_bucket(rows, "_tie", self.tie, self.tie_cuts)
             number += F.when(self.lead.isin(self.crowded_leads), F.col("_tie")).otherwise(0)
-        return rows.withColumn(SLICE, F.when(self.large_groups.contain_row(), number).otherwise(0)).drop("_lead", "_tie")
+        sliced = rows.withColumn(SLICE, F.when(self.large_groups.contain_row(), number).otherwise(0))
+        return sliced.drop("_lead", "_tie")
 
 
 def with_slices(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
@@ -121,44 +128,15 @@ def with_slices(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()
     return Slicing.of(rows, order, by).apply(rows)
 
 
-def join_on_values(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null is a key like any other. The keys of ``rows`` are kept."""
-    renamed = {name: f"_other_{name}" for name in keys}
-    same_key = F.expr(" AND ".join(f"`{name}` <=> `{twin}`" for name, twin in renamed.items()))
-    return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str] | HotKeys, spread_by: str) -> DataFrame:
-    """Left-join ``table``, which has at most one row per key, to ``rows``. Null keys match each other.
-
-    Rows of a hot key are salted by the column ``spread_by``, and only those keys are repeated in ``table``.
-    ``key`` names the columns, or gives them with their hot values where these are already known.
-    """
-    (hot,) = [key] if isinstance(key, HotKeys) else hot_keys(rows, key)
-    if not hot:
-        return join_on_values(rows, table, hot.columns, "left")
-    salted, repeated = rows.withColumn("_salt", hot.salt(spread_by)), table.withColumn("_salt", F.explode(hot.salts()))
-    return join_on_values(salted, repeated, [*hot.columns, "_salt"], "left").drop("_salt")
-
-
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a table of narrow rows for broadcast once it is known to be small; a larger one is left to a shuffle."""
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return table
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
-
-
 def _key_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{name}`' for name in columns)})" if columns else "0L"
 
 
-def _sample(rows: DataFrame) -> pd.DataFrame:
+def _sample(rows: DataFrame, min_slices: int) -> DataFrame:
     """About ``SAMPLES_PER_SLICE`` rows per slice."""
     total = rows.count()
-    slices = min(max(total // ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1))
-    return rows.sample(fraction, seed=0).toArrow().to_pandas()
+    slices = min(max(total // ROWS_PER_SLICE, min_slices), MAX_SLICES)
+    return rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1)), seed=0)
 
 
 def _frequent(sampled: pd.Series) -> pd.Series:
@@ -167,9 +145,9 @@ def _frequent(sampled: pd.Series) -> pd.Series:
     return counts[counts >= SAMPLES_PER_SLICE]
 
 
-def _hot_in(sampled_hashes: pd.Series, columns: Sequence[str]) -> HotKeys:
-    counts = _frequent(sampled_hashes)
-    return HotKeys(columns, counts.index.tolist(), max(counts.tolist(), default=SAMPLES_PER_SLICE) // SAMPLES_PER_SLICE)
+def _as_hot_keys(counts_by_hash: pd.Series, columns: Sequence[str]) -> HotKeys:
+    largest = max(counts_by_hash.tolist(), default=SAMPLES_PER_SLICE)
+    return HotKeys(columns, sorted(counts_by_hash.index.tolist()), largest // SAMPLES_PER_SLICE)
 
 
 def _even_cuts(sampled: pd.Series) -> list[float]:

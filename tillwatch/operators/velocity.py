@@ -7,15 +7,18 @@ partition. A busy one is cut into pieces of an hour or less: the pieces are summ
 those sums gives the measures, and each piece gets them as one extra opening row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
 from tillwatch.functions.periods import DAY, MONTH, WEEK, long_step
-from tillwatch.operators.skew import SLICE, HotKeys, Slicing, hot_keys, join_on_values
+from tillwatch.operators.joins import null_safe_join
+from tillwatch.operators.skew import SLICE, HotKeys, Slicing, hot_keys
+from tillwatch.operators.spans import Span
 from tillwatch.schema import SIDES, VELOCITY_FEATURES, velocity_names
+from tillwatch.sources.scratch import stage
 
 # Each measure's aggregate, the hourly total that it is applied to, and how many steps it looks back.
 MEASURES = {
@@ -27,7 +30,6 @@ MEASURES = {
 LOOKBACK = max(reach for _, _, reach in MEASURES.values())
 
 _HOURLY_TOTALS = tuple(total for _, total, _ in MEASURES.values())
-_WANTED = "_wanted"
 
 
 def account_entries(payments: DataFrame, *columns: str) -> DataFrame:
@@ -75,7 +77,7 @@ def combine_measures(first: Sequence[Column], second: Sequence[Column]) -> list[
     ]
 
 
-def named(columns: Sequence[Column], names: Sequence[str]) -> list[Column]:
+def named(columns: Sequence[Column], names: Iterable[str]) -> list[Column]:
     """Give each column its name."""
     return [column.alias(name) for column, name in zip(columns, names, strict=True)]
 
@@ -86,29 +88,37 @@ def own_measures(where: Column | None = None) -> list[Column]:
     return own if where is None else [F.when(where, measure) for measure in own]
 
 
-def with_velocity(payments: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Add the eight velocity features, in which all payments of the same hour count.
-
-    ``history`` is the ledger to look back into where ``payments`` is only a part of it; it must include them.
-    """
-    ledger = payments if history is None else history
-    found = iter(hot_keys(ledger, *(key for account in SIDES.values() for key in ([account], [account, "step"]))))
-    enriched = payments.withColumn(_WANTED, F.lit(True))
+def with_velocity(payments: DataFrame) -> DataFrame:
+    """Add the eight velocity features to a whole ledger. All payments of the same hour count for each other."""
+    found = iter(hot_keys(payments, *(key for account in SIDES.values() for key in ([account], [account, "step"]))))
+    enriched = payments
     for side, account in SIDES.items():
         busy_accounts, busy_hours, names = next(found), next(found), velocity_names(side)
         busy, salt = busy_accounts.contain_row(), busy_hours.salt("txn_id")
-        own = named(own_measures(~busy), names)
-        if history is None:
-            rows = enriched.select("*", *own, salt.alias(SLICE))
-        else:
-            context = join_on_values(history.where(~busy), payments.where(~busy).select(account), [account], "semi")
-            rows = _stack(enriched.withColumn(SLICE, salt), context.select(account, "step", *own, F.lit(0).alias(SLICE)))
+        rows = enriched.select("*", *named(own_measures(~busy), names), salt.alias(SLICE))
         if busy_accounts:
-            pieces = hourly_totals(ledger.where(busy).withColumn(SLICE, salt), [account, SLICE])
+            pieces = hourly_totals(payments.where(busy).withColumn(SLICE, salt), [account, SLICE])
             rows = _stack(rows, pieces.select(account, "step", SLICE, *named(trailing_measures([account]), names)))
         measures = trailing_measures(_piece(busy_accounts), names)
-        enriched = rows.withColumns(dict(zip(names, measures, strict=True))).where(_WANTED).drop(SLICE)
-    return enriched.drop(_WANTED)
+        enriched = rows.withColumns(dict(zip(names, measures, strict=True))).where(filled("txn_id")).drop(SLICE)
+    return enriched
+
+
+def with_ledger_velocity(payments: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add the eight velocity features to a few payments, from a ledger that includes them.
+
+    Only the steps that they look back on are read from the ledger, and only its hourly totals are shuffled. The
+    measures are stored before they are joined, which lets Spark broadcast them or split a skewed join by itself.
+    """
+    steps, keys = Span.of(payments, "step"), ["account", "side"]
+    entries = account_entries(ledger.where(steps.widened(back=LOOKBACK).holds_row()), "step", "amount")
+    hours = null_safe_join(hourly_totals(entries, keys), account_entries(payments), keys, "semi")
+    measures = stage(hours.select(*keys, "step", *named(trailing_measures(keys), MEASURES)).where(steps.holds_row()))
+    enriched = payments
+    for side, account in SIDES.items():
+        own = measures.where(F.col("side") == side).drop("side").toDF(account, "step", *velocity_names(side))
+        enriched = null_safe_join(enriched, own, [account, "step"], "left")
+    return enriched
 
 
 def point_in_time_velocity(payments: DataFrame) -> DataFrame:
@@ -169,7 +179,7 @@ def hourly_velocity(payments: DataFrame) -> DataFrame:
         "account",
         "step",
         F.col("payments").alias("tx_count_hour"),
-        *named(trailing_measures(["account", "side"]), list(MEASURES)),
+        *named(trailing_measures(["account", "side"]), MEASURES),
     )
 
 

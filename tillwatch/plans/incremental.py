@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
 from tillwatch.functions.periods import day, steps_of_day
-from tillwatch.operators.changes import arrival, latest_deliveries, latest_rulings, near_in_time, not_in, reached_by
+from tillwatch.operators.changes import arrival, latest_deliveries, latest_rulings, reached_by
 from tillwatch.operators.features import feature_matrix, to_silver
-from tillwatch.operators.skew import lookup
-from tillwatch.operators.velocity import LOOKBACK
+from tillwatch.operators.joins import lookup, matching, not_in
 from tillwatch.plans.lakehouse import Lakehouse
 from tillwatch.plans.score import Model
 from tillwatch.sources import files
@@ -56,11 +55,10 @@ def score_day(payments: DataFrame, number: int, lake: Lakehouse, model: Model) -
     Only the 30 days that velocity looks back on are read from silver.
     """
     steps = steps_of_day(number)
-    on_day = F.col("step").between(steps[0], steps[-1])
     silver = silver_table(payments.sparkSession, lake.silver)
-    silver.upsert(to_silver(payments.where(on_day)))
-    history = silver.read().where(F.col("step").between(steps[0] - LOOKBACK, steps[-1]))
-    replace_steps(model.score(feature_matrix(stage(history.where(on_day)), history)), lake.gold, steps)
+    silver.upsert(to_silver(payments.where(in_steps(steps))))
+    ledger = silver.read()
+    replace_steps(model.score(feature_matrix(stage(ledger.where(in_steps(steps))), ledger)), lake.gold, steps)
     log.info("scored day %d", number)
 
 
@@ -93,26 +91,31 @@ def apply_corrections(feed: DataFrame, lake: Lakehouse, model: Model) -> DataFra
     silver = silver_table(spark, lake.silver)
     before = silver.read()
     changes = stage(_pending_changes(feed, before, lake))
-    changed_ids = changes.select("txn_id")
-    both_versions = stage(before.join(changed_ids, "txn_id", "semi").unionByName(changes))
-    after = before.join(changed_ids, "txn_id", "anti").unionByName(changes)
+    both_versions = stage(before.join(changes, "txn_id", "semi").unionByName(changes))
+    unchanged = before.join(changes, "txn_id", "anti")
+    affected = stage(reached_by(unchanged, both_versions).unionByName(changes))
+    rescored = model.score(feature_matrix(affected, unchanged.unionByName(changes)))
 
-    affected = stage(reached_by(after, both_versions))
     steps = distinct_steps(affected.unionByName(both_versions))
-    stored = read_gold(spark, lake.gold).where(in_steps(steps))
-    earlier = stored.select("txn_id", F.col("score").alias("previous_score"), F.col("isFraud").alias("stored_label"))
-    # A payment that the feed does not name keeps its label in gold, which may come from a verdict.
-    label = F.when(F.col("named"), F.col("isFraud")).otherwise(F.coalesce("stored_label", "isFraud"))
-    rescored = stage(
-        model.score(feature_matrix(affected, near_in_time(after, affected, back=LOOKBACK)))
-        .join(earlier, "txn_id", "left")
-        .join(changed_ids.withColumn("named", F.lit(True)), "txn_id", "left")
-        .withColumn("isFraud", label)
-    )
-    untouched = stored.join(rescored.select("txn_id"), "txn_id", "anti")
-    replace_steps(untouched.unionByName(rescored.select(stored.columns)).select(stored.columns), lake.gold, steps)
+    updated = _overlay_scores(read_gold(spark, lake.gold).where(in_steps(steps)), rescored, changes)
+    written = replace_steps(updated, lake.gold, steps, leave_out=("previous_score", "rescored"))
     silver.upsert(changes)
-    return rescored.select("txn_id", "previous_score", "score")
+    return written.where("rescored").select("txn_id", "previous_score", "score")
+
+
+def _overlay_scores(stored: DataFrame, rescored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Gold's rows with the rescored ones in their place, marked ``rescored`` and with their ``previous_score``.
+
+    A payment that is not among the ``changes`` itself keeps its label in gold, which may come from a verdict.
+    """
+    named = changes.select("txn_id", F.lit(True).alias("named"))
+    fresh = rescored.withColumn("rescored", F.lit(True)).join(named, "txn_id", "left")
+    columns = {name: f"if(rescored, fresh.{name}, stored.{name})" for name in stored.columns}
+    columns |= {"txn_id": "txn_id", "isFraud": "if(named, fresh.isFraud, coalesce(stored.isFraud, fresh.isFraud))"}
+    both = stored.alias("stored").join(fresh.alias("fresh"), "txn_id", "full")
+    return both.selectExpr(
+        *(f"{value} AS {name}" for name, value in columns.items()), "stored.score AS previous_score", "rescored"
+    )
 
 
 def rulings_table(spark: SparkSession, lake: Lakehouse) -> KeyedTable:
@@ -125,13 +128,13 @@ def merge_verdicts(verdicts: DataFrame, lake: Lakehouse) -> None:
     spark = verdicts.sparkSession
     finish_replacement(spark, lake.gold)
     gold = read_gold(spark, lake.gold)
-    named = gold.join(verdicts.select("txn_id").distinct(), "txn_id", "semi")
+    named = matching(gold, verdicts.select("txn_id"))
     known = stage(named.select("txn_id", "step", F.col("isFraud").alias("gold_label")))
     checked = lookup(verdicts, known.select("txn_id", F.lit(True).alias("known")), ["txn_id"], spread_by="verdict_id")
     quarantine(checked.where(F.col("known").isNull()).drop("known"), f"{lake.quarantine}/verdicts", "verdict_id")
 
     rulings = rulings_table(spark, lake)
-    earlier = rulings.read(matching=known.select("txn_id"))
+    earlier = rulings.read(for_keys=known.select("txn_id"))
     ruling = ["txn_id", "verdict_id", "decided_at", "isFraud"]
     first_label = F.when(F.col("ruled_before"), F.col("previous_label")).otherwise(F.col("gold_label"))
     in_force = stage(
@@ -146,4 +149,5 @@ def merge_verdicts(verdicts: DataFrame, lake: Lakehouse) -> None:
     if steps := distinct_steps(overturned):
         new_labels = overturned.select("txn_id", F.col("isFraud").alias("ruled"))
         relabelled = gold.where(in_steps(steps)).join(new_labels, "txn_id", "left")
-        replace_steps(relabelled.withColumn("isFraud", F.coalesce("ruled", "isFraud")).select(gold.columns), lake.gold, steps)
+        updated = relabelled.withColumn("isFraud", F.coalesce("ruled", "isFraud")).select(gold.columns)
+        replace_steps(updated, lake.gold, steps)

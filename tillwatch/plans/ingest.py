@@ -8,7 +8,7 @@ from tillwatch.operators.quality import check_lines
 from tillwatch.schema import PAYMENT_COLUMNS, require_columns
 from tillwatch.sources.csv_export import read_payments_csv
 from tillwatch.sources.scratch import checkpoint
-from tillwatch.sources.tables import replace_table
+from tillwatch.sources.tables import replace_table, with_txn_ids
 
 _QUARANTINE_COLUMNS = ("file_name", "line_no", "line_text", "cells", "reason", "bad_column")
 
@@ -26,7 +26,11 @@ def load_checked_bronze(lines: DataFrame, bronze_path: str, quarantine_path: str
     return replace_table(checked.where(rejected).select(*_QUARANTINE_COLUMNS), quarantine_path)
 
 
-def build_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> DataFrame:
-    """Replace silver from stored bronze and return it as read back."""
+def build_silver(spark: SparkSession, bronze_path: str, silver_path: str, files: int | None = None) -> DataFrame:
+    """Replace silver from stored bronze and return it as read back. Payments without a ``txn_id`` get one here.
+
+    Silver has one file per task that reads bronze, unless a number of ``files`` is asked for, which costs a shuffle.
+    """
     bronze = require_columns(spark.read.parquet(bronze_path), *PAYMENT_COLUMNS, source=bronze_path)
-    return replace_table(to_silver(bronze), silver_path)
+    silver = to_silver(with_txn_ids(bronze))
+    return replace_table(silver if files is None else silver.repartition(files, "txn_id"), silver_path)

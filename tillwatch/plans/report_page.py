@@ -18,7 +18,8 @@ _CELL_FORMATS = {"position": "d", "step": "d", "amount": ",.2f", "score": ".6f"}
 _LEFT, _TOP, _SIDE = 56, 12, 340
 
 _STYLE = """
-:root { color-scheme: light dark; --surface: #fcfcfb; --ink: #0b0b0b; --soft: #52514e; --rule: #e1e0d9; --line: #2a78d6 }
+:root { color-scheme: light dark }
+:root { --surface: #fcfcfb; --ink: #0b0b0b; --soft: #52514e; --rule: #e1e0d9; --line: #2a78d6 }
 @media (prefers-color-scheme: dark) {
   :root { --surface: #1a1a19; --ink: #ffffff; --soft: #c3c2b7; --rule: #2c2c2a; --line: #3987e5 }
 }

@@ -36,6 +36,11 @@ def sql_names() -> set[str]:
 
 
 def sql_for(name: str) -> str:
-    """The SQL in the file ``<name>.sql``, with each ``{{other}}`` replaced by the SQL of that name."""
+    """The complete SQL of the file ``<name>.sql`` in this package."""
     (path,) = Path(__file__).parent.glob(f"*/{name}.sql")
-    return re.sub(r"\{\{(\w+)\}\}", lambda other: f"\n{sql_for(other[1])}", path.read_text(encoding="utf-8"))
+    return read_sql(path)
+
+
+def read_sql(path: Path) -> str:
+    """The SQL in a file, with each ``{{name}}`` replaced by the shared part of that name."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"\n{sql_for(part[1])}", path.read_text(encoding="utf-8"))

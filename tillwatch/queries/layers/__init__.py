@@ -35,7 +35,8 @@ def payment_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the payments that were loaded again and so inflate the velocity features."""
-    return quality.repeats(inputs.payments(spark, data_dir)).select("txn_id", "first_txn_id", "copies", "step", "amount")
+    repeats = quality.repeats(inputs.payments(spark, data_dir))
+    return repeats.select("txn_id", "first_txn_id", "copies", "step", "amount")
 
 
 def gold_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:

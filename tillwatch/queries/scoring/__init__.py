@@ -6,7 +6,8 @@ from tillwatch.models import inspection
 from tillwatch.models.external import AmountBaseline, ExternalModel, save_model_object
 from tillwatch.models.trees import CURRENT
 from tillwatch.operators.features import feature_matrix, to_silver
-from tillwatch.operators.metrics import areas, side_by_side
+from tillwatch.operators.joins import side_by_side
+from tillwatch.operators.metrics import areas
 from tillwatch.operators.review import top_share
 from tillwatch.operators.splits import TimeSplit
 from tillwatch.plans import daily, score
@@ -38,13 +39,6 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return side_by_side(summary, areas(scores).select("roc_auc"))
 
 
-def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the daily chain while it is scoring, restart it, and reconcile all stored layers."""
-    lake = inputs.new_lake(spark, model=inputs.model_path(data_dir))
-    daily.restart_drill(spark, inputs.csv_export(spark, data_dir), lake)
-    return daily.reconcile(spark, lake)
-
-
 def canary_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the candidate model beside the current one and compare their quality and their review queues."""
     models = {name: inputs.model(spark, data_dir, name) for name in (CURRENT, "candidate")}
@@ -60,5 +54,5 @@ def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_round_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation quality after each tree of the saved model, to see how many trees are worth keeping."""
     silver = to_silver(inputs.payments(spark, data_dir))
-    valid = feature_matrix(TimeSplit.of(silver).valid(silver), history=silver)
+    valid = feature_matrix(TimeSplit.of(silver).valid(silver), ledger=silver)
     return inspection.metrics_by_tree(valid, inputs.model(spark, data_dir))

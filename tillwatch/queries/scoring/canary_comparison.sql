@@ -10,5 +10,5 @@ queued AS (
 SELECT part AS model_name, avg(score) AS avg_score, roc_auc, pr_auc,
     count(*) FILTER (in_queue) AS queue_size, count(*) FILTER (in_queue AND isFraud = 1) AS caught,
     count(*) FILTER (alone) AS only_here, count(*) FILTER (alone AND isFraud = 1) AS caught_only_here
-FROM compared LEFT JOIN ({{areas}}) USING (part)
+FROM (SELECT DISTINCT model_name AS part FROM trees) LEFT JOIN compared USING (part) LEFT JOIN ({{areas}}) USING (part)
 GROUP BY ALL

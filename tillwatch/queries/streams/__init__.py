@@ -80,6 +80,6 @@ def stream_alert_cases(spark: SparkSession, data_dir: str, threshold: float = 0.
 
 def stream_alert_verdicts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Each alert with the verdicts that followed within a week, or without any."""
-    verdicts = read_table(spark, data_dir, "fraud_verdicts")
+    scored, verdicts = inputs.scored(spark, data_dir), read_table(spark, data_dir, "fraud_verdicts")
     job = alerts.AlertVerdicts(spark, scratch_path(spark, "stream"), threshold)
-    return job.replay(_unordered_instalments(inputs.scored(spark, data_dir)), _unordered_instalments(verdicts, "verdict_id"))
+    return job.replay(_unordered_instalments(scored), _unordered_instalments(verdicts, "verdict_id"))

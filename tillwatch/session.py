@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression costs more than planning these jobs does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -61,20 +61,10 @@ def restore_csv_files(lines: DataFrame, folder: str, lines_per_file: int = LINES
     A file longer than ``lines_per_file`` is restored in parts, so that no task has to write it alone. A part
     that has no header of its own gets the standard one.
     """
-    parts = lines.where(F.col("line_text").rlike(r"[^\x00-\x20]")).withColumn(
-        "part", F.floor((F.col("line_no") - 1) / lines_per_file)
-    )
-    own_header = F.when(F.col("line_no") == 1, F.col("line_text"))
-    headers = parts.groupBy("file_name", "part").agg(
-        F.lit(1).cast("long").alias("line_no"),
-        F.coalesce(F.get(F.collect_set(own_header), 0), F.lit(",".join(PAYMENT_COLUMNS))).alias("line_text"),
-    )
-    (
-        headers.unionByName(parts.where(F.col("line_no") > 1))
-        .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", "line_no")
-        .select("file_name", "part", "line_text")
-        .write.mode("append")
-        .partitionBy("file_name", "part")
-        .text(folder)
-    )
+    text = F.col("line_text")
+    opens_part = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("line_no")) == 1
+    missing_header = F.when(opens_part & (F.col("line_no") > 1), ",".join(PAYMENT_COLUMNS))
+    # Blank lines are left out because Spark would take the line after a blank header for the header.
+    parts = lines.where(text.rlike(r"[^\x00-\x20]")).withColumn("part", F.expr(f"(line_no - 1) div {lines_per_file}"))
+    restored = parts.select("file_name", "part", F.concat_ws("\n", missing_header, text).alias("line_text"))
+    restored.write.mode("append").partitionBy("file_name", "part").text(folder)

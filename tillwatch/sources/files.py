@@ -6,20 +6,31 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path lies somewhere under a folder, however the two are spelt."""
+
+    def in_full(name: str) -> str:
+        system, location = locate(spark, name)
+        return system.makeQualified(location).toString()
+
+    return in_full(path).startswith(f"{in_full(folder).rstrip('/')}/")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if the folder is not there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -27,7 +38,7 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
     """Read a whole file, refusing one that is larger than ``max_bytes``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(path)
     size = system.getFileStatus(location).getLen()
@@ -42,7 +53,7 @@ def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace a file, and the folders above it where needed."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(content)

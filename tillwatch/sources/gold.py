@@ -8,7 +8,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,7 +33,7 @@ def _journal_path(path: str) -> str:
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
-    """Read gold from one Parquet file or a partitioned folder, checking that it is complete and has scores and labels."""
+    """Read gold from one Parquet file or a partitioned folder; it must be complete and have scores and labels."""
     journal = files.read_note(spark, _journal_path(path))
     if journal is not None and not journal.get("complete"):
         raise IncompleteGoldError(f"the last write to {path} did not finish; run it again")
@@ -81,16 +81,19 @@ def write_gold(scored: DataFrame, path: str) -> None:
         write_partitions(scored, path)
 
 
-def replace_steps(scored: DataFrame, path: str, steps: Steps) -> None:
+def replace_steps(scored: DataFrame, path: str, steps: Steps, leave_out: Collection[str] = ()) -> DataFrame:
     """Make ``scored`` the whole content of the given partitions and leave all others untouched.
 
-    ``scored`` may be derived from gold itself: it is staged in full before any partition changes.
+    ``scored`` may be derived from gold itself: it is copied in full before any partition changes. The copy is
+    returned, and keeps the columns named in ``leave_out``, which do not go into gold.
     """
     spark = scored.sparkSession
     finish_replacement(spark, path)
-    staged = scratch_path(spark, "gold-partitions")
-    scored.write.parquet(staged)
-    _replace_from(spark, path, scored.schema, staged, list(steps))
+    copy_path, seen = scratch_path(spark, "gold-partitions"), Observation()
+    scored.observe(seen, F.collect_set(F.struct("step")).alias("steps")).write.parquet(copy_path)
+    emptied = list(set(steps) - {row.step for row in seen.get["steps"]})
+    _replace_from(spark, path, scored.drop(*leave_out).schema, copy_path, emptied)
+    return spark.read.schema(scored.schema).parquet(copy_path)
 
 
 def finish_replacement(spark: SparkSession, path: str) -> None:
@@ -98,16 +101,17 @@ def finish_replacement(spark: SparkSession, path: str) -> None:
     journal = files.read_note(spark, _journal_path(path))
     if journal is None or journal.get("complete"):
         return
-    if "staged" not in journal:
+    if "copy_path" not in journal:
         raise IncompleteGoldError(f"the last full write to {path} did not finish; score all payments again")
-    _replace_from(spark, path, StructType.fromJson(journal["schema"]), journal["staged"], journal["steps"])
+    _replace_from(spark, path, StructType.fromJson(journal["schema"]), journal["copy_path"], journal["emptied"])
 
 
-def _replace_from(spark: SparkSession, path: str, schema: StructType, staged: str, steps: list[int | None]) -> None:
-    rows = spark.read.schema(schema).parquet(staged)
-    with writing_gold(spark, path, schema, staged=staged, steps=steps):
+def _replace_from(spark: SparkSession, path: str, schema: StructType, copy_path: str, emptied: Steps) -> None:
+    rows = spark.read.schema(schema).parquet(copy_path)
+    with writing_gold(spark, path, schema, copy_path=copy_path, emptied=emptied):
         write_partitions(rows, path, keep_others=True)
-        for step in set(steps) - distinct_steps(rows):
+        # A dynamic overwrite does not touch a partition that gets no rows.
+        for step in emptied:
             folder = f"{path}/step={_NULL_PARTITION if step is None else step}"
             if files.exists(spark, folder):
                 rows.drop("step").limit(0).write.mode("overwrite").parquet(folder)

@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.sources import files
 from tillwatch.sources.tables import replace_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -16,11 +22,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may do without the setting: a temporary folder is not shared between machines.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or not files.is_inside(spark, current, configured):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwatch-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
     return context.getCheckpointDir()
 
 
@@ -37,4 +46,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into Parquet, for results that are scanned several times or column by column."""
-    return replace_table(rows, scratch_path(rows.sparkSession, "stage"))
+    folder = scratch_path(rows.sparkSession, "stage")
+    _staged_in_block.get([]).append(folder)
+    return replace_table(rows, folder)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``stage`` makes during the block, which must store its results elsewhere."""
+    made: list[str] = []
+    token = _staged_in_block.set(made)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(token)
+        for folder in made:
+            system, location = files.locate(spark, folder)
+            system.delete(location, True)

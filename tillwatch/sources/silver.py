@@ -24,7 +24,7 @@ def silver_table(spark: SparkSession, path: str) -> KeyedTable:
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """The current payments of stored silver, each with a unique ``txn_id``.
 
-    The CSV export has no id, so payments loaded from it are numbered as they are read.
+    Payments that a stream appended from the CSV export have no id, so they are numbered as they are read.
     """
     loaded = spark.read.parquet(path)
     if "txn_id" not in loaded.columns:

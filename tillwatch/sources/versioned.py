@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import matching, null_safe_join
 from tillwatch.sources import files
 from tillwatch.sources.tables import local_table
 
@@ -81,13 +82,13 @@ class KeyedTable(_Commits):
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if self._is_whole(version):
-            changes = self._overlay(self.read(before=version), changes)
+            changes = self._overlay(self.read(before=version), changes, changes)
         self._write(changes.withColumn(_VERSION, F.lit(version).cast("long")), version)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, for_keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a commit.
 
-        ``matching`` holds some of the key columns and narrows the result before anything is shuffled.
+        ``for_keys`` holds some of the key columns and narrows the result before anything is shuffled.
         """
         versions = self._versions(before)
         whole = max(filter(self._is_whole, versions), default=-1)
@@ -96,27 +97,20 @@ class KeyedTable(_Commits):
 
         def scan(folders: list[str], ddl: str) -> DataFrame:
             rows = self._scan(folders, ddl)
-            return rows if matching is None else _filter_by_keys(rows, matching.distinct(), "semi")
+            return matching(rows, for_keys) if folders and for_keys is not None else rows
 
         base = scan(base_folders, self.ddl)
         if not change_folders:
             return base
         changes = scan(change_folders, f"{self.ddl}, {DELETED} boolean, {_VERSION} bigint")
-        if len(change_folders) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
-            changes = changes.withColumn("_age", age).where("_age = 1")
-        return self._overlay(base, changes)
+        if len(change_folders) == 1:
+            return self._overlay(base, changes, changes)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
+        return self._overlay(base, changes, changes.withColumn("_age", age).where("_age = 1"))
 
     def _is_whole(self, version: int) -> bool:
         return version > 0 and version % self.compact_every == 0
 
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = _filter_by_keys(base, changes.select(*self.keys), "anti")
-        return untouched.unionByName(changes.where(~F.col(DELETED)).select(base.columns))
-
-
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on all columns of ``keys``, in which null is a key like any other."""
-    renamed = {name: f"_key_{name}" for name in keys.columns}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(keys.withColumnsRenamed(renamed), same_key, how)
+    def _overlay(self, base: DataFrame, changes: DataFrame, latest: DataFrame) -> DataFrame:
+        untouched = null_safe_join(base, changes.select(*self.keys), self.keys, "anti")
+        return untouched.unionByName(latest.where(~F.col(DELETED)).select(base.columns))

@@ -34,7 +34,7 @@ class AccountFeatures(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         touched = velocity.account_entries(batch.where(filled("step"))).select(*self.KEYS)
-        stored = self.store.read(before=version, matching=touched).select(*self.KEYS, F.inline("hours"))
+        stored = self.store.read(before=version, for_keys=touched).select(*self.KEYS, F.inline("hours"))
         totals = velocity.merged_totals()
         hours = (
             velocity.account_hours(batch)
@@ -45,7 +45,7 @@ class AccountFeatures(StreamJob):
             .agg(*(total.alias(name) for name, total in totals.items()))
         )
         accounts = hours.groupBy(*self.KEYS, "last_step").agg(
-            *velocity.named(velocity.measures_as_of(F.col("last_step")), list(MEASURES)),
+            *velocity.named(velocity.measures_as_of(F.col("last_step")), MEASURES),
             F.collect_list(F.struct("step", *totals)).alias("hours"),
         )
         self.store.upsert(accounts, version)
@@ -80,13 +80,10 @@ class ReceiverInflow(StreamJob):
             F.col("amount").alias("amount_sum"),
             F.col("amount").alias("amount_max"),
         )
-        stored = self.windows.read(before=version, matching=shares.select(*self.KEYS))
-        merged = (
-            shares.unionByName(stored)
-            .groupBy(*self.KEYS)
-            .agg(F.sum("n").alias("n"), F.sum("amount_sum").alias("amount_sum"), F.max("amount_max").alias("amount_max"))
-        )
-        self.windows.upsert(merged, version)
+        stored = self.windows.read(before=version, for_keys=shares.select(*self.KEYS))
+        folds = {"n": F.sum, "amount_sum": F.sum, "amount_max": F.max}
+        totals = [fold(name).alias(name) for name, fold in folds.items()]
+        self.windows.upsert(shares.unionByName(stored).groupBy(*self.KEYS).agg(*totals), version)
 
     def read(self) -> DataFrame:
         return self.windows.read()

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions.payments import amount_total, filled, is_alert
 from tillwatch.functions.periods import DAY, MICROS_PER_SECOND, MICROS_PER_STEP, STEP_ZERO, WEEK, day, step_start_micros
 from tillwatch.operators.alerts import summary_aggregates
-from tillwatch.operators.changes import not_in
+from tillwatch.operators.joins import lookup, not_in
 from tillwatch.operators.patterns import with_run_start
 from tillwatch.operators.review import top_scores
-from tillwatch.operators.skew import lookup
 from tillwatch.sources.versioned import DELETED, AppendTable, KeyedTable
 from tillwatch.streaming.job import StreamJob
 
@@ -48,7 +47,7 @@ class DailyTopScores(StreamJob):
         return scored.where(filled("step", "score")).select(day().alias("day"), "txn_id", "step", "amount", "score")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        listed = self.lists.read(before=version, matching=batch.select("day")).drop("position")
+        listed = self.lists.read(before=version, for_keys=batch.select("day")).drop("position")
         self.lists.upsert(top_scores(batch.unionByName(listed), self.count, by=["day"]), version)
 
     def read(self) -> DataFrame:
@@ -75,7 +74,7 @@ class AlertCases(StreamJob):
             amount_total().alias("amount_sum"),
             F.max("score").alias("max_score"),
         )
-        stored = self.cases.read(before=version, matching=batch.select("nameOrig")).withColumn("stored", F.lit(True))
+        stored = self.cases.read(before=version, for_keys=batch.select("nameOrig")).withColumn("stored", F.lit(True))
         spans = with_run_start(hours.unionByName(stored, allowMissingColumns=True), "nameOrig", self.max_gap)
         cases = spans.groupBy("nameOrig", F.col("run_start").alias("first_step")).agg(
             F.max("last_step").alias("last_step"),

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.payments import filled
-from tillwatch.operators.changes import arrival, not_in
+from tillwatch.operators.changes import arrival
 from tillwatch.operators.features import to_silver
+from tillwatch.operators.joins import not_in
 from tillwatch.schema import FEED_DDL, PAYMENT_COLUMNS, PAYMENT_SCHEMA, SILVER_DDL
 from tillwatch.sources.csv_export import watch_payments_csv
 from tillwatch.sources.versioned import AppendTable, KeyedTable
@@ -29,7 +30,9 @@ def bronze_to_silver(
     return start_stream(silver.writeStream.format("parquet").option("path", silver_path), checkpoint, every)
 
 
-def catch_up_layers(spark: SparkSession, landing: str, bronze_path: str, silver_path: str, checkpoints: str) -> DataFrame:
+def catch_up_layers(
+    spark: SparkSession, landing: str, bronze_path: str, silver_path: str, checkpoints: str
+) -> DataFrame:
     """Take all CSV files that have landed since the last run through bronze into silver, and return silver."""
     csv_to_bronze(spark, landing, bronze_path, f"{checkpoints}/bronze").awaitTermination()
     bronze_to_silver(spark, bronze_path, silver_path, f"{checkpoints}/silver").awaitTermination()
@@ -54,9 +57,10 @@ class CurrentPayments(StreamJob):
         self.quarantine.append(fresh.where(F.col("txn_id").isNull()), version)
 
         named = fresh.where(filled("txn_id")).withColumn("versions", F.lit(1))
-        stored = self.payments.read(before=version, matching=named.select("txn_id"))
+        stored = self.payments.read(before=version, for_keys=named.select("txn_id"))
         latest = F.max_by(F.struct("delivery_id", "received_at", *PAYMENT_COLUMNS), arrival())
-        merged = named.unionByName(stored).groupBy("txn_id").agg(latest.alias("latest"), F.sum("versions").alias("versions"))
+        per_payment = named.unionByName(stored).groupBy("txn_id")
+        merged = per_payment.agg(latest.alias("latest"), F.sum("versions").alias("versions"))
         self.payments.upsert(merged.select("txn_id", "latest.*", "versions"), version)
 
     def read(self) -> DataFrame:

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwatch.sources.scratch import temporary_stages
+
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a stream that runs at an interval such as ``"1 minute"``, or ends once it has caught up."""
@@ -34,7 +36,12 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
-        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(self.apply)
+
+        def commit(batch: DataFrame, version: int) -> None:
+            with temporary_stages(self.spark):
+                self.apply(batch, version)
+
+        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(commit)
         return start_stream(writer, f"{self.folder}/checkpoint", every)
 
     def replay(self, *inputs: Sequence[DataFrame]) -> DataFrame:

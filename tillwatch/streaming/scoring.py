@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.payments import filled, row_features
 from tillwatch.operators.arrival_velocity import with_arrival_velocity
-from tillwatch.operators.changes import first_deliveries, near_in_time, not_in
+from tillwatch.operators.changes import first_deliveries
 from tillwatch.operators.features import to_silver
-from tillwatch.operators.velocity import LOOKBACK
+from tillwatch.operators.joins import not_in
 from tillwatch.plans.score import Model
 from tillwatch.schema import VELOCITY_FEATURES
 from tillwatch.sources.scratch import stage
@@ -42,7 +42,7 @@ class ArrivalScores(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         known = self.history.unionByName(self.scores.read(before=version).select(*_LEDGER_COLUMNS))
         new = stage(not_in(first_deliveries(batch), known, "txn_id"))
-        enriched = with_arrival_velocity(to_silver(new), near_in_time(known, new, back=LOOKBACK))
+        enriched = with_arrival_velocity(to_silver(new), known)
         scored = self.model.score(enriched.withColumns(row_features()))
         self.scores.append(scored.select(*_LEDGER_COLUMNS, *VELOCITY_FEATURES, "score"), version)
 
