@@ -1,12 +1,16 @@
-"""The shared session and the sample tables."""
+"""The shared session, the sample tables and the tables that the tests build."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import builders
+from tillwatch.models.trees import TreeModel
+from tillwatch.plans.lakehouse import Lakehouse
 from tillwatch.session import build_session
 
 
@@ -15,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -39,3 +45,45 @@ def medium_tables() -> str:
 @pytest.fixture(scope="session")
 def large_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def saved_models(small_tables: str) -> Path:
+    return Path(small_tables, "model_trees.parquet")
+
+
+@pytest.fixture(scope="session")
+def model(spark: SparkSession, saved_models: Path) -> TreeModel:
+    return TreeModel.load(spark, str(saved_models))
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory, saved_models: Path) -> str:
+    return builders.write_tables(tmp_path_factory.mktemp("awkward"), builders.awkward_records(), saved_models)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory, saved_models: Path) -> str:
+    return builders.write_tables(tmp_path_factory.mktemp("empty"), {}, saved_models)
+
+
+@pytest.fixture
+def lake(tmp_path: Path, saved_models: Path) -> Lakehouse:
+    """An empty lakehouse with the saved sample models."""
+    return Lakehouse.under(str(tmp_path / "lake"), model=str(saved_models))
+
+
+@pytest.fixture
+def failing(monkeypatch: pytest.MonkeyPatch) -> Callable[[object, str], AbstractContextManager[None]]:
+    """A block in which the named function fails, and which has to end with that failure."""
+
+    def stop(*_: object, **__: object) -> None:
+        raise OSError("stopped for the test")
+
+    @contextmanager
+    def block(owner: object, name: str) -> Iterator[None]:
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(owner, name, stop)
+            yield
+
+    return block

@@ -1,13 +1,18 @@
-"""Building small tables, and comparing results."""
+"""Running queries and SQL, and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwatch.queries import catalogue
 
 TABLES = ("payments", "payment_lines", "payment_feed", "scored_payments", "fraud_verdicts", "model_trees")
 
@@ -20,6 +25,27 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+@contextmanager
+def concurrent_runs(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Iterator[dict[str, Future]]:
+    """Start queries several at a time, since one alone leaves most cores idle on small tables."""
+
+    def run(name: str) -> pa.Table:
+        return catalogue()[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _sort_key(row: Sequence[Any]) -> tuple:
     """Order rows by their exact values first, so that rounding noise cannot pair up the wrong rows."""
     exact = tuple(repr(value) for value in row if not isinstance(value, float))
@@ -41,8 +67,7 @@ def assert_rows(actual: DataFrame | Iterable[Sequence[Any]], expected: Iterable[
         assert len(one) == len(other) and all(map(_same, one, other)), f"{one} instead of {other}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """Assert that a result has the names, types and rows that the SQL gives."""
-    found, wanted = actual.toArrow(), run_sql(sql, data_dir)
+def assert_same_table(found: pa.Table, wanted: pa.Table) -> None:
+    """Assert that two tables have the same column names, types and rows."""
     assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in wanted.schema]
     assert_rows(zip(*found.to_pydict().values()), zip(*wanted.to_pydict().values()))

@@ -1,13 +1,25 @@
-"""Every query whose result SQL can state gives exactly that result."""
+"""Every query whose result SQL can state gives exactly that result, on sample, awkward and empty tables."""
 
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_same_table, concurrent_runs, run_sql
 from tillwatch.queries import catalogue, sql_for, sql_names
 
 STATED_IN_SQL = sorted(catalogue().keys() & sql_names())
 
 
+@pytest.fixture(scope="module", params=["medium_tables", "awkward_tables", "empty_tables"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, tables):
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with concurrent_runs(spark, tables, sorted(selected)) as started:
+        yield started
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, medium_tables, name):
-    assert_matches_sql(catalogue()[name](spark, medium_tables), sql_for(name), medium_tables)
+def test_query_matches_its_sql(runs, tables, name):
+    assert_same_table(runs[name].result(), run_sql(sql_for(name), tables))
