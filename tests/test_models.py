@@ -112,7 +112,7 @@ def test_one_class_gives_a_constant_model(learnable_matrix):
 
 def test_capped_matrix_has_whole_ledger_features_whatever_the_layout(spark, awkward_matrix):
     silver = to_silver(builders.table(spark, "payments", builders.awkward_ledger(300)))
-    capped = train.training_matrix(silver, cap=40).collect()
+    capped = train.capped_matrix(silver, cap=40).collect()
     ids = {row.txn_id for row in capped}
     assert len(ids) == 40
     assert_rows(awkward_matrix.where(F.col("txn_id").isin(ids)), capped)

@@ -78,7 +78,7 @@ def test_previous_row_is_found_across_slices(rows, records):
 def test_lookup_salts_hot_keys_and_matches_nulls(spark, rows, records):
     keyed = rows.withColumn("key", F.nullif("key", F.lit(1)))
     (hot,) = skew.hot_keys(keyed, ["key"])
-    assert hot.slices > 50
+    assert keyed.groupBy("key", hot.salt("id")).count().agg(F.max("count")).first()[0] < len(records) / 100
     names = local_table(spark, [(0, "hot"), (None, "none"), (7, "rare")], "key int, name string")
     expected = [(number, {0: "hot", 1: "none", 7: "rare"}.get(key)) for key, _, number in records]
     assert_rows(joins.lookup(keyed, names, hot, spread_by="id").select("id", "name"), expected)

@@ -64,9 +64,23 @@ def test_gold_reads_back_as_written_and_nothing_earlier_survives(spark, lake, st
     assert_rows(found, scored_at(spark, *steps).collect())
 
 
-def test_a_filter_on_steps_prunes_partitions(spark, lake):
+def test_reading_some_steps_lists_only_their_files(spark, lake):
+    gold.write_gold(scored_at(spark, 1, 2, 3, None), lake.gold)
+    found = gold.read_gold(spark, lake.gold, steps=[2, 7, None])
+    assert len(found.inputFiles()) == 2
+    assert_rows(found.select("step"), [(2,), (None,)])
+    assert gold.read_gold(spark, lake.gold, steps=[7]).isEmpty()
+
+
+def test_a_filter_on_step_prunes_partitions(spark, lake):
     gold.write_gold(scored_at(spark, 1, 2, 3), lake.gold)
-    assert "PartitionFilters: [step" in plan_of(gold.read_gold(spark, lake.gold).where(gold.in_steps([1, 2])))
+    assert "PartitionFilters: [isnotnull(step" in plan_of(gold.read_gold(spark, lake.gold).where("step > 2"))
+
+
+def test_the_latest_day_is_the_newest_that_still_has_payments(spark, lake):
+    gold.write_gold(scored_at(spark, -30, -24, -1, 100, None), lake.gold)
+    gold.replace_steps(scored_at(spark), lake.gold, [100])
+    assert_rows(gold.read_latest_day(spark, lake.gold).select("step"), [(-24,), (-1,)])
 
 
 def test_gold_without_scores_is_refused(spark, lake):
@@ -83,12 +97,6 @@ def test_replacing_steps_can_empty_them_and_leaves_the_others(spark, lake):
     assert set(Path(lake.gold, "step=1").iterdir()) == untouched
 
 
-def test_replacing_steps_with_nothing_empties_them(spark, lake):
-    gold.write_gold(scored_at(spark, 1, 2), lake.gold)
-    gold.replace_steps(scored_at(spark), lake.gold, [2])
-    assert_rows(gold.read_gold(spark, lake.gold).select("step"), [(1,)])
-
-
 def test_a_stopped_replacement_blocks_readers_until_it_is_finished(spark, lake, failing):
     gold.write_gold(scored_at(spark, 1, 2), lake.gold)
     with failing(gold, "write_partitions"):

@@ -1,10 +1,13 @@
 """Calendar arithmetic on ``step``, the hour in which a payment was made."""
 
+from collections.abc import Collection
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Steps = Collection[int | None]
+
 # Lengths in steps.
 DAY = 24
 WEEK = 7 * DAY
@@ -43,3 +46,10 @@ def step_start_micros(step_zero: datetime = STEP_ZERO) -> Column:
 def steps_of_day(number: int) -> range:
     """The 24 steps of a day."""
     return range(number * DAY, (number + 1) * DAY)
+
+
+def in_steps(steps: Steps) -> Column:
+    """Whether the payment lies in one of the steps, where ``None`` stands for payments without a step."""
+    listed = ", ".join(f"{step:d}" for step in steps if step is not None)
+    known = F.expr(f"step IN ({listed})" if listed else "false")
+    return known | F.col("step").isNull() if None in steps else known

@@ -113,9 +113,10 @@ def trace_stolen_funds(payments: DataFrame, chunk_edges: int = CHUNK_EDGES) -> D
     stolen = transfers.where("stolen").select(F.col("target").alias("account"), F.col("step").alias("reached_step"))
     frontier = stage(stolen.groupBy("account").agg(earliest))
     reached = frontier.withColumn("direct", F.lit(True))
+    (busy_senders,) = hot_keys(transfers, ["source"])
 
     while not frontier.isEmpty():
-        funded = lookup(transfers, frontier.toDF("source", "reached_step"), ["source"], spread_by="target")
+        funded = lookup(transfers, frontier.toDF("source", "reached_step"), busy_senders, spread_by="target")
         offers = funded.mapInArrow(
             lambda batches: map(_follow_transfers, _chunks(batches, chunk_edges)), "account string, offer int"
         )

@@ -7,7 +7,8 @@ which task gets a row; it never changes a result.
 They read their input more than once, so give them stored or checkpointed rows.
 """
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,27 +33,36 @@ MIN_KEY_SLICES = 512
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``columns`` that fill a slice or more, by their hashes, and the slices that the largest fills."""
+    """The values of ``columns`` that fill a slice or more: for the hash of each, how many slices it fills."""
 
     columns: Sequence[str]
-    hashes: Sequence[int]
-    slices: int
+    slices: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.slices)
 
     def contain_row(self) -> Column:
         """Whether the row's key is one of them."""
-        listed = ", ".join(f"{value}L" for value in self.hashes)
-        return F.expr(f"{_key_hash(self.columns)} IN ({listed})" if self else "false")
+        return F.expr(self._is_one_of(self.slices) if self else "false")
 
     def salt(self, spread_by: str) -> Column:
         """A number that deals the rows of a hot key out by the column ``spread_by``; 0 for all other rows."""
-        return F.when(self.contain_row(), F.pmod(F.hash(spread_by), F.lit(self.slices))).otherwise(0)
+        return F.expr(f"pmod(hash(`{spread_by}`), {self._salt_count()})" if self else "0")
 
     def salts(self) -> Column:
         """An array of all the salts that rows of this key can get."""
-        return F.sequence(F.lit(0), F.when(self.contain_row(), self.slices - 1).otherwise(0))
+        return F.expr(f"sequence(0, {self._salt_count()} - 1)" if self else "array(0)")
+
+    def _salt_count(self) -> str:
+        """Each key's slices, rounded up to a power of two so that a few set lookups cover any number of keys."""
+        by_count = defaultdict(list)
+        for key_hash, slices in self.slices.items():
+            by_count[2 ** slices.bit_length()].append(key_hash)
+        cases = (f"WHEN {self._is_one_of(hashes)} THEN {count}" for count, hashes in sorted(by_count.items()))
+        return f"CASE WHEN NOT {self._is_one_of(self.slices)} THEN 1 {' '.join(cases)} END"
+
+    def _is_one_of(self, hashes: Iterable[int]) -> str:
+        return f"{_key_hash(self.columns)} IN ({', '.join(f'{value}L' for value in sorted(hashes))})"
 
 
 def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
@@ -106,7 +116,7 @@ class Slicing:
         places = rows.select(F.expr(_key_hash(by)), lead, tie).toDF("group", "lead", "tie")
         sample = _sample(places, MIN_ORDER_SLICES).toArrow().to_pandas()
         large_groups = _as_hot_keys(_frequent(sample["group"]), by)
-        sample = sample[sample["group"].isin(large_groups.hashes)]
+        sample = sample[sample["group"].isin(list(large_groups.slices))]
         crowded = _frequent(sample["lead"]).index.tolist() if len(order) > 1 else []
         lead_cuts = _even_cuts(sample["lead"]) + isolating_cuts(crowded)
         tie_cuts = _even_cuts(sample["tie"][sample["lead"].isin(crowded)])
@@ -146,8 +156,7 @@ def _frequent(sampled: pd.Series) -> pd.Series:
 
 
 def _as_hot_keys(counts_by_hash: pd.Series, columns: Sequence[str]) -> HotKeys:
-    largest = max(counts_by_hash.tolist(), default=SAMPLES_PER_SLICE)
-    return HotKeys(columns, sorted(counts_by_hash.index.tolist()), largest // SAMPLES_PER_SLICE)
+    return HotKeys(columns, (counts_by_hash // SAMPLES_PER_SLICE).to_dict())
 
 
 def _even_cuts(sampled: pd.Series) -> list[float]:

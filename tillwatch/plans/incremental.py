@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
-from tillwatch.functions.periods import day, steps_of_day
+from tillwatch.functions.periods import day, in_steps, steps_of_day
 from tillwatch.operators.changes import arrival, latest_deliveries, latest_rulings, reached_by
 from tillwatch.operators.features import feature_matrix, to_silver
 from tillwatch.operators.joins import lookup, matching, not_in
 from tillwatch.plans.lakehouse import Lakehouse
 from tillwatch.plans.score import Model
 from tillwatch.sources import files
-from tillwatch.sources.gold import distinct_steps, finish_replacement, in_steps, read_gold, replace_steps
+from tillwatch.sources.gold import distinct_steps, finish_replacement, read_gold, replace_steps
 from tillwatch.sources.scratch import scratch_path, stage
 from tillwatch.sources.silver import silver_table
 from tillwatch.sources.versioned import KeyedTable
@@ -97,7 +97,7 @@ def apply_corrections(feed: DataFrame, lake: Lakehouse, model: Model) -> DataFra
     rescored = model.score(feature_matrix(affected, unchanged.unionByName(changes)))
 
     steps = distinct_steps(affected.unionByName(both_versions))
-    updated = _overlay_scores(read_gold(spark, lake.gold).where(in_steps(steps)), rescored, changes)
+    updated = _overlay_scores(read_gold(spark, lake.gold, steps), rescored, changes)
     written = replace_steps(updated, lake.gold, steps, leave_out=("previous_score", "rescored"))
     silver.upsert(changes)
     return written.where("rescored").select("txn_id", "previous_score", "score")
@@ -148,6 +148,6 @@ def merge_verdicts(verdicts: DataFrame, lake: Lakehouse) -> None:
     overturned = in_force.where(~F.col("isFraud").eqNullSafe(F.col("gold_label")))
     if steps := distinct_steps(overturned):
         new_labels = overturned.select("txn_id", F.col("isFraud").alias("ruled"))
-        relabelled = gold.where(in_steps(steps)).join(new_labels, "txn_id", "left")
+        relabelled = read_gold(spark, lake.gold, steps).join(new_labels, "txn_id", "left")
         updated = relabelled.withColumn("isFraud", F.coalesce("ruled", "isFraud")).select(gold.columns)
         replace_steps(updated, lake.gold, steps)

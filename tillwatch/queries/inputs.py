@@ -17,9 +17,14 @@ def payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payments")
 
 
+def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger with the columns that silver adds."""
+    return to_silver(payments(spark, data_dir))
+
+
 def matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature matrix of the whole ledger."""
-    return feature_matrix(to_silver(payments(spark, data_dir)))
+    return feature_matrix(silver(spark, data_dir))
 
 
 def gold_path(data_dir: str) -> str:

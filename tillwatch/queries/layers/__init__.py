@@ -1,13 +1,11 @@
 """Loading, checking and reading the stored layers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwatch.functions.periods import day, steps_of_day
 from tillwatch.operators import quality
 from tillwatch.plans import ingest
 from tillwatch.queries import inputs
-from tillwatch.sources.gold import in_steps, read_gold, write_gold
+from tillwatch.sources.gold import read_latest_day, write_gold
 from tillwatch.sources.tables import read_table, table_path
 
 
@@ -43,6 +41,4 @@ def gold_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scored payments partitioned by step, and read only the newest day's partitions back."""
     path = inputs.new_lake(spark).gold
     write_gold(inputs.scored(spark, data_dir), path)
-    gold = read_gold(spark, path)
-    newest = gold.agg(F.max(day())).first()[0]
-    return gold.where(in_steps([] if newest is None else steps_of_day(newest)))
+    return read_latest_day(spark, path)

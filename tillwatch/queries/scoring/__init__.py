@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.models import inspection
 from tillwatch.models.external import AmountBaseline, ExternalModel, save_model_object
 from tillwatch.models.trees import CURRENT
-from tillwatch.operators.features import feature_matrix, to_silver
+from tillwatch.operators.features import feature_matrix
 from tillwatch.operators.joins import side_by_side
 from tillwatch.operators.metrics import areas
 from tillwatch.operators.review import top_share
@@ -53,6 +53,6 @@ def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_round_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation quality after each tree of the saved model, to see how many trees are worth keeping."""
-    silver = to_silver(inputs.payments(spark, data_dir))
+    silver = inputs.silver(spark, data_dir)
     valid = feature_matrix(TimeSplit.of(silver).valid(silver), ledger=silver)
     return inspection.metrics_by_tree(valid, inputs.model(spark, data_dir))

@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.models.registry import Registry
 from tillwatch.models.training import fit_trees
 from tillwatch.models.trees import CURRENT, TreeModel
-from tillwatch.operators.features import to_silver
 from tillwatch.operators.splits import TimeSplit, weighted_split
 from tillwatch.plans import experiments, train
 from tillwatch.queries import inputs
-from tillwatch.sources.scratch import checkpoint, scratch_path
+from tillwatch.sources.scratch import scratch_path
 from tillwatch.sources.tables import local_table
 
 
@@ -21,7 +20,7 @@ def time_split_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_row_cap(spark: SparkSession, data_dir: str, cap: int = 1_000_000) -> DataFrame:
     """A repeatable sample of at most ``cap`` rows of the feature matrix."""
-    return train.training_matrix(to_silver(inputs.payments(spark, data_dir)), cap)
+    return train.capped_matrix(inputs.silver(spark, data_dir), cap)
 
 
 def train_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +30,7 @@ def train_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_save_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the ledger's earlier part, save the model, load it again and score every payment."""
-    matrix = checkpoint(inputs.matrix(spark, data_dir))
+    matrix = train.training_matrix(inputs.silver(spark, data_dir))
     split = TimeSplit.of(matrix)
     path = scratch_path(spark, "model")
     fit_trees(split.train(matrix)).model.save(spark, path)
@@ -40,7 +39,7 @@ def train_save_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the model and rank the features by their share of the gain of its splits."""
-    matrix = checkpoint(inputs.matrix(spark, data_dir))
+    matrix = train.training_matrix(inputs.silver(spark, data_dir))
     importance = fit_trees(TimeSplit.of(matrix).train(matrix)).importance
     ranked = sorted(importance, key=lambda name: (-importance[name], name))
     rows = [(name, importance[name], position) for position, name in enumerate(ranked, 1)]
@@ -49,12 +48,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain on all earlier weeks and validate on the next, week after week."""
-    return experiments.walk_forward(checkpoint(inputs.matrix(spark, data_dir)))
+    return experiments.walk_forward(train.training_matrix(inputs.silver(spark, data_dir)))
 
 
 def tune_tree_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare three tree sizes with and without class weighting, and keep the best model."""
-    matrix = checkpoint(inputs.matrix(spark, data_dir))
+    matrix = train.training_matrix(inputs.silver(spark, data_dir))
     return experiments.tune(matrix, scratch_path(spark, "trials"), scratch_path(spark, "model"))
 
 
@@ -62,4 +61,5 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the saved model, train a challenger and make the better of the two the active one."""
     registry = Registry(spark, scratch_path(spark, "registry"))
     registry.add(inputs.model(spark, data_dir), CURRENT)
-    return experiments.retrain_and_promote(checkpoint(inputs.matrix(spark, data_dir)), registry).drop("version")
+    matrix = train.training_matrix(inputs.silver(spark, data_dir))
+    return experiments.retrain_and_promote(matrix, registry).drop("version")

@@ -4,21 +4,21 @@ A journal beside the folder says whether the last write finished. Readers refuse
 a replacement of single partitions that was cut short can be finished from its staged copy.
 """
 
+import re
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.functions.periods import DAY, Steps, in_steps, steps_of_day
 from tillwatch.schema import require_columns
 from tillwatch.session import preferring
 from tillwatch.sources import files
 from tillwatch.sources.scratch import scratch_path
 
-Steps = Collection[int | None]
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
@@ -32,8 +32,15 @@ def _journal_path(path: str) -> str:
     return f"{path.rstrip('/')}.journal"
 
 
-def read_gold(spark: SparkSession, path: str) -> DataFrame:
-    """Read gold from one Parquet file or a partitioned folder; it must be complete and have scores and labels."""
+def _folder_name(step: int | None) -> str:
+    return f"step={_NULL_PARTITION if step is None else step}"
+
+
+def read_gold(spark: SparkSession, path: str, steps: Steps | None = None) -> DataFrame:
+    """Read gold from one Parquet file or a partitioned folder; it must be complete and have scores and labels.
+
+    With ``steps``, only those partitions are read, and the files of the others are not even listed.
+    """
     journal = files.read_note(spark, _journal_path(path))
     if journal is not None and not journal.get("complete"):
         raise IncompleteGoldError(f"the last write to {path} did not finish; run it again")
@@ -42,9 +49,29 @@ def read_gold(spark: SparkSession, path: str) -> DataFrame:
         if journal is None:
             gold = spark.read.parquet(path)
         else:
-            schema = StructType.fromJson(journal["schema"])
-            gold = spark.read.schema(schema).parquet(path).select(schema.fieldNames())
-    return require_columns(gold, "score", "isFraud", source=path)
+            gold = _read_partitions(spark, path, StructType.fromJson(journal["schema"]), steps)
+    require_columns(gold, "score", "isFraud", source=path)
+    return gold if steps is None else gold.where(in_steps(steps))
+
+
+def _read_partitions(spark: SparkSession, path: str, schema: StructType, steps: Steps | None) -> DataFrame:
+    if steps is None:
+        folders = [path]
+    else:
+        wanted = set(map(_folder_name, steps))
+        folders = [f"{path}/{name}" for name in files.child_names(spark, path) if name in wanted]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(schema.fieldNames())
+
+
+def read_latest_day(spark: SparkSession, path: str) -> DataFrame:
+    """The payments of the newest day in a partitioned gold folder, found from the names of its partitions."""
+    steps = (re.fullmatch(r"step=(-?\d+)", name) for name in files.child_names(spark, path))
+    for number in sorted({int(step[1]) // DAY for step in steps if step}, reverse=True):
+        batch = read_gold(spark, path, steps_of_day(number))
+        # Corrections may have moved all payments out of a day.
+        if not batch.isEmpty():
+            return batch
+    return read_gold(spark, path, steps=[])
 
 
 def distinct_steps(rows: DataFrame) -> set[int | None]:
@@ -52,12 +79,6 @@ def distinct_steps(rows: DataFrame) -> set[int | None]:
     return {row.step for row in rows.select("step").distinct().collect()}
 
 
-def in_steps(steps: Steps) -> Column:
-    """A condition on ``step`` that prunes gold to the given partitions."""
-    known = F.col("step").isin([step for step in steps if step is not None])
-    return known | F.col("step").isNull() if None in steps else known
-
-
 @contextmanager
 def writing_gold(spark: SparkSession, path: str, schema: StructType, **redo: Any) -> Iterator[None]:
     """Mark gold as incomplete until the block ends without an error."""
@@ -112,6 +133,6 @@ def _replace_from(spark: SparkSession, path: str, schema: StructType, copy_path:
         write_partitions(rows, path, keep_others=True)
         # A dynamic overwrite does not touch a partition that gets no rows.
         for step in emptied:
-            folder = f"{path}/step={_NULL_PARTITION if step is None else step}"
+            folder = f"{path}/{_folder_name(step)}"
             if files.exists(spark, folder):
                 rows.drop("step").limit(0).write.mode("overwrite").parquet(folder)
