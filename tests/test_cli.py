@@ -50,6 +50,17 @@ def test_daily_chain_followed_by_updates(spark, export, tmp_path):
     assert gold.count() == 402 and gold.where("txn_id = -1").select("step", "isFraud").collect() == [(31, 1)]
 
 
+def test_scoring_with_the_promoted_model_and_a_saved_calibration(spark, export, saved_models, tmp_path):
+    root, calibration = str(tmp_path / "lake"), str(tmp_path / "calibration")
+    main(["load", root, "--csv", export])
+    main(["retrain", root, "--model", str(saved_models), "--trees", "2", "--max-leaves", "8"])
+    main(["score", root, "--model", f"{root}/registry"])
+    main(["calibrate", root, "--method", "isotonic", "--out", calibration])
+    main(["score", root, "--model", f"{root}/registry", "--calibration", calibration])
+    labelled = read_gold(spark, f"{root}/gold").dropna(subset="isFraud").toPandas()
+    assert labelled.score.sum() == pytest.approx(labelled.isFraud.sum())
+
+
 def test_a_query_result_can_be_stored(spark, small_tables, tmp_path):
     main(["query", "top_scores", small_tables, "--out", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).count() == 50

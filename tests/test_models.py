@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tests import brute_force, builders
 from tests.helpers import assert_rows
 from tillwatch.models import external, training, trees
+from tillwatch.models.loading import load_model
 from tillwatch.models.registry import Registry
 from tillwatch.models.training import TreeSettings, fit_trees
 from tillwatch.models.trees import Tree, TreeModel
 from tillwatch.operators.features import feature_matrix, to_silver
 from tillwatch.operators.splits import TimeSplit, repeatable_sample
 from tillwatch.plans import experiments, train
-from tillwatch.plans.score import load_model
 from tillwatch.schema import FEATURES
 from tillwatch.sources.scratch import stage
 
@@ -156,7 +156,7 @@ def test_a_stop_during_promotion_leaves_the_old_model_in_service(spark, model, t
     registry.record([], activate=registry.add(model, "challenger"))
     max(tmp_path.glob("entries/_commits/*/_SUCCESS")).unlink()
     assert registry.entries().where("active").count() == 1
-    assert registry.load(registry.active()) == COIN
+    assert load_model(spark, str(tmp_path)) == COIN
 
 
 def test_tuning_stores_all_trials_and_saves_the_best_model(spark, learnable_matrix, tmp_path):

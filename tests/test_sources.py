@@ -1,5 +1,7 @@
 """CSV files, gold, versioned tables and scratch space."""
 
+import re
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tests import builders
 from tests.helpers import assert_rows, plan_of
+from tillwatch.functions.cells import typed_cell
+from tillwatch.schema import PAYMENT_SCHEMA
 from tillwatch.session import preferring
 from tillwatch.sources import csv_export, gold, scratch
 from tillwatch.sources.tables import local_table
@@ -34,6 +38,17 @@ def test_cells_bind_by_position_and_damage_stays_in_its_cell(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    ("column", "readable", "convert"),
+    [("step", r"[+-]?[0-9]+", int), ("amount", r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", float)],
+)
+def test_exactly_the_plainly_written_numbers_are_readable(spark, column, readable, convert):
+    short = ("".join(letters) for size in range(5) for letters in product("07+-. \t\x7feEfd/٣", repeat=size))
+    cells = [*short, "0x1p3", "-0X1P3", "NaN", "inf", "+Infinity", "1_000", " -12.50E+10 "]
+    found = local_table(spark, zip(cells), f"{column} string").select(column, typed_cell(PAYMENT_SCHEMA[column]))
+    assert dict(found.collect()) == {cell: convert(cell) if re.fullmatch(readable, cell) else None for cell in cells}
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     (tmp_path / "export.csv").write_text("".join(f"line {number}\n" for number in range(1, 501)))
     with preferring(spark, "spark.sql.files.maxPartitionBytes", 500):

@@ -8,10 +8,12 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.budgets import QUEUE_RATE
+from tillwatch.models.loading import Model, load_model
+from tillwatch.models.registry import Registry
 from tillwatch.models.training import TreeSettings
-from tillwatch.models.trees import CURRENT
+from tillwatch.models.trees import CURRENT, TreeModel
 from tillwatch.operators.review import top_scores
-from tillwatch.plans import daily, incremental, ingest, publish, report, score, train
+from tillwatch.plans import calibrate, daily, experiments, incremental, ingest, publish, report, score, train
 from tillwatch.plans.lakehouse import Lakehouse
 from tillwatch.queries import catalogue
 from tillwatch.session import build_session
@@ -22,6 +24,7 @@ from tillwatch.sources.silver import read_silver
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+_CALIBRATIONS = {"isotonic": calibrate.calibrate_isotonic, "sigmoid": calibrate.calibrate_sigmoid}
 _BROWSED_COLUMNS = ("position", "txn_id", "step", "amount", "oldbalanceOrg", "newbalanceOrig", "score")
 
 
@@ -34,6 +37,10 @@ def _settings(args: Namespace) -> TreeSettings:
     return TreeSettings(trees=args.trees, max_leaves=args.max_leaves)
 
 
+def _model(spark: SparkSession, args: Namespace) -> Model:
+    return load_model(spark, _lake(args).model, args.model_name, args.calibration)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace bronze and silver from the CSV export."""
     lake = _lake(args)
@@ -52,9 +59,24 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     return train.train_model(read_silver(spark, lake.silver), lake.model, _settings(args), args.cap)
 
 
+def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train a challenger and make it the registry's active model if it beats the one in service."""
+    lake = _lake(args)
+    registry = Registry(spark, lake.registry)
+    if not registry.exists():
+        registry.add(TreeModel.load(spark, lake.model), CURRENT)
+    matrix = train.training_matrix(read_silver(spark, lake.silver))
+    return experiments.retrain_and_promote(matrix, registry, _settings(args))
+
+
+def _calibrate(spark: SparkSession, args: Namespace) -> None:
+    """Fit and save a map from gold's scores to probabilities, for --calibration in later scoring runs."""
+    _CALIBRATIONS[args.method](read_gold(spark, _lake(args).gold), args.out)
+
+
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score all of silver with the saved model and replace gold."""
-    score.score_to_gold(spark, _lake(args), args.model_name)
+    score.score_to_gold(spark, _lake(args), _model(spark, args))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -90,16 +112,12 @@ def _browse(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _score_day(spark: SparkSession, args: Namespace) -> None:
     """Add one day's payments to silver and score them into gold."""
-    lake = _lake(args)
-    model = score.load_model(spark, lake.model, args.model_name)
-    incremental.score_day(spark.read.parquet(args.payments), args.day, lake, model)
+    incremental.score_day(spark.read.parquet(args.payments), args.day, _lake(args), _model(spark, args))
 
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
     """Merge late and corrected payments into silver and rescore all that they affect."""
-    lake = _lake(args)
-    model = score.load_model(spark, lake.model, args.model_name)
-    incremental.apply_corrections(spark.read.parquet(args.feed), lake, model)
+    incremental.apply_corrections(spark.read.parquet(args.feed), _lake(args), _model(spark, args))
 
 
 def _relabel(spark: SparkSession, args: Namespace) -> None:
@@ -124,6 +142,7 @@ def build_parser() -> ArgumentParser:
     training.add_argument("--trees", type=int, default=TreeSettings.trees, help="number of boosted trees")
     training.add_argument("--max-leaves", type=int, default=TreeSettings.max_leaves, help="size limit of a tree")
     model.add_argument("--model-name", default=CURRENT, help="which model of a table of trees to use")
+    model.add_argument("--calibration", metavar="PATH", help="pass the scores through this saved calibration")
     alerting.add_argument("--threshold", type=float, help="score from which to alert; default: the 99th percentile")
 
     parser = ArgumentParser(prog="tillwatch", description="Payment-fraud scoring on Spark.")
@@ -152,6 +171,11 @@ def build_parser() -> ArgumentParser:
     one_day.add_argument("--payments", required=True, help="Parquet table with txn_id and the payment columns")
     one_day.add_argument("--day", type=int, required=True, help="the day, as floor(step / 24)")
 
+    calibrating = command("calibrate", _calibrate, lake)
+    calibrating.add_argument("--method", choices=list(_CALIBRATIONS), default="sigmoid", help="the kind of map")
+    calibrating.add_argument("--out", required=True, help="where to save the map")
+
+    command("retrain", _retrain, lake, training)
     command("score", _score, lake, model)
     command("correct", _correct, lake, model).add_argument("--feed", required=True, help="Parquet table of deliveries")
     command("relabel", _relabel, lake).add_argument("--verdicts", required=True, help="Parquet table of verdicts")

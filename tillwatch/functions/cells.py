@@ -1,27 +1,31 @@
-"""Strict conversion of CSV cells to the types of the payment schema.
+"""Strict conversion of CSV cells to the types of the payment schema, shared by ingestion and by validation.
 
-Spark's own number parsing also accepts spellings such as ``12f`` or ``0x1p3``. The patterns here are the single
-definition of a readable number, shared by ingestion and by validation.
+A readable int is an optionally signed whole number without spaces. A readable double is a decimal or exponent
+number, which may have spaces around it.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType
+from pyspark.sql.types import DoubleType, StringType, StructField
 
-READABLE_NUMBER = {
-    IntegerType(): r"\A[+-]?[0-9]+\z",
-    DoubleType(): r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z",
-}
 
+def typed_cell(field: StructField) -> Column:
+    """The value of the text column that has the field's name: text stays as it is, an unreadable number is null.
 
-def typed_cell(cell: Column, data_type: DataType) -> Column:
-    """The value of a text cell: text stays as it is, an unreadable number becomes null."""
-    if data_type not in READABLE_NUMBER:
-        return cell
-    return F.when(cell.rlike(READABLE_NUMBER[data_type]), cell.try_cast(data_type))
+    Spark's casts also take ``" 7"`` as an int, and ``12f``, ``NaN`` or ``0x1p3`` as a double. A look at the first and
+    last character and a search for an ``x`` rule all of these out, at a fraction of a regular expression's cost.
+    """
+    if field.dataType == StringType():
+        return F.col(field.name)
+    cell = f"trim({field.name})" if field.dataType == DoubleType() else field.name
+    plain = (
+        f"{cell} >= '+' AND {cell} < ':' AND substr({cell}, -1) BETWEEN '.' AND '9' "
+        f"AND NOT contains({field.name}, 'x') AND NOT contains({field.name}, 'X')"
+    )
+    return F.expr(f"CASE WHEN {plain} THEN try_cast({cell} AS {field.dataType.simpleString()}) END")
 
 
 def cell_count(line: Column) -> Column:
     """The number of cells in a CSV line, where commas inside double quotes do not separate."""
-    unquoted = F.regexp_replace(line, '"[^"]*"', "")
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, '"[^"]*"', "")).otherwise(line)
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1

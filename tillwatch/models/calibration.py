@@ -109,6 +109,15 @@ class SigmoidMap:
         return scored.withColumn("calibrated", _sigmoid(_log_odds() * self.slope + self.intercept))
 
 
+Calibration = IsotonicMap | SigmoidMap
+
+
+def load_calibration(spark: SparkSession, path: str) -> Calibration:
+    """Load a saved calibration of either kind."""
+    kind = SigmoidMap if "slope" in spark.read.parquet(path).columns else IsotonicMap
+    return kind.load(spark, path)
+
+
 def _likelihood(levels: DataFrame, slope: float, intercept: float) -> tuple[float, np.ndarray, np.ndarray]:
     """The log-likelihood of a line, its gradient and its negated second derivatives."""
     x, n, frauds = F.col("x"), F.col("n"), F.col("frauds")

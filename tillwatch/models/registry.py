@@ -40,6 +40,10 @@ class Registry:
         self._path = path
         self._entries = KeyedTable(spark, f"{path}/entries", _ENTRY_DDL, keys=("version",))
 
+    def exists(self) -> bool:
+        """Whether any version has been recorded at this path."""
+        return self._entries.next_version() > 0
+
     def entries(self) -> DataFrame:
         """All recorded versions."""
         return self._entries.read()

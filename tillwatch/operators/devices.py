@@ -42,12 +42,9 @@ def device_signals(sessions: DataFrame) -> DataFrame:
         .agg(F.sum(F.sum("joined")).over(Window.partitionBy("device_id").orderBy("step")).alias("device_senders"))
     )
     enriched = known
-    for table, keys in (
-        (first_uses, ["nameOrig", "device_id"]),
-        (first_payments, ["nameOrig"]),
-        (senders_so_far, ["device_id", "step"]),
-    ):
-        enriched = lookup(enriched, table, hot_keys(known, keys)[0], spread_by="txn_id")
+    keys = hot_keys(known, ["nameOrig", "device_id"], ["nameOrig"], ["device_id", "step"])
+    for table, key in zip((first_uses, first_payments, senders_so_far), keys, strict=True):
+        enriched = lookup(enriched, table, key, spread_by="txn_id")
     return enriched.select(
         "txn_id",
         flag((F.col("step") == F.col("first_use")) & (F.col("step") > F.col("first_payment"))).alias("new_device"),

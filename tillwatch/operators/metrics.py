@@ -102,6 +102,18 @@ def segment_metrics(scored: DataFrame) -> DataFrame:
     return side_by_side(areas(rows, by), budget_metrics(rows, {"p005": QUEUE_RATE}, by=by), by=by)
 
 
+def areas_after_rulings(scored: DataFrame, rulings: DataFrame) -> DataFrame:
+    """Both areas by the labels known at scoring, and by those after ``rulings``, which has one row per ``txn_id``.
+
+    The difference shows how far an early evaluation can be trusted before chargebacks have come in.
+    """
+    ruled = scored.join(rulings.select("txn_id", F.col("isFraud").alias("ruled")), "txn_id", "left")
+    labels = {"at_scoring": F.col("isFraud"), "after_verdicts": F.coalesce("ruled", "isFraud")}
+    both = ruled.withColumns(labels).unpivot("score", list(labels), "labels", "isFraud")
+    names = local_table(scored.sparkSession, [(name,) for name in labels], "labels string")
+    return side_by_side(names, areas(both, ["labels"]), by=["labels"]).fillna(0, ["n", "frauds"])
+
+
 def roc_curve(points: DataFrame) -> DataFrame:
     """The ROC curve through stored operating points, starting at the origin.
 
@@ -153,6 +165,29 @@ def thresholds_for_precision(points: DataFrame, targets_pct: Sequence[int] = (50
     )
 
 
+def cheapest_thresholds(scored: DataFrame, review_costs: Sequence[float] = (1, 10, 100, 1000)) -> DataFrame:
+    """Per cost of one review: the threshold at which the fraud stopped exceeds the cost of its alerts the most.
+
+    Only positive amounts count as stopped. Between equal savings the fewest alerts win, and where no threshold
+    pays, the answer is a null threshold without alerts.
+    """
+    sums = {"alerts": F.count("*"), "caught": F.count_if(is_fraud())}
+    sums["caught_amount"] = amount_total(is_fraud() & (F.col("amount") > 0))
+    levels = stage(labelled(scored).groupBy("score").agg(*(total.alias(name) for name, total in sums.items())))
+    points = running_totals(levels, [-F.col("score")], {name: (F.sum, F.col(name)) for name in sums})
+    no_alerts = local_table(scored.sparkSession, [(0, 0, 0.0)], "alerts bigint, caught bigint, caught_amount double")
+
+    saving = (F.col("caught_amount") - F.col("review_cost") * F.col("alerts")).alias("net_saving")
+    choice = F.max_by(F.struct(F.col("score").alias("threshold"), *sums, saving), F.struct(saving, -F.col("alerts")))
+    return (
+        points.unionByName(no_alerts, allowMissingColumns=True)
+        .withColumn("review_cost", F.explode(F.lit([float(cost) for cost in review_costs])))
+        .groupBy("review_cost")
+        .agg(choice.alias("choice"))
+        .select("review_cost", "choice.*")
+    )
+
+
 def budget_curve(scored: DataFrame, max_per_mille: int = 50) -> DataFrame:
     """What each review capacity from 1 to ``max_per_mille`` thousandths catches, in frauds and in money."""
     rows = labelled(scored).select("txn_id", "score", "isFraud", "amount")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.cells import READABLE_NUMBER, cell_count, typed_cell
+from tillwatch.functions.cells import cell_count, typed_cell
 from tillwatch.functions.periods import day
 from tillwatch.operators.joins import lookup
 from tillwatch.schema import BALANCES, PAYMENT_COLUMNS, PAYMENT_SCHEMA, PAYMENT_TYPES
@@ -17,16 +17,13 @@ def check_lines(lines: DataFrame) -> DataFrame:
     ``bad_number`` with the first such column in ``bad_column``. An accepted line has no reason.
     """
     text = F.col("line_text")
-    parsed = (
-        lines.where((F.col("line_no") > 1) & (F.trim(text) != ""))
-        .withColumns({"cells": cell_count(text), "raw": F.from_csv(text, CELLS_DDL, DIALECT)})
-        .withColumns({field.name: typed_cell(F.col("raw")[field.name], field.dataType) for field in PAYMENT_SCHEMA})
-    )
-    numbers = [field.name for field in PAYMENT_SCHEMA if field.dataType in READABLE_NUMBER]
-    unreadable = [F.when(F.col("raw")[name].isNotNull() & F.col(name).isNull(), name) for name in numbers]
+    data_lines = lines.where((F.col("line_no") > 1) & (F.trim(text) != ""))
+    split = data_lines.withColumns({"cells": cell_count(text), "raw": F.from_csv(text, CELLS_DDL, DIALECT)})
+    typed = split.select("*", "raw.*").withColumns({field.name: typed_cell(field) for field in PAYMENT_SCHEMA})
+    unreadable = [F.when(F.col("raw")[name].isNotNull() & F.col(name).isNull(), name) for name in PAYMENT_COLUMNS]
     complete = F.col("cells") == len(PAYMENT_COLUMNS)
     return (
-        parsed.withColumn("bad_column", F.when(complete, F.coalesce(*unreadable)))
+        typed.withColumn("bad_column", F.when(complete, F.coalesce(*unreadable)))
         .withColumn("reason", F.when(~complete, "cell_count").when(F.col("bad_column").isNotNull(), "bad_number"))
         .drop("raw")
     )

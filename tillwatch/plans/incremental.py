@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
 from tillwatch.functions.periods import day, in_steps, steps_of_day
+from tillwatch.models.loading import Model
 from tillwatch.operators.changes import arrival, latest_deliveries, latest_rulings, reached_by
 from tillwatch.operators.features import feature_matrix, to_silver
 from tillwatch.operators.joins import lookup, matching, not_in
 from tillwatch.plans.lakehouse import Lakehouse
-from tillwatch.plans.score import Model
 from tillwatch.sources import files
 from tillwatch.sources.gold import distinct_steps, finish_replacement, read_gold, replace_steps
 from tillwatch.sources.scratch import scratch_path, stage

@@ -11,6 +11,7 @@ class Lakehouse:
     silver: str
     gold: str
     model: str
+    registry: str
     published: str
     quarantine: str
     rulings: str

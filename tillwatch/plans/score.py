@@ -4,8 +4,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from tillwatch.models.external import ExternalModel
-from tillwatch.models.trees import CURRENT, TreeModel
+from tillwatch.models.loading import Model, load_model
 from tillwatch.operators.features import feature_matrix
 from tillwatch.plans.lakehouse import Lakehouse
 from tillwatch.sources.gold import write_gold
@@ -13,20 +12,12 @@ from tillwatch.sources.silver import read_silver
 
 log = logging.getLogger(__name__)
 
-Model = TreeModel | ExternalModel
 
-MODEL_OBJECT_SUFFIXES = (".pkl", ".pickle", ".joblib")
+def score_to_gold(spark: SparkSession, lake: Lakehouse, model: Model | None = None) -> None:
+    """Score every payment and replace gold.
 
-
-def load_model(spark: SparkSession, path: str, name: str = CURRENT) -> Model:
-    """Load a saved model object if the path has one of their suffixes, else the named model of a table of trees."""
-    if path.endswith(MODEL_OBJECT_SUFFIXES):
-        return ExternalModel.load(spark, path)
-    return TreeModel.load(spark, path, name)
-
-
-def score_to_gold(spark: SparkSession, lake: Lakehouse, model_name: str = CURRENT) -> None:
-    """Score every payment and replace gold. A missing model fails the job before gold is touched."""
-    model = load_model(spark, lake.model, model_name)
+    Without ``model``, the lakehouse's saved one is loaded; if it is missing, the job fails before gold is touched.
+    """
+    model = model or load_model(spark, lake.model)
     write_gold(model.score(feature_matrix(read_silver(spark, lake.silver))), lake.gold)
     log.info("scored %s into %s", lake.silver, lake.gold)

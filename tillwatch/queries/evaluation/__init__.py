@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import drift, metrics
+from tillwatch.operators.changes import latest_rulings
 from tillwatch.plans import calibrate
 from tillwatch.plans.report import write_report
 from tillwatch.queries import inputs
 from tillwatch.sources.scratch import scratch_path, stage
+from tillwatch.sources.tables import read_table
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,17 @@ def threshold_for_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.thresholds_for_precision(metrics.operating_points(inputs.scored(spark, data_dir)))
 
 
+def cost_optimal_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert thresholds that save the most money when one review costs 1, 10, 100 or 1,000."""
+    return metrics.cheapest_thresholds(inputs.scored(spark, data_dir))
+
+
+def metrics_after_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model quality by the labels known at scoring time, and by those that verdicts and chargebacks gave later."""
+    rulings = latest_rulings(read_table(spark, data_dir, "fraud_verdicts"))
+    return metrics.areas_after_rulings(inputs.scored(spark, data_dir), rulings)
+
+
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model quality per day and per payment type."""
     return metrics.segment_metrics(inputs.scored(spark, data_dir))

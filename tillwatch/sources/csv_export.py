@@ -17,7 +17,7 @@ LINES_PER_FILE = 500_000
 
 
 def _typed(cells: DataFrame) -> DataFrame:
-    return cells.select(*(typed_cell(F.col(field.name), field.dataType).alias(field.name) for field in PAYMENT_SCHEMA))
+    return cells.select(*(typed_cell(field).alias(field.name) for field in PAYMENT_SCHEMA))
 
 
 def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file rather than a folder or nothing."""
+    system, location = locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether a path lies somewhere under a folder, however the two are spelt."""
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.payments import filled, row_features
+from tillwatch.models.loading import Model
 from tillwatch.operators.arrival_velocity import with_arrival_velocity
 from tillwatch.operators.changes import first_deliveries
 from tillwatch.operators.features import to_silver
 from tillwatch.operators.joins import not_in
-from tillwatch.plans.score import Model
 from tillwatch.schema import VELOCITY_FEATURES
 from tillwatch.sources.scratch import stage
 from tillwatch.sources.versioned import AppendTable
