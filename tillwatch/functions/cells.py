@@ -6,23 +6,19 @@ number, which may have spaces around it.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField
+from pyspark.sql.types import DoubleType, IntegerType, StructField
 
+# Spark's casts also take " 7" as an int, and "12f", "NaN" or "0x1p3" as a double. Allowing only these characters
+# rules such spellings out, at a fraction of the cost of a regular expression.
+_NUMBER_CHARACTERS = {IntegerType(): "0123456789+-", DoubleType(): "0123456789.+-eE "}
 
-def typed_cell(field: StructField) -> Column:
-    """The value of the text column that has the field's name: text stays as it is, an unreadable number is null.
 
-    Spark's casts also take ``" 7"`` as an int, and ``12f``, ``NaN`` or ``0x1p3`` as a double. A look at the first and
-    last character and a search for an ``x`` rule all of these out, at a fraction of a regular expression's cost.
-    """
-    if field.dataType == StringType():
-        return F.col(field.name)
-    cell = f"trim({field.name})" if field.dataType == DoubleType() else field.name
-    plain = (
-        f"{cell} >= '+' AND {cell} < ':' AND substr({cell}, -1) BETWEEN '.' AND '9' "
-        f"AND NOT contains({field.name}, 'x') AND NOT contains({field.name}, 'X')"
-    )
-    return F.expr(f"CASE WHEN {plain} THEN try_cast({cell} AS {field.dataType.simpleString()}) END")
+def typed_cell(field: StructField) -> Column:
+    """The value of the text column that has the field's name: text stays as it is, an unreadable number is null."""
+    cell = F.col(field.name)
+    if field.dataType not in _NUMBER_CHARACTERS:
+        return cell
+    return F.when(F.ltrim(cell, F.lit(_NUMBER_CHARACTERS[field.dataType])) == "", cell.try_cast(field.dataType))
 
 
 def cell_count(line: Column) -> Column:

@@ -128,10 +128,13 @@ class TreeModel:
 
 
 def _per_batch(compute: Callable[[Batch], pa.Array], result_type: str) -> Column:
+    """A column from a function of the features, which is called once for each Arrow batch."""
+
     def apply_trees(*columns: pa.Array) -> pa.Array:
-        return compute({name: column.to_numpy(zero_copy_only=False) for name, column in zip(FEATURES, columns)})
+        doubles = (column.cast(pa.float64()).to_numpy(zero_copy_only=False) for column in columns)
+        return compute(dict(zip(FEATURES, doubles, strict=True)))
 
-    return F.arrow_udf(apply_trees, result_type)(*(F.col(name).cast("double") for name in FEATURES))
+    return F.arrow_udf(apply_trees, result_type)(*FEATURES)
 
 
 def _row_arrays(compute: Callable[[Batch], np.ndarray]) -> Column:

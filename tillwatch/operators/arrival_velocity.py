@@ -9,15 +9,20 @@ of the slice's hours that looks back at it.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.payments import filled
 from tillwatch.functions.periods import long_step
-from tillwatch.operators import velocity
+from tillwatch.functions.velocity import LOOKBACK, MEASURE_NAMES, MEASURES, TOTALS, named, own_totals, trailing_measures
+from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.skew import SLICE, with_slices
 from tillwatch.operators.spans import Span
-from tillwatch.operators.velocity import LOOKBACK, MEASURES
+from tillwatch.operators.velocity import ACCOUNT_SIDE, account_entries, hourly_totals
+from tillwatch.schema import SIDES, VELOCITY_FEATURES
 from tillwatch.sources.scratch import stage
 
-_ACCOUNT = ["account", "side"]
-_ACCOUNT_SLICE = [*_ACCOUNT, SLICE]
+_ACCOUNT_SLICE = (*ACCOUNT_SIDE, SLICE)
+
+# The history counts as a slice that comes before all others.
+_HISTORY_SLICE = -1
 
 
 def with_arrival_velocity(arrivals: DataFrame, history: DataFrame) -> DataFrame:
@@ -25,10 +30,10 @@ def with_arrival_velocity(arrivals: DataFrame, history: DataFrame) -> DataFrame:
 
     Arrival order is ``received_at``, then ``delivery_id``. No arrival may be in ``history`` already.
     """
-    history = history.where(Span.of(arrivals, "step").widened(back=LOOKBACK).holds_row())
+    in_reach = history.where(Span.of(arrivals, "step").widened(back=LOOKBACK).holds_row())
     timed = arrivals.withColumn("arrived", F.unix_micros("received_at"))
-    entries = velocity.account_entries(timed, "txn_id", "arrived", "delivery_id", "step", "amount")
-    sliced = stage(with_slices(entries, [F.col("arrived"), F.col("delivery_id")], _ACCOUNT))
+    entries = account_entries(timed, "txn_id", "arrived", "delivery_id", "step", "amount")
+    sliced = stage(with_slices(entries, [F.col("arrived"), F.col("delivery_id")], ACCOUNT_SIDE))
 
     # What was known before the slice has no arrival time and so sorts first.
     so_far = (
@@ -36,13 +41,16 @@ def with_arrival_velocity(arrivals: DataFrame, history: DataFrame) -> DataFrame:
         .orderBy(F.asc_nulls_first("arrived"), "delivery_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    measures = (
+    of_each_side = [F.max(F.when(F.col("side") == side, F.col(name))) for side in SIDES for name in MEASURE_NAMES]
+    features = (
         _shares_within_slice(sliced)
-        .unionByName(_known_before_slice(sliced, history), allowMissingColumns=True)
-        .withColumns({name: fold(name).over(so_far) for name, (fold, _, _) in MEASURES.items()})
-        .where(F.col("txn_id").isNotNull())
+        .unionByName(_known_before_slice(sliced, in_reach), allowMissingColumns=True)
+        .withColumns({measure.name: measure.fold(measure.name).over(so_far) for measure in MEASURES})
+        .where(filled("txn_id"))
+        .groupBy("txn_id")
+        .agg(*named(of_each_side, VELOCITY_FEATURES))
     )
-    return arrivals.join(velocity.sides_to_columns(measures, "txn_id"), "txn_id")
+    return arrivals.join(features, "txn_id")
 
 
 def _shares_within_slice(sliced: DataFrame) -> DataFrame:
@@ -52,8 +60,7 @@ def _shares_within_slice(sliced: DataFrame) -> DataFrame:
     """
     slice_hours = F.collect_set("step").over(Window.partitionBy(*_ACCOUNT_SLICE))
     reached = F.filter("hours", lambda hour: (hour - long_step()).between(0, LOOKBACK))
-    age = F.coalesce(F.col("hour") - long_step(), F.lit(0))
-    own = {"payments": F.lit(1), "amount_sum": F.col("amount"), "amount_max": F.col("amount")}
+    age, own = F.coalesce(F.col("hour") - long_step(), F.lit(0)), own_totals()
     return (
         sliced.withColumn("hours", slice_hours)
         .withColumn("hour", F.explode_outer(reached))
@@ -63,34 +70,34 @@ def _shares_within_slice(sliced: DataFrame) -> DataFrame:
             "arrived",
             "delivery_id",
             F.when(age == 0, F.col("txn_id")).alias("txn_id"),
-            *(F.when(age <= reach, own[total]).alias(name) for name, (_, total, reach) in MEASURES.items()),
+            *(F.when(age <= measure.reach, own[measure.total]).alias(measure.name) for measure in MEASURES),
         )
     )
 
 
 def _known_before_slice(sliced: DataFrame, history: DataFrame) -> DataFrame:
     """For each ``hour`` of each slice, the measures over the history and the account's earlier slices."""
-    asked = velocity.hourly_totals(sliced, _ACCOUNT_SLICE)
-    slices = sliced.groupBy(*_ACCOUNT).agg(F.collect_set(SLICE)).toDF("active_account", "active_side", "slices")
-    past = velocity.hourly_totals(velocity.account_entries(history, "step", "amount"), _ACCOUNT)
-    is_active = F.col("account").eqNullSafe(F.col("active_account")) & (F.col("side") == F.col("active_side"))
+    slice_hours = hourly_totals(sliced, _ACCOUNT_SLICE)
+    slices = sliced.groupBy(*ACCOUNT_SIDE).agg(F.collect_set(SLICE).alias("slices"))
+    past_hours = hourly_totals(account_entries(history, "step", "amount"), ACCOUNT_SIDE)
 
     # An hour's totals hold from the slice after the one that changed them through the next one that does.
-    changes = Window.partitionBy(*_ACCOUNT, "step").orderBy(SLICE)
+    changes = Window.partitionBy(*ACCOUNT_SIDE, "step").orderBy(SLICE)
     holds_for = F.filter("slices", lambda n: (n > F.col(SLICE)) & (n <= F.coalesce(F.col("next_change"), n)))
-    known = (
-        past.join(slices, is_active, "semi")
-        .withColumn(SLICE, F.lit(-1))
-        .unionByName(asked)
-        .withColumns({total: merged.over(changes) for total, merged in velocity.merged_totals().items()})
+    after_each_change = (
+        null_safe_join(past_hours, slices, ACCOUNT_SIDE, "semi")
+        .withColumn(SLICE, F.lit(_HISTORY_SLICE))
+        .unionByName(slice_hours)
+        .withColumns({total: fold(total).over(changes) for total, fold in TOTALS.items()})
         .withColumn("next_change", F.lead(SLICE).over(changes))
-        .join(slices, is_active)
-        .select(*_ACCOUNT, F.explode(holds_for).alias(SLICE), "step", *velocity.merged_totals())
     )
-    questions = asked.select(*_ACCOUNT_SLICE, "step", F.lit(True).alias("asked"))
-    measures = velocity.named(velocity.trailing_measures(_ACCOUNT_SLICE), MEASURES)
+    known = null_safe_join(after_each_change, slices, ACCOUNT_SIDE, "inner").select(
+        *ACCOUNT_SIDE, F.explode(holds_for).alias(SLICE), "step", *TOTALS
+    )
+    asked = slice_hours.select(*_ACCOUNT_SLICE, "step", F.lit(True).alias("asked"))
+    measures = named(trailing_measures(_ACCOUNT_SLICE), MEASURE_NAMES)
     return (
-        known.unionByName(questions, allowMissingColumns=True)
+        known.unionByName(asked, allowMissingColumns=True)
         .select(*_ACCOUNT_SLICE, F.col("step").alias("hour"), "asked", *measures)
         .where("asked")
         .drop("asked")

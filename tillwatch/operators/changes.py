@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
 from tillwatch.functions.periods import long_step
+from tillwatch.functions.velocity import LOOKBACK
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.skew import hot_keys
 from tillwatch.operators.spans import Span
-from tillwatch.operators.velocity import LOOKBACK
 from tillwatch.schema import SIDES
 
 

@@ -25,29 +25,31 @@ def weekly_score_drift(scored: DataFrame, bins: int = 10) -> DataFrame:
     def edge_positions(n: Column) -> list[Column]:
         return [F.ceil(n * edge / bins) for edge in range(1, bins)]
 
-    edges = values_at(scores, "score", edge_positions, by=["week"]).select((F.col("week") + 1).alias("week"), "values")
-    compared = (
+    own_edges = values_at(scores, "score", edge_positions, by=["week"])
+    edges = own_edges.select((F.col("week") + 1).alias("week"), F.col("values").alias("edges"))
+    bin_number = F.expr(" + ".join(f"int(edges[{edge}] < score)" for edge in range(bins - 1)))
+    counts = (
         scores.withColumn("weeks_ago", F.explode(F.lit([0, 1])))
         .withColumn("week", F.col("week") + F.col("weeks_ago"))
         .join(broadcast_if_small(edges), "week")
-        .withColumn("bin", sum((F.col("values")[edge] < F.col("score")).cast("int") for edge in range(bins - 1)))
-    )
-    current, previous = F.col("weeks_ago") == 0, F.col("weeks_ago") == 1
-
-    def share(period: Column, number: int) -> Column:
-        return (F.count_if(period & (F.col("bin") == number)) + 0.5) / (F.count_if(period) + bins / 2)
-
-    shares = [(share(current, number), share(previous, number)) for number in range(bins)]
-    return (
-        compared.groupBy("week")
+        .groupBy("week", bin_number.alias("bin"))
+        .agg(F.count_if(F.col("weeks_ago") == 0).alias("now"), F.count_if(F.col("weeks_ago") == 1).alias("before"))
+        .groupBy("week")
         .agg(
-            F.count_if(current).alias("n"),
-            F.count_if(previous).alias("previous_n"),
-            sum((now - before) * F.log(now / before) for now, before in shares).alias("psi"),
+            F.sum("now").alias("n"),
+            F.sum("before").alias("previous_n"),
+            F.sort_array(F.collect_list(F.struct("now", "before"))).alias("filled_bins"),
         )
-        .where(F.col("n") > 0)
     )
 
+    def term(now: Column, before: Column) -> Column:
+        share, previous_share = (now + 0.5) / (F.col("n") + bins / 2), (before + 0.5) / (F.col("previous_n") + bins / 2)
+        return (share - previous_share) * F.log(share / previous_share)
+
+    of_empty_bins = (bins - F.size("filled_bins")) * term(F.lit(0), F.lit(0))
+    psi = F.aggregate("filled_bins", of_empty_bins, lambda total, one: total + term(one["now"], one["before"]))
+    return counts.where(F.col("n") > 0).select("week", "n", "previous_n", psi.alias("psi"))
+
 
 def feature_profile(matrix: DataFrame) -> DataFrame:
     """Missing values, range, mean and population spread of every feature, per kind of label."""

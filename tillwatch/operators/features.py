@@ -26,8 +26,7 @@ def feature_matrix(silver: DataFrame, ledger: DataFrame | None = None) -> DataFr
 
 def feature_values(matrix: DataFrame, *columns: str | Column) -> DataFrame:
     """The matrix in long form: the given columns, the ``feature``'s number and its ``value`` as a double."""
-    values = F.array(*(F.col(name).cast("double") for name in FEATURES))
-    return matrix.select(*columns, F.posexplode(values).alias("feature", "value"))
+    return matrix.select(*columns, F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
 
 
 def feature_name(number: str = "feature") -> Column:

@@ -1,35 +1,44 @@
 """Velocity: how active an account was over the trailing day, week and month.
 
-All ranges include both ends, and an account's payments without a step see only each other.
+Per payment, velocity takes one shuffle of the ledger for each side and no join:
 
-Per payment, velocity takes one shuffle of the ledger for each side and no join. An ordinary account is one window
-partition. A busy one is cut into pieces of an hour or less: the pieces are summed on the map side, a window over
-those sums gives the measures, and each piece gets them as one extra opening row.
+- An ordinary account is one window partition, in which each payment adds its own amount.
+- A busy account would overload one task, so it is cut into *pieces* of an hour or less, each a partition of its own.
+  Its payments add nothing there. Instead they are summed per piece on the map side, a window over these few sums
+  gives the finished measures, and each piece receives them as one extra row that has no ``txn_id``.
+
+The same window then gives the right answer for both kinds, and the extra rows are dropped.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
-from tillwatch.functions.periods import DAY, MONTH, WEEK, long_step
-from tillwatch.operators.joins import null_safe_join
+from tillwatch.functions.velocity import (
+    LOOKBACK,
+    MEASURE_NAMES,
+    MEASURE_TOTALS,
+    measures_as_of,
+    measures_so_far,
+    merged_totals,
+    named,
+    own_measures,
+    own_totals,
+    trailing_measures,
+)
+from tillwatch.operators.joins import lookup, null_safe_join
 from tillwatch.operators.skew import SLICE, HotKeys, Slicing, hot_keys
 from tillwatch.operators.spans import Span
 from tillwatch.schema import SIDES, VELOCITY_FEATURES, velocity_names
 from tillwatch.sources.scratch import stage
 
-# Each measure's aggregate, the hourly total that it is applied to, and how many steps it looks back.
-MEASURES = {
-    "tx_count_1d": (F.sum, "payments", DAY),
-    "tx_count_7d": (F.sum, "payments", WEEK),
-    "sum_amount_7d": (F.sum, "amount_sum", WEEK),
-    "max_amount_30d": (F.max, "amount_max", MONTH),
-}
-LOOKBACK = max(reach for _, _, reach in MEASURES.values())
+# An account's sending and its receiving are measured apart.
+ACCOUNT_SIDE = ("account", "side")
 
-_HOURLY_TOTALS = tuple(total for _, total, _ in MEASURES.values())
+_ACCOUNTS = [[account] for account in SIDES.values()]
+_ACCOUNT_HOURS = [[account, "step"] for account in SIDES.values()]
 
 
 def account_entries(payments: DataFrame, *columns: str) -> DataFrame:
@@ -38,161 +47,100 @@ def account_entries(payments: DataFrame, *columns: str) -> DataFrame:
     return payments.select(F.inline(F.array(*sides)), *columns)
 
 
-def hourly_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hourly_totals(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and step: the number of ``payments``, their ``amount_sum`` and their ``amount_max``."""
-    return rows.groupBy(*keys, "step").agg(
-        F.count("*").alias("payments"), F.sum("amount").alias("amount_sum"), F.max("amount").alias("amount_max")
-    )
-
-
-def merged_totals() -> dict[str, Column]:
-    """Aggregates that combine several rows of hourly totals."""
-    return {total: fold(total) for fold, total, _ in MEASURES.values()}
+    return payments.withColumns(own_totals()).groupBy(*keys, "step").agg(*merged_totals())
 
 
-def trailing_measures(
-    keys: Sequence[Column | str], inputs: Sequence[str] = _HOURLY_TOTALS, through: int = 0
-) -> list[Column]:
-    """The four measures as windows over their four ``inputs``, ending ``through`` steps after the row's own."""
-    by_step = Window.partitionBy(*keys).orderBy(long_step())
-    return [
-        fold(name).over(by_step.rangeBetween(-reach, through))
-        for (fold, _, reach), name in zip(MEASURES.values(), inputs, strict=True)
-    ]
+def with_velocity(payments: DataFrame) -> DataFrame:
+    """Add the eight velocity features to a whole ledger. All payments of the same hour count for each other."""
+    senders, receivers, sender_hours, receiver_hours = hot_keys(payments, *_ACCOUNTS, *_ACCOUNT_HOURS)
+    with_senders = _with_side(payments, payments, "orig", senders, sender_hours)
+    return _with_side(with_senders, payments, "dest", receivers, receiver_hours)
 
 
-def measures_as_of(step: Column, where: Column | None = None) -> list[Column]:
-    """The four measures as aggregates over hourly totals, looking back from ``step``."""
-    counted = F.lit(True) if where is None else where
-    return [
-        fold(F.when(counted & (step - long_step() <= reach), F.col(total))) for fold, total, reach in MEASURES.values()
-    ]
+def _with_side(rows: DataFrame, ledger: DataFrame, side: str, busy: HotKeys, busy_hours: HotKeys) -> DataFrame:
+    """Add one side's features. ``ledger`` holds the same payments as ``rows`` but is cheap to scan again."""
+    account, names, salt = SIDES[side], velocity_names(side), busy_hours.salt("txn_id")
+    rows = rows.select("*", *named(own_measures(~busy.contain_row()), names), salt.alias(SLICE))
+    if busy:
+        pieces = hourly_totals(ledger.where(busy.contain_row()).withColumn(SLICE, salt), [account, SLICE])
+        finished = pieces.select(account, "step", SLICE, *named(trailing_measures([account]), names))
+        rows = rows.unionByName(finished, allowMissingColumns=True)
+    return _payments_with(rows, trailing_measures(_partition(busy), names), names)
 
 
-def combine_measures(first: Sequence[Column], second: Sequence[Column]) -> list[Column]:
-    """The four measures of two disjoint sets of payments taken together; null stands for an empty set."""
-    return [
-        F.greatest(one, other) if fold is F.max else F.coalesce(one + other, one, other)
-        for (fold, _, _), one, other in zip(MEASURES.values(), first, second, strict=True)
-    ]
+def point_in_time_velocity(payments: DataFrame) -> DataFrame:
+    """Velocity without look-ahead: of a payment's own hour, only payments up to its ``txn_id`` count."""
+    senders, receivers = hot_keys(payments, *_ACCOUNTS)
+    narrow = payments.select("txn_id", "step", "amount", *SIDES.values())
+    with_senders = _with_side_so_far(narrow, narrow, "orig", senders)
+    return _with_side_so_far(with_senders, narrow, "dest", receivers).select("txn_id", "step", *VELOCITY_FEATURES)
 
 
-def named(columns: Sequence[Column], names: Iterable[str]) -> list[Column]:
-    """Give each column its name."""
-    return [column.alias(name) for column, name in zip(columns, names, strict=True)]
+def _with_side_so_far(rows: DataFrame, ledger: DataFrame, side: str, busy: HotKeys) -> DataFrame:
+    """As ``_with_side``, but a piece is a range of ids, and its extra row holds only what came before it."""
+    account, names = SIDES[side], velocity_names(side)
+    rows = rows.select("*", *named(own_measures(), names))
+    if busy:
+        slicing = Slicing.of(ledger, [F.col("txn_id")], by=[account, "step"])
+        pieces = hourly_totals(slicing.apply(ledger.where(busy.contain_row())), [account, SLICE])
+        before = named(measures_so_far([account], MEASURE_TOTALS, SLICE, through=-1), names)
+        rows = slicing.apply(rows).unionByName(pieces.select(account, "step", SLICE, *before), allowMissingColumns=True)
+    partition = _partition(busy)
+    return _payments_with(rows.repartition(*partition), measures_so_far(partition, names, "txn_id"), names)
 
 
-def own_measures(where: Column | None = None) -> list[Column]:
-    """The four measures of a single payment, or nulls if it does not meet the condition."""
-    own = [F.lit(1) if total == "payments" else F.col("amount") for _, total, _ in MEASURES.values()]
-    return own if where is None else [F.when(where, measure) for measure in own]
+def _partition(busy: HotKeys) -> list[Column | str]:
+    """The window partition of a row: its whole account, or its piece if the account is busy."""
+    piece = ("step", SLICE) if busy else ()
+    return [*busy.columns, *(F.when(busy.contain_row(), F.col(name)) for name in piece)]
 
 
-def with_velocity(payments: DataFrame) -> DataFrame:
-    """Add the eight velocity features to a whole ledger. All payments of the same hour count for each other."""
-    found = iter(hot_keys(payments, *(key for account in SIDES.values() for key in ([account], [account, "step"]))))
-    enriched = payments
-    for side, account in SIDES.items():
-        busy_accounts, busy_hours, names = next(found), next(found), velocity_names(side)
-        busy, salt = busy_accounts.contain_row(), busy_hours.salt("txn_id")
-        rows = enriched.select("*", *named(own_measures(~busy), names), salt.alias(SLICE))
-        if busy_accounts:
-            pieces = hourly_totals(payments.where(busy).withColumn(SLICE, salt), [account, SLICE])
-            rows = _stack(rows, pieces.select(account, "step", SLICE, *named(trailing_measures([account]), names)))
-        measures = trailing_measures(_piece(busy_accounts), names)
-        enriched = rows.withColumns(dict(zip(names, measures, strict=True))).where(filled("txn_id")).drop(SLICE)
-    return enriched
+def _payments_with(rows: DataFrame, measures: Sequence[Column], names: Sequence[str]) -> DataFrame:
+    """Apply the windows and drop the pieces' extra rows."""
+    return rows.withColumns(dict(zip(names, measures, strict=True))).where(filled("txn_id")).drop(SLICE)
 
 
 def with_ledger_velocity(payments: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add the eight velocity features to a few payments, from a ledger that includes them.
 
-    Only the steps that they look back on are read from the ledger, and only its hourly totals are shuffled. The
-    measures are stored before they are joined, which lets Spark broadcast them or split a skewed join by itself.
+    Only the steps that they look back on are read from the ledger, and only its hourly totals are shuffled.
     """
-    steps, keys = Span.of(payments, "step"), ["account", "side"]
+    steps = Span.of(payments, "step")
     entries = account_entries(ledger.where(steps.widened(back=LOOKBACK).holds_row()), "step", "amount")
-    hours = null_safe_join(hourly_totals(entries, keys), account_entries(payments), keys, "semi")
-    measures = stage(hours.select(*keys, "step", *named(trailing_measures(keys), MEASURES)).where(steps.holds_row()))
+    active = account_entries(payments).distinct()
+    hours = null_safe_join(hourly_totals(entries, ACCOUNT_SIDE), active, ACCOUNT_SIDE, "semi")
+    measures = hours.select(*ACCOUNT_SIDE, "step", *named(trailing_measures(ACCOUNT_SIDE), MEASURE_NAMES))
+    wanted = stage(measures.where(steps.holds_row()))
+
     enriched = payments
-    for side, account in SIDES.items():
-        own = measures.where(F.col("side") == side).drop("side").toDF(account, "step", *velocity_names(side))
-        enriched = null_safe_join(enriched, own, [account, "step"], "left")
+    for side, hour in zip(SIDES, hot_keys(payments, *_ACCOUNT_HOURS), strict=True):
+        own = wanted.where(F.col("side") == side).drop("side").toDF(*hour.columns, *velocity_names(side))
+        enriched = lookup(enriched, own, hour, spread_by="txn_id")
     return enriched
 
 
-def point_in_time_velocity(payments: DataFrame) -> DataFrame:
-    """Velocity without look-ahead: of a payment's own hour, only payments up to its ``txn_id`` count."""
-    enriched = payments.select("txn_id", "step", "amount", *SIDES.values())
-    for side, busy_accounts in zip(SIDES, hot_keys(payments, *([account] for account in SIDES.values())), strict=True):
-        account, names = SIDES[side], velocity_names(side)
-        rows = enriched.select("*", *named(own_measures(), names), F.lit(0).alias(SLICE))
-        if busy_accounts:
-            slicing = Slicing.of(payments, [F.col("txn_id")], by=[account, "step"])
-            pieces = hourly_totals(slicing.apply(payments.where(busy_accounts.contain_row())), [account, SLICE])
-            before = _measures_so_far([account], _HOURLY_TOTALS, SLICE, through=-1)
-            rows = _stack(slicing.apply(rows), pieces.select(account, "step", SLICE, *named(before, names)))
-        measures = _measures_so_far(_piece(busy_accounts), names, "txn_id")
-        enriched = (
-            rows.repartition(*_piece(busy_accounts))
-            .withColumns(dict(zip(names, measures, strict=True)))
-            .where(filled("txn_id"))
-            .drop(SLICE, account)
-        )
-    return enriched.drop("amount")
-
-
-def _piece(busy_accounts: HotKeys) -> list[Column | str]:
-    """The window partition of a row: its whole account, or a piece of one hour if the account is busy."""
-    hour = [F.when(busy_accounts.contain_row(), F.col("step")), SLICE] if busy_accounts else []
-    return [*busy_accounts.columns, *hour]
-
-
-def _stack(rows: DataFrame, more: DataFrame) -> DataFrame:
-    return rows.unionByName(more, allowMissingColumns=True)
-
-
-def _measures_so_far(keys: Sequence[Column | str], inputs: Sequence[str], order: str, through: int = 0) -> list[Column]:
-    """The four measures over earlier hours, and over the own hour in ``order`` up to ``through`` rows on."""
-    in_hour = Window.partitionBy(*keys, "step").orderBy(order).rowsBetween(Window.unboundedPreceding, through)
-    own_hour = [fold(name).over(in_hour) for (fold, _, _), name in zip(MEASURES.values(), inputs, strict=True)]
-    earlier = [F.when(filled("step"), measure) for measure in trailing_measures(keys, inputs, through=-1)]
-    return combine_measures(earlier, own_hour)
-
-
-def sides_to_columns(measures: DataFrame, *keys: str) -> DataFrame:
-    """Turn one row of measures per key and side into one row of the eight velocity features per key."""
-    picked = [F.max(F.when(F.col("side") == side, F.col(name))) for side in SIDES for name in MEASURES]
-    return measures.groupBy(*keys).agg(*named(picked, VELOCITY_FEATURES))
-
-
 def account_hours(payments: DataFrame) -> DataFrame:
     """Hourly totals per side and account, leaving out payments without a step and sides without a name."""
-    entries = account_entries(payments, "step", "amount").where(filled("account", "step"))
-    return hourly_totals(entries, ["side", "account"])
+    return hourly_totals(account_entries(payments, "step", "amount").where(filled("account", "step")), ACCOUNT_SIDE)
 
 
 def hourly_velocity(payments: DataFrame) -> DataFrame:
     """The velocity of every sender and receiver at each hour in which it was active."""
-    return account_hours(payments).select(
-        "side",
-        "account",
-        "step",
-        F.col("payments").alias("tx_count_hour"),
-        *named(trailing_measures(["account", "side"]), MEASURES),
-    )
+    measures = named(trailing_measures(ACCOUNT_SIDE), MEASURE_NAMES)
+    hours = account_hours(payments)
+    return hours.select("side", "account", "step", F.col("payments").alias("tx_count_hour"), *measures)
 
 
 def velocity_snapshot(payments: DataFrame, as_of_step: int) -> DataFrame:
     """Every account's sending and receiving velocity as seen from one hour; idle accounts count 0."""
-    amount = F.col("amount")
-    entries = (
-        account_entries(payments.where(F.col("step") <= as_of_step), "step", "amount")
-        .where(filled("account"))
-        .withColumns({"payments": F.lit(1), "amount_sum": amount, "amount_max": amount})
-    )
-    measures = [measure for side in SIDES for measure in measures_as_of(F.lit(as_of_step), F.col("side") == side)]
-    snapshot = entries.groupBy("account").agg(
-        F.lit(as_of_step).alias("as_of_step"), F.max("step").alias("last_step"), *named(measures, VELOCITY_FEATURES)
+    entries = account_entries(payments.where(F.col("step") <= as_of_step), "step", "amount").where(filled("account"))
+    as_of = F.lit(as_of_step)
+    measures = [measure for side in SIDES for measure in measures_as_of(as_of, F.col("side") == side)]
+    return (
+        entries.withColumns(own_totals())
+        .groupBy("account")
+        .agg(as_of.alias("as_of_step"), F.max("step").alias("last_step"), *named(measures, VELOCITY_FEATURES))
+        .fillna(0, [name for name in VELOCITY_FEATURES if name.startswith("tx_count")])
     )
-    return snapshot.fillna(0, [name for name in VELOCITY_FEATURES if name.startswith("tx_count")])

@@ -13,7 +13,7 @@ CELLS_DDL = ", ".join(f"{name} string" for name in PAYMENT_COLUMNS)
 DIALECT = {"mode": "PERMISSIVE", "escape": '"'}
 _FILE_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
-LINES_PER_FILE = 500_000
+LINES_PER_FILE = 100_000
 
 
 def _typed(cells: DataFrame) -> DataFrame:

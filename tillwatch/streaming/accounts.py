@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
 from tillwatch.functions.periods import DAY, long_step
-from tillwatch.operators import velocity
-from tillwatch.operators.velocity import LOOKBACK, MEASURES
+from tillwatch.functions.velocity import LOOKBACK, MEASURE_NAMES, TOTALS, measures_as_of, merged_totals, named
+from tillwatch.operators.velocity import ACCOUNT_SIDE, account_entries, account_hours
 from tillwatch.sources.versioned import KeyedTable
 from tillwatch.streaming.job import StreamJob
 
@@ -18,8 +18,6 @@ class AccountFeatures(StreamJob):
     never count again, because the newest step only moves forward.
     """
 
-    KEYS = ("account", "side")
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         ddl = (
@@ -27,31 +25,30 @@ class AccountFeatures(StreamJob):
             "tx_count_1d bigint, tx_count_7d bigint, sum_amount_7d double, max_amount_30d double, "
             "hours array<struct<step: int, payments: bigint, amount_sum: double, amount_max: double>>"
         )
-        self.store = KeyedTable(spark, f"{folder}/store", ddl, self.KEYS)
+        self.store = KeyedTable(spark, f"{folder}/store", ddl, ACCOUNT_SIDE)
 
     def prepare(self, payments: DataFrame) -> DataFrame:
         return payments.select("step", "amount", "nameOrig", "nameDest")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        touched = velocity.account_entries(batch.where(filled("step"))).select(*self.KEYS)
-        stored = self.store.read(before=version, for_keys=touched).select(*self.KEYS, F.inline("hours"))
-        totals = velocity.merged_totals()
+        touched = account_entries(batch.where(filled("step")))
+        stored = self.store.read(before=version, for_keys=touched).select(*ACCOUNT_SIDE, F.inline("hours"))
         hours = (
-            velocity.account_hours(batch)
+            account_hours(batch)
             .unionByName(stored)
-            .withColumn("last_step", F.max("step").over(Window.partitionBy(*self.KEYS)))
+            .withColumn("last_step", F.max("step").over(Window.partitionBy(*ACCOUNT_SIDE)))
             .where(F.col("last_step") - long_step() <= LOOKBACK)
-            .groupBy(*self.KEYS, "last_step", "step")
-            .agg(*(total.alias(name) for name, total in totals.items()))
+            .groupBy(*ACCOUNT_SIDE, "last_step", "step")
+            .agg(*merged_totals())
         )
-        accounts = hours.groupBy(*self.KEYS, "last_step").agg(
-            *velocity.named(velocity.measures_as_of(F.col("last_step")), MEASURES),
-            F.collect_list(F.struct("step", *totals)).alias("hours"),
+        accounts = hours.groupBy(*ACCOUNT_SIDE, "last_step").agg(
+            *named(measures_as_of(F.col("last_step")), MEASURE_NAMES),
+            F.collect_list(F.struct("step", *TOTALS)).alias("hours"),
         )
         self.store.upsert(accounts, version)
 
     def read(self) -> DataFrame:
-        return self.store.read().select("side", "account", "last_step", *MEASURES)
+        return self.store.read().drop("hours")
 
 
 class ReceiverInflow(StreamJob):
