@@ -10,6 +10,7 @@ from tests import builders
 from tests.helpers import assert_rows
 from tillwatch.operators.features import feature_matrix, to_silver
 from tillwatch.plans import daily, incremental, publish, report, score
+from tillwatch.plans.verdicts import merge_verdicts, rulings_table
 from tillwatch.sources import gold
 from tillwatch.sources.gold import read_gold, write_gold
 from tillwatch.sources.silver import read_silver
@@ -124,14 +125,14 @@ def test_the_latest_verdict_wins_across_merges(spark, lake):
     write_gold(builders.scored(spark, [0.1, 0.2], [0, None]), lake.gold)
     later, earlier = verdicts(spark, (5, 1, 1), (6, 1, None), (7, 99, 1), (8, None, 1)), verdicts(spark, (4, 1, 0))
     for batch in (later, earlier, later):
-        incremental.merge_verdicts(batch, lake)
+        merge_verdicts(batch, lake)
         assert_rows(read_gold(spark, lake.gold).select("txn_id", "isFraud"), [(1, 1), (2, None)])
-    assert_rows(incremental.rulings_table(spark, lake).read().select("verdict_id", "previous_label"), [(5, 0)])
+    assert_rows(rulings_table(spark, lake).read().select("verdict_id", "previous_label"), [(5, 0)])
     assert_rows(spark.read.parquet(f"{lake.quarantine}/verdicts").select("verdict_id"), [(7,), (8,)])
 
 
 def test_rescoring_a_neighbour_keeps_the_label_from_its_verdict(spark, scored_lake, model):
-    incremental.merge_verdicts(verdicts(spark, (1, 3, 1)), scored_lake)
+    merge_verdicts(verdicts(spark, (1, 3, 1)), scored_lake)
     incremental.apply_corrections(builders.feed(spark, {"delivery_id": 1, "amount": 500.0}), scored_lake, model)
     neighbour = read_gold(spark, scored_lake.gold).where("txn_id = 3").first()
     assert (neighbour.max_amount_orig_30d, neighbour.isFraud) == (500.0, 1)

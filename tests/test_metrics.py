@@ -48,6 +48,16 @@ def test_areas_of_degenerate_scores(spark, scores, labels, expected):
     assert_rows(metrics.areas(builders.scored(spark, scores, labels)).select("roc_auc", "pr_auc"), [expected])
 
 
+def test_thinned_curves_keep_both_ends_and_stay_close_to_every_point(spark, sample):
+    points = metrics.operating_points(builders.scored(spark, *sample))
+    exact, kept = (
+        metrics.both_curves(some).toPandas().set_index("flagged").sort_index()[["fpr", "recall"]]
+        for some in (points, metrics.thinned(points, 20))
+    )
+    assert len(kept) <= 41 and (kept.index[0], kept.index[-1]) == (exact.index[0], exact.index[-1])
+    assert (exact - kept.reindex(exact.index, method="ffill")).max().max() < 1 / 20
+
+
 @pytest.mark.parametrize(("rounding", "sizes"), [("ceil", (1, 5, 10)), ("floor", (1, 4, 9))])
 def test_budgets_round_as_asked_and_ties_go_by_id(spark, rounding, sizes):
     scored = builders.scored(spark, [0.5] * 994, [1] + [0] * 992 + [1])

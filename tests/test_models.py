@@ -15,7 +15,7 @@ from tillwatch.models.registry import Registry
 from tillwatch.models.training import TreeSettings, fit_trees
 from tillwatch.models.trees import Tree, TreeModel
 from tillwatch.operators.features import feature_matrix, to_silver
-from tillwatch.operators.splits import TimeSplit, repeatable_sample
+from tillwatch.operators.splits import TimeSplit, repeatable_sample, usable
 from tillwatch.plans import experiments, train
 from tillwatch.schema import FEATURES
 from tillwatch.sources.scratch import stage
@@ -159,6 +159,14 @@ def test_a_stop_during_promotion_leaves_the_old_model_in_service(spark, model, t
     assert load_model(spark, str(tmp_path)) == COIN
 
 
+def test_each_week_is_measured_with_a_model_of_the_weeks_before_it(awkward_matrix):
+    weeks = sorted(experiments.walk_forward(awkward_matrix, SMALL).collect())
+    assert [row.week for row in weeks][-3:] == [1, 2, 4]
+    labelled = usable(awkward_matrix)
+    last_week = fit_trees(labelled.where("step < 672"), SMALL).model.score(labelled.where("step >= 672")).toPandas()
+    assert weeks[-1].roc_auc == pytest.approx(brute_force.roc_auc(last_week.score, last_week.isFraud))
+
+
 def test_tuning_stores_all_trials_and_saves_the_best_model(spark, learnable_matrix, tmp_path):
     experiments.tune(learnable_matrix, str(tmp_path / "trials"), str(tmp_path / "best"), (2, 16), SMALL)
     trials = spark.read.parquet(str(tmp_path / "trials")).collect()

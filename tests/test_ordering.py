@@ -60,13 +60,13 @@ def test_quantile_of_nothing_is_none(rows):
     assert ranking.quantile(rows.withColumn("value", F.lit(None).cast("double")), "value", 0.5) is None
 
 
-def test_running_totals_carry_across_slices(rows, records):
-    found = running.running_totals(rows, order(), {"total": (F.sum, F.col("id"))}, ["key"], final={"whole": "total"})
+def test_running_sums_carry_across_slices(rows, records):
+    found = running.running_sums(rows, order(), ["id"], ["key"])
     expected = []
     for group in groups(records):
         ids = [row[2] for row in group]
         expected += [(number, total, sum(ids)) for number, total in zip(ids, accumulate(ids))]
-    assert_rows(found.select("id", "total", "whole"), expected)
+    assert_rows(found.select("id", "id_so_far", "id_total"), expected)
 
 
 def test_previous_row_is_found_across_slices(rows, records):

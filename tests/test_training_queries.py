@@ -100,10 +100,14 @@ def test_a_capped_sample_keeps_the_shares_of_days_and_frauds(spark, large_tables
     assert sample.isFraud.mean() == pytest.approx(ledger.isFraud.mean(), abs=0.005)
 
 
-@pytest.mark.parametrize("tables", ["awkward_tables", "empty_tables"])
-def test_training_jobs_finish_on_odd_input(request, spark, tables):
-    sizes = {"train_from_csv": 1, "daily_run": 1, "feature_importance": 29, "retrain_and_promote": 2}
-    if tables == "empty_tables":
-        sizes |= {"tune_tree_settings": 6, "walk_forward_validation": 0, "train_save_score": 0}
-    with concurrent_runs(spark, request.getfixturevalue(tables), sizes) as runs:
-        assert {name: run.result().num_rows for name, run in runs.items()} == sizes
+def test_training_jobs_finish_without_any_payment(spark, empty_tables):
+    with concurrent_runs(spark, empty_tables, TRAINING_QUERIES) as runs:
+        assert [run.result().num_rows for run in runs.values()] == [6, 0, 1, 1, 0, 29, 2]
+
+
+def test_training_jobs_lose_no_awkward_row(spark, awkward_tables):
+    with concurrent_runs(spark, awkward_tables, ["daily_run", "train_save_score"]) as runs:
+        published, scored = (run.result().to_pandas() for run in runs.values())
+    assert published.n.item() == run_sql(sql_for("ingest_csv_to_bronze"), awkward_tables).num_rows
+    assert sorted(scored.txn_id) == sorted(pd.read_parquet(f"{awkward_tables}/payments.parquet").txn_id)
+    assert scored.score.between(0, 1).all() and set(scored.split) == {"train", "valid", "unused"}

@@ -13,7 +13,7 @@ from tillwatch.models.registry import Registry
 from tillwatch.models.training import TreeSettings
 from tillwatch.models.trees import CURRENT, TreeModel
 from tillwatch.operators.review import top_scores
-from tillwatch.plans import calibrate, daily, experiments, incremental, ingest, publish, report, score, train
+from tillwatch.plans import calibrate, daily, experiments, incremental, ingest, publish, report, score, train, verdicts
 from tillwatch.plans.lakehouse import Lakehouse
 from tillwatch.queries import catalogue
 from tillwatch.session import build_session
@@ -122,7 +122,7 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
 
 def _relabel(spark: SparkSession, args: Namespace) -> None:
     """Update the labels in gold from verdicts and chargebacks."""
-    incremental.merge_verdicts(spark.read.parquet(args.verdicts), _lake(args))
+    verdicts.merge_verdicts(spark.read.parquet(args.verdicts), _lake(args))
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:

@@ -9,7 +9,7 @@ from tillwatch.operators.features import feature_name, feature_values, for_every
 from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.operators.metrics import areas
 from tillwatch.operators.ranking import values_at
-from tillwatch.operators.running import running_totals
+from tillwatch.operators.running import running_sums
 from tillwatch.operators.splits import TimeSplit, usable
 from tillwatch.schema import FEATURES
 from tillwatch.sources.scratch import stage
@@ -76,17 +76,10 @@ def feature_drift(matrix: DataFrame, split: TimeSplit) -> DataFrame:
     levels = values.groupBy("feature", "value").agg(
         F.count_if("trains").alias("train"), F.count_if(~F.col("trains")).alias("valid")
     )
-    cumulative = running_totals(
-        stage(levels),
-        [F.col("value")],
-        {part: (F.sum, F.col(part)) for part in ("train", "valid")},
-        by=["feature"],
-        final={"train_n": "train", "valid_n": "valid"},
-    )
+    cumulative = running_sums(stage(levels), [F.col("value")], ["train", "valid"], by=["feature"])
+    gap = F.try_divide("train_so_far", "train_total") - F.try_divide("valid_so_far", "valid_total")
     distances = cumulative.groupBy("feature").agg(
-        F.max("train_n").alias("train_n"),
-        F.max("valid_n").alias("valid_n"),
-        F.max(F.abs(F.try_divide("train", "train_n") - F.try_divide("valid", "valid_n"))).alias("ks"),
+        F.sum("train").alias("train_n"), F.sum("valid").alias("valid_n"), F.max(F.abs(gap)).alias("ks")
     )
     return for_every_feature(distances).fillna(0, ["train_n", "valid_n"])
 

@@ -115,8 +115,9 @@ def trace_stolen_funds(payments: DataFrame, chunk_edges: int = CHUNK_EDGES) -> D
     reached = frontier.withColumn("direct", F.lit(True))
     (busy_senders,) = hot_keys(transfers, ["source"])
 
-    while not frontier.isEmpty():
-        funded = lookup(transfers, frontier.toDF("source", "reached_step"), busy_senders, spread_by="target")
+    while (first_news := frontier.agg(earliest).first()[0]) is not None:
+        later = transfers.where(F.col("step") >= first_news)
+        funded = lookup(later, frontier.toDF("source", "reached_step"), busy_senders, spread_by="target")
         offers = funded.mapInArrow(
             lambda batches: map(_follow_transfers, _chunks(batches, chunk_edges)), "account string, offer int"
         )

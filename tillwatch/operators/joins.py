@@ -40,9 +40,9 @@ def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     Whole-number keys also narrow the scan to their span. Spark broadcasts ``keys`` while they are few, so a small
     batch does not shuffle the table.
     """
-    for field in keys.schema:
-        if isinstance(field.dataType, IntegralType):
-            stored = stored.where(Span.of(keys, field.name).holds_row())
+    if stored.inputFiles():
+        for name in (field.name for field in keys.schema if isinstance(field.dataType, IntegralType)):
+            stored = stored.where(Span.of(keys, name).holds_row())
     return null_safe_join(stored, keys.distinct(), keys.columns, "semi")
 
 

@@ -14,7 +14,7 @@ from tillwatch.functions.payments import amount_total, filled, has_label, is_fra
 from tillwatch.functions.periods import day
 from tillwatch.operators.joins import side_by_side
 from tillwatch.operators.review import top_share
-from tillwatch.operators.running import running_totals, with_previous
+from tillwatch.operators.running import running_sums
 from tillwatch.sources.scratch import stage
 from tillwatch.sources.tables import local_table
 
@@ -30,13 +30,21 @@ def score_levels(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def operating_points(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The score levels, each with the rows ``flagged`` and frauds ``caught`` at or above it and the group's totals."""
-    return running_totals(
-        stage(score_levels(scored, by)),
-        [-F.col("score")],
-        {"flagged": (F.sum, F.col("n")), "caught": (F.sum, F.col("frauds"))},
-        by,
-        final={"all_rows": "flagged", "all_frauds": "caught"},
+    """The score levels, each with the rows ``flagged`` and the frauds ``caught`` at or above it.
+
+    ``all_rows`` and ``all_frauds`` are the group's totals, and ``next_lower`` holds the counts of the level below.
+    """
+    counts = ["n", "frauds"]
+    rising = running_sums(stage(score_levels(scored, by)), [F.col("score")], counts, by, previous=counts)
+    return rising.selectExpr(
+        *by,
+        "score",
+        *counts,
+        "n_total - n_so_far + n AS flagged",
+        "frauds_total - frauds_so_far + frauds AS caught",
+        "n_total AS all_rows",
+        "frauds_total AS all_frauds",
+        "previous AS next_lower",
     )
 
 
@@ -115,19 +123,18 @@ def areas_after_rulings(scored: DataFrame, rulings: DataFrame) -> DataFrame:
 
 
 def roc_curve(points: DataFrame) -> DataFrame:
-    """The ROC curve through stored operating points, starting at the origin.
+    """The ROC curve through the operating points, starting at the origin.
 
     ``plotted`` is false where the curve continues in the same direction by the same stride, so that a plot can
     leave the point out.
     """
-    with_lower = with_previous(points, [F.col("score")], ["n", "frauds"], by=[])
     is_highest = F.col("flagged") == F.col("n")
-    curve = with_lower.select(
+    curve = points.select(
         "flagged",
         F.col("score").alias("threshold"),
         false_positive_rate().alias("fpr"),
         F.try_divide("caught", "all_frauds").alias("tpr"),
-        (is_highest | ~F.col("previous").eqNullSafe(F.struct("n", "frauds"))).alias("plotted"),
+        (is_highest | ~F.col("next_lower").eqNullSafe(F.struct("n", "frauds"))).alias("plotted"),
     )
     ddl = "flagged bigint, threshold double, fpr double, tpr double, plotted boolean"
     return curve.unionByName(local_table(points.sparkSession, [(0, None, 0.0, 0.0, True)], ddl))
@@ -145,6 +152,31 @@ def pr_curve(points: DataFrame) -> DataFrame:
     return curve.unionByName(local_table(points.sparkSession, [(0, None, 1.0, 0.0)], ddl))
 
 
+def both_curves(points: DataFrame) -> DataFrame:
+    """Each operating point's place on the ROC and on the precision-recall curve; no rows without both classes."""
+    return points.where("all_frauds > 0 AND all_frauds < all_rows").select(
+        F.col("score").alias("threshold"),
+        "flagged",
+        false_positive_rate().alias("fpr"),
+        F.try_divide("caught", "all_frauds").alias("recall"),
+        (F.col("caught") / F.col("flagged")).alias("precision"),
+    )
+
+
+def thinned(points: DataFrame, resolution: int) -> DataFrame:
+    """At most ``2 * resolution + 1`` operating points: the highest, and those at which a rate enters a new band."""
+
+    def enters_band(through: str, own: str, total: str) -> Column:
+        return F.expr(
+            f"({through}) * {resolution} div greatest({total}, 1) "
+            f"> ({through} - ({own})) * {resolution} div greatest({total}, 1)"
+        )
+
+    by_recall = enters_band("caught", "frauds", "all_frauds")
+    by_false_positives = enters_band("flagged - caught", "n - frauds", "all_rows - all_frauds")
+    return points.where(by_recall | by_false_positives | (F.col("flagged") == F.col("n")))
+
+
 def thresholds_for_precision(points: DataFrame, targets_pct: Sequence[int] = (50, 80, 90, 97)) -> DataFrame:
     """Per wanted precision in percent: the lowest threshold that reaches it, and what that threshold catches."""
     targets = local_table(points.sparkSession, [(target,) for target in targets_pct], "target_pct int")
@@ -171,10 +203,11 @@ def cheapest_thresholds(scored: DataFrame, review_costs: Sequence[float] = (1, 1
     Only positive amounts count as stopped. Between equal savings the fewest alerts win, and where no threshold
     pays, the answer is a null threshold without alerts.
     """
-    sums = {"alerts": F.count("*"), "caught": F.count_if(is_fraud())}
-    sums["caught_amount"] = amount_total(is_fraud() & (F.col("amount") > 0))
+    stopped = amount_total(is_fraud() & (F.col("amount") > 0))
+    sums = {"alerts": F.count("*"), "caught": F.count_if(is_fraud()), "caught_amount": stopped}
     levels = stage(labelled(scored).groupBy("score").agg(*(total.alias(name) for name, total in sums.items())))
-    points = running_totals(levels, [-F.col("score")], {name: (F.sum, F.col(name)) for name in sums})
+    from_top = running_sums(levels, [-F.col("score")], list(sums))
+    points = from_top.select("score", *(F.col(f"{name}_so_far").alias(name) for name in sums))
     no_alerts = local_table(scored.sparkSession, [(0, 0, 0.0)], "alerts bigint, caught bigint, caught_amount double")
 
     saving = (F.col("caught_amount") - F.col("review_cost") * F.col("alerts")).alias("net_saving")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.budgets import exact
 from tillwatch.operators.joins import broadcast_if_small, lookup
-from tillwatch.operators.running import running_totals
+from tillwatch.operators.running import running_sums
 from tillwatch.operators.skew import SLICE, with_slices
 from tillwatch.sources.scratch import checkpoint
 
@@ -21,7 +21,7 @@ def first_rows(
 ) -> DataFrame:
     """The first ``how_many(n)`` rows of each group, with their ``position`` from 1 and the group's size ``n``.
 
-    ``order`` must tell all rows of a group apart (see ``with_slices``), and the ``by`` columns must be filled.
+    ``order`` must tell all rows of a group apart (see ``Slicing.of``), and the ``by`` columns must be filled.
     """
     sliced = with_slices(rows, order, by)
     limit = how_many(F.col("n"))
@@ -83,9 +83,9 @@ def quantile(rows: DataFrame, column: str, level: float) -> float | None:
 
 def with_rank(rows: DataFrame, name: str, descending: Sequence[str], key: str) -> DataFrame:
     """Add a rank by one or two numeric columns, highest first. Rows that tie share a rank and leave a gap."""
-    levels = checkpoint(rows.groupBy(*descending).agg(F.count("*").alias("_tied")))
-    counted = running_totals(levels, [-F.col(column) for column in descending], {"_through": (F.sum, F.col("_tied"))})
-    ranks = counted.select(*descending, (F.col("_through") - F.col("_tied") + 1).alias(name))
+    levels = checkpoint(rows.groupBy(*descending).agg(F.count("*").alias("tied")))
+    counted = running_sums(levels, [-F.col(column) for column in descending], ["tied"])
+    ranks = counted.select(*descending, (F.col("tied_so_far") - F.col("tied") + 1).alias(name))
     return lookup(rows, ranks, descending, spread_by=key)
 
 

@@ -1,73 +1,66 @@
 """Running totals and "the row before" over groups of any size.
 
 Each slice of a group is an ordinary window partition. What it needs to know about the slices before it comes as
-one extra opening row, so the rows themselves are shuffled once and never joined.
+one extra *opening* row, so the rows themselves are shuffled once and never joined::
+
+    slice          1  1     2    2  2     3    3
+    value          4  1   (5)    2  2   (9)    7      opening rows in brackets
+    running sum    4  5          7  9         16
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import SLICE, with_slices
 
-# An aggregate that can be applied to its own results, such as sum or max, and the value that it aggregates.
-Total = tuple[Callable[[str], Column], Column]
-
+PREVIOUS = "previous"
 _OPENING = "_opening"
 
 
-def running_totals(
+def running_sums(
     rows: DataFrame,
     order: Sequence[Column],
-    totals: Mapping[str, Total],
+    columns: Sequence[str],
     by: Sequence[str] = (),
-    final: Mapping[str, str] | None = None,
+    previous: Sequence[str] = (),
 ) -> DataFrame:
-    """Add each of ``totals``, taken from the group's first row through the current one.
+    """For each of ``columns``, add its sum ``<column>_so_far`` through the row and its group's ``<column>_total``.
 
-    ``order`` must tell all rows of a group apart; see ``with_slices`` for its form. ``final`` maps further column
-    names to totals whose value at the end of the group is wanted on every row.
+    The columns named in ``previous`` are also given as they are in the group's row before, in a struct that is null
+    on its first row. ``order`` must tell all rows of a group apart; see ``Slicing.of`` for its form.
     """
-    final = final or {}
-    sliced = with_slices(rows, order, by).withColumns({name: value for name, (_, value) in totals.items()})
-    opened = sliced if final else sliced.where(F.col(SLICE) > 0)
-    per_slice = opened.groupBy(*by, SLICE).agg(*(fold(name).alias(name) for name, (fold, _) in totals.items()))
+    sliced = with_slices(rows, order, by)
+    if previous:
+        sliced = sliced.withColumn(PREVIOUS, F.struct(*previous))
+    openings = _openings(sliced, order, columns, by).withColumn(_OPENING, F.lit(True))
 
-    earlier = _across_slices(by).rowsBetween(Window.unboundedPreceding, -1)
-    whole = _across_slices(by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    openings = per_slice.select(
-        *by,
-        SLICE,
-        *(fold(name).over(earlier).alias(name) for name, (fold, _) in totals.items()),
-        *(totals[total][0](total).over(whole).alias(name) for name, total in final.items()),
-    )
-    so_far = _within_slice(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns = {name: fold(name).over(so_far) for name, (fold, _) in totals.items()}
-    return _after_openings(sliced, openings, columns | {name: F.first(name).over(so_far) for name in final})
+    in_order = Window.partitionBy(*by, SLICE).orderBy(F.asc_nulls_last(_OPENING), *order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = {PREVIOUS: F.lag(PREVIOUS).over(in_order)} if previous else {}
+    for name in columns:
+        added[f"{name}_so_far"] = F.sum(name).over(so_far)
+        added[f"{name}_total"] = F.first(f"{name}_total").over(so_far)
+    together = sliced.unionByName(openings, allowMissingColumns=True)
+    return together.withColumns(added).where(F.col(_OPENING).isNull()).drop(_OPENING, SLICE)
 
 
 def with_previous(rows: DataFrame, order: Sequence[Column], columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Add ``previous``, a struct with ``columns`` of the group's row before this one; null on its first row."""
-    sliced = with_slices(rows, order, by).withColumn("previous", F.struct(*columns))
-    last_rows = (
-        sliced.where(F.col(SLICE) > 0).groupBy(*by, SLICE).agg(F.max_by("previous", F.struct(*order)).alias("previous"))
-    )
-    openings = last_rows.withColumn("previous", F.lag("previous").over(_across_slices(by)))
-    return _after_openings(sliced, openings, {"previous": F.lag("previous").over(_within_slice(by, order))})
-
-
-def _across_slices(by: Sequence[str]) -> WindowSpec:
-    """A window over one row per slice, whose size does not depend on the size of the group."""
-    return Window.partitionBy(*by).orderBy(SLICE)
-
-
-def _within_slice(by: Sequence[str], order: Sequence[Column]) -> WindowSpec:
-    return Window.partitionBy(*by, SLICE).orderBy(F.desc(_OPENING), *order)
-
-
-def _after_openings(sliced: DataFrame, openings: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    together = sliced.withColumn(_OPENING, F.lit(False)).unionByName(
-        openings.withColumn(_OPENING, F.lit(True)), allowMissingColumns=True
-    )
-    return together.withColumns(columns).where(~F.col(_OPENING)).drop(_OPENING, SLICE)
+    return running_sums(rows, order, [], by, previous=columns)
+
+
+def _openings(sliced: DataFrame, order: Sequence[Column], summed: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Each slice's opening row. The windows here see one row per slice, however large the group is."""
+    across = Window.partitionBy(*by).orderBy(SLICE)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = []
+    for name in summed:
+        carried += [F.sum(F.sum(name)).over(earlier).alias(name), F.sum(F.sum(name)).over(whole).alias(f"{name}_total")]
+    if PREVIOUS in sliced.columns:
+        carried.append(F.lag(F.max_by(PREVIOUS, F.struct(*order))).over(across).alias(PREVIOUS))
+    # A group that stays whole needs an opening row only for its totals.
+    needing = sliced if summed else sliced.where(F.col(SLICE) > 0)
+    return needing.groupBy(*by, SLICE).agg(*carried)

@@ -5,7 +5,6 @@ Apart from the fan-in, which is per receiver, they only scan their input: what i
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from tillwatch.functions.budgets import exact
 from tillwatch.functions.payments import filled, is_fraud
 from tillwatch.functions.periods import day
 from tillwatch.operators.features import feature_values, for_every_feature
-from tillwatch.operators.metrics import area_aggregates, false_positive_rate, labelled
+from tillwatch.operators.metrics import area_aggregates, both_curves, labelled
 from tillwatch.operators.skew import isolating_cuts, with_bucket
 from tillwatch.operators.velocity import account_entries
 from tillwatch.schema import SIDES
@@ -63,19 +62,14 @@ def curve_outline(scored: DataFrame, resolution: int = 400) -> DataFrame:
         F.when(is_fraud(), F.col("score")).alias("fraud"), F.when(~is_fraud(), F.col("score")).alias("other")
     )
     fraud_edges, other_edges = _even_quantiles(by_class, ["fraud", "other"], resolution)
-    points = _binned_points(rows, fraud_edges + other_edges).where(F.lit(bool(fraud_edges and other_edges)))
-    return points.select(
-        F.col("score").alias("threshold"),
-        "flagged",
-        false_positive_rate().alias("fpr"),
-        F.try_divide("caught", "all_frauds").alias("recall"),
-        (F.col("caught") / F.col("flagged")).alias("precision"),
-    )
+    return both_curves(_binned_points(rows, fraud_edges + other_edges))
 
 
-def _even_quantiles(rows: DataFrame, columns: list[str], resolution: int) -> list[list[float]]:
-    """Evenly spaced quantiles of each column, from its least to its greatest value."""
-    return rows.approxQuantile(columns, np.linspace(0, 1, resolution + 1).tolist(), 1 / (4 * resolution))
+def _even_quantiles(rows: DataFrame, columns: Sequence[str], resolution: int) -> list[list[float]]:
+    """Evenly spaced quantiles of each column, from its least to its greatest value; none if it has no values."""
+    levels = F.expr(f"array({', '.join(f'{level / resolution}D' for level in range(resolution + 1))})")
+    found = rows.agg(*(F.percentile_approx(name, levels, 4 * resolution).alias(name) for name in columns)).first()
+    return [values or [] for values in found]
 
 
 def _binned_points(rows: DataFrame, edges: Sequence[float]) -> DataFrame:

@@ -1,50 +1,41 @@
-"""Keeping silver and gold current without rebuilding them: new days, corrections and verdicts.
+"""Keeping silver and gold current without rebuilding them: new days, and late or corrected payments.
 
 Each job can be run again after a stop, or with the same input, and ends in the same state.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
 from tillwatch.functions.periods import day, in_steps, steps_of_day
 from tillwatch.models.loading import Model
-from tillwatch.operators.changes import arrival, latest_deliveries, latest_rulings, reached_by
+from tillwatch.operators.changes import arrival, latest_deliveries, reached_by
 from tillwatch.operators.features import feature_matrix, to_silver
-from tillwatch.operators.joins import lookup, matching, not_in
+from tillwatch.operators.joins import matching
 from tillwatch.plans.lakehouse import Lakehouse
-from tillwatch.sources import files
 from tillwatch.sources.gold import distinct_steps, finish_replacement, read_gold, replace_steps
+from tillwatch.sources.quarantine import add_to_quarantine
 from tillwatch.sources.scratch import scratch_path, stage
 from tillwatch.sources.silver import silver_table
-from tillwatch.sources.versioned import KeyedTable
 
 log = logging.getLogger(__name__)
 
-_RULING_DDL = "txn_id bigint, verdict_id bigint, decided_at timestamp, isFraud int, previous_label int"
-
-
-def quarantine(rows: DataFrame, path: str, key: str) -> None:
-    """Add rows to a quarantine table, each ``key`` only once."""
-    spark = rows.sparkSession
-    fresh = rows.distinct()
-    if files.exists(spark, path):
-        fresh = not_in(fresh, spark.read.schema(rows.schema).parquet(path), key)
-    fresh.select(rows.columns).write.mode("append").parquet(path)
-
 
 def _pending_changes(feed: DataFrame, silver: DataFrame, lake: Lakehouse) -> DataFrame:
     """Quarantine the deliveries that name no payment, and give the silver rows that the others add or replace."""
-    quarantine(feed.where(F.col("txn_id").isNull()), f"{lake.quarantine}/deliveries", "delivery_id")
+    add_to_quarantine(feed.where(F.col("txn_id").isNull()), f"{lake.quarantine}/deliveries", "delivery_id")
     merged_before = silver.where(filled("delivery_id")).select("txn_id", arrival().alias("stored"))
     compared = latest_deliveries(feed).join(merged_before, "txn_id", "left")
     return to_silver(compared.where(F.col("stored").isNull() | (arrival() > F.col("stored")))).select(silver.columns)
 
 
 def merge_feed(feed: DataFrame, lake: Lakehouse) -> None:
-    """Upsert each payment's latest delivery into silver. Only the changes are written, in one commit."""
+    """Upsert each payment's latest delivery into silver. Only the changes are written, in one commit.
+
+    Gold is left as it is until the next full scoring run; ``apply_corrections`` updates both layers instead.
+    """
     silver = silver_table(feed.sparkSession, lake.silver)
     silver.upsert(_pending_changes(feed, silver.read(), lake))
 
@@ -52,7 +43,8 @@ def merge_feed(feed: DataFrame, lake: Lakehouse) -> None:
 def score_day(payments: DataFrame, number: int, lake: Lakehouse, model: Model) -> None:
     """Add the payments of one day to silver and replace that day's partitions of gold.
 
-    Only the 30 days that velocity looks back on are read from silver.
+    Only the 30 days that velocity looks back on are read from silver. A payment that is already stored under another
+    day, or that changes days already scored, belongs in ``apply_corrections``.
     """
     steps = steps_of_day(number)
     silver = silver_table(payments.sparkSession, lake.silver)
@@ -62,21 +54,24 @@ def score_day(payments: DataFrame, number: int, lake: Lakehouse, model: Model) -
     log.info("scored day %d", number)
 
 
-def score_new_days(feed: DataFrame, lake: Lakehouse, model: Model, after_day: int | None) -> list[int]:
-    """Score the feed's new payments one day at a time, from the day after ``after_day``, and return those days.
+def score_new_days(feed: DataFrame, lake: Lakehouse, model: Model) -> list[int]:
+    """Score the feed's new payments one day at a time, in ascending order, and return those days.
 
-    A payment is new unless it came with silver's last full load.
+    A payment is new if it did not come with silver's last full load and lies on a later day than all that did.
     """
     spark = feed.sparkSession
-    dated = not_in(latest_deliveries(feed), spark.read.parquet(lake.silver), "txn_id").where(filled("step"))
-    new = dated.withColumn("day", day())
-    by_day = scratch_path(spark, "new-days")
-    (new if after_day is None else new.where(F.col("day") > after_day)).write.partitionBy("day").parquet(by_day)
-    new = spark.read.schema(new.schema).parquet(by_day)
-
-    days = sorted(row.day for row in new.select("day").distinct().collect())
+    loaded = spark.read.parquet(lake.silver)
+    last_day = loaded.agg(F.max(day())).first()[0]
+    is_later = filled("day") if last_day is None else F.col("day") > last_day
+    unknown = latest_deliveries(feed).join(matching(loaded, feed.select("txn_id")), "txn_id", "anti")
+    new = unknown.withColumn("day", day()).where(is_later)
+
+    folder = scratch_path(spark, "new-days")
+    new.write.partitionBy("day").parquet(folder)
+    by_day = spark.read.schema(new.schema).parquet(folder)
+    days = sorted(row.day for row in by_day.select("day").distinct().collect())
     for number in days:
-        score_day(new.where(F.col("day") == number).drop("day"), number, lake, model)
+        score_day(by_day.where(F.col("day") == number).drop("day"), number, lake, model)
     return days
 
 
@@ -92,10 +87,12 @@ def apply_corrections(feed: DataFrame, lake: Lakehouse, model: Model) -> DataFra
     before = silver.read()
     changes = stage(_pending_changes(feed, before, lake))
     both_versions = stage(before.join(changes, "txn_id", "semi").unionByName(changes))
-    unchanged = before.join(changes, "txn_id", "anti")
-    affected = stage(reached_by(unchanged, both_versions).unionByName(changes))
-    rescored = model.score(feature_matrix(affected, unchanged.unionByName(changes)))
 
+    def with_changes(payments: DataFrame) -> DataFrame:
+        return payments.join(changes, "txn_id", "anti").unionByName(changes)
+
+    affected = stage(with_changes(reached_by(before, both_versions)))
+    rescored = model.score(feature_matrix(affected, ledger=with_changes(before)))
     steps = distinct_steps(affected.unionByName(both_versions))
     updated = _overlay_scores(read_gold(spark, lake.gold, steps), rescored, changes)
     written = replace_steps(updated, lake.gold, steps, leave_out=("previous_score", "rescored"))
@@ -116,38 +113,3 @@ def _overlay_scores(stored: DataFrame, rescored: DataFrame, changes: DataFrame)
     return both.selectExpr(
         *(f"{value} AS {name}" for name, value in columns.items()), "stored.score AS previous_score", "rescored"
     )
-
-
-def rulings_table(spark: SparkSession, lake: Lakehouse) -> KeyedTable:
-    """The verdict in force for each payment, with the label that gold had before any verdict."""
-    return KeyedTable(spark, lake.rulings, _RULING_DDL, keys=("txn_id",))
-
-
-def merge_verdicts(verdicts: DataFrame, lake: Lakehouse) -> None:
-    """Update gold's labels from verdicts, rewriting only the partitions in which a label really changes."""
-    spark = verdicts.sparkSession
-    finish_replacement(spark, lake.gold)
-    gold = read_gold(spark, lake.gold)
-    named = matching(gold, verdicts.select("txn_id"))
-    known = stage(named.select("txn_id", "step", F.col("isFraud").alias("gold_label")))
-    checked = lookup(verdicts, known.select("txn_id", F.lit(True).alias("known")), ["txn_id"], spread_by="verdict_id")
-    quarantine(checked.where(F.col("known").isNull()).drop("known"), f"{lake.quarantine}/verdicts", "verdict_id")
-
-    rulings = rulings_table(spark, lake)
-    earlier = rulings.read(for_keys=known.select("txn_id"))
-    ruling = ["txn_id", "verdict_id", "decided_at", "isFraud"]
-    first_label = F.when(F.col("ruled_before"), F.col("previous_label")).otherwise(F.col("gold_label"))
-    in_force = stage(
-        latest_rulings(verdicts.select(ruling).unionByName(earlier.select(ruling)))
-        .join(known, "txn_id")
-        .join(earlier.select("txn_id", "previous_label", F.lit(True).alias("ruled_before")), "txn_id", "left")
-        .withColumn("previous_label", first_label)
-    )
-    rulings.upsert(in_force.select(*ruling, "previous_label"))
-
-    overturned = in_force.where(~F.col("isFraud").eqNullSafe(F.col("gold_label")))
-    if steps := distinct_steps(overturned):
-        new_labels = overturned.select("txn_id", F.col("isFraud").alias("ruled"))
-        relabelled = read_gold(spark, lake.gold, steps).join(new_labels, "txn_id", "left")
-        updated = relabelled.withColumn("isFraud", F.coalesce("ruled", "isFraud")).select(gold.columns)
-        replace_steps(updated, lake.gold, steps)

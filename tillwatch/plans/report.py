@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import metrics, sketches
+from tillwatch.operators import metrics
 from tillwatch.operators.review import top_scores
 from tillwatch.plans.report_page import render_page
 from tillwatch.sources import files
@@ -10,6 +10,7 @@ from tillwatch.sources.gold import read_gold
 from tillwatch.sources.scratch import stage
 from tillwatch.sources.tables import replace_table, with_txn_ids
 
+CURVE_RESOLUTION = 400
 TOP_PAYMENTS = 50
 TOP_COLUMNS = ("position", "step", "amount", "score")
 
@@ -18,7 +19,7 @@ def write_report(spark: SparkSession, gold_path: str, folder: str) -> DataFrame:
     """Write the report on a gold layer into a folder and return its row of figures.
 
     The folder gets the tables ``metrics``, ``roc_curve``, ``pr_curve`` and ``top_scores``, and ``report.html``.
-    The stored curves have every point; the page draws an outline of at most 802 of them.
+    The stored curves have every point; the page draws an outline of at most 801 of them.
     """
     gold = with_txn_ids(read_gold(spark, gold_path))
     points = stage(metrics.operating_points(gold))
@@ -30,7 +31,8 @@ def write_report(spark: SparkSession, gold_path: str, folder: str) -> DataFrame:
     listed = top_scores(gold, TOP_PAYMENTS)
     top = replace_table(listed.select([name for name in TOP_COLUMNS if name in listed.columns]), f"{folder}/top_scores")
 
-    outline = sorted(sketches.curve_outline(gold).collect(), key=lambda point: point.flagged)
+    drawn = metrics.both_curves(metrics.thinned(points, CURVE_RESOLUTION))
+    outline = sorted(drawn.collect(), key=lambda point: point.flagged)
     page = render_page(gold_path, figures.first(), outline, sorted(top.collect()))
     files.write_bytes(spark, f"{folder}/report.html", page.encode())
     return figures

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
-from tillwatch.functions.periods import day
 from tillwatch.plans import incremental
 from tillwatch.plans.score import score_to_gold
+from tillwatch.plans.verdicts import merge_verdicts, rulings_table
 from tillwatch.queries import inputs
 from tillwatch.schema import VELOCITY_FEATURES
 from tillwatch.sources.gold import read_gold, write_gold
@@ -25,8 +25,7 @@ def score_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the feed's days after the end of the ledger one by one, and return the gold that they add up to."""
     lake = inputs.lake_with_silver(spark, data_dir)
     model = inputs.model(spark, data_dir)
-    last_day = inputs.payments(spark, data_dir).agg(F.max(day())).first()[0]
-    days = incremental.score_new_days(read_table(spark, data_dir, "payment_feed"), lake, model, last_day)
+    days = incremental.score_new_days(read_table(spark, data_dir, "payment_feed"), lake, model)
     gold = read_gold(spark, lake.gold) if days else model.score(inputs.matrix(spark, data_dir)).limit(0)
     return gold.select("txn_id", "step", "amount", *VELOCITY_FEATURES, "score")
 
@@ -46,8 +45,8 @@ def merge_verdicts_into_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scored payments as gold, update its labels from the verdicts, and show each label before and after."""
     lake = inputs.new_lake(spark)
     write_gold(inputs.scored(spark, data_dir), lake.gold)
-    incremental.merge_verdicts(read_table(spark, data_dir, "fraud_verdicts"), lake)
-    rulings = incremental.rulings_table(spark, lake).read().select("txn_id", "verdict_id", "previous_label")
+    merge_verdicts(read_table(spark, data_dir, "fraud_verdicts"), lake)
+    rulings = rulings_table(spark, lake).read().select("txn_id", "verdict_id", "previous_label")
     previous = F.when(filled("verdict_id"), F.col("previous_label")).otherwise(F.col("isFraud"))
     gold = read_gold(spark, lake.gold).join(rulings, "txn_id", "left")
     return gold.select("txn_id", "step", "score", previous.alias("previous_label"), "isFraud", "verdict_id")

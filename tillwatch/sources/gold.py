@@ -9,8 +9,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.periods import DAY, Steps, in_steps, steps_of_day
@@ -18,6 +17,7 @@ from tillwatch.schema import require_columns
 from tillwatch.session import preferring
 from tillwatch.sources import files
 from tillwatch.sources.scratch import scratch_path
+from tillwatch.sources.tables import replace_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -110,11 +110,11 @@ def replace_steps(scored: DataFrame, path: str, steps: Steps, leave_out: Collect
     """
     spark = scored.sparkSession
     finish_replacement(spark, path)
-    copy_path, seen = scratch_path(spark, "gold-partitions"), Observation()
-    scored.observe(seen, F.collect_set(F.struct("step")).alias("steps")).write.parquet(copy_path)
-    emptied = list(set(steps) - {row.step for row in seen.get["steps"]})
-    _replace_from(spark, path, scored.drop(*leave_out).schema, copy_path, emptied)
-    return spark.read.schema(scored.schema).parquet(copy_path)
+    copy_path = scratch_path(spark, "gold-partitions")
+    copy = replace_table(scored, copy_path)
+    emptied = list(set(steps) - distinct_steps(copy))
+    _replace_from(spark, path, copy.drop(*leave_out).schema, copy_path, emptied)
+    return copy
 
 
 def finish_replacement(spark: SparkSession, path: str) -> None:

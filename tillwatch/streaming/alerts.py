@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.payments import amount_total, filled, is_alert
 from tillwatch.functions.periods import DAY, MICROS_PER_SECOND, MICROS_PER_STEP, STEP_ZERO, WEEK, day, step_start_micros
 from tillwatch.operators.alerts import summary_aggregates
-from tillwatch.operators.joins import lookup, not_in
+from tillwatch.operators.joins import lookup, matching, not_in
 from tillwatch.operators.patterns import with_run_start
 from tillwatch.operators.review import top_scores
 from tillwatch.sources.versioned import DELETED, AppendTable, KeyedTable
@@ -123,8 +123,8 @@ class AlertVerdicts(StreamJob):
         new_verdicts = self.verdicts.append(not_in(delivered, old_verdicts, "verdict_id"), version)
 
         # A verdict has one alert at most, so an old verdict with a new alert cannot have been matched before.
-        verdicts = new_verdicts.unionByName(old_verdicts.join(new_alerts, "txn_id", "semi"))
-        alerts = new_alerts.unionByName(old_alerts.join(new_verdicts.select("txn_id").distinct(), "txn_id", "semi"))
+        verdicts = new_verdicts.unionByName(matching(old_verdicts, new_alerts.select("txn_id")))
+        alerts = new_alerts.unionByName(matching(old_alerts, new_verdicts.select("txn_id")))
         wait = F.unix_micros("decided_at") - step_start_micros(self.step_zero)
         matches = (
             lookup(verdicts, alerts, ["txn_id"], spread_by="verdict_id")
