@@ -45,5 +45,9 @@ def test_the_alert_threshold_reaches_the_scan(plan):
     assert "GreaterThanOrEqual(score," in plan("alert_list")
 
 
+def test_only_the_roc_curve_pays_for_neighbouring_score_levels(plan):
+    assert "lag(" in plan("roc_curve_points") and "lag(" not in plan("pr_curve_points")
+
+
 def test_a_model_is_applied_once_and_in_batches(plan):
     assert re.findall(r"\(\d+\) (\w+Python)", plan("score_with_user_model")) == ["ArrowEvalPython"]

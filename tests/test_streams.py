@@ -64,6 +64,13 @@ def test_a_late_alert_joins_two_stored_cases(spark, tmp_path):
     assert_rows(job.replay([alerts_at(24)]), [("C1", 0, 48, 3, 30.0, 0.9)])
 
 
+@pytest.mark.parametrize(("max_lateness", "counted"), [(None, 2), (48, 1)])
+def test_a_late_payment_counts_unless_lateness_is_limited(spark, tmp_path, max_lateness, counted):
+    job = accounts.ReceiverInflow(spark, str(tmp_path), max_lateness=max_lateness)
+    windows = job.replay([builders.payments(spark, {"step": 1}, {"step": 500}), builders.payments(spark, {"step": 2})])
+    assert_rows(windows.where("window_start < 6").select("window_start", "n"), zip((-18, -12, -6, 0), [counted] * 4))
+
+
 def test_a_delivery_without_a_payment_is_quarantined_once(spark, tmp_path):
     job = ingest.CurrentPayments(spark, str(tmp_path))
     assert job.replay([builders.feed(spark, {"delivery_id": 1, "txn_id": None})] * 2).isEmpty()

@@ -7,8 +7,9 @@ which task gets a row; it never changes a result.
 They read their input more than once, so give them stored or checkpointed rows.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,17 +20,13 @@ from pyspark.sql import functions as F
 
 SLICE = "_slice"
 
-# A slice is the share of the rows that is safe to give to one task. A sample holds at most
-# MAX_SLICES * SAMPLES_PER_SLICE rows of a few numbers each, which is about four million.
+# A slice is the share of the rows that is safe to give to one task. Small tables are cut up too, so that they take
+# the same path as large ones. A sample holds at most MAX_SLICES * SAMPLES_PER_SLICE rows of a few numbers each.
 ROWS_PER_SLICE = 100_000
+MIN_SLICES = 64
 MAX_SLICES = 131_072
 SAMPLES_PER_SLICE = 32
 
-# Small tables are cut up too, so that they take the same path as large ones. Keys get the finer cut because the
-# cost of a sliding window grows much faster than its number of rows.
-MIN_ORDER_SLICES = 64
-MIN_KEY_SLICES = 512
-
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -68,7 +65,8 @@ class HotKeys:
 def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
     """The hot values of each of several keys, all from one sample. A key has at most one hot value per slice."""
     hashes = rows.selectExpr(f"array({', '.join(map(_key_hash, keys))}) AS hashes")
-    sampled = _sample(hashes, MIN_KEY_SLICES).selectExpr("posexplode(hashes) AS (key, hash)")
+    # The cost of a sliding window grows with the square of a key's rows, so keys count as hot early.
+    sampled = _sample(hashes, lambda total: math.isqrt(total) // 4).selectExpr("posexplode(hashes) AS (key, hash)")
     hot = sampled.groupBy("key", "hash").count().where(f"count >= {SAMPLES_PER_SLICE}").toArrow().to_pandas()
     return [_as_hot_keys(hot[hot["key"] == index].set_index("hash")["count"], key) for index, key in enumerate(keys)]
 
@@ -114,7 +112,7 @@ class Slicing:
         lead = order[0].cast("double") + 0.0
         tie = order[1].cast("double") if len(order) > 1 else F.lit(0.0)
         places = rows.select(F.expr(_key_hash(by)), lead, tie).toDF("group", "lead", "tie")
-        sample = _sample(places, MIN_ORDER_SLICES).toArrow().to_pandas()
+        sample = _sample(places, lambda total: total // ROWS_PER_SLICE).toArrow().to_pandas()
         large_groups = _as_hot_keys(_frequent(sample["group"]), by)
         sample = sample[sample["group"].isin(list(large_groups.slices))]
         crowded = _frequent(sample["lead"]).index.tolist() if len(order) > 1 else []
@@ -142,10 +140,10 @@ def _key_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{name}`' for name in columns)})" if columns else "0L"
 
 
-def _sample(rows: DataFrame, min_slices: int) -> DataFrame:
-    """About ``SAMPLES_PER_SLICE`` rows per slice."""
+def _sample(rows: DataFrame, slices_for: Callable[[int], int]) -> DataFrame:
+    """About ``SAMPLES_PER_SLICE`` rows per slice, with ``slices_for`` giving the slices for a number of rows."""
     total = rows.count()
-    slices = min(max(total // ROWS_PER_SLICE, min_slices), MAX_SLICES)
+    slices = min(max(slices_for(total), MIN_SLICES), MAX_SLICES)
     return rows.sample(min(1.0, slices * SAMPLES_PER_SLICE / max(total, 1)), seed=0)
 
 

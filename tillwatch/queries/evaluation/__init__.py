@@ -7,7 +7,7 @@ from tillwatch.operators.changes import latest_rulings
 from tillwatch.plans import calibrate
 from tillwatch.plans.report import write_report
 from tillwatch.queries import inputs
-from tillwatch.sources.scratch import scratch_path, stage
+from tillwatch.sources.scratch import scratch_path
 from tillwatch.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def full_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC curve, with the points that a plot needs marked."""
-    return metrics.roc_curve(stage(metrics.operating_points(inputs.scored(spark, data_dir))))
+    return metrics.roc_curve(metrics.operating_points(inputs.scored(spark, data_dir)))
 
 
 def pr_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:

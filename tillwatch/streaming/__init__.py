@@ -1,6 +1,7 @@
-"""Structured Streaming jobs.
+"""Structured Streaming jobs. Unless the caller sets a limit, no payment is dropped for being late.
 
-No payment may be dropped for being late, so there are no watermarks, and state per account would grow without end
-in Spark's state store. These jobs keep such state in stored tables instead: each micro-batch is reduced with the
-batch operators, merged with the stored rows that it touches, and committed under its batch id.
+Where a result is a plain aggregation, Spark's state store holds the state and each batch upserts the groups that
+changed. The other jobs would need per-key state functions, which hand all rows of a hot key to one task. They keep
+their state in stored tables instead: each batch is reduced with the batch operators and merged with the stored rows
+that it touches. Either way a batch is committed under its id, so running it twice changes nothing.
 """

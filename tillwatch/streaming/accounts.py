@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
-from tillwatch.functions.periods import DAY, long_step
+from tillwatch.functions.periods import DAY, MICROS_PER_STEP, long_step
 from tillwatch.functions.velocity import LOOKBACK, MEASURE_NAMES, TOTALS, measures_as_of, merged_totals, named
 from tillwatch.operators.velocity import ACCOUNT_SIDE, account_entries, account_hours
 from tillwatch.sources.versioned import KeyedTable
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.job import AggregateJob, StreamJob
 
 
 class AccountFeatures(StreamJob):
@@ -51,36 +51,28 @@ class AccountFeatures(StreamJob):
         return self.store.read().drop("hours")
 
 
-class ReceiverInflow(StreamJob):
-    """Each receiver's incoming payments in windows of ``length`` steps that start every ``slide`` steps."""
+class ReceiverInflow(AggregateJob):
+    """Each receiver's incoming payments in windows of ``length`` steps that start every ``slide`` steps.
 
-    KEYS = ("nameDest", "window_start")
+    By default any late payment still updates its windows, so no window ever leaves the state store. With
+    ``max_lateness``, windows that ended that many steps before the newest payment are closed and their state is freed.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, length: int = DAY, slide: int = 6) -> None:
-        super().__init__(spark, folder)
-        if length % slide:
-            raise ValueError("a window's length must be a multiple of its slide")
-        self.length, self.slide = length, slide
+    def __init__(
+        self, spark: SparkSession, folder: str, length: int = DAY, slide: int = 6, max_lateness: int | None = None
+    ) -> None:
         ddl = "nameDest string, window_start bigint, n bigint, amount_sum double, amount_max double"
-        self.windows = KeyedTable(spark, f"{folder}/windows", ddl, self.KEYS)
+        super().__init__(spark, folder, ddl, keys=("nameDest", "window_start"))
+        self.length, self.slide, self.max_lateness = length, slide, max_lateness
 
     def prepare(self, payments: DataFrame) -> DataFrame:
-        return payments.where(filled("nameDest", "step")).select("nameDest", "step", "amount")
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        latest_start = F.floor(F.col("step") / self.slide) * self.slide
-        starts = F.array(*(latest_start - earlier for earlier in range(0, self.length, self.slide)))
-        shares = batch.select(
-            "nameDest",
-            F.explode(starts).alias("window_start"),
-            F.lit(1).alias("n"),
-            F.col("amount").alias("amount_sum"),
-            F.col("amount").alias("amount_max"),
+        # Steps are counted from the Unix epoch here, because that is where Spark anchors its windows.
+        time = F.timestamp_micros(long_step() * MICROS_PER_STEP)
+        timed = payments.where(filled("nameDest", "step")).withColumn("time", time)
+        if self.max_lateness is not None:
+            timed = timed.withWatermark("time", f"{self.max_lateness} hours")
+        windows = timed.groupBy("nameDest", F.window("time", f"{self.length} hours", f"{self.slide} hours")).agg(
+            F.count("*").alias("n"), F.sum("amount").alias("amount_sum"), F.max("amount").alias("amount_max")
         )
-        stored = self.windows.read(before=version, for_keys=shares.select(*self.KEYS))
-        folds = {"n": F.sum, "amount_sum": F.sum, "amount_max": F.max}
-        totals = [fold(name).alias(name) for name, fold in folds.items()]
-        self.windows.upsert(shares.unionByName(stored).groupBy(*self.KEYS).agg(*totals), version)
-
-    def read(self) -> DataFrame:
-        return self.windows.read()
+        first_step = F.expr(f"unix_micros(window.start) div {MICROS_PER_STEP}")
+        return windows.withColumn("window_start", first_step).drop("window")

@@ -12,27 +12,20 @@ from tillwatch.operators.joins import lookup, matching, not_in
 from tillwatch.operators.patterns import with_run_start
 from tillwatch.operators.review import top_scores
 from tillwatch.sources.versioned import DELETED, AppendTable, KeyedTable
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.job import AggregateJob, StreamJob
 
 
-class HourlySummary(StreamJob):
-    """The published summary per step. Its state is one row per hour, so it lives in Spark's own state store."""
+class HourlySummary(AggregateJob):
+    """The published summary for each step, with alerts from a given threshold."""
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float) -> None:
-        super().__init__(spark, folder)
-        self.threshold = threshold
         ddl = "step int, n bigint, avg_score double, fraud_count bigint, alerts bigint"
-        self.summary = KeyedTable(spark, f"{folder}/summary", ddl, keys=("step",))
+        super().__init__(spark, folder, ddl, keys=("step",))
+        self.threshold = threshold
 
     def prepare(self, scored: DataFrame) -> DataFrame:
         return scored.groupBy("step").agg(*summary_aggregates(self.threshold))
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        self.summary.upsert(batch, version)
-
-    def read(self) -> DataFrame:
-        return self.summary.read()
-
 
 class DailyTopScores(StreamJob):
     """Each day's riskiest payments. A late payment still enters its own day's list."""

@@ -6,7 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwatch.session import preferring
 from tillwatch.sources.scratch import temporary_stages
+from tillwatch.sources.versioned import KeyedTable
+
+MIN_STATE_STORES = 8
 
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -58,3 +62,23 @@ class StreamJob(ABC):
                 streams.append(self.spark.readStream.schema(rows.schema).parquet(landing))
             self.start(*streams).awaitTermination()
         return self.read()
+
+
+class AggregateJob(StreamJob):
+    """A job whose ``prepare`` is a streaming aggregation by ``keys``, with the changed groups upserted into a table."""
+
+    def __init__(self, spark: SparkSession, folder: str, ddl: str, keys: tuple[str, ...]) -> None:
+        super().__init__(spark, folder)
+        self.groups = KeyedTable(spark, f"{folder}/groups", ddl, keys)
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        self.groups.upsert(batch, version)
+
+    def read(self) -> DataFrame:
+        return self.groups.read()
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        # Every batch commits one state store per shuffle partition, and Spark's default of 200 ignores the cluster.
+        stores = max(self.spark.sparkContext.defaultParallelism, MIN_STATE_STORES)
+        with preferring(self.spark, "spark.sql.shuffle.partitions", stores):
+            return super().start(*streams, every=every)

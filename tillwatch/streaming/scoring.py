@@ -7,7 +7,7 @@ from tillwatch.models.loading import Model
 from tillwatch.operators.arrival_velocity import with_arrival_velocity
 from tillwatch.operators.changes import first_deliveries
 from tillwatch.operators.features import to_silver
-from tillwatch.operators.joins import not_in
+from tillwatch.operators.joins import matching
 from tillwatch.schema import VELOCITY_FEATURES
 from tillwatch.sources.scratch import stage
 from tillwatch.sources.versioned import AppendTable
@@ -41,7 +41,7 @@ class ArrivalScores(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         known = self.history.unionByName(self.scores.read(before=version).select(*_LEDGER_COLUMNS))
-        new = stage(not_in(first_deliveries(batch), known, "txn_id"))
+        new = stage(first_deliveries(batch).join(matching(known, batch.select("txn_id")), "txn_id", "anti"))
         enriched = with_arrival_velocity(to_silver(new), known)
         scored = self.model.score(enriched.withColumns(row_features()))
         self.scores.append(scored.select(*_LEDGER_COLUMNS, *VELOCITY_FEATURES, "score"), version)
