@@ -11,6 +11,7 @@ from tillwatch.sources.gold import read_gold
 
 @pytest.fixture
 def export(tmp_path):
+    """A made-up export whose last line is deliberately damaged."""
     lines = [builders.HEADER, *map(builders.csv_line, builders.learnable_ledger(400, hours=20)), "export interrupted"]
     (tmp_path / "export.csv").write_text("\n".join(lines))
     return str(tmp_path / "export.csv")
@@ -31,7 +32,7 @@ def test_from_export_to_report_step_by_step(spark, export, tmp_path, capsys):
     main(["queue", root, "--rate", "0.01"])
     main(["report", root])
     main(["browse", root, "--show", "3"])
-    assert spark.read.parquet(f"{root}/published/queue").count() == 4
+    assert spark.read.parquet(f"{root}/published/queue").select("nameDest").collect() == [("M1",)] * 4
     assert Path(root, "published/report/report.html").exists() and "oldbalanceOrg" in capsys.readouterr().out
 
 

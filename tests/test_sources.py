@@ -43,6 +43,7 @@ def test_cells_bind_by_position_and_damage_stays_in_its_cell(spark, tmp_path):
     [("step", r"[+-]?[0-9]+", int), ("amount", r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", float)],
 )
 def test_exactly_the_plainly_written_numbers_are_readable(spark, column, readable, convert):
+    # Made-up cells: every short text of some troublesome characters, and a few longer spellings.
     short = ("".join(letters) for size in range(5) for letters in product("07+-. \t\x7feEfd/٣", repeat=size))
     cells = [*short, "0x1p3", "-0X1P3", "NaN", "inf", "+Infinity", "1_000", " -12.50E+10 "]
     found = local_table(spark, zip(cells), f"{column} string").select(column, typed_cell(PAYMENT_SCHEMA[column]))

@@ -102,7 +102,8 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 def _queue(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the analysts' review queue with the top share of gold."""
     lake = _lake(args)
-    return publish.publish_review_queue(spark, lake.gold, f"{lake.published}/queue", args.rate).orderBy("position")
+    gold, silver = read_gold(spark, lake.gold), read_silver(spark, lake.silver)
+    return publish.publish_review_queue(gold, f"{lake.published}/queue", args.rate, silver).orderBy("position")
 
 
 def _browse(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -1,5 +1,7 @@
 """From bronze payments to the model's feature matrix."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,14 @@ def to_silver(bronze: DataFrame) -> DataFrame:
     return bronze.withColumns(silver_columns())
 
 
-def feature_matrix(silver: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+def feature_matrix(silver: DataFrame, ledger: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One row per payment: ``txn_id``, the 29 features in model order and the label.
 
     If ``silver`` is only a part of the payments, pass all of them as ``ledger`` so that velocity sees them.
+    ``keep`` names further columns to carry along, such as the accounts, which no model sees.
     """
     enriched = with_velocity(silver) if ledger is None else with_ledger_velocity(silver, ledger)
-    return enriched.withColumns(row_features()).select("txn_id", *FEATURES, "isFraud")
+    return enriched.withColumns(row_features()).select("txn_id", *FEATURES, "isFraud", *keep)
 
 
 def feature_values(matrix: DataFrame, *columns: str | Column) -> DataFrame:

@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
             "node string, component string, priority bigint",
         )
         merges.append(stage(offers.groupBy("node").agg(F.min_by("component", "priority").alias("component"))))
-        edges = stage(_contract(edges, merges[-1]))
+        edges = stage(_edges_between_merged(edges, merges[-1]))
         if edges.isEmpty():
             break
 
@@ -67,7 +67,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     return labels
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _edges_between_merged(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The distinct edges that remain between merged nodes, with neighbouring edges stored next to each other."""
     sources, targets = hot_keys(edges, ["source"], ["target"])
     moved = lookup(edges, merge.toDF("source", "one"), sources, spread_by="target")

@@ -1,17 +1,18 @@
 """Checks on raw lines and on payments, for damage that would otherwise reach the model unnoticed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.cells import cell_count, typed_cell
 from tillwatch.functions.periods import day
 from tillwatch.operators.joins import lookup
+from tillwatch.operators.skew import hot_keys
 from tillwatch.schema import BALANCES, PAYMENT_COLUMNS, PAYMENT_SCHEMA, PAYMENT_TYPES
 from tillwatch.sources.csv_export import CELLS_DDL, DIALECT
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Parse raw lines and judge each one; headers and blank lines are left out.
+    """Parse raw lines and check each one; headers and blank lines are left out.
 
     Adds the typed payment columns, the number of ``cells``, and for a bad line its ``reason``: ``cell_count``, or
     ``bad_number`` with the first such column in ``bad_column``. An accepted line has no reason.
@@ -52,10 +53,20 @@ def daily_quality(payments: DataFrame) -> DataFrame:
 
 
 def repeats(payments: DataFrame) -> DataFrame:
-    """The payments that equal an earlier one in all payment columns, with ``first_txn_id`` and the ``copies``."""
-    groups = (
-        payments.groupBy(*PAYMENT_COLUMNS)
-        .agg(F.min("txn_id").alias("first_txn_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+    """The payments that equal an earlier one in all payment columns, with ``first_txn_id`` and the ``copies``.
+
+    One window over the ledger finds them. A payment with too many copies for one task is counted apart and joined.
+    """
+    (much_copied,) = hot_keys(payments, PAYMENT_COLUMNS)
+    of_group = {"first_txn_id": F.min("txn_id"), "copies": F.count("*")}
+    # Leading with a hash keeps the sort cheap, and adding zero makes -0.0 equal to 0.0.
+    values = [F.col(name) + 0.0 if name in ("amount", *BALANCES) else F.col(name) for name in PAYMENT_COLUMNS]
+    equal = Window.partitionBy(F.xxhash64(*values), *values)
+    counted = payments.where(~much_copied.contain_row()).withColumns(
+        {name: total.over(equal) for name, total in of_group.items()}
     )
-    return lookup(payments, groups, PAYMENT_COLUMNS, spread_by="txn_id").where(F.col("txn_id") > F.col("first_txn_id"))
+    if much_copied:
+        copies = payments.where(much_copied.contain_row())
+        groups = copies.groupBy(*PAYMENT_COLUMNS).agg(*(total.alias(name) for name, total in of_group.items()))
+        counted = counted.unionByName(lookup(copies, groups, much_copied, spread_by="txn_id"))
+    return counted.where(F.col("txn_id") > F.col("first_txn_id"))

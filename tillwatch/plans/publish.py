@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.budgets import QUEUE_RATE
 from tillwatch.operators.alerts import summary
+from tillwatch.operators.joins import matching
 from tillwatch.operators.review import top_share
 from tillwatch.operators.velocity import velocity_snapshot
 from tillwatch.sources.gold import read_gold
+from tillwatch.sources.scratch import stage
 from tillwatch.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
@@ -38,10 +40,19 @@ def publish(
     return published
 
 
-def publish_review_queue(spark: SparkSession, gold_path: str, queue_path: str, rate: float = QUEUE_RATE) -> DataFrame:
-    """Replace the analysts' queue with the top share of gold, with those of the queue's columns that gold has."""
-    queue = top_share(read_gold(spark, gold_path), rate)
-    return replace_table(queue.select([name for name in QUEUE_COLUMNS if name in queue.columns]), queue_path)
+def publish_review_queue(
+    gold: DataFrame, queue_path: str, rate: float = QUEUE_RATE, silver: DataFrame | None = None
+) -> DataFrame:
+    """Replace the analysts' queue with the top share of gold, and return it as read back.
+
+    Analysts need each payment's type and accounts. Where gold holds only features, pass ``silver`` to supply them.
+    """
+    queue = top_share(gold, rate)
+    if silver is not None:
+        queue = stage(queue)
+        lacking = [name for name in QUEUE_COLUMNS if name not in queue.columns]
+        queue = queue.join(matching(silver.select("txn_id", *lacking), queue.select("txn_id")), "txn_id", "left")
+    return replace_table(queue.select(*QUEUE_COLUMNS), queue_path)
 
 
 def publish_account_snapshot(payments: DataFrame, store_path: str) -> DataFrame:

@@ -7,30 +7,51 @@ from tillwatch.queries import inputs
 
 
 def approx_alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score thresholds for the review rates 0.1%, 0.5% and 1%."""
+    """The score thresholds for the review rates 0.1%, 0.5% and 1%.
+
+    One row per rate, from a single scan. A threshold is a real score whose rank is off by less than 0.01% of the
+    rows.
+    """
     return sketches.alert_thresholds(inputs.scored(spark, data_dir))
 
 
 def approx_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC-AUC within 0.002 and average precision within 0.01."""
+    """ROC-AUC within 0.002 and average precision within 0.01.
+
+    One row, with exact counts. Only a histogram is shuffled, so it can run after every batch.
+    """
     return sketches.areas(inputs.scored(spark, data_dir))
 
 
 def approx_report_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Few enough exact points of both curves to draw, with every other point within 0.005 of one of them."""
+    """Few enough exact points of both curves to draw, with every other point within 0.005 of one of them.
+
+    One row per chosen threshold, at most 802, including the highest and the lowest score.
+    """
     return sketches.curve_outline(inputs.scored(spark, data_dir))
 
 
 def approx_receiver_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many different senders paid each receiver over the trailing week."""
+    """How many different senders paid each receiver over the trailing week.
+
+    Accounts that collect from many victims stand out here. One row per receiver and day on which it was paid, with
+    the exact number of payments and the estimated number of senders.
+    """
     return sketches.receiver_fan_in(inputs.payments(spark, data_dir))
 
 
 def approx_hot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The senders and receivers with at least 0.5% of all payments."""
+    """The senders and receivers with at least 0.5% of all payments.
+
+    These dominate the velocity features and the cost of computing them. One row per side and account, with its count.
+    """
     return sketches.hot_accounts(inputs.payments(spark, data_dir))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles 1 to 99 of every model feature."""
+    """Percentiles 1 to 99 of every model feature.
+
+    They serve as bin edges and as a baseline for drift checks. One row per feature and percent, off by less than 0.1%
+    of the values in rank.
+    """
     return sketches.feature_quantiles(inputs.matrix(spark, data_dir))

@@ -12,67 +12,108 @@ from tillwatch.sources.tables import read_table
 
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the model report with its curves, top list and page, and return its eight figures."""
+    """Write the model report with its curves, top list and page, and return its eight figures.
+
+    The figures are both areas, and precision and recall in the top 0.1%, 0.5% and 1%, with budgets rounded up.
+    """
     return write_report(spark, inputs.gold_path(data_dir), scratch_path(spark, "report"))
 
 
 def full_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both areas, and precision and recall at three review budgets that are rounded down."""
+    """Both areas, and precision and recall at three review budgets that are rounded down.
+
+    One row. Use it where a review rate is a hard limit that must not be exceeded by even one payment.
+    """
     return metrics.metric_bundle(inputs.scored(spark, data_dir), rounding="floor")
 
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact ROC curve, with the points that a plot needs marked."""
+    """The exact ROC curve, with the points that a plot needs marked.
+
+    One row per distinct score, with the payments that it flags and both rates, and one for the origin.
+    """
     return metrics.roc_curve(metrics.operating_points(inputs.scored(spark, data_dir)))
 
 
 def pr_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact precision-recall curve."""
+    """The exact precision-recall curve.
+
+    With so few frauds it says more than the ROC curve. One row per distinct score, and one for flagging nothing.
+    """
     return metrics.pr_curve(metrics.operating_points(inputs.scored(spark, data_dir)))
 
 
 def review_budget_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each review capacity from 0.1% to 5% would catch."""
+    """What each review capacity from 0.1% to 5% would catch.
+
+    It shows what one more analyst would be worth. One row per thousandth, with the frauds and the money caught.
+    """
     return metrics.budget_curve(inputs.scored(spark, data_dir))
 
 
 def threshold_for_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert thresholds that catch the most fraud at 50, 80, 90 and 97% precision."""
+    """The alert thresholds that catch the most fraud at 50, 80, 90 and 97% precision.
+
+    One row per target, with the lowest score that meets it. A target that no score meets gets no threshold.
+    """
     return metrics.thresholds_for_precision(metrics.operating_points(inputs.scored(spark, data_dir)))
 
 
 def cost_optimal_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert thresholds that save the most money when one review costs 1, 10, 100 or 1,000."""
+    """The alert thresholds that save the most money when one review costs 1, 10, 100 or 1,000.
+
+    Precision treats all frauds alike; this weighs each by its amount. One row per review cost.
+    """
     return metrics.cheapest_thresholds(inputs.scored(spark, data_dir))
 
 
 def metrics_after_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model quality by the labels known at scoring time, and by those that verdicts and chargebacks gave later."""
+    """Model quality by the labels known at scoring time, and by those that verdicts and chargebacks gave later.
+
+    Two rows, whose gap tells how optimistic an evaluation of fresh payments is.
+    """
     rulings = latest_rulings(read_table(spark, data_dir, "fraud_verdicts"))
     return metrics.areas_after_rulings(inputs.scored(spark, data_dir), rulings)
 
 
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model quality per day and per payment type."""
+    """Model quality per day and per payment type.
+
+    A good overall figure can hide a bad day or type. One row per segment, with both areas and the results in its own
+    top 0.5%.
+    """
     return metrics.segment_metrics(inputs.scored(spark, data_dir))
 
 
 def score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean score against observed fraud rate in ten bands."""
+    """Mean score against observed fraud rate in ten bands.
+
+    Where the two differ, scores cannot be read as probabilities and need calibrating. Empty bands are listed too.
+    """
     return metrics.reliability(inputs.scored(spark, data_dir))
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The population stability index of the scores from each week to the next."""
+    """The population stability index of the scores from each week to the next.
+
+    It needs no labels, so it warns of a change long before chargebacks do. One row per week that follows another.
+    """
     return drift.weekly_score_drift(inputs.scored(spark, data_dir))
 
 
 def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a monotone map from scores to probabilities, and apply it to every payment."""
+    """Fit and save a monotone map from scores to probabilities, and apply it to every payment.
+
+    One row per payment, with its score before and after. The map never reverses the order of two payments.
+    """
     calibrated = calibrate.calibrate_isotonic(inputs.scored(spark, data_dir), scratch_path(spark, "calibration"))
     return calibrated.select("txn_id", "score", "calibrated")
 
 
 def sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a two-parameter calibration on the earlier period, and measure its benefit on the later one."""
+    """Fit and save a two-parameter calibration on the earlier period, and measure its benefit on the later one.
+
+    It needs far fewer frauds than the monotone map. One row, with the parameters and the Brier score before and
+    after.
+    """
     return calibrate.calibrate_sigmoid(inputs.scored(spark, data_dir), scratch_path(spark, "calibration"))

@@ -10,35 +10,58 @@ from tillwatch.sources.scratch import scratch_path
 
 
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 29 model features and the label of every payment."""
+    """The 29 model features and the label of every payment.
+
+    Training and scoring both start from this table, so that a feature means the same in each. One row per payment.
+    """
     return inputs.matrix(spark, data_dir)
 
 
 def account_hourly_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trailing activity of every sender and receiver at each hour in which it was active."""
+    """The trailing activity of every sender and receiver at each hour in which it was active.
+
+    One row per side, account and step, with the same values that the account's payments of that hour get as features.
+    """
     return velocity.hourly_velocity(inputs.payments(spark, data_dir))
 
 
 def point_in_time_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Velocity features that never see a later payment of the same hour."""
+    """Velocity features that never see a later payment of the same hour.
+
+    A model that is to score payments on arrival should be trained on these. One row per payment; within an hour,
+    ``txn_id`` gives the order.
+    """
     return velocity.point_in_time_velocity(inputs.payments(spark, data_dir))
 
 
 def account_feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every account's sending and receiving velocity as of the ledger's newest hour."""
+    """Store every account's sending and receiving velocity as of the ledger's newest hour.
+
+    This fills a feature store for lookups by account. One row per account; a snapshot of the same hour is replaced.
+    """
     return publish_account_snapshot(inputs.payments(spark, data_dir), scratch_path(spark, "feature-store"))
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every feature for frauds, other payments and unlabelled ones."""
+    """Describe every feature for frauds, other payments and unlabelled ones.
+
+    One row per feature and kind of label, with missing values, range, mean and spread.
+    """
     return drift.feature_profile(inputs.matrix(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each feature's distribution moved from the training to the validation period."""
+    """How far each feature's distribution moved from the training to the validation period.
+
+    A feature that moves may mislead the model later. One row per feature, with the Kolmogorov-Smirnov distance from 0
+    to 1.
+    """
     return drift.feature_drift(inputs.matrix(spark, data_dir), TimeSplit.of(inputs.payments(spark, data_dir)))
 
 
 def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each feature alone ranks fraud, to screen for signal and for label leaks."""
+    """How well each feature alone ranks fraud, to screen for signal and for label leaks.
+
+    One row per feature, with its ROC-AUC over the labelled payments that have a value. 0.5 means no signal.
+    """
     return drift.feature_auc(inputs.matrix(spark, data_dir))

@@ -10,35 +10,55 @@ from tillwatch.sources.tables import read_table, table_path
 
 
 def ingest_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the raw CSV files leniently with the payment schema and store them as bronze."""
+    """Read the raw CSV files leniently with the payment schema and store them as bronze.
+
+    Every line but headers and blank ones gives a row, and a cell that cannot be read becomes null. Returns bronze as
+    read back.
+    """
     return ingest.load_bronze(spark, inputs.csv_export(spark, data_dir), inputs.new_lake(spark).bronze)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the sound CSV lines as bronze, and return the lines that lenient reading would silently damage."""
+    """Store the sound CSV lines as bronze, and return the lines that lenient reading would silently damage.
+
+    One row per rejected line, with its file, its number and the reason, so that the export can be repaired at its
+    source.
+    """
     lake = inputs.new_lake(spark)
     lines = read_table(spark, data_dir, "payment_lines")
     return ingest.load_checked_bronze(lines, lake.bronze, f"{lake.quarantine}/lines")
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the ledger as silver, with the renewal flag, the sender's balance change and the weekend flag."""
+    """Store the ledger as silver, with the renewal flag, the sender's balance change and the weekend flag.
+
+    No payment is changed or dropped. Returns silver as read back.
+    """
     return ingest.build_silver(spark, table_path(data_dir, "payments"), inputs.new_lake(spark).silver)
 
 
 def payment_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day the payments that would give null or misleading features."""
+    """Count per day the payments that would give null or misleading features.
+
+    One row per day and check, for nulls in each column, unknown types, and negative amounts, balances and steps.
+    """
     return quality.daily_quality(inputs.payments(spark, data_dir))
 
 
 def repeated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the payments that were loaded again and so inflate the velocity features."""
+    """List the payments that were loaded again and so inflate the velocity features.
+
+    One row per copy, pointing to the original, which is the equal payment with the least ``txn_id``.
+    """
     repeats = quality.repeats(inputs.payments(spark, data_dir))
     return repeats.select("txn_id", "first_txn_id", "copies", "step", "amount")
 
 
 def gold_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the scored payments partitioned by step, and read only the newest day's partitions back."""
+    """Store the scored payments partitioned by step, and read only the newest day's partitions back.
+
+    This is the batch that analysts work on today. Payments without a step are stored but belong to no day.
+    """
     path = inputs.new_lake(spark).gold
     write_gold(inputs.scored(spark, data_dir), path)
     return read_latest_day(spark, path)

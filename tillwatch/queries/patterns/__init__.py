@@ -7,35 +7,59 @@ from tillwatch.queries import inputs
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment volume and fraud rate by hour of day and payment type."""
+    """Payment volume and fraud rate by hour of day and payment type.
+
+    One row per hour and type, with unknown types as ``OTHER`` and each hour's total as ``ALL``.
+    """
     return patterns.hour_of_day_profile(inputs.payments(spark, data_dir))
 
 
 def renewal_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subscriptions among the renewal payments, with their billing rhythm and price changes."""
+    """The subscriptions among the renewal payments, with their billing rhythm and price changes.
+
+    One row per sender and receiver with charges in at least three different hours. A charge off this rhythm deserves
+    a look.
+    """
     return patterns.subscriptions(inputs.payments(spark, data_dir))
 
 
 def micro_payment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of at least three payments of up to 3 from one sender, at most two hours apart."""
+    """Runs of at least three payments of up to 3 from one sender, at most two hours apart.
+
+    Thieves try a stolen account this way before they empty it. One row per run.
+    """
     return patterns.micro_payment_bursts(inputs.payments(spark, data_dir))
 
 
 def balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where an account's opening balance does not continue its previous closing balance."""
+    """Where an account's opening balance does not continue its previous closing balance.
+
+    Money then moved without a payment to show for it. One row per side of a payment with a gap of more than 1.
+    """
     return patterns.balance_breaks(inputs.payments(spark, data_dir))
 
 
 def transfer_cash_out_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfers whose receiver cashes out the same amount within a day."""
+    """Transfers whose receiver cashes out the same amount within a day.
+
+    This is how a money mule works. One row per pair whose amounts differ by at most 1, so a payment may be in
+    several.
+    """
     return patterns.transfer_cash_out_pairs(inputs.payments(spark, data_dir))
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rings of accounts that fraudulent payments connect."""
+    """The rings of accounts that fraudulent payments connect.
+
+    One row per account in a fraud, with its ring's size, frauds and amount. A ring is named after its first account.
+    """
     return graph.fraud_rings(inputs.payments(spark, data_dir))
 
 
 def fraud_fund_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account that stolen money may have reached through later transfers."""
+    """Every account that stolen money may have reached through later transfers.
+
+    These are the accounts to freeze. One row per account, with the earliest hour at which the money could have
+    arrived.
+    """
     return graph.trace_stolen_funds(inputs.payments(spark, data_dir))

@@ -11,67 +11,105 @@ from tillwatch.sources.scratch import scratch_path
 
 
 def publish_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the scores and their summary, with alerts from the 99th percentile."""
+    """Publish the scores and their summary, with alerts from the 99th percentile.
+
+    Returns the summary's one row: payments, mean score, frauds, alerts and the threshold.
+    """
     return publish(spark, inputs.gold_path(data_dir), scratch_path(spark, "published"))
 
 
 def publish_summary_fixed_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Publish the scores and their summary, with alerts from a given threshold."""
+    """Publish the scores and their summary, with alerts from a given threshold.
+
+    Unlike a percentile, a fixed threshold lets the number of alerts follow the amount of fraud. Returns the summary's
+    one row.
+    """
     return publish(spark, inputs.gold_path(data_dir), scratch_path(spark, "published"), threshold)
 
 
 def top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50 riskiest payments."""
+    """The 50 riskiest payments.
+
+    These head the model report. Rows are numbered by ``position``.
+    """
     return review.top_scores(inputs.scored(spark, data_dir), 50).select("position", "txn_id", "step", "amount", "score")
 
 
 def top_scores_with_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 riskiest payments with the sender's balance before and after."""
+    """The 20 riskiest payments with the sender's balance before and after.
+
+    The balances show at a glance whether an account was emptied. Rows are numbered by ``position``.
+    """
     top = review.top_scores(inputs.scored(spark, data_dir), 20)
     return top.select("position", "txn_id", "step", "amount", "oldbalanceOrg", "newbalanceOrig", "score")
 
 
 def review_queue(spark: SparkSession, data_dir: str, rate: float = QUEUE_RATE) -> DataFrame:
-    """Store the analysts' queue: the top share of all payments, in review order."""
-    return publish_review_queue(spark, inputs.gold_path(data_dir), scratch_path(spark, "queue"), rate)
+    """Store the analysts' queue: the top share of all payments, in review order.
+
+    Its length is fixed by the rate, so ties at the end do not add work. The queue of a lower rate is the start of
+    this one.
+    """
+    return publish_review_queue(inputs.scored(spark, data_dir), scratch_path(spark, "queue"), rate)
 
 
 def daily_review_queue(spark: SparkSession, data_dir: str, rate: float = QUEUE_RATE) -> DataFrame:
-    """Each day's own queue: the top share of that day's payments."""
+    """Each day's own queue: the top share of that day's payments.
+
+    The workload then follows each day's volume. Positions start at 1 on every day.
+    """
     queues = review.top_share(inputs.scored(spark, data_dir).withColumn("day", day()), rate, by=["day"])
     return queues.select("day", "position", "txn_id", "amount", "nameOrig", "nameDest", "score")
 
 
 def alert_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment at or above the 99th percentile of the scores."""
+    """Every payment at or above the 99th percentile of the scores.
+
+    Unlike the review queue it includes all ties at the threshold, so it has as many rows as the summary has alerts.
+    """
     scored = inputs.scored(spark, data_dir)
     listed = alerts.alerts(scored, alerts.alert_threshold(scored))
     return listed.select("txn_id", "step", "amount", "nameOrig", "nameDest", "isFraud", "score", "threshold")
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's summary, with alerts from that day's own 99th percentile."""
+    """Each day's summary, with alerts from that day's own 99th percentile.
+
+    One row per day, with the same figures as the published summary.
+    """
     return alerts.daily_summary(inputs.scored(spark, data_dir))
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay alerting without hindsight, with each day's threshold taken from the seven days before it."""
+    """Replay alerting without hindsight, with each day's threshold taken from the seven days before it.
+
+    One row per day, with the alerts that would have been raised and the frauds that they would have caught.
+    """
     return alerts.threshold_backtest(inputs.scored(spark, data_dir))
 
 
 def rule_flag_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the source's own flag and the model's alerts each catch that the other misses."""
+    """What the source's own flag and the model's alerts each catch that the other misses.
+
+    It tells whether the rule is still needed. Four rows, one for each combination of the two.
+    """
     scored = inputs.scored(spark, data_dir)
     return alerts.rule_flag_overlap(scored, alerts.alert_threshold(scored))
 
 
 def time_to_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per defrauded sender, the hours until the first alert and the repeat fraud after it."""
+    """Per defrauded sender, the hours until the first alert and the repeat fraud after it.
+
+    The later frauds and their amount are what blocking the account at that alert would have prevented.
+    """
     scored = inputs.scored(spark, data_dir)
     return alerts.time_to_flag(scored, alerts.alert_threshold(scored))
 
 
 def receiver_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank merchants and other receivers by the alerts on payments made to them."""
+    """Rank merchants and other receivers by the alerts on payments made to them.
+
+    One row per receiver with an alert. Between equally many alerts the higher top score ranks first.
+    """
     scored = inputs.scored(spark, data_dir)
     return alerts.receiver_ranking(scored, alerts.alert_threshold(scored))

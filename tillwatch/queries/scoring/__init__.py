@@ -17,14 +17,21 @@ from tillwatch.sources.scratch import scratch_path, stage
 
 
 def score_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every payment with the saved model and store the result as gold, partitioned by step."""
+    """Score every payment with the saved model and store the result as gold, partitioned by step.
+
+    Gold holds the features, the label and the score, so every score can be explained later. Returns gold as read
+    back.
+    """
     lake = inputs.lake_with_silver(spark, data_dir)
     score.score_to_gold(spark, lake)
     return read_gold(spark, lake.gold)
 
 
 def score_with_user_model(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
-    """Score every payment with a saved model object; without one, the amount baseline is saved and used."""
+    """Score every payment with a saved model object; without one, the amount baseline is saved and used.
+
+    This serves models that were trained outside Spark. Returns the feature matrix with ``score`` added.
+    """
     if model_file is None:
         model_file = f"{scratch_path(spark, 'model')}.pkl"
         save_model_object(spark, AmountBaseline(), model_file)
@@ -32,7 +39,10 @@ def score_with_user_model(spark: SparkSession, data_dir: str, model_file: str |
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, score and publish from the raw CSV files; return the summary and the published scores' ROC-AUC."""
+    """Train, score and publish from the raw CSV files; return the summary and the published scores' ROC-AUC.
+
+    This is what a scheduler runs every day. The tasks share only stored layers, and one that fails stops the rest.
+    """
     lake = inputs.new_lake(spark)
     daily.run_tasks(spark, daily.daily_tasks(spark, inputs.csv_export(spark, data_dir), lake), lake)
     summary, scores = (spark.read.parquet(f"{lake.published}/{name}") for name in ("summary", "scores"))
@@ -40,19 +50,28 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canary_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the candidate model beside the current one and compare their quality and their review queues."""
+    """Run the candidate model beside the current one and compare their quality and their review queues.
+
+    One row per model. ``only_here`` counts the payments that analysts would see with that model alone.
+    """
     models = {name: inputs.model(spark, data_dir, name) for name in (CURRENT, "candidate")}
     return inspection.compare_models(inputs.matrix(spark, data_dir), models)
 
 
 def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three features that raised the score of each payment in the review queue the most."""
+    """The three features that raised the score of each payment in the review queue the most.
+
+    Analysts and auditors get a reason with each alert. Three rows per payment, with contributions in log-odds.
+    """
     model = inputs.model(spark, data_dir)
     return inspection.top_reasons(top_share(stage(model.score(inputs.matrix(spark, data_dir)))), model)
 
 
 def boosting_round_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation quality after each tree of the saved model, to see how many trees are worth keeping."""
+    """Validation quality after each tree of the saved model, to see how many trees are worth keeping.
+
+    One row per tree. ``is_best`` marks the smallest model that reaches the highest average precision.
+    """
     silver = inputs.silver(spark, data_dir)
     valid = feature_matrix(TimeSplit.of(silver).valid(silver), ledger=silver)
     return inspection.metrics_by_tree(valid, inputs.model(spark, data_dir))

@@ -23,7 +23,10 @@ def _unordered_instalments(rows: DataFrame, key: str = "txn_id") -> list[DataFra
 
 
 def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append CSV files to bronze and silver exactly once as they land, and return silver."""
+    """Append CSV files to bronze and silver exactly once as they land, and return silver.
+
+    Cells are read by the same rules as in the batch load, and files that land during a stop are picked up afterwards.
+    """
     lake, landing, checkpoints = inputs.new_lake(spark), scratch_path(spark, "landing"), scratch_path(spark, "stream")
     for lines in _unordered_instalments(read_table(spark, data_dir, "payment_lines"), "file_name"):
         restore_csv_files(lines, landing)
@@ -32,14 +35,21 @@ def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every payment in the feed."""
+    """The current version of every payment in the feed.
+
+    One row per payment, from its latest delivery in whatever order they came, with the number of its ``versions``.
+    """
     feed = read_table(spark, data_dir, "payment_feed")
     job = ingest.CurrentPayments(spark, scratch_path(spark, "stream"))
     return job.replay(_unordered_instalments(feed, "delivery_id"))
 
 
 def stream_score_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new payment of the feed, scored from what was known when it arrived."""
+    """Each new payment of the feed, scored from what was known when it arrived.
+
+    One row per payment, from its first delivery. Its velocity never sees a later arrival, and its score is never
+    revised.
+    """
     feed = read_table(spark, data_dir, "payment_feed")
     received = F.unix_micros("received_at")
     half_time = feed.agg(F.percentile_approx(received, 0.5, 100)).first()[0]
@@ -49,37 +59,57 @@ def stream_score_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_account_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's and receiver's velocity as of its newest payment."""
+    """Each sender's and receiver's velocity as of its newest payment.
+
+    This is the online feature store: one row per side and account. Late payments count wherever their hour is in
+    range.
+    """
     job = accounts.AccountFeatures(spark, scratch_path(spark, "stream"))
     return job.replay(_unordered_instalments(inputs.payments(spark, data_dir)))
 
 
 def stream_receiver_inflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each receiver's incoming payments over one-day windows that advance every six hours."""
+    """Each receiver's incoming payments over one-day windows that advance every six hours.
+
+    A sudden inflow marks a collecting account. One row per receiver and window with a payment.
+    """
     job = accounts.ReceiverInflow(spark, scratch_path(spark, "stream"))
     return job.replay(_unordered_instalments(inputs.payments(spark, data_dir)))
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """The published summary for every hour."""
+    """The published summary for every hour.
+
+    One row per step, and one for payments without a step. The counts add up to those of the batch summary.
+    """
     job = alerts.HourlySummary(spark, scratch_path(spark, "stream"), threshold)
     return job.replay(_unordered_instalments(inputs.scored(spark, data_dir)))
 
 
 def stream_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's 50 riskiest payments."""
+    """Each day's 50 riskiest payments.
+
+    A late payment still enters the list of its own day and may push another one out.
+    """
     job = alerts.DailyTopScores(spark, scratch_path(spark, "stream"))
     return job.replay(_unordered_instalments(inputs.scored(spark, data_dir)))
 
 
 def stream_alert_cases(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Each sender's successive alerts, bundled into one case per incident."""
+    """Each sender's successive alerts, bundled into one case per incident.
+
+    Alerts at most a day apart share a case, so a late alert can join two cases into one. One row per case.
+    """
     job = alerts.AlertCases(spark, scratch_path(spark, "stream"), threshold)
     return job.replay(_unordered_instalments(inputs.scored(spark, data_dir)))
 
 
 def stream_alert_verdicts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Each alert with the verdicts that followed within a week, or without any."""
+    """Each alert with the verdicts that followed within a week, or without any.
+
+    One row per alert and verdict, with the wait between them. A row without a verdict is an alert that nobody ruled
+    on in time.
+    """
     scored, verdicts = inputs.scored(spark, data_dir), read_table(spark, data_dir, "fraud_verdicts")
     job = alerts.AlertVerdicts(spark, scratch_path(spark, "stream"), threshold)
     return job.replay(_unordered_instalments(scored), _unordered_instalments(verdicts, "verdict_id"))

@@ -13,23 +13,37 @@ from tillwatch.sources.tables import local_table
 
 
 def time_split_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the labelled payments by time and give each its class weight."""
+    """Split the labelled payments by time and give each its class weight.
+
+    A random split would let the model see the future. The earliest 90% train, and their frauds together weigh as much
+    as their other payments.
+    """
     weighted = weighted_split(inputs.payments(spark, data_dir))
     return weighted.select("txn_id", "step", "isFraud", "cutoff", "split", "weight")
 
 
 def training_row_cap(spark: SparkSession, data_dir: str, cap: int = 1_000_000) -> DataFrame:
-    """A repeatable sample of at most ``cap`` rows of the feature matrix."""
+    """A repeatable sample of at most ``cap`` rows of the feature matrix.
+
+    It keeps trial runs cheap. The choice ignores the label, and the features are still those over the whole ledger.
+    """
     return train.capped_matrix(inputs.silver(spark, data_dir), cap)
 
 
 def train_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the training job from the raw CSV files and return the model's metrics."""
+    """Run the training job from the raw CSV files and return the model's metrics.
+
+    Bronze, silver and the model are stored on the way. One row, with both areas on each part and the validation
+    budgets.
+    """
     return train.train_from_csv(spark, inputs.csv_export(spark, data_dir), inputs.new_lake(spark))
 
 
 def train_save_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the ledger's earlier part, save the model, load it again and score every payment."""
+    """Train on the ledger's earlier part, save the model, load it again and score every payment.
+
+    One row per payment, with its score and its ``split``, so that the held-out rows can be evaluated apart.
+    """
     matrix = train.training_matrix(inputs.silver(spark, data_dir))
     split = TimeSplit.of(matrix)
     path = scratch_path(spark, "model")
@@ -38,7 +52,10 @@ def train_save_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the model and rank the features by their share of the gain of its splits."""
+    """Train the model and rank the features by their share of the gain of its splits.
+
+    One row per feature. The shares add up to 1 unless the model has no split.
+    """
     matrix = train.training_matrix(inputs.silver(spark, data_dir))
     importance = fit_trees(TimeSplit.of(matrix).train(matrix)).importance
     ranked = sorted(importance, key=lambda name: (-importance[name], name))
@@ -47,18 +64,28 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain on all earlier weeks and validate on the next, week after week."""
+    """Retrain on all earlier weeks and validate on the next, week after week.
+
+    This tests the model the way it would be used. One row per week whose past holds both frauds and other payments.
+    """
     return experiments.walk_forward(train.training_matrix(inputs.silver(spark, data_dir)))
 
 
 def tune_tree_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare three tree sizes with and without class weighting, and keep the best model."""
+    """Compare three tree sizes with and without class weighting, and keep the best model.
+
+    Returns the stored trials, of which ``is_best`` marks the one with the highest validation average precision.
+    """
     matrix = train.training_matrix(inputs.silver(spark, data_dir))
     return experiments.tune(matrix, scratch_path(spark, "trials"), scratch_path(spark, "model"))
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the saved model, train a challenger and make the better of the two the active one."""
+    """Register the saved model, train a challenger and make the better of the two the active one.
+
+    Both are measured on the same validation rows, and a tie keeps the model in service. Returns their registry
+    entries.
+    """
     registry = Registry(spark, scratch_path(spark, "registry"))
     registry.add(inputs.model(spark, data_dir), CURRENT)
     matrix = train.training_matrix(inputs.silver(spark, data_dir))

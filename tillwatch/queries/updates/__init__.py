@@ -15,14 +15,21 @@ from tillwatch.sources.tables import read_table
 
 
 def merge_feed_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver, upsert the feed's new, late and corrected payments, and return silver as read back."""
+    """Store silver, upsert the feed's new, late and corrected payments, and return silver as read back.
+
+    A payment's latest delivery replaces it in full and is named by ``delivery_id``. Deliveries without a payment are
+    quarantined.
+    """
     lake = inputs.lake_with_silver(spark, data_dir)
     incremental.merge_feed(read_table(spark, data_dir, "payment_feed"), lake)
     return silver_table(spark, lake.silver).read().drop("received_at")
 
 
 def score_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the feed's days after the end of the ledger one by one, and return the gold that they add up to."""
+    """Score the feed's days after the end of the ledger one by one, and return the gold that they add up to.
+
+    Each day's velocity reaches back into stored history, so the result equals scoring everything at once.
+    """
     lake = inputs.lake_with_silver(spark, data_dir)
     model = inputs.model(spark, data_dir)
     days = incremental.score_new_days(read_table(spark, data_dir, "payment_feed"), lake, model)
@@ -31,7 +38,10 @@ def score_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the ledger, apply the feed to gold, and return gold with each payment's score before and after."""
+    """Score the ledger, apply the feed to gold, and return gold with each payment's score before and after.
+
+    A correction also changes the velocity of later payments of the same accounts, so those are rescored too.
+    """
     lake = inputs.lake_with_silver(spark, data_dir)
     score_to_gold(spark, lake)
     feed = read_table(spark, data_dir, "payment_feed")
@@ -42,7 +52,10 @@ def rescore_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_verdicts_into_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the scored payments as gold, update its labels from the verdicts, and show each label before and after."""
+    """Store the scored payments as gold, update its labels from the verdicts, and show each label before and after.
+
+    Evaluation then uses what is known now. A payment's latest verdict counts, and scores never change.
+    """
     lake = inputs.new_lake(spark)
     write_gold(inputs.scored(spark, data_dir), lake.gold)
     merge_verdicts(read_table(spark, data_dir, "fraud_verdicts"), lake)
