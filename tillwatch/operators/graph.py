@@ -48,12 +48,13 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     Each pass gives the nodes fresh pseudo-random priorities, merges every node into the best one that some task
     can connect it to, and goes on with the edges between the merged nodes. The graph shrinks geometrically.
     """
+    node_type = edges.schema["source"].dataType.simpleString()
     merges = []
     for number in count():
         priorities = [F.xxhash64(end, F.lit(number)).alias(f"{end}_priority") for end in ("source", "target")]
         offers = edges.select("source", "target", *priorities).mapInArrow(
             lambda batches: map(_best_connected_node, _chunks(batches, chunk_edges)),
-            "node string, component string, priority bigint",
+            f"node {node_type}, component {node_type}, priority bigint",
         )
         merges.append(stage(offers.groupBy("node").agg(F.min_by("component", "priority").alias("component"))))
         edges = stage(_edges_between_merged(edges, merges[-1]))
@@ -84,18 +85,20 @@ def _best_connected_node(edges: pa.Table) -> pa.RecordBatch:
     priority[source], priority[target] = edges["source_priority"].to_numpy(), edges["target_priority"].to_numpy()
     by_priority = np.argsort(priority)
     place = np.argsort(by_priority)
+    best = by_priority[least_connected(len(names), place[source], place[target])[place]]
+    return pa.record_batch({"node": names, "component": names.take(best), "priority": priority[best]})
+
 
-    root = np.arange(len(names))
-    one, other = place[source], place[target]
+def least_connected(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the least node that the edges between ``one`` and ``other`` connect each to."""
+    root = np.arange(nodes)
     while (apart := one != other).any():
         one, other = one[apart], other[apart]
         np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
         while not np.array_equal(root, root[root]):
             root = root[root]
         one, other = root[one], root[other]
-
-    best = by_priority[root[place]]
-    return pa.record_batch({"node": names, "component": names.take(best), "priority": priority[best]})
+    return root
 
 
 def trace_stolen_funds(payments: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:

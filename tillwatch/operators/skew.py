@@ -69,8 +69,9 @@ def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
     """The hot values of each of several keys, all from one sample. A key has at most one hot value per slice."""
     hashes = rows.selectExpr(f"array({', '.join(map(_key_hash, keys))}) AS hashes")
     sampled = _sample(hashes, MIN_KEY_SLICES).selectExpr("posexplode(hashes) AS (key, hash)")
-    hot = sampled.groupBy("key", "hash").count().where(f"count >= {SAMPLES_PER_SLICE}").toArrow().to_pandas()
-    return [_as_hot_keys(hot[hot["key"] == index].set_index("hash")["count"], key) for index, key in enumerate(keys)]
+    filled = sampled.groupBy("key", "hash").agg(F.expr(f"count(*) div {SAMPLES_PER_SLICE} AS slices"))
+    hot = filled.where("slices > 0").collect()
+    return [HotKeys(key, {row.hash: row.slices for row in hot if row.key == index}) for index, key in enumerate(keys)]
 
 
 def with_bucket(rows: DataFrame, name: str, value: Column, cuts: Iterable[float]) -> DataFrame:
@@ -115,7 +116,7 @@ class Slicing:
         tie = order[1].cast("double") if len(order) > 1 else F.lit(0.0)
         places = rows.select(F.expr(_key_hash(by)), lead, tie).toDF("group", "lead", "tie")
         sample = _sample(places, MIN_ORDER_SLICES).toArrow().to_pandas()
-        large_groups = _as_hot_keys(_frequent(sample["group"]), by)
+        large_groups = HotKeys(by, (_frequent(sample["group"]) // SAMPLES_PER_SLICE).to_dict())
         sample = sample[sample["group"].isin(list(large_groups.slices))]
         crowded = _frequent(sample["lead"]).index.tolist() if len(order) > 1 else []
         lead_cuts = _even_cuts(sample["lead"]) + isolating_cuts(crowded)
@@ -155,9 +156,5 @@ def _frequent(sampled: pd.Series) -> pd.Series:
     return counts[counts >= SAMPLES_PER_SLICE]
 
 
-def _as_hot_keys(counts_by_hash: pd.Series, columns: Sequence[str]) -> HotKeys:
-    return HotKeys(columns, (counts_by_hash // SAMPLES_PER_SLICE).to_dict())
-
-
 def _even_cuts(sampled: pd.Series) -> list[float]:
     return np.sort(sampled.to_numpy())[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE].tolist()
