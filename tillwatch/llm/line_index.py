@@ -2,8 +2,8 @@
 
 A run is a Parquet table of line hashes and document counts, bucketed and sorted by the hash. A new batch is
 merge-anti-joined with the runs to shed the lines already known to be frequent, and the rest becomes a run of level 0.
-Whenever a level fills, its runs are merged into one of the next. All runs share their buckets, so only the batch is
-ever shuffled, and a hash is rewritten once per level.
+Whenever a level fills, its runs are merged into one of the next. All runs share their buckets, so no run is ever
+shuffled, and a hash is rewritten once per level.
 """
 
 import uuid
@@ -37,7 +37,7 @@ class LineIndex:
     spark: SparkSession
     path: str
     min_documents: int
-    fanout: int = 3
+    fanout: int = 2
 
     def add(self, lines: DataFrame, batch: str) -> None:
         """Count a batch of rows ``key, high, low``, whose documents are in no other batch. A known name is skipped."""
@@ -64,7 +64,7 @@ class LineIndex:
         manifest = self.manifest()
         if not manifest["levels"]:
             return self.spark.range(0).select(*(F.col("id").alias(half) for half in HASH))
-        totals = self._merge(manifest["levels"], manifest["buckets"])
+        totals = self._merge(sorted(manifest["levels"], key=manifest["levels"].get), manifest["buckets"])
         return totals.where(F.col("documents") >= self.min_documents).select(*HASH)
 
     def manifest(self) -> dict[str, Any]:
@@ -79,8 +79,13 @@ class LineIndex:
         return {"min_documents": self.min_documents, "buckets": buckets, "levels": {}, "batches": []}
 
     def _merge(self, runs: Iterable[str], buckets: int) -> DataFrame:
-        stacked = reduce(DataFrame.union, (self._read(run, buckets) for run in runs))
-        return stacked.groupBy(*HASH).agg(F.sum("documents").alias("documents"))
+        """The runs' counts added up by merge joins. Spark 4.1 loses the buckets of a union of Parquet scans."""
+
+        def add(one: DataFrame, other: DataFrame) -> DataFrame:
+            both = one.join(other.withColumnRenamed("documents", "more").hint("merge"), HASH, "full")
+            return both.select(*HASH, (F.zeroifnull("documents") + F.zeroifnull("more")).alias("documents"))
+
+        return reduce(add, (self._read(run, buckets) for run in runs))
 
     def _write(self, counts: DataFrame, buckets: int) -> str:
         run = uuid.uuid4().hex
