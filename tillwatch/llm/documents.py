@@ -27,7 +27,9 @@ def ascii_lower(text: Column) -> Column:
 
 def document_key() -> Column:
     """What identifies a document even where ids are null or used twice. Keys sort by id, null ids last."""
-    return F.struct(F.isnull("doc_id").alias("anonymous"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    parts = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    # This is the type that a key has when read back from Parquet. Joining unlike types would cost another shuffle.
+    return parts.cast("struct<anonymous: boolean, doc_id: bigint, text_hash: bigint>").alias("key")
 
 
 def uniform_draw(key: Column | str, seed: int) -> Column:
