@@ -35,8 +35,8 @@ def test_the_gradient_is_that_of_the_contrastive_loss(network):
     contexts, symbols, noise = draw.integers(0, 7, (2, 1, 5)), draw.integers(0, 6, (1, 5)), draw.integers(0, 6, (1, 4))
     frequencies = np.array([*range(1, 7), 6, 15]) / 21
 
-    def loss(parameters):
-        inputs, weights, outputs = parameters[:21].reshape(7, 3), parameters[21:27].reshape(2, 3), parameters[27:].reshape(8, 4)
+    def loss(flat):
+        inputs, weights, outputs = (part.reshape(rows, -1) for part, rows in zip(np.split(flat, [21, 27]), (7, 2, 8)))
         total = 0.0
         for token, symbol in enumerate(symbols[0]):
             predicted = np.append((inputs[contexts[:, 0, token]] * weights).sum(axis=0), 1)
@@ -81,7 +81,8 @@ def test_word_order_is_learned_whatever_the_layout(spark):
 
 def test_the_network_beats_the_counts_on_held_out_documents(spark, medium_tables):
     held_out = language_model_scores(spark, medium_tables).where("held_out").toPandas()
-    assert held_out.score.sum() > 0.97 * held_out.base_score.sum() and (held_out.score > held_out.base_score).mean() > 0.85
+    assert held_out.score.sum() > 0.97 * held_out.base_score.sum()
+    assert (held_out.score > held_out.base_score).mean() > 0.85
 
 
 def test_without_training_rows_nothing_is_known(spark, no_docs):

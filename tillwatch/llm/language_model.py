@@ -49,6 +49,7 @@ class Settings:
     dimensions: int = 15
     head_tokens: int = 2**18
     shard_tokens: int = 2**20
+    learning_rate: float = 0.3
     seed: int = 0
 
 
@@ -99,7 +100,7 @@ class LanguageModel:
         mass[head.words :] += 1
         unigram = (mass / mass.sum()).reshape(settings.classes, settings.class_size)
         network = LogBilinear.untrained(unigram, settings.context_length, settings.dimensions, settings.seed)
-        network = _train(network, docs, words_only, max(ceil(total / settings.shard_tokens), 1), settings.seed)
+        network = _train(network, docs, words_only, max(ceil(total / settings.shard_tokens), 1), settings)
         return cls(counts, total, distinct, head, mass, network)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -120,7 +121,9 @@ class LanguageModel:
         tail = rows.select("serial", F.explode("tail").alias("token"))
         known = lookup(tail, self.counts, ["token"], spread_by="serial").where(F.col("count") > 0)
         exact_term = F.rint(F.log10(F.col("count") + 1) * 2.0**32).cast("long")
-        tails = known.groupBy("serial").agg(F.count("*").alias("n_tail"), (F.sum(exact_term) / 2.0**32).alias("by_tail"))
+        by_tail = (F.sum(exact_term) / 2.0**32).alias("by_tail")
+        tails = known.groupBy("serial").agg(F.count("*").alias("n_tail"), by_tail)
+        by_total = F.col("n_tokens") * log10(self.train_tokens + self.distinct_tokens + 1)
         by_counts = F.col("by_counts") + F.zeroifnull("by_tail")
         return (
             rows.drop("tail")
@@ -129,7 +132,7 @@ class LanguageModel:
                 "doc_id",
                 "n_tokens",
                 (F.col("n_known") + F.zeroifnull("n_tail")).alias("n_known"),
-                (by_counts - F.col("n_tokens") * log10(self.train_tokens + self.distinct_tokens + 1)).alias("base_score"),
+                (by_counts - by_total).alias("base_score"),
                 (by_counts + F.col("by_symbols")).alias("score"),
             )
         )
@@ -150,23 +153,24 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _head_of(counts: DataFrame, settings: Settings) -> Head:
     short = counts.where(F.octet_length("token") <= MAX_HEAD_TOKEN_BYTES)
-    # The counts of counts tell where the head ends, so that the tasks need not each offer a whole head of their own.
+    # A histogram of the counts, in at most 1,000 bands, tells where the head ends. Without that bound every task
+    # would offer a whole head of its own.
+    bands = short.groupBy(F.floor(16 * F.log2("count"))).agg(F.min("count").alias("least"), F.count("*").alias("size"))
     least, above = 0, 0
-    for count, tokens in sorted(short.groupBy("count").agg(F.count("*")).collect(), reverse=True):
-        above += tokens
-        if above >= settings.head_tokens:
-            least = count
-            break
+    for band in sorted(bands.collect(), reverse=True):
+        if above < settings.head_tokens:
+            least, above = band.least, above + band.size
     top = short.where(F.col("count") >= least).orderBy(F.desc("count"), "token").limit(settings.head_tokens).toArrow()
     symbols = settings.classes * settings.class_size
     words = min(len(top), symbols - settings.endings)
     return Head(top["token"].combine_chunks(), top["count"].to_numpy(), words, symbols)
 
 
-def _train(network: LogBilinear, docs: DataFrame, head: Head, shards: int, seed: int) -> LogBilinear:
+def _train(network: LogBilinear, docs: DataFrame, head: Head, shards: int, settings: Settings) -> LogBilinear:
     """One pass over all documents, dealt into shards. Each wave of shards starts from the mean of the wave before.
 
     The first wave is one shard, which settles the meaning of the dimensions so that later models can be averaged.
+    Later waves take ever smaller steps, which keeps their shards from drifting apart.
     """
 
     def encode(texts: pa.Array) -> pa.Array:
@@ -177,18 +181,21 @@ def _train(network: LogBilinear, docs: DataFrame, head: Head, shards: int, seed:
     identity = F.xxhash64("doc_id", "text")
     symbols = map_text(F.col("text"), encode, "binary", _CHUNK_BYTES)
     encoded = stage(docs.select(F.pmod(identity, shards), identity, symbols).toDF("shard", "identity", "symbols"))
-    first, size = 0, 1
+    first, wave = 0, 0
     while first < shards:
-        network = _train_wave(network, encoded.where(F.col("shard").between(first, first + size - 1)), seed)
-        first, size = first + size, size * WAVE_GROWTH
+        last = first + WAVE_GROWTH**wave - 1
+        learning_rate = settings.learning_rate / (1 + 2 * wave)
+        network = _train_wave(network, encoded.where(F.col("shard").between(first, last)), learning_rate, settings.seed)
+        first, wave = last + 1, wave + 1
     return network
 
 
-def _train_wave(network: LogBilinear, encoded: DataFrame, seed: int) -> LogBilinear:
+def _train_wave(network: LogBilinear, encoded: DataFrame, learning_rate: float, seed: int) -> LogBilinear:
     def train_shard(shard: pa.Table) -> pa.Table:
         documents = [np.frombuffer(row, np.uint16) for row in shard.sort_by("identity")["symbols"].to_pylist()]
         random = np.random.default_rng([seed, shard["shard"][0].as_py()])
-        trained = network.trained(np.concatenate(documents), np.fromiter(map(len, documents), np.int64), random)
+        lengths = np.fromiter(map(len, documents), np.int64)
+        trained = network.trained(np.concatenate(documents), lengths, learning_rate, random)
         # The last cell counts the shards.
         values = np.append(np.rint(trained.parameters / _QUANTUM).astype(np.int64), 1)
         return pa.table({"cell": np.arange(len(values)), "value": values})

@@ -16,8 +16,7 @@ NOISE_SAMPLES = 16
 GROUP_TOKENS = 64
 STEP_GROUPS = 64
 
-# AdaGrad's step size, and the squared gradient that it starts from so that one sighting moves a rare symbol little.
-LEARNING_RATE = 0.3
+# The squared gradient that AdaGrad starts from, so that one sighting moves a rare symbol little.
 DAMPING = 10.0
 
 SCORING_TOKENS = 2**14
@@ -39,22 +38,26 @@ class LogBilinear:
         model = cls(unigram, context_length, dimensions, np.zeros(size, np.float32))
         inputs, by_distance, outputs = model._views(model.parameters)
         inputs[:] = np.random.default_rng(seed).normal(0, 0.1, inputs.shape)
-        by_distance[:] = 1
+        by_distance[:] = 1 / np.arange(1, context_length + 1)[:, None]
         outputs[:, -1] = np.log(model._output_frequencies())
         return model
 
-    def trained(self, symbols: np.ndarray, lengths: np.ndarray, random: np.random.Generator) -> "LogBilinear":
+    def trained(
+        self, symbols: np.ndarray, lengths: np.ndarray, learning_rate: float, random: np.random.Generator
+    ) -> "LogBilinear":
         """The model after one shuffled pass over consecutive documents of the given lengths."""
         model = replace(self, parameters=self.parameters.copy())
         contexts = self._contexts(symbols, lengths)
         groups = np.resize(random.permutation(len(symbols)), (-(-len(symbols) // GROUP_TOKENS), GROUP_TOKENS))
         noise = random.choice(self.unigram.size, (len(groups), NOISE_SAMPLES), p=self.unigram.ravel())
         squares = np.full_like(model.parameters, DAMPING)
-        for first in range(0, len(groups), STEP_GROUPS):
-            step = slice(first, first + STEP_GROUPS)
-            gradient = model.gradient(contexts[:, groups[step]], symbols[groups[step]], noise[step])
+        # Steps start small, so that even a short pass makes many of them.
+        ends = np.minimum(np.arange(len(groups)) + 1, STEP_GROUPS).cumsum()
+        cuts = ends[ends < len(groups)]
+        for tokens, own_noise in zip(np.split(groups, cuts), np.split(noise, cuts)):
+            gradient = model.gradient(contexts[:, tokens], symbols[tokens], own_noise)
             squares += gradient * gradient
-            model.parameters[:] -= LEARNING_RATE * gradient / np.sqrt(squares)
+            model.parameters[:] -= learning_rate * gradient / np.sqrt(squares)
         return model
 
     def gradient(self, contexts: np.ndarray, symbols: np.ndarray, noise: np.ndarray) -> np.ndarray:
