@@ -37,7 +37,8 @@ def test_the_path_is_the_best_of_all(penalty):
 
 
 def test_a_mixed_text_is_cut_where_its_language_changes(spark, identifier):
-    parts = [(name, corpus.prose(7, words, LETTERS[name])) for name, words in (("soft", 10), ("hard", 30), ("eastern", 1))]
+    sizes = {"soft": 10, "hard": 30, "eastern": 1}
+    parts = [(name, corpus.prose(7, words, LETTERS[name])) for name, words in sizes.items()]
     parts.append(("soft", parts[0][1].upper()))
     text = "😀 " + ", 42: ".join(part for _, part in parts)
     (found,) = identifier.identify(corpus.numbered(spark, [text])).collect()
@@ -64,7 +65,8 @@ def test_odd_documents_are_undetermined_exactly_without_a_letter(odd_docs):
 
 def test_without_training_rows_everything_is_undetermined(spark, no_docs):
     untrained = LanguageIdentifier.fit(no_docs)
-    assert_rows(untrained.identify(corpus.numbered(spark, ["words"])).select("lang_pred", "score", "spans"), [("und", 0.0, [])])
+    found = untrained.identify(corpus.numbered(spark, ["words"]))
+    assert_rows(found.select("lang_pred", "score", "spans"), [("und", 0.0, [])])
     assert untrained.identify(no_docs).isEmpty()
 
 

@@ -20,16 +20,19 @@ def tree(spark, rows):
 
 
 def test_every_standard_notice_is_told_from_the_others(spark):
-    named = [(name, text) for name, texts in STANDARD_NOTICES.items() for text in (*texts, f"// SPDX-License-Identifier: {name}")]
+    named = [(name, text) for name, texts in STANDARD_NOTICES.items() for text in texts]
+    named += [(name, f"// SPDX-License-Identifier: {name}") for name in STANDARD_NOTICES]
     files = [(at, None, f"{corpus.prose(at)}\n\n{text}") for at, (_, text) in enumerate(named)]
     found = scan_licenses(tree(spark, files))
-    assert_rows(found.select("doc_id", "license", "similarity"), [(at, name, 1.0) for at, (name, _) in enumerate(named)])
+    expected = [(at, name, 1.0) for at, (name, _) in enumerate(named)]
+    assert_rows(found.select("doc_id", "license", "similarity"), expected)
     assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", plan_of(found))
 
 
 def test_cosines_match_brute_force_down_to_the_threshold(spark):
     templates = {"A": ["free to use and free to share"], "B": ["not for use in any commercial product"]}
-    wordings = [(name, text) for name, (own,) in templates.items() for text in (own, f"spdx license identifier {name.lower()}")]
+    wordings = [(name, own) for name, (own,) in templates.items()]
+    wordings += [(name, f"spdx license identifier {name.lower()}") for name in templates]
     in_templates = Counter(term for _, text in wordings for term in set(text.split()))
 
     def vector(text):
@@ -38,7 +41,10 @@ def test_cosines_match_brute_force_down_to_the_threshold(spark):
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     def best(text):
-        cosine, name = max((sum(w * vector(own).get(t, 0) for t, w in vector(text).items()), name) for name, own in wordings)
+        cosine, name = max(
+            (sum(weight * vector(own).get(term, 0) for term, weight in vector(text).items()), name)
+            for name, own in wordings
+        )
         return (name, round(cosine, 9)) if cosine >= 0.6 else (None, None)
 
     words = "it is free to use and free to share but not for use in any commercial product today".split()
@@ -48,7 +54,8 @@ def test_cosines_match_brute_force_down_to_the_threshold(spark):
 
 
 def test_files_inherit_from_the_nearest_licence_file_above_them(spark):
-    header = "\n".join(f"# {line.strip()}" for line in f"Copyright 2020 Jo Example. All rights reserved.\n\n{GPL}".split("\n"))
+    notice = f"Copyright 2020 Jo Example. All rights reserved.\n\n{GPL}"
+    header = "\n".join(f"# {line.strip()}" for line in notice.split("\n"))
     files = {
         "LICENSE": (f"Copyright Jo Example\n\n{MIT}", "MIT", "LICENSE"),
         "main.py": ("print()", "MIT", "LICENSE"),
@@ -74,7 +81,9 @@ def test_odd_files_are_all_returned_and_long_ones_searched_to_the_end(spark):
     assert_rows(scan_licenses(tree(spark, rows)).select("doc_id", "path", "license", "similarity"), expected)
 
 
-@pytest.mark.parametrize(("phrase", "name"), [("MIT License", "MIT"), ("CC BY-NC", "CC-BY-NC-4.0"), ("GNU General", "GPL-3.0")])
+@pytest.mark.parametrize(
+    ("phrase", "name"), [("MIT License", "MIT"), ("CC BY-NC", "CC-BY-NC-4.0"), ("GNU General", "GPL-3.0")]
+)
 def test_the_notices_of_the_sample_documents_are_found(spark, medium_tables, phrase, name):
     docs = read_table(spark, medium_tables, "documents").withColumnRenamed("source", "path")
     found = scan_licenses(docs).where(f"license = '{name}'").select("doc_id")

@@ -17,7 +17,8 @@ def expected_rows(rows, min_documents):
     def compared(line):
         return line.encode().strip().lower()
 
-    counts = Counter(key for _, text in {row[:2] for row in rows} for key in set(map(compared, (text or "").split("\n"))))
+    documents = {row[:2] for row in rows}
+    counts = Counter(key for _, text in documents for key in set(map(compared, (text or "").split("\n"))))
     for doc_id, text, *_ in rows:
         lines = (text or "").split("\n")
         kept = [line for line in lines if not compared(line) or counts[compared(line)] < min_documents]

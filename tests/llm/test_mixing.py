@@ -65,12 +65,14 @@ def test_odd_documents_meet_their_targets_whatever_the_layout(odd_docs):
 
     mixed = mix_sources(odd_docs, standard_mixture(odd_docs))
     assert mixed.columns == odd_docs.columns and re.search(r"rangepartitioning\(position", plan_of(mixed))
-    assert_rows(mixed.select("doc_id", "position", "size"), [(r.doc_id, at, "size") for r in plan for at in r.positions])
+    copies = [(row.doc_id, position, "size") for row in plan for position in row.positions]
+    assert_rows(mixed.select("doc_id", "position", "size"), copies)
 
 
 def test_each_source_is_consumed_as_its_schedule_demands(spark):
     curves = {"falling": [2.0, 0.0], "steady": [1.0], "late": [0.0, 0.0, 4.0]}
-    stream = mix_sources(sources(spark, falling=100, steady=400, late=100), Mixture(schedules(spark, **curves))).collect()
+    docs = sources(spark, falling=100, steady=400, late=100)
+    stream = mix_sources(docs, Mixture(schedules(spark, **curves))).collect()
     assert [row.position for row in stream] == sorted(row.position for row in stream)
     assert Counter(row.epoch for row in stream) == {0: 400, 1: 200}
     for time in np.linspace(0, 1, 11):
@@ -82,7 +84,8 @@ def test_each_source_is_consumed_as_its_schedule_demands(spark):
 def test_sources_without_weight_get_nothing_and_the_rest_stop_at_their_ceiling(spark):
     mixture = Mixture(schedules(spark, wanted=[1.0], muted=[0.0, 0.0], absent=[9.0]), max_epochs=2)
     plan = plan_mix(sources(spark, wanted=1, muted=5, unknown=5), mixture)
-    assert_rows(plan.select("source", "target", "taken").distinct(), [("wanted", 4.0, 4), ("muted", 0.0, 0), ("unknown", 0.0, 0)])
+    expected = [("wanted", 4.0, 4), ("muted", 0.0, 0), ("unknown", 0.0, 0)]
+    assert_rows(plan.select("source", "target", "taken").distinct(), expected)
 
 
 def test_no_documents_give_no_mix(no_docs):

@@ -46,7 +46,8 @@ def test_ids_are_those_of_the_tokenizers_library(vocabulary):
     texts = ["".join(draw.choice(draw.choice([common, common, rare])) for _ in range(30)) for _ in range(2000)]
     texts += ["", "a<|endoftext|>b", " " * 5000 + "x", "ab" * 5000]
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
-    assert [ids.tolist() for ids in TextEncoder.from_file(path).encode(pa.array(texts))] == [one.ids for one in expected]
+    found = TextEncoder.from_file(path).encode(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [one.ids for one in expected]
 
 
 def test_every_item_goes_where_the_sum_of_squares_is_least():
@@ -58,7 +59,8 @@ def test_every_item_goes_where_the_sum_of_squares_is_least():
 
     for length, chosen, offset in zip(lengths, *sum_of_squares(lengths, 12)):
         options = [*gaps, 12]
-        costs = {at: squares([*options[:at], gap - length, *options[at + 1 :]]) for at, gap in enumerate(options) if gap >= length}
+        fitting = [(at, gap) for at, gap in enumerate(options) if gap >= length]
+        costs = {at: squares([*options[:at], gap - length, *options[at + 1 :]]) for at, gap in fitting}
         assert costs[chosen] == min(costs.values()) and offset == 12 - options[chosen]
         gaps[chosen : chosen + 1] = [options[chosen] - length]
 
@@ -83,7 +85,7 @@ def test_odd_documents_come_back_whole_from_their_sequences(odd_docs):
     tokens = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert {sequence_id: len(ids) // 4 for sequence_id, ids in tokens.items()} == assert_gapless(pieces)
     restored = [
-        (row.doc_id, row.piece, row.start, row.length, bytes(tokens[row.sequence_id][4 * row.offset :][: 4 * row.length]))
+        (row.doc_id, row.piece, row.start, row.length, tokens[row.sequence_id][4 * row.offset :][: 4 * row.length])
         for row in pieces
     ]
     assert_rows(restored, expected_pieces(corpus.odd_documents()))

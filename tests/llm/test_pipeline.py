@@ -42,7 +42,7 @@ def test_no_documents_pass_through_all_stages(spark, no_docs, tmp_path):
 
 def test_the_decisions_of_every_stage_take_effect(spark):
     texts = {doc_id: corpus.prose(doc_id, words=100) for doc_id in range(42)}
-    rows = [corpus.document(at, f"{text}\nShare this page", source="a" if at < 10 else "b") for at, text in texts.items()]
+    rows = [corpus.document(at, f"{text}\nShare this page", source="ab"[at >= 10]) for at, text in texts.items()]
     rows += [corpus.document(50, "spam " * 50, source="a"), corpus.document(51, texts[3].title(), source="a")]
     docs, results = corpus.table(spark, rows), []
     for apply in STAGES.values():

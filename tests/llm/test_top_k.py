@@ -28,14 +28,14 @@ def test_results_are_exact_with_ties_a_crowd_and_huge_scores(spark, spread):
     draw = random.Random(spread)
     crowd = [spread] * 4
     ids = [-(2**63), 2**63 - 1, *draw.sample(range(-(10**6), 10**6), 400)]
-    rows = [(vec_id, crowd if draw.random() < 1 / 3 else [draw.randint(-spread, spread) for _ in crowd]) for vec_id in ids]
+    rows = [(one, crowd if draw.random() < 1 / 3 else [draw.randint(-spread, spread) for _ in crowd]) for one in ids]
     found = top_k(vectors(spark, rows[:20]), vectors(spark, rows), k=5)
     assert_rows(found, brute_force(rows[:20], rows, 5))
 
 
 @pytest.mark.parametrize("k", [2, 50])
 def test_odd_rows_have_a_defined_part(spark, k):
-    sound = [(1, [0, 0]), (2, []), (3, [5]), (4, [1, -2, 3]), (5, [2, 2]), (5, [2, 2]), (5, [2, 2]), (6, [-1, -1]), (6, [9])]
+    sound = [(1, [0, 0]), (2, []), (3, [5]), (4, [1, -2, 3]), *[(5, [2, 2])] * 3, (6, [-1, -1]), (6, [9])]
     table = vectors(spark, [*sound, (None, [7, 7]), (7, None), (8, [7, None]), (9, [2**40, 0])])
     assert_rows(top_k(table, table, k, block_queries=5), brute_force(sound, sound, k))
 
@@ -47,4 +47,4 @@ def test_components_round_down_and_unusable_ones_become_null(spark):
 
 def test_without_queries_or_other_rows_there_is_no_result(spark):
     none, one = vectors(spark, []), vectors(spark, [(1, [1])])
-    assert all(top_k(queries, candidates, 5).isEmpty() for queries, candidates in ((none, one), (one, none), (one, one)))
+    assert all(top_k(*tables, k=5).isEmpty() for tables in ((none, one), (one, none), (one, one)))

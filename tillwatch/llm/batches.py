@@ -52,7 +52,7 @@ def places_in_groups(lengths: np.ndarray) -> np.ndarray:
 
 
 def tally(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...]) -> np.ndarray:
-    """An array of counts over all rows. Each task lets ``add`` count its batches into one array, and Spark sums them."""
+    """An array of counts over all rows. In each task ``add`` counts the batches into an array; Spark sums those."""
 
     def task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.int64)

@@ -71,7 +71,8 @@ def _term_frequencies(rows: DataFrame, *by: str) -> DataFrame:
 
 def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     """The templates as vectors of length 1: rows of ``template, license, term, idf, weight``."""
-    wordings = [(name, text) for name, texts in templates.items() for text in (*texts, f"SPDX-License-Identifier: {name}")]
+    wordings = [(name, text) for name, texts in templates.items() for text in texts]
+    wordings += [(name, f"SPDX-License-Identifier: {name}") for name in templates]
     if not 0 < sum(len(text) for _, text in wordings) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates must hold from 1 to {MAX_TEMPLATE_CHARACTERS} characters")
     listed = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in wordings))
@@ -118,7 +119,8 @@ def _best_matches(listed: DataFrame, vectors: DataFrame, min_similarity: float)
     weighed = terms.join(F.broadcast(vectors.select("term", "idf").distinct()), "term", "left").select(
         *passage, "term", (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("own")
     )
-    normed = weighed.withColumn("own", F.col("own") / F.sqrt(F.sum(F.col("own") ** 2).over(Window.partitionBy(*passage))))
+    length = F.sqrt(F.sum(F.col("own") ** 2).over(Window.partitionBy(*passage)))
+    normed = weighed.withColumn("own", F.col("own") / length)
     cosines = (
         normed.join(F.broadcast(vectors), "term")
         .groupBy(*passage, "template", "license")

@@ -91,13 +91,15 @@ def _with_targets(sized: DataFrame, mixture: Mixture) -> DataFrame:
     left = mixture.budget * F.sum("source_size").over(everyone) - F.zeroifnull(F.sum(ceiling).over(before))
     sharing = F.sum(weight).over(everyone) - F.zeroifnull(F.sum(weight).over(before))
     offered = sources.withColumn("per_weight", F.try_divide(left, sharing))
-    return offered.withColumn("target", F.least(ceiling, weight * F.max("per_weight").over(everyone))).drop("per_weight")
+    target = F.least(ceiling, weight * F.max("per_weight").over(everyone))
+    return offered.withColumn("target", target).drop("per_weight")
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
     """Add ``integrals``: the area under the schedule from time 0 to each of its ``weights``."""
     given = F.col("weights").cast("array<double>")
-    lines = schedules.select("source", F.when(F.size(given) == 1, F.concat(given, given)).otherwise(given).alias("weights"))
+    both_ends = F.when(F.size(given) == 1, F.concat(given, given)).otherwise(given)
+    lines = schedules.select("source", both_ends.alias("weights"))
 
     def area_through(weight: Column, index: Column) -> Column:
         so_far = F.aggregate(F.slice("weights", 1, index + 1), F.lit(0.0), lambda total, one: total + one)

@@ -27,12 +27,13 @@ SEQUENCE_LENGTH = 2048
 WINDOW_PIECES = 2**16
 
 _PIECE_COLUMNS = ("piece", "start", "length", "ids")
+_PIECES_DDL = "array<struct<piece int, start bigint, length bigint, ids binary>>"
 
 
 def cut_into_pieces(
     docs: DataFrame, encoder: TextEncoder, sequence_length: int = SEQUENCE_LENGTH, end_id: int = 0
 ) -> DataFrame:
-    """Replace each ``text`` by its tokens and ``end_id``, in as few pieces as fit a sequence; the first is the short one.
+    """Replace each ``text`` by its tokens and ``end_id``, in pieces of which all but the first fill a sequence.
 
     A piece has its number ``piece``, the ``start`` of its tokens in the document, their ``length``, and their ``ids``
     as little-endian unsigned 32-bit integers. These take the place of any columns of their names; the others stay.
@@ -50,8 +51,8 @@ def cut_into_pieces(
         ids = pa.array([part.tobytes() for part in parts], pa.binary())
         return as_lists(as_struct(piece=piece.astype(np.int32), start=end - length, length=length, ids=ids), counts)
 
-    pieces = map_text(F.make_valid_utf8("text"), cut, "array<struct<piece int, start bigint, length bigint, ids binary>>")
-    return unboxed(boxed(docs, pieces.alias("pieces")).select("row", F.inline_outer("pieces")), *_PIECE_COLUMNS).drop("text")
+    pieces = map_text(F.make_valid_utf8("text"), cut, _PIECES_DDL).alias("pieces")
+    return unboxed(boxed(docs, pieces).select("row", F.inline_outer("pieces")), *_PIECE_COLUMNS).drop("text")
 
 
 def pack_pieces(
@@ -70,7 +71,8 @@ def pack_pieces(
     stored = stage(boxed(pieces, "length", *keys, F.monotonically_increasing_id().alias("serial")))
     narrow = stored.drop("row").withColumn("pieces", F.lit(1))
     ranked = running_sums(narrow, [F.col(name) for name in narrow.columns[1:-1]], ["pieces"])
-    windows = ranked.selectExpr("serial", "length", "pieces_so_far AS rank", f"(rank - 1) div {window_pieces} AS window")
+    window = f"(pieces_so_far - 1) div {window_pieces} AS window"
+    windows = ranked.selectExpr("serial", "length", "pieces_so_far AS rank", window)
 
     def pack(window: pa.Table) -> pa.Table:
         longest_first = window.sort_by([("length", "descending"), ("rank", "ascending")])

@@ -101,7 +101,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_mixture(docs: DataFrame) -> Mixture:
-    """A mix as large as the corpus, in which the sources, by name and with null last, take the ``SCHEDULES`` in turn."""
+    """A mix as large as the corpus, whose sources, by name and with null last, take the ``SCHEDULES`` in turn."""
     turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(SCHEDULES)
     weights = F.get(F.array(*(F.lit(list(schedule)) for schedule in SCHEDULES)), turn)
     return Mixture(docs.select("source").distinct().withColumn("weights", weights))
