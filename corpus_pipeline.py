@@ -40,7 +40,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row and place its pieces in sequences, whose ids follow the order in which the rows were stored."""
+    """Tokenise every row and place its pieces in sequences, in windows that follow the stored order of the rows."""
     file_number = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long")
     pieces = cut_into_pieces(docs.select("doc_id", "text", file_number.alias("file")), TextEncoder.from_file())
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), order=["file"]).drop("file")
