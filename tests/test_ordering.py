@@ -99,3 +99,10 @@ def test_span_of_only_nulls_holds_only_nulls(spark):
     values = local_table(spark, [(None,), (3,)], "step int")
     span = Span.of(values.where("step IS NULL"), "step").widened(back=10, ahead=10)
     assert_rows(values.where(span.holds_row()), [(None,)])
+
+
+def test_many_crowded_values_make_no_more_slices_than_the_rows_need(spark):
+    crowded = spark.range(20_000).selectExpr("id % 20 AS value", "id")
+    sliced = sorted(skew.with_slices(crowded, order()).collect())
+    numbers = [row[skew.SLICE] for row in sliced]
+    assert numbers == sorted(numbers) and skew.MIN_ORDER_SLICES / 2 < len(set(numbers)) < 2 * skew.MIN_ORDER_SLICES

@@ -76,8 +76,7 @@ def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
 
 def with_bucket(rows: DataFrame, name: str, value: Column, cuts: Iterable[float]) -> DataFrame:
     """Add the column ``name``: how many of the distinct, finite ``cuts`` are at or below ``value``."""
-    # Adding zero turns -0.0 into 0.0, which a binary search would otherwise tell apart.
-    inner = sorted({float(cut) + 0.0 for cut in cuts if np.isfinite(cut)})
+    inner = _usable_cuts(cuts)
     if not inner:
         return rows.withColumn(name, F.when(value.isNotNull(), 0))
     search = Bucketizer(splits=[-np.inf, *inner, np.inf], inputCol="_searched", outputCol=name, handleInvalid="keep")
@@ -95,7 +94,8 @@ class Slicing:
     """A numbering that never falls along an order and cuts each large group into pieces of one task's size.
 
     A group that is small enough stays whole, in slice 0. A larger one is cut along the first order column, and a
-    value of that column that is itself too frequent is cut along the second.
+    value of that column that is itself too frequent is cut along the second. All such values share one set of cuts,
+    so the resulting grid is merged back into full slices.
     """
 
     large_groups: HotKeys
@@ -104,6 +104,7 @@ class Slicing:
     crowded_leads: Sequence[float]
     tie: Column
     tie_cuts: Sequence[float]
+    grid_cuts: Sequence[float]
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> "Slicing":
@@ -121,7 +122,9 @@ class Slicing:
         crowded = _frequent(sample["lead"]).index.tolist() if len(order) > 1 else []
         lead_cuts = _even_cuts(sample["lead"]) + isolating_cuts(crowded)
         tie_cuts = _even_cuts(sample["tie"][sample["lead"].isin(crowded)])
-        return cls(large_groups, lead, lead_cuts, crowded, tie, tie_cuts)
+        by_tie = _buckets(sample["tie"], tie_cuts) * sample["lead"].isin(crowded)
+        grid_cuts = _even_cuts(1 + _buckets(sample["lead"], lead_cuts) * (len(tie_cuts) + 1) + by_tie)
+        return cls(large_groups, lead, lead_cuts, crowded, tie, tie_cuts, grid_cuts)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add each row's number as ``_slice``."""
@@ -130,8 +133,10 @@ class Slicing:
         if self.tie_cuts:
             rows = with_bucket(rows, "_tie", self.tie, self.tie_cuts)
             number += F.when(self.lead.isin(self.crowded_leads), F.col("_tie")).otherwise(0)
+        if len(self.crowded_leads) > 1:
+            rows, number = with_bucket(rows, "_merged", number, self.grid_cuts), F.expr("1L + _merged")
         sliced = rows.withColumn(SLICE, F.when(self.large_groups.contain_row(), number).otherwise(0))
-        return sliced.drop("_lead", "_tie")
+        return sliced.drop("_lead", "_tie", "_merged")
 
 
 def with_slices(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
@@ -139,6 +144,15 @@ def with_slices(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()
     return Slicing.of(rows, order, by).apply(rows)
 
 
+def _usable_cuts(cuts: Iterable[float]) -> list[float]:
+    # Adding zero turns -0.0 into 0.0, which a binary search would otherwise tell apart.
+    return sorted({float(cut) + 0.0 for cut in cuts if np.isfinite(cut)})
+
+
+def _buckets(sampled: pd.Series, cuts: Iterable[float]) -> np.ndarray:
+    return np.searchsorted(_usable_cuts(cuts), sampled, side="right")
+
+
 def _key_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{name}`' for name in columns)})" if columns else "0L"
 
