@@ -11,6 +11,8 @@ from tillwatch.operators.velocity import account_entries
 from tillwatch.schema import BALANCES
 from tillwatch.sources.scratch import stage
 
+TILE_ROWS = 2048
+
 
 def hour_of_day_profile(payments: DataFrame) -> DataFrame:
     """Volume and fraud rate per hour of day and type, plus a row ``ALL`` for each hour."""
@@ -112,48 +114,63 @@ def balance_breaks(payments: DataFrame) -> DataFrame:
     ).where(F.abs("gap") > MONEY_TOLERANCE)
 
 
-def transfer_cash_out_pairs(payments: DataFrame, max_hours: int = DAY) -> DataFrame:
+def transfer_cash_out_pairs(payments: DataFrame, max_hours: int = DAY, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Transfers paired with the cash-outs in which their receiver withdraws the same amount soon after.
 
-    Matching is an equi-join on account, time cell and amount cell between distinct values, so neither a busy
-    account nor many copies of a payment multiply the comparisons. Ids are attached to the matches afterwards.
+    The two meet in cells of one account, one waiting time and one tolerance. A payment that no hour and amount in the
+    other side's range could match drops out first. What remains of a crowded cell is cut into tiles of about
+    ``tile_rows`` rows from each side, and every tile is a join key of its own.
     """
-    sent_keys, cashed_keys = ["account", "step", "amount"], ["account", "cash_step", "cash_amount"]
+    cell = ["account", "time_cell", "amount_cell"]
 
     def legs(kind: str, account: str) -> DataFrame:
         complete = payments.where((F.col("type") == kind) & filled(account, "step", "amount"))
-        return complete.select("txn_id", account, "step", "amount")
-
-    transfers = legs("TRANSFER", "nameDest").toDF("transfer_id", *sent_keys)
-    cash_outs = legs("CASH_OUT", "nameOrig").toDF("cash_out_id", *cashed_keys)
+        return complete.select("txn_id", F.col(account).alias("account"), long_step(), "amount")
 
     def time_cell(step: Column) -> Column:
         return F.floor(step / (max_hours + 1))
 
     def amount_cell(amount: Column) -> Column:
-        return F.floor(amount / (4 * MONEY_TOLERANCE))
+        return F.floor(amount / MONEY_TOLERANCE)
 
-    # The margin is wider than the tolerance so that rounding at a cell's edge cannot hide a match.
-    near_amounts = [F.col("amount") + 1.5 * MONEY_TOLERANCE * direction for direction in (-1, 0, 1)]
+    # The margin is a little wider than the tolerance so that rounding at a cell's edge cannot hide a match.
+    near_amounts = [F.col("amount") + MONEY_TOLERANCE * offset for offset in (-1.001, -0.5, 0, 0.5, 1.001)]
+    step, amount = F.col("step"), F.col("amount")
     sent = (
-        transfers.select(sent_keys)
-        .distinct()
-        .withColumn("time_cell", F.explode(F.sequence(time_cell(long_step()), time_cell(long_step() + max_hours))))
+        legs("TRANSFER", "nameDest")
+        .withColumn("time_cell", F.explode(F.sequence(time_cell(step), time_cell(step + max_hours))))
         .withColumn("amount_cell", F.explode(F.array_distinct(F.array(*map(amount_cell, near_amounts)))))
     )
-    cashed = (
-        cash_outs.select(cashed_keys)
-        .distinct()
-        .withColumns({"time_cell": time_cell(F.col("cash_step")), "amount_cell": amount_cell(F.col("cash_amount"))})
+    own_cell = {"time_cell": time_cell(step), "amount_cell": amount_cell(amount)}
+    cashed = legs("CASH_OUT", "nameOrig").withColumns(own_cell)
+
+    ranges = F.struct(
+        *(fold(name).alias(f"{fold.__name__}_{name}") for name in ("step", "amount") for fold in (F.min, F.max)),
+        F.ceil(F.count("*") / tile_rows).alias("tiles"),
     )
-    hours = long_step("cash_step") - F.col("step")
-    matches = stage(
-        sent.join(cashed, ["account", "time_cell", "amount_cell"]).where(
-            hours.between(0, max_hours) & same_money(F.col("amount"), F.col("cash_amount"))
+    sent_ranges = sent.groupBy(cell).agg(ranges.alias("sent"))
+    cells = stage(sent_ranges.join(cashed.groupBy(cell).agg(ranges.alias("cashed")), cell))
+
+    def tiled(rows: DataFrame, own: str, other: str, earliest: Column) -> DataFrame:
+        theirs = F.col(other)
+        in_time = (theirs.max_step >= earliest) & (theirs.min_step <= earliest + max_hours)
+        nearest = F.least(F.greatest(amount, theirs.min_amount), theirs.max_amount)
+        return (
+            lookup(rows, cells, cell, spread_by="txn_id")
+            .where(in_time & same_money(amount, nearest))
+            .select(
+                *cell,
+                F.pmod(F.xxhash64("txn_id"), F.col(own).tiles).alias(f"{own}_tile"),
+                F.explode(F.sequence(F.lit(0), theirs.tiles - 1)).alias(f"{other}_tile"),
+                F.struct("txn_id", "step", "amount").alias(own),
+            )
         )
+
+    transfers, cash_outs = tiled(sent, "sent", "cashed", step), tiled(cashed, "cashed", "sent", step - max_hours)
+    hours = F.col("cashed.step") - F.col("sent.step")
+    # A broadcast join would leave the tiles in the tasks that happen to hold them.
+    pairs = transfers.join(cash_outs.hint("merge"), [*cell, "sent_tile", "cashed_tile"]).where(
+        hours.between(0, max_hours) & same_money(F.col("sent.amount"), F.col("cashed.amount"))
     )
-    return (
-        transfers.join(matches, sent_keys)
-        .join(cash_outs, cashed_keys)
-        .select("transfer_id", "cash_out_id", "account", hours.cast("int").alias("hours"), "amount")
-    )
+    columns = pairs.select("sent.txn_id", "cashed.txn_id", "account", hours.cast("int"), "sent.amount")
+    return columns.toDF("transfer_id", "cash_out_id", "account", "hours", "amount")
