@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 from typing import Any
 
@@ -25,6 +26,7 @@ SCHEMAS = {
     "fraud_verdicts": (
         "verdict_id bigint, txn_id bigint, decided_at timestamp, channel string, isFraud int, note string"
     ),
+    "sessions": "txn_id bigint, device_id bigint, latitude double, longitude double",
 }
 
 HEADER = ",".join(PAYMENT_COLUMNS)
@@ -36,6 +38,7 @@ ODD_LINES = (
     "   ",
     HEADER,
     "export interrupted",
+    "\t",
     "# not a comment",
     ",,,,,,,,,,",
     "5,DEBIT,2.5",
@@ -134,7 +137,7 @@ def awkward_ledger(count: int, seed: int = 0, steps: tuple[int | None, ...] = _E
 
 
 def awkward_records() -> dict[str, list[Record]]:
-    """All five data tables, with tied scores, redeliveries, corrections, conflicting verdicts and damaged lines."""
+    """All the data tables, with tied scores, redeliveries, corrections, conflicting verdicts and damaged lines."""
     draw = random.Random(2)
     ledger = awkward_ledger(700, seed=3)
     scores = [None, 0.0, 1.0, 0.5, 0.9, 0.9, 0.9, 0.9]
@@ -156,6 +159,7 @@ def awkward_records() -> dict[str, list[Record]]:
             "txn_id": draw.choice([None, -5, gold[0]["txn_id"], *[row["txn_id"]] * 5]),
             "decided_at": at_hour((row["step"] or 0) + draw.choice([-1, 0, 1e-4, 5.5, 168, 168.001])),
             "isFraud": draw.choice([0, 1, None]),
+            "channel": ("analyst", "Analyst", "", None)[number % 4],
         }
         for number, row in zip(draw.sample(range(1000), 300), draw.choices(gold[:120], k=300))
     ]
@@ -164,7 +168,9 @@ def awkward_records() -> dict[str, list[Record]]:
         "misspelt header.csv": ["stepp,kind", *ODD_LINES],
         "blank header.csv": ["", csv_line(ORDINARY_PAYMENT)],
         "header only.csv": [HEADER],
+        "_odd/name: 50%+é?.csv": [HEADER, None, None, csv_line(ORDINARY_PAYMENT)],
     }
+    places = [(0.0, 0.0), (90.0, 10.0), (10.0, 180.0), (10.0, -179.9), (48.0, 2.0), (90.01, 0.0), (None, 3.0)]
     return {
         "payments": ledger,
         "scored_payments": gold,
@@ -174,6 +180,11 @@ def awkward_records() -> dict[str, list[Record]]:
             {"file_name": name, "line_no": number, "line_text": text}
             for name, lines in files.items()
             for number, text in enumerate(lines, 1)
+            if text is not None
+        ],
+        "sessions": [
+            dict(zip(("txn_id", "device_id", "latitude", "longitude"), (txn_id, device, *draw.choice(places))))
+            for txn_id, device in zip([-5, *(row["txn_id"] for row in ledger[30:])], cycle([1, 1, None, 2, 3, 4, 5]))
         ],
     }
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.queries import catalogue
 
-TABLES = ("payments", "payment_lines", "payment_feed", "scored_payments", "fraud_verdicts", "model_trees")
+TABLES = ("payments", "payment_lines", "payment_feed", "scored_payments", "fraud_verdicts", "sessions", "model_trees")
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -6,6 +6,8 @@ import pytest
 
 from tests import builders
 from tillwatch.cli import main
+from tillwatch.models.trees import TreeModel
+from tillwatch.operators.splits import TimeSplit
 from tillwatch.sources.gold import read_gold
 
 
@@ -21,7 +23,7 @@ def test_from_export_to_report_step_by_step(spark, export, tmp_path, capsys):
     root = str(tmp_path / "lake")
     main(["load", root, "--csv", export, "--strict", "--silver-files", "2"])
     assert spark.read.parquet(f"{root}/quarantine/lines").select("line_no", "reason").collect() == [(402, "cell_count")]
-    assert len(list(Path(root, "silver").glob("part-*"))) == 2
+    assert len(list(Path(root, "silver").rglob("part-*"))) == 2
 
     main(["train", root, "--trees", "2", "--max-leaves", "8"])
     assert "valid_roc_auc" in capsys.readouterr().out
@@ -55,11 +57,23 @@ def test_scoring_with_the_promoted_model_and_a_saved_calibration(spark, export,
     root, calibration = str(tmp_path / "lake"), str(tmp_path / "calibration")
     main(["load", root, "--csv", export])
     main(["retrain", root, "--model", str(saved_models), "--trees", "2", "--max-leaves", "8"])
-    main(["score", root, "--model", f"{root}/registry"])
     main(["calibrate", root, "--method", "isotonic", "--out", calibration])
-    main(["score", root, "--model", f"{root}/registry", "--calibration", calibration])
-    labelled = read_gold(spark, f"{root}/gold").dropna(subset="isFraud").toPandas()
-    assert labelled.score.sum() == pytest.approx(labelled.isFraud.sum())
+    main(["score", root, "--calibration", calibration])
+    gold = read_gold(spark, f"{root}/gold")
+    fitted = TimeSplit.of(gold).train(gold).toPandas()
+    assert fitted.calibrated.sum() == pytest.approx(fitted.isFraud.sum()) and fitted.score.nunique() <= 8 * 8
+
+    main(["roll-out", root, "--name", "current"])
+    with pytest.raises(ValueError, match="not fitted on this model"):
+        main(["score", root, "--calibration", calibration])
+
+
+def test_training_on_chosen_features_after_an_appending_load(spark, export, tmp_path):
+    root = str(tmp_path / "lake")
+    main(["append", root, "--csv", export])
+    main(["train", root, "--trees", "2", "--features", "type_TRANSFER", "amount", "--velocity", "point_in_time"])
+    saved = TreeModel.load(spark, f"{root}/model")
+    assert (saved.features, saved.velocity) == (("type_TRANSFER", "amount"), "point_in_time")
 
 
 def test_a_query_result_can_be_stored(spark, small_tables, tmp_path):

@@ -5,35 +5,36 @@ import pytest
 from tillwatch.operators.devices import with_session_signals
 from tillwatch.sources.tables import local_table
 
+PHONE, SHARED = 1, 2
 PARIS, LONDON, SYDNEY = (48.8566, 2.3522), (51.5074, -0.1278), (-33.8688, 151.2093)
 SESSIONS = [
-    (1, "C1", 0, "phone", *PARIS),
-    (2, "C1", 5, "phone", *LONDON),
-    (3, "C1", 5, None, None, None),
-    (4, "C1", 6, "shared", *SYDNEY),
-    (5, "C2", 2, "shared", *SYDNEY),
-    (6, "C1", 9, "shared", *SYDNEY),
-    (7, None, 9, "shared", *PARIS),
-    (8, "C1", None, "phone", *PARIS),
+    (1, "C1", 0, PHONE, *PARIS),
+    (2, "C1", 5, PHONE, *LONDON),
+    (3, "C1", 5, None, 90.5, 0.0),
+    (4, "C1", 6, SHARED, *SYDNEY),
+    (5, "C2", 2, SHARED, *SYDNEY),
+    (6, "C1", 6, SHARED, *SYDNEY),
+    (7, None, 1, SHARED, *PARIS),
+    (8, "C1", None, PHONE, *PARIS),
 ]
 
 
 @pytest.fixture(scope="module")
 def signals(spark):
-    ddl = "txn_id bigint, nameOrig string, step int, device_id string, latitude double, longitude double"
-    sessions = local_table(spark, SESSIONS, ddl)
-    return with_session_signals(sessions.select("txn_id"), sessions).orderBy("txn_id").toArrow().to_pydict()
+    ddl = "txn_id bigint, nameOrig string, step int, device_id bigint, latitude double, longitude double"
+    rows = local_table(spark, SESSIONS, ddl)
+    return with_session_signals(rows.select("txn_id"), rows, rows).orderBy("txn_id").toArrow().to_pydict()
 
 
-def test_a_device_is_new_only_for_a_sender_who_has_paid_before(signals):
-    assert signals["new_device"] == [0, 0, None, 1, 0, 0, None, None]
-    assert signals["device_age_hours"] == [0, 5, None, 0, 0, 3, None, None]
+def test_a_device_is_new_on_a_senders_first_payment_with_it(signals):
+    assert signals["new_device"] == [1, 0, None, 1, 1, 0, None, None]
 
 
 def test_senders_of_a_device_are_counted_without_looking_ahead(signals):
     assert signals["device_senders"] == [1, 1, None, 2, 1, 2, None, None]
 
 
-def test_travel_is_measured_from_the_previous_known_place(signals):
-    assert signals["km_from_previous"] == pytest.approx([None, 344, None, 16_994, None, 0, None, None], abs=1)
+def test_travel_is_measured_from_the_previous_valid_place(signals):
+    assert signals["distance_km"] == pytest.approx([None, 344, None, 16_994, None, 0, None, None], abs=1)
+    assert signals["gap_hours"] == [None, 5, None, 1, None, 0, None, None]
     assert signals["impossible_travel"] == [None, 0, None, 1, None, 0, None, None]

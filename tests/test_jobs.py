@@ -1,5 +1,6 @@
 """The batch jobs: what they store, and how they behave when repeated or stopped."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -7,27 +8,41 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests import builders
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, plan_of
+from tillwatch.models.registry import Registry
+from tillwatch.models.trees import Tree, TreeModel
 from tillwatch.operators.features import feature_matrix, to_silver
-from tillwatch.plans import daily, incremental, publish, report, score
+from tillwatch.plans import daily, incremental, ingest, publish, report, score
+from tillwatch.plans.rollout import roll_out
 from tillwatch.plans.verdicts import merge_verdicts, rulings_table
+from tillwatch.schema import POINT_IN_TIME
 from tillwatch.sources import gold
 from tillwatch.sources.gold import read_gold, write_gold
-from tillwatch.sources.silver import read_silver
+from tillwatch.sources.silver import read_silver, write_silver
 from tillwatch.sources.versioned import KeyedTable
+from tillwatch.streaming.ingest import catch_up_layers
+
+COIN = TreeModel((Tree(1, [], [], [], [], [], [0.0]),))
 
 
 @pytest.fixture
 def scored_lake(spark, lake):
     """Silver and gold of three payments between the same accounts and one between others."""
     apart = {"step": 9, "nameOrig": "C9", "nameDest": "M9"}
-    to_silver(builders.payments(spark, {"step": 1}, {"step": 2}, {"step": 3}, apart)).write.parquet(lake.silver)
+    write_silver(to_silver(builders.payments(spark, {"step": 1}, {"step": 2}, {"step": 3}, apart)), lake.silver)
     score.score_to_gold(spark, lake)
     return lake
 
 
 def assert_gold_is_current(spark, lake, model):
-    assert_rows(read_gold(spark, lake.gold), model.score(feature_matrix(read_silver(spark, lake.silver))).collect())
+    matrix = feature_matrix(read_silver(spark, lake.silver), velocity=model.velocity)
+    assert_rows(read_gold(spark, lake.gold), model.score(matrix).collect())
+
+
+def export_file(path, *senders):
+    path.parent.mkdir(exist_ok=True)
+    lines = (builders.csv_line({**builders.ORDINARY_PAYMENT, "nameOrig": sender}) for sender in senders)
+    path.write_text("\n".join([builders.HEADER, *lines]))
 
 
 def verdicts(spark, *rows):
@@ -136,3 +151,107 @@ def test_rescoring_a_neighbour_keeps_the_label_from_its_verdict(spark, scored_la
     incremental.apply_corrections(builders.feed(spark, {"delivery_id": 1, "amount": 500.0}), scored_lake, model)
     neighbour = read_gold(spark, scored_lake.gold).where("txn_id = 3").first()
     assert (neighbour.max_amount_orig_30d, neighbour.isFraud) == (500.0, 1)
+
+
+def test_a_full_rescoring_keeps_the_labels_from_verdicts(spark, scored_lake):
+    merge_verdicts(verdicts(spark, (1, 3, 1)), scored_lake)
+    score.score_to_gold(spark, scored_lake)
+    assert_rows(read_gold(spark, scored_lake.gold).select("txn_id", "isFraud"), [(1, 0), (2, 0), (3, 1), (4, 0)])
+
+
+def test_resuming_after_a_finished_chain_loads_the_new_export(spark, lake, tmp_path):
+    tasks = daily.daily_tasks(spark, str(tmp_path / "export"), lake, training=None)
+    for name in ("monday.csv", "tuesday.csv"):
+        export_file(tmp_path / "export" / name, "C1")
+        daily.run_tasks(spark, tasks, lake, resume=True)
+    assert spark.read.parquet(f"{lake.published}/summary").first().n == 2
+
+
+@pytest.mark.parametrize("way", ["reload", "append", "stream"])
+def test_a_payment_keeps_its_id_accounts_and_verdict_when_a_file_is_added(spark, lake, tmp_path, way):
+    export = tmp_path / "export"
+
+    def load():
+        if way == "reload":
+            ingest.load_bronze(spark, str(export), lake.bronze)
+            ingest.build_silver(spark, lake.bronze, lake.silver)
+        elif way == "append":
+            ingest.append_export(spark, str(export), lake.bronze, lake.silver)
+        else:
+            catch_up_layers(spark, str(export), lake.bronze, lake.silver, str(tmp_path / "checkpoint"))
+        return dict(read_silver(spark, lake.silver).select("nameOrig", "txn_id").collect())
+
+    export_file(export / "b.csv", "B1", "B2")
+    ids = load()
+    score.score_to_gold(spark, lake, COIN)
+    merge_verdicts(verdicts(spark, (1, ids["B2"], 1)), lake)
+    export_file(export / "a.csv", "A1", "A2", "A3")
+    later = load()
+    assert ids.items() < later.items() and len(set(later.values())) == 5
+
+    silver = read_silver(spark, lake.silver)
+    queue = publish.publish_review_queue(read_gold(spark, lake.gold), lake.published, 1.0, silver)
+    assert_rows(queue.select("nameOrig", "txn_id"), ids.items())
+    score.score_to_gold(spark, lake, COIN)
+    assert_rows(read_gold(spark, lake.gold).where("isFraud = 1").select("txn_id"), [(ids["B2"],)])
+
+
+def test_an_appending_load_survives_a_stop_and_keeps_corrections(spark, lake, tmp_path, failing):
+    export = tmp_path / "export"
+    export_file(export / "b.csv", "B1")
+    (first,) = ingest.load_bronze(spark, str(export), lake.bronze).collect()
+    ingest.build_silver(spark, lake.bronze, lake.silver)
+    incremental.merge_feed(builders.feed(spark, {"delivery_id": 1, "txn_id": first.txn_id, "step": 99}), lake)
+    export_file(export / "a.csv", "A1", "A1")
+    with failing(ingest, "add_load"):
+        ingest.append_export(spark, str(export), lake.bronze, lake.silver)
+    assert [ingest.append_export(spark, str(export), lake.bronze, lake.silver) for _ in range(2)] == [["a.csv"], []]
+    assert_rows(read_silver(spark, lake.silver).select("nameOrig", "step"), [("C1", 99), ("A1", 1), ("A1", 1)])
+    assert_rows(spark.read.parquet(lake.bronze).select("load_no", "line_no"), [(1, 2), (2, 2), (2, 3)])
+
+
+def test_scoring_a_day_reads_only_the_partitions_that_it_looks_back_on(spark, scored_lake, model):
+    for number in (5, 40):
+        late = builders.feed(spark, {"delivery_id": 1, "txn_id": -number, "step": 24 * number})
+        incremental.merge_feed(late, scored_lake)
+    filters = re.findall(r"PartitionFilters: \[(.*)\]", plan_of(read_silver(spark, scored_lake.silver, [39, 40])))
+    assert len(filters) >= 3 and all("IN (39,40)" in one for one in filters)
+
+    # The old days' files are spoilt on purpose, so that reading any of them would fail.
+    for file in Path(scored_lake.silver).rglob("day=[05]/part-*"):
+        file.write_text("spoilt")
+    incremental.score_day(builders.payments(spark, {"txn_id": 9, "step": 24 * 41}), 41, scored_lake, model)
+    assert read_gold(spark, scored_lake.gold, [24 * 41]).first().tx_count_orig_7d == 2
+
+
+def test_far_apart_corrections_rewrite_only_the_partitions_that_change(spark, lake, model):
+    steps = (0, 100, 500, 1500, 3000, 3720, 3721)
+    write_silver(to_silver(builders.payments(spark, *({"step": step} for step in steps))), lake.silver)
+    score.score_to_gold(spark, lake)
+    before = set(Path(lake.gold).glob("*/part-*"))
+    lowered, raised = {"txn_id": 1, "step": 0, "amount": 1.0}, {"txn_id": 5, "step": 3000, "amount": 99.0}
+    feed = builders.feed(spark, {"delivery_id": 1, **lowered}, {"delivery_id": 2, **raised})
+    incremental.apply_corrections(feed, lake, model)
+    assert_gold_is_current(spark, lake, model)
+    assert {file.parent.name for file in before if file.exists()} == {"step=500", "step=1500", "step=3721"}
+
+
+def test_updates_use_the_kind_of_velocity_that_the_model_was_trained_on(spark, scored_lake, model):
+    model = replace(model, velocity=POINT_IN_TIME)
+    same_hour = builders.payments(spark, {"txn_id": 7, "step": 24}, {"txn_id": 8, "step": 24})
+    incremental.score_day(same_hour, 1, scored_lake, model)
+    assert_rows(read_gold(spark, scored_lake.gold, [24]).select("txn_id", "tx_count_orig_7d"), [(7, 4), (8, 5)])
+    assert_gold_is_current(spark, scored_lake, model)
+
+
+def test_a_roll_out_publishes_nothing_half_done_and_can_be_repeated(spark, scored_lake, model, failing):
+    retired = read_gold(spark, scored_lake.gold).select("txn_id", "score").collect()
+    for name, version in (("old", model), ("new", COIN)):
+        Registry(spark, scored_lake.registry).add(version, name)
+    with failing(gold, "write_partitions"):
+        roll_out(spark, scored_lake, "new")
+    assert not Path(scored_lake.published).exists()
+    for _ in range(2):
+        roll_out(spark, scored_lake, "new")
+        scores = spark.read.parquet(f"{scored_lake.published}/scores")
+        assert_rows(scores.select("txn_id", "previous_score", "score"), [(*row, 0.5) for row in retired])

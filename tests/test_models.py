@@ -1,24 +1,27 @@
 """Applying, training, saving and registering models."""
 
 import math
+from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests import brute_force, builders
 from tests.helpers import assert_rows
 from tillwatch.models import external, training, trees
+from tillwatch.models.growing import TreeSettings
 from tillwatch.models.loading import load_model
 from tillwatch.models.registry import Registry
-from tillwatch.models.training import TreeSettings, fit_trees
+from tillwatch.models.training import fit_trees
 from tillwatch.models.trees import Tree, TreeModel
 from tillwatch.operators.features import feature_matrix, to_silver
 from tillwatch.operators.splits import TimeSplit, repeatable_sample, usable
 from tillwatch.plans import experiments, train
 from tillwatch.schema import FEATURES
 from tillwatch.sources.scratch import stage
+from tillwatch.sources.tables import local_table
 
 SMALL = TreeSettings(trees=3, max_leaves=16, feature_share=1.0)
 COIN = TreeModel((Tree(1, [], [], [], [], [], [0.0]),))
@@ -78,11 +81,79 @@ def test_loading_refuses_a_missing_or_oversized_model(spark, saved_models, monke
         TreeModel.load(spark, str(saved_models))
 
 
-def test_converted_trees_score_as_spark_ml_does(awkward_matrix):
-    rows = awkward_matrix.withColumns({"features": training.feature_vector(), "weight": F.lit(1.0)})
-    fitted = TreeSettings(trees=3, max_leaves=16, min_leaf_rows=2).estimator().fit(rows.dropna(subset="isFraud"))
-    both = training.to_tree_model(fitted).score(fitted.transform(rows))
-    assert both.agg(F.max(F.abs(F.col("score") - vector_to_array("probability")[1]))).first()[0] < 1e-12
+def noisy_rows(spark, count):
+    """Two features, the first at times null, and a label that depends on both and on chance."""
+    draw = np.random.default_rng(0)
+    one, other = draw.integers(0, 40, (2, count)).tolist()
+    rows = [
+        (at, at % 100, None if x < 4 else float(x), float(y), int(draw.random() < (0.7 if x < 4 else (x + y / 4) / 60)))
+        for at, (x, y) in enumerate(zip(one, other))
+    ]
+    return stage(local_table(spark, rows, "txn_id bigint, step int, one double, other double, isFraud int"))
+
+
+def test_a_stump_takes_the_best_split_and_side_for_nulls_with_penalised_leaves(spark):
+    rows = noisy_rows(spark, 600)
+    fit = fit_trees(rows, TreeSettings(trees=1, max_leaves=2, feature_share=1.0), ["one", "other"])
+    table = rows.toPandas()
+    weight = np.where(table.isFraud, fit.fraud_weight, 1)
+
+    def step_and_merit(side):
+        gradient, hessian = (weight * (0.5 - table.isFraud))[side].sum(), weight[side].sum() / 4
+        pull = np.sign(gradient) * max(abs(gradient) - 1, 0)
+        return -0.05 * pull / (hessian + 1), pull**2 / (hessian + 1) if side.sum() >= 20 else -np.inf
+
+    splits = product(("one", "other"), range(40), (True, False))
+    sides = {(name, edge, nulls): (table[name] <= edge) | (table[name].isna() & nulls) for name, edge, nulls in splits}
+    best = max(sides, key=lambda split: step_and_merit(sides[split])[1] + step_and_merit(~sides[split])[1])
+    (tree,) = fit.model.trees
+    assert (*tree.split_feature, *tree.threshold, *tree.default_left) == best and not best[2]
+    assert tree.leaf_value == pytest.approx([step_and_merit(side)[0] for side in (sides[best], ~sides[best])], abs=1e-6)
+
+
+def test_the_model_is_the_same_in_any_number_of_tasks(spark, monkeypatch):
+    rows, models = noisy_rows(spark, 2000), []
+    for tasks in (1, 2, 8, 20):
+        monkeypatch.setattr(training, "MAX_TASK_ROWS", 2000 // tasks)
+        models.append(fit_trees(rows.repartition(tasks), replace(SMALL, trees=6), ["one", "other"]).model)
+    assert len(models[0].trees) == 6 and all(model == models[0] for model in models)
+
+
+def test_a_tree_reaches_its_leaf_limit_and_keeps_its_leaves_filled(spark):
+    rows = noisy_rows(spark, 50_000)
+    (tree,) = fit_trees(rows, TreeSettings(trees=1, feature_share=1.0), ["one", "other", "step"]).model.trees
+    batch = {name: column.to_numpy(float) for name, column in rows.toPandas().items()}
+    assert len(tree.leaf_value) == 255 and np.bincount(tree.leaves(batch), minlength=255).min() >= 20
+
+
+def test_growth_ends_by_convergence_and_the_model_is_that_of_all_training_rows(spark):
+    rows, settings = noisy_rows(spark, 1500), TreeSettings(max_leaves=8, learning_rate=0.3, patience=3)
+    converged = fit_trees(rows, settings, ["one", "other"]).model
+    assert 1 < len(converged.trees) < 40
+    fixed = replace(settings, trees=len(converged.trees), patience=None)
+    assert fit_trees(rows, fixed, ["one", "other"]).model == converged
+
+
+def test_a_cap_changes_neither_the_cutoff_nor_the_validation_rows(spark, tmp_path, monkeypatch):
+    silver, seen = to_silver(builders.table(spark, "payments", builders.learnable_ledger(1000))), []
+    fixed = fit_trees(feature_matrix(silver), SMALL)
+    monkeypatch.setattr(train, "fit_trees", lambda rows, *_: seen.append(rows.toPandas()) or fixed)
+    whole, capped = (train.train_model(silver, str(tmp_path), cap=cap).collect() for cap in (None, 100))
+    assert_rows(capped, whole)
+    assert len(seen[1]) == 100 and set(seen[1].txn_id) < set(seen[0].txn_id)
+
+
+def test_a_model_of_chosen_features_and_target_needs_only_those(spark, tmp_path):
+    ledger = [{**row, "isFlaggedFraud": int(row["amount"] > 800)} for row in builders.learnable_ledger(1000)]
+    silver = to_silver(builders.table(spark, "payments", ledger))
+    objective = train.Objective(("amount",), "isFlaggedFraud")
+    valid = train.train_and_score(silver, str(tmp_path), SMALL, objective).where("split = 'valid'").toPandas()
+    assert brute_force.roc_auc(valid.score, valid.label) > 0.98
+    assert TreeModel.load(spark, str(tmp_path)).score(silver.select("amount")).where("score > 0.5").count() > 150
+    with pytest.raises(ValueError, match="unknown feature.*colour"):
+        train.Objective(("amount", "colour"))
+    with pytest.raises(ValueError, match="lacks the column.*verdict"):
+        train.training_matrix(silver, train.Objective(target="verdict"))
 
 
 def test_training_learns_from_values_and_from_missing_values(learnable_matrix):

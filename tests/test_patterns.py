@@ -1,10 +1,15 @@
 """Ledger patterns and quality checks at the edges of their definitions, against hand-computed results."""
 
+import random
+
+from pyspark.sql import functions as F
+
 from tests import builders
 from tests.helpers import assert_rows
 from tillwatch.operators import patterns, quality
 from tillwatch.plans.ingest import load_checked_bronze
 from tillwatch.schema import PAYMENT_COLUMNS
+from tillwatch.session import preferring
 
 
 def test_a_subscription_needs_three_distinct_hours(spark):
@@ -35,6 +40,34 @@ def test_cash_outs_pair_up_to_a_day_later_and_one_unit_apart(spark):
     assert_rows(found, [(1, 2, "mule", 0, 3.5), (1, 3, "mule", 24, 3.5)])
 
 
+def mule_ledger(spark, transfers, cash_outs):
+    legs = [("TRANSFER", leg) for leg in transfers] + [("CASH_OUT", leg) for leg in cash_outs]
+    mule = {"nameOrig": "mule", "nameDest": "mule"}
+    return builders.payments(spark, *({**mule, "type": kind, "step": leg[0], "amount": leg[1]} for kind, leg in legs))
+
+
+def test_tiled_cells_give_the_pairs_of_a_brute_force_join(spark):
+    draw = random.Random(0)
+    amounts = [-1e-17, 1.0, 1e19, -1e300, *(number / 10 for number in range(-20, 20))]
+    transfers, cash_outs = ([(draw.randrange(-30, 30), draw.choice(amounts)) for _ in range(300)] for _ in range(2))
+    expected = [
+        (one, other, "mule", cashed[0] - sent[0], sent[1])
+        for one, sent in enumerate(transfers, 1)
+        for other, cashed in enumerate(cash_outs, 301)
+        if 0 <= cashed[0] - sent[0] <= 24 and abs(sent[1] - cashed[1]) <= 1
+    ]
+    assert_rows(patterns.transfer_cash_out_pairs(mule_ledger(spark, transfers, cash_outs), tile_rows=8), expected)
+
+
+def test_the_pairs_of_one_crowded_hour_spread_over_tasks(spark):
+    transfers = [(0, 10 + number / 1e6) for number in range(40_000)]
+    cash_outs = [(0, (10.5 if number < 50 else 11.5) + number / 1e6) for number in range(40_000)]
+    with preferring(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        pairs = patterns.transfer_cash_out_pairs(mule_ledger(spark, transfers, cash_outs))
+        per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 50 * 40_000 and max(per_task) < sum(per_task) / 3
+
+
 def test_repeats_compare_nulls_as_equal_and_numbers_by_value(spark):
     blank = dict.fromkeys(PAYMENT_COLUMNS)
     ledger = builders.payments(spark, blank, {"amount": 0.0}, blank, {"amount": -0.0}, blank, {}, {"nameOrig": "c1"})
@@ -43,10 +76,11 @@ def test_repeats_compare_nulls_as_equal_and_numbers_by_value(spark):
 
 def test_each_line_is_either_accepted_or_quarantined(spark, lake):
     texts = enumerate(builders.ODD_LINES, 2)
-    lines = builders.table(spark, "payment_lines", [{"line_no": number, "line_text": text} for number, text in texts])
+    records = [{"file_name": "a", "line_no": number, "line_text": text} for number, text in texts]
+    lines = builders.table(spark, "payment_lines", records)
     rejected = load_checked_bronze(lines, lake.bronze, lake.quarantine)
     assert_rows(spark.read.parquet(lake.bronze).select("step", "nameDest"), [(None, None), (7, "M,2")])
     assert_rows(
         rejected.select("cells", "reason", "bad_column"),
-        [*[(11, "bad_number", "step")] * 3, *((cells, "cell_count", None) for cells in (1, 1, 3, 13))],
+        [*[(11, "bad_number", "step")] * 3, *((cells, "cell_count", None) for cells in (1, 1, 1, 3, 13))],
     )

@@ -15,7 +15,7 @@ def tables(request):
 
 @pytest.fixture(scope="module")
 def runs(request, spark, tables):
-    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    selected = {item.callspec.params["name"] for item in request.session.items if "runs" in item.fixturenames}
     with concurrent_runs(spark, tables, sorted(selected)) as started:
         yield started
 
@@ -23,3 +23,20 @@ def runs(request, spark, tables):
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_matches_its_sql(runs, tables, name):
     assert_same_table(runs[name].result(), run_sql(sql_for(name), tables))
+
+
+def test_appended_files_keep_their_lines_loads_and_ids(spark, tables):
+    found = catalogue()["append_csv_export"](spark, tables).toArrow()
+    assert_same_table(found.drop_columns(["txn_id", "first_txn_id"]), run_sql(sql_for("appended_lines"), tables))
+    ids, first_ids, loads = (found[name].to_pylist() for name in ("txn_id", "first_txn_id", "load_no"))
+    assert len(set(ids) - {None}) == len(ids)
+    assert first_ids == [txn_id if load_no == 1 else None for txn_id, load_no in zip(ids, loads)]
+
+
+def test_calibrated_gold_adds_a_monotone_fit_of_the_training_labels(spark, tables):
+    found = catalogue()["score_with_calibration"](spark, tables).toArrow()
+    assert_same_table(found.drop_columns("calibrated"), run_sql(sql_for("score_to_gold"), tables))
+    gold, split = found.to_pandas().sort_values("score"), run_sql(sql_for("time_split_weights"), tables).to_pandas()
+    fitted = gold[gold.txn_id.isin(split[split.split == "train"].txn_id)].groupby("calibrated").isFraud.mean()
+    assert gold.calibrated.is_monotonic_increasing and set(gold.calibrated) == set(fitted.index)
+    assert fitted.tolist() == pytest.approx(fitted.index.tolist())

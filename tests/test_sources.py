@@ -28,7 +28,7 @@ def test_cells_bind_by_position_and_damage_stays_in_its_cell(spark, tmp_path):
         found.select("step", "type", "amount", "nameOrig", "oldbalanceOrg", "isFraud"),
         [
             (None, "type", None, "nameOrig", None, None),
-            *[(None,) * 6] * 3,
+            *[(None,) * 6] * 4,
             (5, "DEBIT", 2.5, None, None, None),
             (None, "PAYMENT", None, "C1", None, 0),
             (7, " padded ", 1000.0, "Zoë, Ltd", 0.5, 1),
@@ -57,13 +57,33 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     assert_rows(found.drop("file_name"), [(number, f"line {number}") for number in range(1, 501)])
 
 
-def test_a_long_file_is_restored_in_parts_without_losing_a_line(spark, tmp_path):
-    texts = [builders.HEADER, *(f"{step},DEBIT" if step % 10 else "" for step in range(1, 35))]
-    lines = [{"file_name": "a", "line_no": number, "line_text": text} for number, text in enumerate(texts, 1)]
-    csv_export.restore_csv_files(builders.table(spark, "payment_lines", lines[::-1]), str(tmp_path), lines_per_file=10)
-    assert len(list(tmp_path.rglob("part-*"))) == 4
-    found = csv_export.read_payments_csv(spark, str(tmp_path)).select("step")
-    assert_rows(found, [(step,) for step in range(1, 35) if step % 10])
+def test_a_blank_first_line_is_the_header(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("\n1,DEBIT\n2,DEBIT\n")
+    assert_rows(csv_export.read_payments_csv(spark, str(tmp_path)).select("step"), [(1,), (2,)])
+
+
+@pytest.mark.parametrize("path", ["", "/", "/*"])
+def test_files_are_named_from_the_export_folder_on(spark, tmp_path, path):
+    names = ["a+b 100%.csv", "month/é.csv"]
+    (tmp_path / "in here" / "month").mkdir(parents=True)
+    for name in names:
+        (tmp_path / "in here" / name).write_text("header")
+    assert csv_export.list_csv_files(spark, f"{tmp_path}/in here{path}") == names
+    assert_rows(csv_export.read_csv_lines(spark, f"{tmp_path}/in here{path}").select("file_name"), zip(names))
+
+
+def test_a_file_that_is_not_asked_for_is_not_opened(spark, tmp_path):
+    (tmp_path / "new.csv").write_text("header")
+    # Made up for the test: reading this would fail, because it is not compressed.
+    (tmp_path / "old.csv.gz").write_text("damaged")
+    assert_rows(csv_export.read_csv_lines(spark, str(tmp_path), only=["new.csv"]), [("new.csv", 1, "header")])
+
+
+def test_a_file_is_restored_exactly_as_it_was(spark, tmp_path):
+    texts = ["", "\t", *(f" {step},DEBIT " if step % 10 else "" for step in range(1, 35))]
+    lines = [{"file_name": "a", "line_no": at, "line_text": text} for at, text in enumerate(texts, 1) if at != 12]
+    csv_export.restore_csv_files(builders.table(spark, "payment_lines", lines[::-1]), str(tmp_path))
+    assert [file.read_text() for file in tmp_path.rglob("part-*")] == ["".join(f"{text}\n" for text in texts)]
 
 
 def scored_at(spark, *steps, score=0.5):
@@ -105,6 +125,28 @@ def test_gold_without_scores_is_refused(spark, lake):
         gold.read_gold(spark, lake.gold)
 
 
+@pytest.mark.parametrize("read", [gold.read_gold, gold.read_latest_day])
+def test_gold_that_another_writer_left_without_scores_is_refused_despite_the_journal(spark, lake, read):
+    gold.write_gold(scored_at(spark, 1), lake.gold)
+    builders.payments(spark, {}).write.mode("overwrite").partitionBy("step").parquet(lake.gold)
+    with pytest.raises(ValueError, match="lacks the column.*score"):
+        read(spark, lake.gold)
+
+
+def test_a_stopped_upsert_is_finished_from_its_copy_and_a_whole_one_leaves_none(spark, lake, failing):
+    def copies():
+        return set(Path(urlparse(scratch.shared_folder(spark)).path).glob("gold-rows-*"))
+
+    gold.write_gold(scored_at(spark, 1, 2, 2), lake.gold)
+    with failing(gold, "write_partitions"):
+        gold.upsert_payments(scored_at(spark, 2, score=0.9), lake.gold, former_steps=[1])
+    left = copies()
+    gold.upsert_payments(scored_at(spark, 2, 5, score=0.7).where("txn_id = 2"), lake.gold, former_steps=[2])
+    found = gold.read_gold(spark, lake.gold).select("txn_id", "step", "score")
+    assert_rows(found, [(1, 2, 0.9), (2, 5, 0.7), (3, 2, 0.5)])
+    assert copies() == left
+
+
 def test_replacing_steps_can_empty_them_and_leaves_the_others(spark, lake):
     gold.write_gold(scored_at(spark, 1, 2, 3, None), lake.gold)
     untouched = set(Path(lake.gold, "step=1").iterdir())
@@ -124,7 +166,7 @@ def test_a_stopped_replacement_blocks_readers_until_it_is_finished(spark, lake,
 
 
 def test_keyed_table_follows_upserts_and_deletes_through_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIR_DDL, keys=("key",), compact_every=3)
+    table = KeyedTable(spark, str(tmp_path), PAIR_DDL, keys=("key",), fanout=2)
     state = {}
     for changes in ({1: "a", None: "b"}, {1: "c", 2: "d"}, {2: None}, {None: "e"}, {1: None, 2: "f"}, {1: "g"}):
         rows = [(key, value, value is None) for key, value in changes.items()]
@@ -135,6 +177,14 @@ def test_keyed_table_follows_upserts_and_deletes_through_compaction(spark, tmp_p
     assert_rows(table.read(for_keys=local_table(spark, [(None,), (2,)], "key int")), [(None, "e"), (2, "f")])
 
 
+def test_a_growing_table_is_read_from_few_folders(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), PAIR_DDL, fanout=3)
+    for version in range(13):
+        table.append(local_table(spark, [(version, "row")], PAIR_DDL), version)
+    assert_rows(table.read(), [(version, "row") for version in range(13)])
+    assert sorted({int(Path(file).parent.name) for file in table.read().inputFiles()}) == [8, 11, 12]
+
+
 def test_an_unfinished_commit_is_invisible_and_can_be_written_again(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), PAIR_DDL)
     for version in (0, 1):

@@ -1,5 +1,6 @@
 """Streams give the same result whatever the batches are, and also when a batch is run twice after a crash."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -55,6 +56,37 @@ def test_arrival_scores_survive_a_crash(spark, awkward_tables, model, tmp_path,
     assert_same_table(found, run_sql(sql_for("stream_score_payments"), awkward_tables))
 
 
+def spoil(files):
+    """Overwrite stored files on purpose, so that reading any of them would fail."""
+    assert [file.write_text("spoilt") for file in files]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_feed_upsert", "stream_account_features", "stream_alert_cases", "stream_alert_verdicts"]
+)
+def test_a_batch_reads_nothing_that_earlier_batches_stored(spark, awkward_tables, tmp_path, name):
+    kind, arguments, tables = JOBS[name]
+    job, inputs = kind(spark, str(tmp_path), *arguments), [read_table(spark, awkward_tables, table) for table in tables]
+    job.replay(*([rows.where("txn_id % 10 > 0")] for rows in inputs))
+    spoil(list(tmp_path.rglob("part-*.parquet")))
+    job.replay(*([rows.where("txn_id % 10 = 0")] for rows in inputs))
+    assert sum(spark.read.parquet(str(commit)).count() for commit in tmp_path.glob("*/_commits/*1")) > 0
+
+
+def test_an_arrival_reads_only_its_own_accounts_and_months(spark, model, tmp_path):
+    past = [{"step": step, "nameOrig": f"C{number}"} for step in (0, 2000) for number in range(40)]
+    builders.payments(spark, *past).write.parquet(str(tmp_path / "ledger"))
+    job = scoring.ArrivalScores(spark, str(tmp_path), spark.read.parquet(str(tmp_path / "ledger")), model)
+    job.replay([builders.feed(spark)])
+
+    own = {row.bucket for row in job.hours.read().where("account IN ('C1', 'M1')").collect()}
+    needed = {file for bucket in own for file in tmp_path.rglob(f"month=2/bucket={bucket}/part-*")}
+    spoil(set(tmp_path.rglob("part-*.parquet")) - needed - set(tmp_path.glob("scores/**/part-*")))
+    known, new = {"delivery_id": 1, "txn_id": 1}, {"delivery_id": 2, "txn_id": 99, "step": 2001}
+    scores = job.replay([builders.feed(spark, known, new)])
+    assert_rows(scores.select("txn_id", "tx_count_orig_1d", "tx_count_dest_1d"), [(99, 2, 41)])
+
+
 def test_a_late_alert_joins_two_stored_cases(spark, tmp_path):
     def alerts_at(*steps):
         return builders.payments(spark, *({"step": step} for step in steps)).withColumn("score", F.lit(0.9))
@@ -77,12 +109,14 @@ def test_a_delivery_without_a_payment_is_quarantined_once(spark, tmp_path):
     assert job.quarantine.read().count() == 1
 
 
-def test_files_that_land_during_a_stop_are_appended_once(spark, lake, tmp_path):
+def test_files_that_land_during_a_stop_are_appended_once_however_old_or_odd(spark, lake, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     for landed in ([], [1], [], [2, 3]):
         for step in landed:
-            Path(landing, f"{step}.csv").write_text(f"{builders.HEADER}\n{step},PAYMENT\n")
+            Path(landing, f"{step}.csv").write_text(f"\n{step},PAYMENT\n  \n" + "\t" * (step == 2))
+            if step == 3:
+                os.utime(landing / "3.csv", (1e9, 1e9))
         silver = ingest.catch_up_layers(spark, str(landing), lake.bronze, lake.silver, str(tmp_path / "checkpoints"))
-    assert_rows(silver.select("step", "is_renewal"), [(1, 1), (2, 1), (3, 1)])
-    assert spark.read.parquet(lake.bronze).count() == 3
+    assert_rows(silver.select("step", "is_renewal"), [(1, 1), (2, 1), (None, None), (3, 1)])
+    assert spark.read.parquet(lake.bronze).count() == 4

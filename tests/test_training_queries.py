@@ -21,6 +21,7 @@ TRAINING_QUERIES = (
     "train_save_score",
     "feature_importance",
     "retrain_and_promote",
+    "train_with_chosen_features",
 )
 
 
@@ -35,8 +36,11 @@ def split(large_tables):
     return run_sql(sql_for("time_split_weights"), large_tables).to_pandas()
 
 
-def test_training_from_csv(result):
+def test_training_from_csv(result, large_tables):
     (row,) = result("train_from_csv").itertuples()
+    labelled = run_sql(sql_for("ingest_csv_to_bronze"), large_tables).to_pandas().query("isFraud in (0, 1)")
+    labels = labelled[labelled.step <= labelled.step.quantile(0.9)].isFraud
+    assert row.scale_pos_weight == (labels == 0).sum() / labels.sum()
     assert row.valid_roc_auc >= MIN_ROC_AUC and row.valid_pr_auc >= MIN_AVERAGE_PRECISION
     assert 0 < row.valid_recall_p001 <= row.valid_recall_p005 <= row.valid_recall_p010 <= 1
 
@@ -57,6 +61,17 @@ def test_reloaded_model_scores_every_payment(result, split, large_tables):
     assert brute_force.average_precision(valid.score, valid.isFraud) >= MIN_AVERAGE_PRECISION
 
 
+def test_models_of_chosen_features_learn_their_own_targets(result, large_tables):
+    ledger = pd.read_parquet(f"{large_tables}/payments.parquet").sort_values("txn_id")
+    runs = dict(list(result("train_with_chosen_features").sort_values("txn_id").groupby("model_name")))
+    for name, target in (("arrival", "isFraud"), ("rule", "isFlaggedFraud")):
+        fitted, valid = (runs[name][runs[name].split == part] for part in ("train", "valid"))
+        assert runs[name].label.fillna(-1).tolist() == ledger[target].fillna(-1).tolist()
+        assert set(runs[name].scale_pos_weight) == {(fitted.label == 0).sum() / fitted.label.sum()}
+        assert brute_force.roc_auc(valid.score, valid.label) >= MIN_ROC_AUC
+        assert brute_force.average_precision(valid.score, valid.label) >= MIN_AVERAGE_PRECISION
+
+
 def test_importances_are_ranked_shares(result):
     ranked = result("feature_importance").sort_values("position")
     assert sorted(ranked.feature) == sorted(FEATURES)
@@ -102,7 +117,7 @@ def test_a_capped_sample_keeps_the_shares_of_days_and_frauds(spark, large_tables
 
 def test_training_jobs_finish_without_any_payment(spark, empty_tables):
     with concurrent_runs(spark, empty_tables, TRAINING_QUERIES) as runs:
-        assert [run.result().num_rows for run in runs.values()] == [6, 0, 1, 1, 0, 29, 2]
+        assert [run.result().num_rows for run in runs.values()] == [6, 0, 1, 1, 0, 29, 2, 0]
 
 
 def test_training_jobs_lose_no_awkward_row(spark, awkward_tables):

@@ -8,14 +8,16 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.budgets import QUEUE_RATE
+from tillwatch.models.growing import TreeSettings
 from tillwatch.models.loading import Model, load_model
 from tillwatch.models.registry import Registry
-from tillwatch.models.training import TreeSettings
 from tillwatch.models.trees import CURRENT, TreeModel
 from tillwatch.operators.review import top_scores
 from tillwatch.plans import calibrate, daily, experiments, incremental, ingest, publish, report, score, train, verdicts
 from tillwatch.plans.lakehouse import Lakehouse
+from tillwatch.plans.rollout import roll_out
 from tillwatch.queries import catalogue
+from tillwatch.schema import FEATURES, HOURLY, VELOCITY_KINDS
 from tillwatch.session import build_session
 from tillwatch.sources.csv_export import read_csv_lines
 from tillwatch.sources.gold import read_gold
@@ -24,7 +26,6 @@ from tillwatch.sources.silver import read_silver
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
-_CALIBRATIONS = {"isotonic": calibrate.calibrate_isotonic, "sigmoid": calibrate.calibrate_sigmoid}
 _BROWSED_COLUMNS = ("position", "txn_id", "step", "amount", "oldbalanceOrg", "newbalanceOrig", "score")
 
 
@@ -37,8 +38,12 @@ def _settings(args: Namespace) -> TreeSettings:
     return TreeSettings(trees=args.trees, max_leaves=args.max_leaves)
 
 
+def _model_path(spark: SparkSession, args: Namespace) -> str:
+    return args.model or score.path_in_service(spark, _lake(args))
+
+
 def _model(spark: SparkSession, args: Namespace) -> Model:
-    return load_model(spark, _lake(args).model, args.model_name, args.calibration)
+    return load_model(spark, _model_path(spark, args), args.model_name, args.calibration)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -51,12 +56,18 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     ingest.build_silver(spark, lake.bronze, lake.silver, args.silver_files)
 
 
+def _append(spark: SparkSession, args: Namespace) -> None:
+    """Add the export's new files to bronze and silver, keeping all that is stored."""
+    lake = _lake(args)
+    ingest.append_export(spark, args.csv, lake.bronze, lake.silver)
+
+
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and save a model, from the CSV export if one is given and else from stored silver."""
-    lake = _lake(args)
+    objective = train.Objective(tuple(args.features), args.target, args.velocity)
     if args.csv:
-        return train.train_from_csv(spark, args.csv, lake, _settings(args), args.cap)
-    return train.train_model(read_silver(spark, lake.silver), lake.model, _settings(args), args.cap)
+        return train.train_from_csv(spark, args.csv, _lake(args), _settings(args), args.cap, objective)
+    return train.train_from_silver(spark, _lake(args), _settings(args), args.cap, objective)
 
 
 def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -65,17 +76,24 @@ def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     registry = Registry(spark, lake.registry)
     if not registry.exists():
         registry.add(TreeModel.load(spark, lake.model), CURRENT)
-    matrix = train.training_matrix(read_silver(spark, lake.silver))
+    objective = train.Objective(velocity=registry.load(registry.active()).velocity)
+    matrix = train.training_matrix(read_silver(spark, lake.silver), objective)
     return experiments.retrain_and_promote(matrix, registry, _settings(args))
 
 
+def _roll_out(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Promote a registered model, score all of silver with it and publish."""
+    return roll_out(spark, _lake(args), args.name)
+
+
 def _calibrate(spark: SparkSession, args: Namespace) -> None:
-    """Fit and save a map from gold's scores to probabilities, for --calibration in later scoring runs."""
-    _CALIBRATIONS[args.method](read_gold(spark, _lake(args).gold), args.out)
+    """Fit and save a map from the model's scores to probabilities, for --calibration in later scoring runs."""
+    model = load_model(spark, _model_path(spark, args), args.model_name)
+    calibrate.calibrate_model(spark, _lake(args), model, args.out, args.method)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
-    """Score all of silver with the saved model and replace gold."""
+    """Score all of silver with the model in service and replace gold."""
     score.score_to_gold(spark, _lake(args), _model(spark, args))
 
 
@@ -134,16 +152,16 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 def build_parser() -> ArgumentParser:
     """The parser for all commands."""
-    session, lake, training, model, alerting = (ArgumentParser(add_help=False) for _ in range(5))
+    session, lake, training, model, calibrated, alerting = (ArgumentParser(add_help=False) for _ in range(6))
     session.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     session.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
     lake.add_argument("root", help="folder that holds the layers, the model and the published tables")
     for field in fields(Lakehouse):
         lake.add_argument(f"--{field.name}", metavar="PATH", help=f"use this path instead of ROOT/{field.name}")
-    training.add_argument("--trees", type=int, default=TreeSettings.trees, help="number of boosted trees")
+    training.add_argument("--trees", type=int, default=TreeSettings.trees, help="most trees to grow before convergence")
     training.add_argument("--max-leaves", type=int, default=TreeSettings.max_leaves, help="size limit of a tree")
     model.add_argument("--model-name", default=CURRENT, help="which model of a table of trees to use")
-    model.add_argument("--calibration", metavar="PATH", help="pass the scores through this saved calibration")
+    calibrated.add_argument("--calibration", metavar="PATH", help="add probabilities from this saved calibration")
     alerting.add_argument("--threshold", type=float, help="score from which to alert; default: the 99th percentile")
 
     parser = ArgumentParser(prog="tillwatch", description="Payment-fraud scoring on Spark.")
@@ -157,28 +175,35 @@ def build_parser() -> ArgumentParser:
     loading = command("load", _load, lake)
     loading.add_argument("--csv", required=True, help="a CSV file or a folder of them")
     loading.add_argument("--strict", action="store_true", help="quarantine damaged lines instead of reading nulls")
-    loading.add_argument("--silver-files", type=int, metavar="N", help="write silver as this many files")
+    loading.add_argument("--silver-files", type=int, metavar="N", help="write each day of silver as this many files")
 
     fitting = command("train", _train, lake, training)
     fitting.add_argument("--csv", help="a CSV file or a folder of them")
-    fitting.add_argument("--cap", type=int, metavar="N", help="use a repeatable sample of this many payments")
+    fitting.add_argument("--cap", type=int, metavar="N", help="fit a repeatable sample of this many training rows")
+    fitting.add_argument("--features", nargs="+", default=FEATURES, metavar="NAME", help="default: all 29")
+    fitting.add_argument("--target", default="isFraud", help="the column of silver to learn")
+    fitting.add_argument("--velocity", choices=VELOCITY_KINDS, default=HOURLY, help="the kind of velocity")
 
     chain = command("daily", _daily, lake, training, alerting)
     chain.add_argument("--csv", required=True, help="a CSV file or a folder of them")
     chain.add_argument("--keep-model", action="store_true", help="score with the saved model instead of training")
-    chain.add_argument("--resume", action="store_true", help="skip the tasks that the last attempt finished")
+    chain.add_argument("--resume", action="store_true", help="skip the tasks that a stopped attempt finished")
 
-    one_day = command("score-day", _score_day, lake, model)
+    one_day = command("score-day", _score_day, lake, model, calibrated)
     one_day.add_argument("--payments", required=True, help="Parquet table with txn_id and the payment columns")
     one_day.add_argument("--day", type=int, required=True, help="the day, as floor(step / 24)")
 
-    calibrating = command("calibrate", _calibrate, lake)
-    calibrating.add_argument("--method", choices=list(_CALIBRATIONS), default="sigmoid", help="the kind of map")
+    calibrating = command("calibrate", _calibrate, lake, model)
+    calibrating.add_argument("--method", choices=list(calibrate.METHODS), default="sigmoid", help="the kind of map")
     calibrating.add_argument("--out", required=True, help="where to save the map")
 
+    correcting = command("correct", _correct, lake, model, calibrated)
+    correcting.add_argument("--feed", required=True, help="Parquet table of deliveries")
+
+    command("append", _append, lake).add_argument("--csv", required=True, help="the folder of CSV files")
     command("retrain", _retrain, lake, training)
-    command("score", _score, lake, model)
-    command("correct", _correct, lake, model).add_argument("--feed", required=True, help="Parquet table of deliveries")
+    command("roll-out", _roll_out, lake).add_argument("--name", required=True, help="the model's name in the registry")
+    command("score", _score, lake, model, calibrated)
     command("relabel", _relabel, lake).add_argument("--verdicts", required=True, help="Parquet table of verdicts")
     command("publish", _publish, lake, alerting).add_argument("--database", help="catalog database to register in")
     command("report", _report, lake).add_argument("--out", help="folder to write to; default: PUBLISHED/report")

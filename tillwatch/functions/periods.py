@@ -48,8 +48,19 @@ def steps_of_day(number: int) -> range:
     return range(number * DAY, (number + 1) * DAY)
 
 
+def days_around(steps: Steps, back: int = 0, ahead: int = 0) -> set[int | None]:
+    """The days from ``back`` hours before to ``ahead`` hours after any of the steps; ``None`` stands for no step."""
+    spans = {((step - back) // DAY, (step + ahead) // DAY) for step in steps if step is not None}
+    return {number for first, last in spans for number in range(first, last + 1)} | ({None} & set(steps))
+
+
 def in_steps(steps: Steps) -> Column:
     """Whether the payment lies in one of the steps, where ``None`` stands for payments without a step."""
-    listed = ", ".join(f"{step:d}" for step in steps if step is not None)
-    known = F.expr(f"step IN ({listed})" if listed else "false")
-    return known | F.col("step").isNull() if None in steps else known
+    return is_one_of("step", steps)
+
+
+def is_one_of(column: str, values: Collection[int | None]) -> Column:
+    """Whether a whole-number column holds one of the values, which may include ``None``."""
+    listed = ", ".join(f"{value:d}" for value in values if value is not None)
+    known = F.expr(f"{column} IN ({listed})" if listed else "false")
+    return known | F.isnull(column) if None in values else known

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.metrics import score_levels
 from tillwatch.operators.skew import with_bucket
+from tillwatch.sources import files
 from tillwatch.sources.scratch import checkpoint
 from tillwatch.sources.tables import local_table, replace_table
 
@@ -35,6 +36,8 @@ class IsotonicMap:
         fitted = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="n").fit(levels)
         scores, values = fitted.boundaries.toArray(), fitted.predictions.toArray()
         rises = np.diff(values, prepend=-np.inf) > 0
+        if rises.sum() > MAX_ISOTONIC_STEPS:
+            raise ValueError(f"the fit has more than {MAX_ISOTONIC_STEPS} steps")
         return cls(tuple(zip(scores[rises].tolist(), values[rises].tolist(), strict=True)))
 
     @classmethod
@@ -112,9 +115,16 @@ class SigmoidMap:
 Calibration = IsotonicMap | SigmoidMap
 
 
-def load_calibration(spark: SparkSession, path: str) -> Calibration:
-    """Load a saved calibration of either kind."""
+def bind_calibration(spark: SparkSession, path: str, model_digest: str) -> None:
+    """Record whose scores a saved calibration was fitted on."""
+    files.write_note(spark, f"{path}/_model", {"digest": model_digest})
+
+
+def load_calibration(spark: SparkSession, path: str, model_digest: str | None = None) -> Calibration:
+    """Load a saved calibration of either kind. With a model's digest, it must be bound to that model."""
     kind = SigmoidMap if "slope" in spark.read.parquet(path).columns else IsotonicMap
+    if model_digest is not None and files.read_note(spark, f"{path}/_model") != {"digest": model_digest}:
+        raise ValueError(f"the calibration at {path} was not fitted on this model's scores")
     return kind.load(spark, path)
 
 

@@ -1,8 +1,9 @@
 """Scoring with a model object that was trained elsewhere and saved with pickle or joblib."""
 
+import hashlib
 import io
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,7 +13,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.schema import FEATURES
+from tillwatch.schema import FEATURES, HOURLY
 from tillwatch.sources import files
 
 MAX_MODEL_BYTES = 256 * 2**20
@@ -20,18 +21,24 @@ MAX_MODEL_BYTES = 256 * 2**20
 
 @dataclass(frozen=True)
 class ExternalModel:
-    """A saved object that maps a pandas frame of the 29 features to fraud probabilities.
+    """A saved object that maps a pandas frame of its ``features``, by default all 29, to fraud probabilities.
 
     The object either has ``predict_proba`` in the style of scikit-learn or is callable. It gets nulls as NaN and
     never sees the label. Loading a pickle runs code, so use only files that you trust.
     """
 
     saved: Broadcast
+    digest: str
+    features: tuple[str, ...]
+    velocity: str
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ExternalModel":
+    def load(
+        cls, spark: SparkSession, path: str, features: Sequence[str] = FEATURES, velocity: str = HOURLY
+    ) -> "ExternalModel":
         """Send the file to the executors, if it is within the size limit. Only they need the model's library."""
-        return cls(spark.sparkContext.broadcast(files.read_bytes(spark, path, MAX_MODEL_BYTES)))
+        saved = files.read_bytes(spark, path, MAX_MODEL_BYTES)
+        return cls(spark.sparkContext.broadcast(saved), hashlib.sha256(saved).hexdigest(), tuple(features), velocity)
 
     def score(self, matrix: DataFrame) -> DataFrame:
         """Add ``score`` to a feature matrix. The other columns never return from Python, so they cannot change."""
@@ -45,7 +52,7 @@ class ExternalModel:
                 probabilities = np.asarray(predict(features), dtype=float)
                 yield pd.Series(probabilities if probabilities.ndim == 1 else probabilities[:, -1])
 
-        return matrix.withColumn("score", apply_model(F.struct(*FEATURES)))
+        return matrix.withColumn("score", apply_model(F.struct(*self.features)))
 
 
 def save_model_object(spark: SparkSession, model: Any, path: str) -> None:

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.models.calibration import Calibration, load_calibration
 from tillwatch.models.external import ExternalModel
@@ -16,25 +15,33 @@ from tillwatch.sources import files
 class Model(Protocol):
     """What the scoring jobs need of a model."""
 
+    @property
+    def velocity(self) -> str:
+        """The kind of velocity that its features must have."""
+
     def score(self, matrix: DataFrame) -> DataFrame:
         """Add ``score``, the probability of fraud, to a feature matrix."""
 
 
 @dataclass(frozen=True)
 class CalibratedModel:
-    """A model whose scores pass through a calibration. One that could not be fitted leaves them as they are."""
+    """A model with the calibration that was fitted on its scores."""
 
     model: Model
     calibration: Calibration
 
+    @property
+    def velocity(self) -> str:
+        """The kind of velocity that its features must have."""
+        return self.model.velocity
+
     def score(self, matrix: DataFrame) -> DataFrame:
-        """Add the calibrated probability as ``score``."""
-        both = self.calibration.apply(self.model.score(matrix))
-        return both.withColumn("score", F.coalesce("calibrated", "score")).drop("calibrated")
+        """Add the model's own ``score``, and the probability that it stands for as ``calibrated``."""
+        return self.calibration.apply(self.model.score(matrix))
 
 
 def load_model(spark: SparkSession, path: str, name: str = CURRENT, calibration_path: str | None = None) -> Model:
-    """Load the model at a path, optionally with a saved calibration; fail if either is missing.
+    """Load a model, optionally with a saved calibration; fail if either is missing or they do not match.
 
     A registry gives its active version and a Parquet table of trees the model called ``name``. Any other file is
     taken for a pickled model object.
@@ -46,4 +53,6 @@ def load_model(spark: SparkSession, path: str, name: str = CURRENT, calibration_
         model = ExternalModel.load(spark, path)
     else:
         model = TreeModel.load(spark, path, name)
-    return model if calibration_path is None else CalibratedModel(model, load_calibration(spark, calibration_path))
+    if calibration_path is None:
+        return model
+    return CalibratedModel(model, load_calibration(spark, calibration_path, model.digest))

@@ -55,6 +55,13 @@ class Registry:
             raise LookupError(f"{self._path} has no model in service yet")
         return Entry(*row)
 
+    def newest(self, name: str) -> Entry:
+        """The entry of the latest version with this name."""
+        row = self.entries().where(F.col("model_name") == name).orderBy(F.desc("version")).first()
+        if row is None:
+            raise LookupError(f"{self._path} has no model named {name!r}")
+        return Entry(*row)
+
     def model_path(self, entry: Entry) -> str:
         """Where a version's trees are stored."""
         return f"{self._path}/versions/{entry.version}"

@@ -4,15 +4,16 @@ A model of a hundred trees is too large for one generated SQL expression, so eac
 whole columns with NumPy instead.
 """
 
-from collections.abc import Callable
-from dataclasses import astuple, dataclass, fields
+import hashlib
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.schema import FEATURES
+from tillwatch.schema import FEATURES, HOURLY
 from tillwatch.sources.tables import local_table
 
 CURRENT = "current"
@@ -22,7 +23,8 @@ MAX_MODEL_LEAVES = 2_000_000
 
 _TABLE_DDL = (
     "model_name string, tree_no int, split_feature array<string>, threshold array<double>, "
-    "default_left array<boolean>, left_child array<int>, right_child array<int>, leaf_value array<double>"
+    "default_left array<boolean>, left_child array<int>, right_child array<int>, leaf_value array<double>, "
+    "features array<string>, velocity string"
 )
 
 # One batch of payments: each feature's values as doubles, with NaN for null.
@@ -53,7 +55,7 @@ class Tree:
                 reached[node] = left + (values > threshold) * (right - left)
             else:
                 reached[node] = right + (values <= threshold) * (left - right)
-        return reached[0] if self.split_feature else np.zeros(len(batch["step"]), int)
+        return reached[0] if self.split_feature else np.zeros(len(next(iter(batch.values()))), int)
 
     def values(self, batch: Batch) -> np.ndarray:
         """What this tree adds to each payment's margin."""
@@ -87,26 +89,34 @@ class Tree:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Boosted trees whose leaf values add up to the log-odds of fraud."""
+    """Boosted trees whose leaf values add up to the log-odds of fraud, and the inputs that they were trained on."""
 
     trees: tuple[Tree, ...]
+    features: tuple[str, ...] = FEATURES
+    velocity: str = HOURLY
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, name: str = CURRENT) -> "TreeModel":
-        """Load a model from a table of trees; fail if the table or the model is missing."""
+        """Load a model from a table of trees; fail if it is missing. One that names no inputs has the usual ones."""
         stored = spark.read.parquet(path).where(F.col("model_name") == name)
         leaves = stored.agg(F.sum(F.size("leaf_value"))).first()[0]
         if leaves is None:
             raise LookupError(f"{path} holds no model named {name!r}")
         if leaves > MAX_MODEL_LEAVES:
             raise ValueError(f"model {name!r} has {leaves} leaves; the limit is {MAX_MODEL_LEAVES}")
-        trees = (Tree(*row) for row in stored.select([field.name for field in fields(Tree)]).collect())
-        return cls(tuple(sorted(trees, key=lambda tree: tree.tree_no)))
+        rows = sorted((row.asDict() for row in stored.collect()), key=lambda row: row["tree_no"])
+        trees = tuple(Tree(*(row[field.name] for field in fields(Tree))) for row in rows)
+        return cls(trees, tuple(rows[0].get("features", FEATURES)), rows[0].get("velocity", HOURLY))
+
+    @property
+    def digest(self) -> str:
+        """A hash that tells this model from any other."""
+        return hashlib.sha256(repr(self).encode()).hexdigest()
 
     def save(self, spark: SparkSession, path: str, name: str = CURRENT) -> None:
         """Create or replace a table of trees that holds just this model."""
-        table = local_table(spark, [(name, *astuple(tree)) for tree in self.trees], _TABLE_DDL)
-        table.coalesce(1).write.mode("overwrite").parquet(path)
+        rows = [(name, *vars(tree).values(), self.features, self.velocity) for tree in self.trees]
+        local_table(spark, rows, _TABLE_DDL).coalesce(1).write.mode("overwrite").parquet(path)
 
     def score(self, matrix: DataFrame) -> DataFrame:
         """Add ``score``, the probability of fraud, to a feature matrix."""
@@ -114,34 +124,37 @@ class TreeModel:
 
     def probability(self) -> Column:
         """The probability of fraud."""
-        margin = _per_batch(lambda batch: pa.array(sum(tree.values(batch) for tree in self.trees)), "double")
-        return 1 / (1 + F.exp(-margin))
+
+        def margin(batch: Batch) -> pa.Array:
+            return pa.array(sum(tree.values(batch) for tree in self.trees))
+
+        return 1 / (1 + F.exp(-_per_batch(self.features, margin, "double")))
 
     def margins_by_tree(self) -> Column:
         """An array with the margin after each tree."""
-        return _row_arrays(lambda batch: np.cumsum([tree.values(batch) for tree in self.trees], axis=0).T)
+        return _row_arrays(self.features, lambda batch: np.cumsum([tree.values(batch) for tree in self.trees], 0).T)
 
     def contributions(self) -> Column:
         """An array with each feature's part of the margin. With the roots' values, the parts add up to it."""
         credited = [(tree, tree.credits()) for tree in self.trees]
-        return _row_arrays(lambda batch: sum(credit[tree.leaves(batch)] for tree, credit in credited))
+        return _row_arrays(self.features, lambda batch: sum(credit[tree.leaves(batch)] for tree, credit in credited))
 
 
-def _per_batch(compute: Callable[[Batch], pa.Array], result_type: str) -> Column:
+def _per_batch(features: Sequence[str], compute: Callable[[Batch], pa.Array], result_type: str) -> Column:
     """A column from a function of the features, which is called once for each Arrow batch."""
 
     def apply_trees(*columns: pa.Array) -> pa.Array:
         doubles = (column.cast(pa.float64()).to_numpy(zero_copy_only=False) for column in columns)
-        return compute(dict(zip(FEATURES, doubles, strict=True)))
+        return compute(dict(zip(features, doubles, strict=True)))
 
-    return F.arrow_udf(apply_trees, result_type)(*FEATURES)
+    return F.arrow_udf(apply_trees, result_type)(*features)
 
 
-def _row_arrays(compute: Callable[[Batch], np.ndarray]) -> Column:
+def _row_arrays(features: Sequence[str], compute: Callable[[Batch], np.ndarray]) -> Column:
     """A column of arrays from a function that gives a matrix with one row per payment."""
 
     def as_lists(batch: Batch) -> pa.Array:
         matrix = compute(batch)
         return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())
 
-    return _per_batch(as_lists, "array<double>")
+    return _per_batch(features, as_lists, "array<double>")

@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
 from tillwatch.functions.periods import long_step
-from tillwatch.functions.velocity import LOOKBACK, MEASURE_NAMES, MEASURES, TOTALS, named, own_totals, trailing_measures
+from tillwatch.functions.velocity import (
+    LOOKBACK,
+    MEASURE_NAMES,
+    MEASURES,
+    TOTALS,
+    merged_totals,
+    named,
+    own_totals,
+    trailing_measures,
+)
 from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.skew import SLICE, with_slices
 from tillwatch.operators.spans import Span
@@ -28,7 +37,8 @@ _HISTORY_SLICE = -1
 def with_arrival_velocity(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     """Add the eight velocity features to ``arrivals``, each over ``history`` and the arrivals up to itself.
 
-    Arrival order is ``received_at``, then ``delivery_id``. No arrival may be in ``history`` already.
+    ``history`` holds rows of ``ledger_hours``, which count no arrival and may give an hour in several parts. Arrival
+    order is ``received_at``, then ``delivery_id``.
     """
     in_reach = history.where(Span.of(arrivals, "step").widened(back=LOOKBACK).holds_row())
     timed = arrivals.withColumn("arrived", F.unix_micros("received_at"))
@@ -79,7 +89,7 @@ def _known_before_slice(sliced: DataFrame, history: DataFrame) -> DataFrame:
     """For each ``hour`` of each slice, the measures over the history and the account's earlier slices."""
     slice_hours = hourly_totals(sliced, _ACCOUNT_SLICE)
     slices = sliced.groupBy(*ACCOUNT_SIDE).agg(F.collect_set(SLICE).alias("slices"))
-    past_hours = hourly_totals(account_entries(history, "step", "amount"), ACCOUNT_SIDE)
+    past_hours = history.groupBy(*ACCOUNT_SIDE, "step").agg(*merged_totals())
 
     # An hour's totals hold from the slice after the one that changed them through the next one that does.
     changes = Window.partitionBy(*ACCOUNT_SIDE, "step").orderBy(SLICE)

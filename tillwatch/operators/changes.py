@@ -8,9 +8,10 @@ from tillwatch.functions.periods import long_step
 from tillwatch.functions.velocity import LOOKBACK
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.skew import hot_keys
-from tillwatch.operators.spans import Span
 from tillwatch.schema import SIDES
 
+_BOUNDS_DDL = "struct<_period: bigint, _from: bigint, _to: bigint>"
+
 
 def arrival() -> Column:
     """A delivery's place in the order of arrival, as a value that can be compared."""
@@ -38,25 +39,32 @@ def latest_rulings(verdicts: DataFrame) -> DataFrame:
     return one_per_payment(verdicts.where(filled("isFraud")), F.desc("decided_at"), F.desc("verdict_id"))
 
 
+def velocity_changes(former: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Both versions of the payments that are new or differ in a column that other payments' velocity depends on."""
+    counted = ["txn_id", "step", "amount", *SIDES.values()]
+    versions = former.select(counted).union(corrected.select(counted))
+    return versions.groupBy(counted).count().where("count = 1").drop("count")
+
+
 def reached_by(ledger: DataFrame, changed: DataFrame) -> DataFrame:
-    """The payments of ``ledger`` whose velocity may depend on one of the ``changed`` payments.
+    """The payments of ``ledger`` that share a sender or receiver with a change at most one lookback before them.
 
-    These share a sender or receiver with a change and lie between that account's first change and one lookback
-    after its last.
+    Time is cut into periods of one lookback. A change reaches from its step to the end of its period, and into the
+    next, so an account's changes come down to two bounds per period however many and far apart they are.
     """
-    nearby = ledger.where(Span.of(changed, "step").widened(ahead=LOOKBACK).holds_row())
-    undated = F.col("step").isNull()
-    reached = F.when(undated, F.col("_undated")).otherwise(F.col("step").between(F.col("_from"), F.col("_to")))
-    marked = nearby.withColumn("_reached", F.lit(False))
-    for account in hot_keys(nearby, *([name] for name in SIDES.values())):
-        reach = changed.groupBy(*account.columns).agg(
-            F.min("step").alias("_from"),
-            F.max(long_step() + LOOKBACK).alias("_to"),
-            F.bool_or(undated).alias("_undated"),
-        )
+    period = F.floor(F.col("step") / (LOOKBACK + 1))
+    bounds = F.array(
+        F.struct(period, "step", F.lit(None)).cast(_BOUNDS_DDL),
+        F.struct(period + 1, F.lit(None), long_step() + LOOKBACK).cast(_BOUNDS_DDL),
+    )
+    reached = F.expr("_touched AND (step IS NULL OR step >= _from OR step <= _to)")
+    marked = ledger.withColumns({"_period": period, "_reached": F.lit(False)})
+    for key in hot_keys(marked, *([name, "_period"] for name in SIDES.values())):
+        reach = changed.select("*", F.inline(bounds)).groupBy(*key.columns)
+        reach = reach.agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"), F.lit(True).alias("_touched"))
         marked = (
-            lookup(marked, reach, account, spread_by="txn_id")
+            lookup(marked, reach, key, spread_by="txn_id")
             .withColumn("_reached", F.col("_reached") | reached)
-            .drop("_from", "_to", "_undated")
+            .drop("_from", "_to", "_touched")
         )
-    return marked.where("_reached").drop("_reached")
+    return marked.where("_reached").drop("_period", "_reached")

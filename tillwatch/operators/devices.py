@@ -1,13 +1,15 @@
-"""Device and location signals: an unfamiliar device, a device shared by many senders, impossible travel."""
+"""Device and location signals: an unfamiliar device, a device shared by many senders, impossible travel.
 
-from pyspark.sql import Column, DataFrame, Window
+No signal looks ahead: earlier means by ``step``, and within an hour by ``txn_id``.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled, flag
 from tillwatch.functions.periods import long_step
-from tillwatch.operators.joins import lookup
-from tillwatch.operators.running import with_previous
-from tillwatch.operators.skew import hot_keys
+from tillwatch.operators.running import running_sums, with_previous
+from tillwatch.sources.scratch import stage
 
 EARTH_RADIUS_KM = 6371.0
 AIRLINER_KMH = 900.0
@@ -24,54 +26,39 @@ def distance_km(latitude: Column, longitude: Column, other_latitude: Column, oth
     return 2 * EARTH_RADIUS_KM * F.asin(F.when(chord > 1, 1.0).otherwise(chord))
 
 
-def device_signals(sessions: DataFrame) -> DataFrame:
-    """Per payment with a sender, a step and a ``device_id``; no signal looks past the payment's own hour.
+def device_signals(visits: DataFrame) -> DataFrame:
+    """Per payment with a device: whether it is a ``new_device`` for the sender, and its ``device_senders`` so far."""
+    known = visits.where(filled("device_id")).select("txn_id", "nameOrig", "device_id", "step")
+    first_uses = known.groupBy("nameOrig", "device_id").agg(F.min(F.struct("step", "txn_id")).alias("first"))
+    marked = known.join(first_uses.select("first.txn_id", F.lit(1).alias("new_device")), "txn_id", "left")
+    marked = stage(marked.drop("nameOrig").fillna(0, "new_device"))
+    counted = running_sums(marked, [F.col("step"), F.col("txn_id")], ["new_device"], by=["device_id"])
+    return counted.select("txn_id", flag(F.col("new_device")), F.col("new_device_so_far").alias("device_senders"))
 
-    ``new_device`` is 1 in the hour in which a sender who has paid before first uses the device.
-    ``device_age_hours`` counts from that hour, and ``device_senders`` counts the senders seen on the device so far.
-    """
-    known = sessions.where(filled("nameOrig", "step", "device_id")).select("txn_id", "nameOrig", "device_id", "step")
-    first_uses = known.groupBy("nameOrig", "device_id").agg(F.min("step").alias("first_use"))
-    first_payments = first_uses.groupBy("nameOrig").agg(F.min("first_use").alias("first_payment"))
-
-    newcomers = first_uses.select("device_id", F.col("first_use").alias("step"), F.lit(1).alias("joined"))
-    senders_so_far = (
-        known.select("device_id", "step", F.lit(0).alias("joined"))
-        .unionByName(newcomers)
-        .groupBy("device_id", "step")
-        .agg(F.sum(F.sum("joined")).over(Window.partitionBy("device_id").orderBy("step")).alias("device_senders"))
-    )
-    enriched = known
-    keys = hot_keys(known, ["nameOrig", "device_id"], ["nameOrig"], ["device_id", "step"])
-    for table, key in zip((first_uses, first_payments, senders_so_far), keys, strict=True):
-        enriched = lookup(enriched, table, key, spread_by="txn_id")
-    return enriched.select(
-        "txn_id",
-        flag((F.col("step") == F.col("first_use")) & (F.col("step") > F.col("first_payment"))).alias("new_device"),
-        (long_step() - F.col("first_use")).alias("device_age_hours"),
-        "device_senders",
-    )
-
-
-def travel_signals(sessions: DataFrame, max_kmh: float = AIRLINER_KMH) -> DataFrame:
-    """Per payment with a sender, a step and a place: the journey since the sender's previous such payment.
+
+def travel_signals(visits: DataFrame, max_kmh: float = AIRLINER_KMH) -> DataFrame:
+    """Per payment with a valid place: the journey since the sender's previous such payment.
 
     Steps are whole hours, so the speed assumes the longest time that can lie between the two payments.
     """
     place = ["latitude", "longitude"]
-    located = sessions.where(filled("nameOrig", "step", *place))
+    located = visits.where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
     in_order = with_previous(located, [F.col("step"), F.col("txn_id")], ["step", *place], by=["nameOrig"])
     km = distance_km(*map(F.col, [*place, "previous.latitude", "previous.longitude"]))
-    journeys = in_order.select(
-        "txn_id", km.alias("km_from_previous"), (long_step() - F.col("previous.step")).alias("hours_since_previous")
-    )
-    speed = F.col("km_from_previous") / (F.col("hours_since_previous") + 1)
-    return journeys.withColumns({"min_speed_kmh": speed, "impossible_travel": flag(speed > max_kmh)})
+    gap = long_step() - F.col("previous.step")
+    journeys = in_order.select("txn_id", km.alias("distance_km"), gap.alias("gap_hours"))
+    return journeys.withColumn("impossible_travel", flag(F.col("distance_km") / (F.col("gap_hours") + 1) > max_kmh))
 
 
-def with_session_signals(features: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add the device and travel signals to any table keyed by ``txn_id``; they are null where unknown.
+def with_session_signals(
+    features: DataFrame, payments: DataFrame, sessions: DataFrame, max_kmh: float = AIRLINER_KMH
+) -> DataFrame:
+    """Add the device and travel signals to any table keyed by ``txn_id``.
 
-    ``sessions`` has at most one row per payment: ``txn_id, nameOrig, step, device_id, latitude, longitude``.
+    ``sessions`` has at most one row per payment: ``txn_id, device_id, latitude, longitude``. A payment without a
+    session, a sender or a step gets null signals and affects no other.
     """
-    return features.join(device_signals(sessions), "txn_id", "left").join(travel_signals(sessions), "txn_id", "left")
+    dated = payments.where(filled("nameOrig", "step")).select("txn_id", "nameOrig", "step")
+    visits = stage(dated.join(sessions.select("txn_id", "device_id", "latitude", "longitude"), "txn_id"))
+    with_devices = features.join(device_signals(visits), "txn_id", "left")
+    return with_devices.join(travel_signals(visits, max_kmh), "txn_id", "left")

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import row_features, silver_columns
 from tillwatch.operators.joins import side_by_side
-from tillwatch.operators.velocity import with_ledger_velocity, with_velocity
-from tillwatch.schema import FEATURES
+from tillwatch.operators.velocity import (
+    point_in_time_velocity,
+    with_ledger_velocity,
+    with_velocity,
+    with_velocity_so_far,
+)
+from tillwatch.schema import FEATURES, HOURLY
 from tillwatch.sources.tables import local_table
 
 
@@ -17,13 +22,20 @@ def to_silver(bronze: DataFrame) -> DataFrame:
     return bronze.withColumns(silver_columns())
 
 
-def feature_matrix(silver: DataFrame, ledger: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per payment: ``txn_id``, the 29 features in model order and the label.
+def feature_matrix(
+    silver: DataFrame, ledger: DataFrame | None = None, keep: Sequence[str] = (), velocity: str = HOURLY
+) -> DataFrame:
+    """One row per payment: ``txn_id``, the 29 features with the given kind of ``velocity``, and the label.
 
     If ``silver`` is only a part of the payments, pass all of them as ``ledger`` so that velocity sees them.
     ``keep`` names further columns to carry along, such as the accounts, which no model sees.
     """
-    enriched = with_velocity(silver) if ledger is None else with_ledger_velocity(silver, ledger)
+    if velocity == HOURLY:
+        enriched = with_velocity(silver) if ledger is None else with_ledger_velocity(silver, ledger)
+    elif ledger is None:
+        enriched = with_velocity_so_far(silver)
+    else:
+        enriched = silver.join(point_in_time_velocity(ledger).drop("step"), "txn_id")
     return enriched.withColumns(row_features()).select("txn_id", *FEATURES, "isFraud", *keep)
 
 

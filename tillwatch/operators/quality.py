@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.cells import cell_count, typed_cell
+from tillwatch.functions.cells import cell_count
 from tillwatch.functions.periods import day
 from tillwatch.operators.joins import lookup
 from tillwatch.operators.skew import hot_keys
-from tillwatch.schema import BALANCES, PAYMENT_COLUMNS, PAYMENT_SCHEMA, PAYMENT_TYPES
-from tillwatch.sources.csv_export import CELLS_DDL, DIALECT
+from tillwatch.schema import BALANCES, PAYMENT_COLUMNS, PAYMENT_TYPES
+from tillwatch.sources.csv_export import parse_lines
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -17,10 +17,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     Adds the typed payment columns, the number of ``cells``, and for a bad line its ``reason``: ``cell_count``, or
     ``bad_number`` with the first such column in ``bad_column``. An accepted line has no reason.
     """
-    text = F.col("line_text")
-    data_lines = lines.where((F.col("line_no") > 1) & (F.trim(text) != ""))
-    split = data_lines.withColumns({"cells": cell_count(text), "raw": F.from_csv(text, CELLS_DDL, DIALECT)})
-    typed = split.select("*", "raw.*").withColumns({field.name: typed_cell(field) for field in PAYMENT_SCHEMA})
+    typed = parse_lines(lines).withColumn("cells", cell_count(F.col("line_text")))
     unreadable = [F.when(F.col("raw")[name].isNotNull() & F.col(name).isNull(), name) for name in PAYMENT_COLUMNS]
     complete = F.col("cells") == len(PAYMENT_COLUMNS)
     return (

@@ -4,7 +4,7 @@ Rows are counted per slice of the sort order. Those counts tell which slices hol
 the rows of these slices are shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,18 +61,26 @@ def values_at(
     return hits.groupBy(*by, "n").agg(in_order[column].alias("values"))
 
 
-def quantiles(rows: DataFrame, column: str, level: float, by: Sequence[str] = ()) -> DataFrame:
-    """Per group with values: their exact, linearly interpolated ``quantile``."""
+def named_quantiles(rows: DataFrame, column: str, levels: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+    """Per group with values: their exact, linearly interpolated quantile at each level, under that level's name."""
 
-    def offset(n: Column) -> Column:
+    def offset(n: Column, level: float) -> Column:
         return (n - 1) * exact(level)
 
     def neighbours(n: Column) -> list[Column]:
-        return [whole(offset(n)).cast("long") + 1 for whole in (F.floor, F.ceil)]
+        return [whole(offset(n, level)).cast("long") + 1 for level in levels.values() for whole in (F.floor, F.ceil)]
+
+    def interpolated(index: int, level: float) -> Column:
+        low, high = F.col("values")[2 * index], F.col("values")[2 * index + 1]
+        return low + (offset(F.col("n"), level) % 1).cast("double") * (high - low)
+
+    found = [interpolated(index, level).alias(name) for index, (name, level) in enumerate(levels.items())]
+    return values_at(rows, column, neighbours, by).select(*by, *found)
 
-    low, high = F.col("values")[0], F.col("values")[1]
-    fraction = (offset(F.col("n")) % 1).cast("double")
-    return values_at(rows, column, neighbours, by).select(*by, (low + fraction * (high - low)).alias("quantile"))
+
+def quantiles(rows: DataFrame, column: str, level: float, by: Sequence[str] = ()) -> DataFrame:
+    """Per group with values: their exact, linearly interpolated ``quantile``."""
+    return named_quantiles(rows, column, {"quantile": level}, by)
 
 
 def quantile(rows: DataFrame, column: str, level: float) -> float | None:

@@ -52,6 +52,11 @@ def hourly_totals(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
     return payments.withColumns(own_totals()).groupBy(*keys, "step").agg(*merged_totals())
 
 
+def ledger_hours(payments: DataFrame) -> DataFrame:
+    """The hourly totals of every side and account, null ones included."""
+    return hourly_totals(account_entries(payments, "step", "amount"), ACCOUNT_SIDE)
+
+
 def with_velocity(payments: DataFrame) -> DataFrame:
     """Add the eight velocity features to a whole ledger. All payments of the same hour count for each other."""
     senders, receivers, sender_hours, receiver_hours = hot_keys(payments, *_ACCOUNTS, *_ACCOUNT_HOURS)
@@ -70,12 +75,17 @@ def _with_side(rows: DataFrame, ledger: DataFrame, side: str, busy: HotKeys, bus
     return _payments_with(rows, trailing_measures(_partition(busy), names), names)
 
 
-def point_in_time_velocity(payments: DataFrame) -> DataFrame:
-    """Velocity without look-ahead: of a payment's own hour, only payments up to its ``txn_id`` count."""
+def with_velocity_so_far(payments: DataFrame) -> DataFrame:
+    """Add velocity without look-ahead: of a payment's own hour, only payments up to its ``txn_id`` count."""
     senders, receivers = hot_keys(payments, *_ACCOUNTS)
+    with_senders = _with_side_so_far(payments, payments, "orig", senders)
+    return _with_side_so_far(with_senders, payments, "dest", receivers)
+
+
+def point_in_time_velocity(payments: DataFrame) -> DataFrame:
+    """Each payment's ``txn_id``, ``step`` and velocity without look-ahead."""
     narrow = payments.select("txn_id", "step", "amount", *SIDES.values())
-    with_senders = _with_side_so_far(narrow, narrow, "orig", senders)
-    return _with_side_so_far(with_senders, narrow, "dest", receivers).select("txn_id", "step", *VELOCITY_FEATURES)
+    return with_velocity_so_far(narrow).select("txn_id", "step", *VELOCITY_FEATURES)
 
 
 def _with_side_so_far(rows: DataFrame, ledger: DataFrame, side: str, busy: HotKeys) -> DataFrame:
@@ -108,9 +118,8 @@ def with_ledger_velocity(payments: DataFrame, ledger: DataFrame) -> DataFrame:
     Only the steps that they look back on are read from the ledger, and only its hourly totals are shuffled.
     """
     steps = Span.of(payments, "step")
-    entries = account_entries(ledger.where(steps.widened(back=LOOKBACK).holds_row()), "step", "amount")
-    active = account_entries(payments).distinct()
-    hours = null_safe_join(hourly_totals(entries, ACCOUNT_SIDE), active, ACCOUNT_SIDE, "semi")
+    in_reach = ledger_hours(ledger.where(steps.widened(back=LOOKBACK).holds_row()))
+    hours = null_safe_join(in_reach, account_entries(payments).distinct(), ACCOUNT_SIDE, "semi")
     measures = hours.select(*ACCOUNT_SIDE, "step", *named(trailing_measures(ACCOUNT_SIDE), MEASURE_NAMES))
     wanted = stage(measures.where(steps.holds_row()))
 

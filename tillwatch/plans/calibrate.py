@@ -1,11 +1,28 @@
 """Jobs that fit a calibration and save it for later scoring runs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
-from tillwatch.models.calibration import IsotonicMap, SigmoidMap
+from tillwatch.models.calibration import IsotonicMap, SigmoidMap, bind_calibration
+from tillwatch.models.external import ExternalModel
+from tillwatch.models.trees import TreeModel
 from tillwatch.operators.splits import TimeSplit
+from tillwatch.plans.lakehouse import Lakehouse
+from tillwatch.plans.score import gold_rows
+from tillwatch.sources.scratch import stage
+from tillwatch.sources.silver import read_silver
+
+METHODS = {"isotonic": IsotonicMap, "sigmoid": SigmoidMap}
+
+
+def calibrate_model(
+    spark: SparkSession, lake: Lakehouse, model: TreeModel | ExternalModel, path: str, method: str = "isotonic"
+) -> None:
+    """Fit a map on the model's own scores over silver's training period, and save it for use with that model only."""
+    scored = stage(gold_rows(read_silver(spark, lake.silver), lake, model).select("step", "isFraud", "score"))
+    METHODS[method].fit(TimeSplit.of(scored).train(scored)).save(spark, path)
+    bind_calibration(spark, path, model.digest)
 
 
 def calibrate_isotonic(scored: DataFrame, path: str) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import amount_total, label_total
-from tillwatch.models.training import TreeSettings
+from tillwatch.models.growing import TreeSettings
 from tillwatch.plans.ingest import build_silver, load_bronze
 from tillwatch.plans.lakehouse import Lakehouse
 from tillwatch.plans.publish import publish
 from tillwatch.plans.score import score_to_gold
-from tillwatch.plans.train import train_model
+from tillwatch.plans.train import train_from_silver
 from tillwatch.sources import files
 from tillwatch.sources.gold import read_gold
 from tillwatch.sources.silver import read_silver
@@ -34,15 +34,14 @@ def daily_tasks(
     """The chain's tasks in order. They share only what is stored, so a scheduler can also run each one alone.
 
     The first task loads bronze and silver and trains a model. With ``training=None`` it only loads, and scoring
-    uses the model that is already saved.
+    uses the model that is already in service.
     """
 
     def load_and_train() -> None:
         load_bronze(spark, csv_path, lake.bronze)
         build_silver(spark, lake.bronze, lake.silver)
         if training is not None:
-            metrics = train_model(read_silver(spark, lake.silver), lake.model, training)
-            replace_table(metrics, f"{lake.published}/training_metrics")
+            replace_table(train_from_silver(spark, lake, training), f"{lake.published}/training_metrics")
 
     return {
         "load" if training is None else "train": load_and_train,
@@ -52,7 +51,10 @@ def daily_tasks(
 
 
 def run_tasks(spark: SparkSession, tasks: Tasks, lake: Lakehouse, resume: bool = False) -> None:
-    """Run tasks in order; one that fails stops the rest. ``resume`` skips those that the last attempt finished."""
+    """Run tasks in order; one that fails stops the rest.
+
+    ``resume`` skips the tasks that a stopped attempt finished. After a complete run there is nothing to skip.
+    """
     finished = (files.read_note(spark, lake.progress) or {}).get("finished", []) if resume else []
     files.write_note(spark, lake.progress, {"finished": finished})
     for name, task in tasks.items():
@@ -62,7 +64,7 @@ def run_tasks(spark: SparkSession, tasks: Tasks, lake: Lakehouse, resume: bool =
         log.info("running task %s", name)
         task()
         finished.append(name)
-        files.write_note(spark, lake.progress, {"finished": finished})
+        files.write_note(spark, lake.progress, {"finished": [] if set(tasks) <= set(finished) else finished})
 
 
 def reconcile(spark: SparkSession, lake: Lakehouse) -> DataFrame:

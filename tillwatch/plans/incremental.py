@@ -5,30 +5,38 @@ Each job can be run again after a stop, or with the same input, and ends in the
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
-from tillwatch.functions.periods import day, in_steps, steps_of_day
+from tillwatch.functions.periods import day, days_around, in_steps, steps_of_day
+from tillwatch.functions.velocity import LOOKBACK
 from tillwatch.models.loading import Model
-from tillwatch.operators.changes import arrival, latest_deliveries, reached_by
-from tillwatch.operators.features import feature_matrix, to_silver
+from tillwatch.operators.changes import arrival, latest_deliveries, reached_by, velocity_changes
+from tillwatch.operators.features import to_silver
 from tillwatch.operators.joins import matching
 from tillwatch.plans.lakehouse import Lakehouse
-from tillwatch.sources.gold import distinct_steps, finish_replacement, read_gold, replace_steps
+from tillwatch.plans.score import gold_rows
+from tillwatch.schema import PAYMENT_COLUMNS, VELOCITY_FEATURES
+from tillwatch.sources.gold import distinct_steps, finish_replacement, read_gold, replace_steps, upsert_payments
 from tillwatch.sources.quarantine import add_to_quarantine
-from tillwatch.sources.scratch import scratch_path, stage
-from tillwatch.sources.silver import silver_table
+from tillwatch.sources.scratch import scratch_path, stage, temporary_stages
+from tillwatch.sources.silver import DELIVERY_COLUMNS, Days, merge_into_silver, read_silver, stored_silver
 
 log = logging.getLogger(__name__)
 
 
-def _pending_changes(feed: DataFrame, silver: DataFrame, lake: Lakehouse) -> DataFrame:
-    """Quarantine the deliveries that name no payment, and give the silver rows that the others add or replace."""
+def _pending_changes(feed: DataFrame, lake: Lakehouse) -> tuple[DataFrame, DataFrame]:
+    """Quarantine the deliveries that name no payment. Return the silver rows that the others add or replace, and the
+    ``txn_id, step, day`` of the rows that they replace, which are found by reading only those columns.
+    """
     add_to_quarantine(feed.where(F.col("txn_id").isNull()), f"{lake.quarantine}/deliveries", "delivery_id")
-    merged_before = silver.where(filled("delivery_id")).select("txn_id", arrival().alias("stored"))
-    compared = latest_deliveries(feed).join(merged_before, "txn_id", "left")
-    return to_silver(compared.where(F.col("stored").isNull() | (arrival() > F.col("stored")))).select(silver.columns)
+    named = matching(stored_silver(feed.sparkSession, lake.silver), feed.select("txn_id").dropna())
+    stored = named.select("txn_id", F.struct("step", "day", arrival().alias("arrival")).alias("stored"))
+    latest = latest_deliveries(feed).select("txn_id", *PAYMENT_COLUMNS, *DELIVERY_COLUMNS)
+    compared = latest.join(stored, "txn_id", "left")
+    newer = stage(compared.where(F.isnull("stored.arrival.delivery_id") | (arrival() > F.col("stored.arrival"))))
+    return to_silver(newer.drop("stored")), newer.where(filled("stored")).select("txn_id", "stored.step", "stored.day")
 
 
 def merge_feed(feed: DataFrame, lake: Lakehouse) -> None:
@@ -36,31 +44,33 @@ def merge_feed(feed: DataFrame, lake: Lakehouse) -> None:
 
     Gold is left as it is until the next full scoring run; ``apply_corrections`` updates both layers instead.
     """
-    silver = silver_table(feed.sparkSession, lake.silver)
-    silver.upsert(_pending_changes(feed, silver.read(), lake))
+    with temporary_stages(feed.sparkSession):
+        changes, replaced = _pending_changes(feed, lake)
+        merge_into_silver(changes, lake.silver, replaced)
 
 
 def score_day(payments: DataFrame, number: int, lake: Lakehouse, model: Model) -> None:
     """Add the payments of one day to silver and replace that day's partitions of gold.
 
-    Only the 30 days that velocity looks back on are read from silver. A payment that is already stored under another
-    day, or that changes days already scored, belongs in ``apply_corrections``.
+    Only the partitions of the 30 days that velocity looks back on are read from silver. A payment that is already
+    stored under another day, or that changes days already scored, belongs in ``apply_corrections``.
     """
-    steps = steps_of_day(number)
-    silver = silver_table(payments.sparkSession, lake.silver)
-    silver.upsert(to_silver(payments.where(in_steps(steps))))
-    ledger = silver.read()
-    replace_steps(model.score(feature_matrix(stage(ledger.where(in_steps(steps))), ledger)), lake.gold, steps)
+    spark, steps = payments.sparkSession, steps_of_day(number)
+    merge_into_silver(to_silver(payments.where(in_steps(steps))), lake.silver)
+    with temporary_stages(spark):
+        own = stage(read_silver(spark, lake.silver, [number]))
+        earlier = read_silver(spark, lake.silver, days_around(steps, back=LOOKBACK) - {number})
+        replace_steps(gold_rows(own, lake, model, ledger=earlier.union(own)), lake.gold, steps)
     log.info("scored day %d", number)
 
 
 def score_new_days(feed: DataFrame, lake: Lakehouse, model: Model) -> list[int]:
     """Score the feed's new payments one day at a time, in ascending order, and return those days.
 
-    A payment is new if it did not come with silver's last full load and lies on a later day than all that did.
+    A payment is new if it did not come with one of silver's loads and lies on a later day than all that did.
     """
     spark = feed.sparkSession
-    loaded = spark.read.parquet(lake.silver)
+    loaded = spark.read.schema("txn_id bigint, step int").parquet(lake.silver)
     last_day = loaded.agg(F.max(day())).first()[0]
     is_later = filled("day") if last_day is None else F.col("day") > last_day
     unknown = latest_deliveries(feed).join(matching(loaded, feed.select("txn_id")), "txn_id", "anti")
@@ -78,38 +88,34 @@ def score_new_days(feed: DataFrame, lake: Lakehouse, model: Model) -> list[int]:
 def apply_corrections(feed: DataFrame, lake: Lakehouse, model: Model) -> DataFrame:
     """Merge a feed into silver and gold, rescoring the payments it names and all whose velocity they change.
 
-    Returns ``txn_id``, ``previous_score`` and ``score`` of the rescored payments. Silver is committed last, so a
-    run that was stopped earlier finds the same changes again.
+    Payments are read only from the days within reach of a change, and only the partitions of gold in which a row
+    really changes are written. Returns ``txn_id``, ``previous_score`` and ``score`` of the rescored payments. Silver
+    is committed last, so a run that was stopped earlier finds the same changes again.
     """
     spark = feed.sparkSession
     finish_replacement(spark, lake.gold)
-    silver = silver_table(spark, lake.silver)
-    before = silver.read()
-    changes = stage(_pending_changes(feed, before, lake))
-    both_versions = stage(before.join(changes, "txn_id", "semi").unionByName(changes))
+    changes, replaced = _pending_changes(feed, lake)
+    corrected, former_steps = changes.drop(*DELIVERY_COLUMNS), distinct_steps(replaced)
 
-    def with_changes(payments: DataFrame) -> DataFrame:
-        return payments.join(changes, "txn_id", "anti").unionByName(changes)
+    def unchanged(days: Days) -> DataFrame:
+        return read_silver(spark, lake.silver, days).join(changes, "txn_id", "anti")
 
-    affected = stage(with_changes(reached_by(before, both_versions)))
-    rescored = model.score(feature_matrix(affected, ledger=with_changes(before)))
-    steps = distinct_steps(affected.unionByName(both_versions))
-    updated = _overlay_scores(read_gold(spark, lake.gold, steps), rescored, changes)
-    written = replace_steps(updated, lake.gold, steps, leave_out=("previous_score", "rescored"))
-    silver.upsert(changes)
-    return written.where("rescored").select("txn_id", "previous_score", "score")
+    former = read_silver(spark, lake.silver, days_around(former_steps)).join(changes, "txn_id", "semi")
+    moves = stage(velocity_changes(former, corrected))
+    neighbours = reached_by(unchanged(days_around(distinct_steps(moves), ahead=LOOKBACK)), moves)
+    affected = stage(neighbours.unionByName(corrected))
+    steps = distinct_steps(affected)
+    fresh = gold_rows(affected, lake, model, ledger=unchanged(days_around(steps, back=LOOKBACK)).unionByName(corrected))
 
+    stored = read_gold(spark, lake.gold, steps | former_steps).select("txn_id", _outcome().alias("before"))
+    named = changes.select("txn_id", F.lit(True).alias("named"))
+    rescored = stage(fresh.join(stored, "txn_id", "left").join(named, "txn_id", "left"))
+    differing = rescored.where(F.col("named") | ~_outcome().eqNullSafe(F.col("before")))
+    upsert_payments(differing.select(fresh.columns), lake.gold, former_steps)
+    merge_into_silver(changes, lake.silver, replaced)
+    return rescored.select("txn_id", F.col("before.score").alias("previous_score"), "score")
 
-def _overlay_scores(stored: DataFrame, rescored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Gold's rows with the rescored ones in their place, marked ``rescored`` and with their ``previous_score``.
 
-    A payment that is not among the ``changes`` itself keeps its label in gold, which may come from a verdict.
-    """
-    named = changes.select("txn_id", F.lit(True).alias("named"))
-    fresh = rescored.withColumn("rescored", F.lit(True)).join(named, "txn_id", "left")
-    columns = {name: f"if(rescored, fresh.{name}, stored.{name})" for name in stored.columns}
-    columns |= {"txn_id": "txn_id", "isFraud": "if(named, fresh.isFraud, coalesce(stored.isFraud, fresh.isFraud))"}
-    both = stored.alias("stored").join(fresh.alias("fresh"), "txn_id", "full")
-    return both.selectExpr(
-        *(f"{value} AS {name}" for name, value in columns.items()), "stored.score AS previous_score", "rescored"
-    )
+def _outcome() -> Column:
+    """All that another payment's correction can change in a row of gold."""
+    return F.struct(*VELOCITY_FEATURES, "score")

@@ -1,4 +1,10 @@
-"""Loading the raw export into bronze and refining it into silver."""
+"""Loading the raw export into bronze and refining it into silver, as a whole or one load of new files at a time.
+
+A payment's ``txn_id`` is made of its file's number and its line there. Files are numbered once, in a list that is
+kept beside bronze and outlives it, so a payment has the same id after any later load, reload or stream batch.
+"""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,31 +12,91 @@ from pyspark.sql import functions as F
 from tillwatch.operators.features import to_silver
 from tillwatch.operators.quality import check_lines
 from tillwatch.schema import PAYMENT_COLUMNS, require_columns
-from tillwatch.sources.csv_export import read_payments_csv
-from tillwatch.sources.scratch import checkpoint
-from tillwatch.sources.tables import replace_table, with_txn_ids
+from tillwatch.sources.csv_export import list_csv_files, parse_lines, read_csv_lines
+from tillwatch.sources.files import NameLog, make_folder
+from tillwatch.sources.scratch import stage
+from tillwatch.sources.silver import add_load, write_silver
+from tillwatch.sources.tables import local_table, replace_table, write_partitioned
+
+# The lower bits of a txn_id hold the line number, which leaves room for 134 million files.
+LINE_BITS = 36
 
 _QUARANTINE_COLUMNS = ("file_name", "line_no", "line_text", "cells", "reason", "bad_column")
 
 
 def load_bronze(spark: SparkSession, csv_path: str, bronze_path: str) -> DataFrame:
     """Replace bronze with the CSV files, read leniently, and return it as read back."""
-    return replace_table(read_payments_csv(spark, csv_path), bronze_path)
+    names = list_csv_files(spark, csv_path)
+    return _replace_bronze(parse_lines(read_csv_lines(spark, csv_path)), names, bronze_path)
 
 
 def load_checked_bronze(lines: DataFrame, bronze_path: str, quarantine_path: str) -> DataFrame:
     """Replace bronze with the sound lines and the quarantine with all others, and return the quarantine."""
     rejected = F.col("reason").isNotNull()
-    checked = checkpoint(check_lines(lines).withColumn("line_text", F.when(rejected, F.col("line_text"))))
-    replace_table(checked.where(~rejected).select(*PAYMENT_COLUMNS), bronze_path)
+    checked = stage(check_lines(lines).withColumn("line_text", F.when(rejected, F.col("line_text"))))
+    _replace_bronze(checked.where(~rejected), _file_names(checked), bronze_path)
     return replace_table(checked.where(rejected).select(*_QUARANTINE_COLUMNS), quarantine_path)
 
 
 def build_silver(spark: SparkSession, bronze_path: str, silver_path: str, files: int | None = None) -> DataFrame:
-    """Replace silver from stored bronze and return it as read back. Payments without a ``txn_id`` get one here.
+    """Replace silver from stored bronze and return it as read back; ``files`` limits the files of each day."""
+    bronze = require_columns(spark.read.parquet(bronze_path), "txn_id", *PAYMENT_COLUMNS, source=bronze_path)
+    return write_silver(to_silver(bronze), silver_path, files)
+
+
+def append_export(spark: SparkSession, csv_path: str, bronze_path: str, silver_path: str) -> list[str]:
+    """Add the export's files that are not stored yet to both layers, and return their names.
 
-    Silver has one file per task that reads bronze, unless a number of ``files`` is asked for, which costs a shuffle.
+    Earlier rows, and corrections merged into silver, stay as they are. A load that was stopped is done again in full.
     """
-    bronze = require_columns(spark.read.parquet(bronze_path), *PAYMENT_COLUMNS, source=bronze_path)
-    silver = to_silver(with_txn_ids(bronze))
-    return replace_table(silver if files is None else silver.repartition(files, "txn_id"), silver_path)
+    make_folder(spark, silver_path)
+    new = _stored_files(spark, bronze_path).unseen(list_csv_files(spark, csv_path))
+    if new:
+        _append_load(read_csv_lines(spark, csv_path, only=new), new, bronze_path, silver_path)
+    return new
+
+
+def append_lines(lines: DataFrame, bronze_path: str, silver_path: str) -> None:
+    """As ``append_export``, from the stored ``file_name, line_no, line_text`` of some whole files."""
+    if new := _stored_files(lines.sparkSession, bronze_path).unseen(_file_names(lines)):
+        _append_load(lines, new, bronze_path, silver_path)
+
+
+def _stored_files(spark: SparkSession, bronze_path: str) -> NameLog:
+    """The files of each finished load."""
+    return NameLog(spark, f"{bronze_path}/_loads")
+
+
+def _file_names(lines: DataFrame) -> list[str]:
+    return sorted(row.file_name for row in lines.select("file_name").distinct().collect())
+
+
+def _replace_bronze(parsed: DataFrame, names: list[str], bronze_path: str) -> DataFrame:
+    spark = parsed.sparkSession
+    bronze = _with_ids(parsed, names, bronze_path).withColumn("load_no", F.lit(1))
+    write_partitioned(bronze, bronze_path, "load_no", rebalance=False)
+    if not spark.read.schema(bronze.schema).parquet(bronze_path).inputFiles():
+        # An empty file tells later readers the schema.
+        replace_table(bronze.drop("load_no").limit(0), f"{bronze_path}/load_no=1")
+    _stored_files(spark, bronze_path).append(names)
+    return spark.read.schema(bronze.schema).parquet(bronze_path)
+
+
+def _append_load(lines: DataFrame, names: list[str], bronze_path: str, silver_path: str) -> None:
+    stored = _stored_files(lines.sparkSession, bronze_path)
+    load_no = len(stored.entries()) + 1
+    bronze = replace_table(_with_ids(parse_lines(lines), names, bronze_path), f"{bronze_path}/load_no={load_no}")
+    add_load(to_silver(bronze), silver_path, load_no)
+    stored.append(names)
+
+
+def _with_ids(parsed: DataFrame, names: Iterable[str], bronze_path: str) -> DataFrame:
+    """The payments of the named files with their ids and origin. Files that have no number yet get one."""
+    spark = parsed.sparkSession
+    numbered = NameLog(spark, f"{bronze_path.rstrip('/')}.files")
+    if new := numbered.unseen(names):
+        numbered.append(new)
+    numbers = {name: number for number, name in enumerate(numbered.names(), 1)}
+    first_ids = [(name, numbers[name] << LINE_BITS) for name in names]
+    identified = parsed.join(local_table(spark, first_ids, "file_name string, first_id bigint"), "file_name")
+    return identified.selectExpr("first_id + line_no AS txn_id", *PAYMENT_COLUMNS, "file_name", "line_no")

@@ -27,16 +27,22 @@ def publish(
     Alerts are counted from ``threshold``, or from the 99th percentile of the scores if it is ``None``. With a
     ``database``, both tables are also registered in that database of the session's catalog.
     """
+    return publish_scores(read_gold(spark, gold_path), folder, threshold, database)
+
+
+def publish_scores(
+    scored: DataFrame, folder: str, threshold: float | None = None, database: str | None = None
+) -> DataFrame:
+    """As ``publish``, from rows of gold that may have further columns."""
 
     def replace(rows: DataFrame, name: str) -> DataFrame:
         if database is None:
             return replace_table(rows, f"{folder}/{name}")
         rows.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}", path=f"{folder}/{name}")
-        return spark.table(f"{database}.{name}")
+        return scored.sparkSession.table(f"{database}.{name}")
 
-    scores = replace(read_gold(spark, gold_path), "scores")
-    published = replace(summary(scores, threshold), "summary")
-    log.info("published %s to %s", gold_path, folder)
+    published = replace(summary(replace(scored, "scores"), threshold), "summary")
+    log.info("published to %s", folder)
     return published
 
 

@@ -2,22 +2,37 @@
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.models.loading import Model, load_model
+from tillwatch.models.registry import Registry
 from tillwatch.operators.features import feature_matrix
 from tillwatch.plans.lakehouse import Lakehouse
+from tillwatch.plans.verdicts import with_rulings
 from tillwatch.sources.gold import write_gold
 from tillwatch.sources.silver import read_silver
 
 log = logging.getLogger(__name__)
 
 
+def path_in_service(spark: SparkSession, lake: Lakehouse) -> str:
+    """Where the model in service is loaded from: the registry once there is one, and else the saved model."""
+    return lake.registry if Registry(spark, lake.registry).exists() else lake.model
+
+
+def gold_rows(silver: DataFrame, lake: Lakehouse, model: Model, ledger: DataFrame | None = None) -> DataFrame:
+    """Payments with the model's features, their score, and the label of their stored ruling if they have one.
+
+    If ``silver`` is only a part of the payments, ``ledger`` holds all that their velocity looks back on.
+    """
+    return with_rulings(model.score(feature_matrix(silver, ledger, velocity=model.velocity)), lake)
+
+
 def score_to_gold(spark: SparkSession, lake: Lakehouse, model: Model | None = None) -> None:
     """Score every payment and replace gold.
 
-    Without ``model``, the lakehouse's saved one is loaded; if it is missing, the job fails before gold is touched.
+    Without ``model``, the one in service is loaded; if it is missing, the job fails before gold is touched.
     """
-    model = model or load_model(spark, lake.model)
-    write_gold(model.score(feature_matrix(read_silver(spark, lake.silver))), lake.gold)
+    model = model or load_model(spark, path_in_service(spark, lake))
+    write_gold(gold_rows(read_silver(spark, lake.silver), lake, model), lake.gold)
     log.info("scored %s into %s", lake.silver, lake.gold)

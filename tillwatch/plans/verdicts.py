@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.changes import latest_rulings
 from tillwatch.operators.joins import lookup, matching
 from tillwatch.plans.lakehouse import Lakehouse
-from tillwatch.sources.gold import distinct_steps, finish_replacement, read_gold, replace_steps
+from tillwatch.sources.gold import distinct_steps, finish_replacement, read_gold, upsert_payments
 from tillwatch.sources.quarantine import add_to_quarantine
 from tillwatch.sources.scratch import stage
 from tillwatch.sources.versioned import KeyedTable
@@ -24,6 +24,15 @@ def rulings_table(spark: SparkSession, lake: Lakehouse) -> KeyedTable:
     return KeyedTable(spark, lake.rulings, _RULING_DDL, keys=("txn_id",))
 
 
+def with_rulings(scored: DataFrame, lake: Lakehouse) -> DataFrame:
+    """Give the payments that have a stored ruling its label, so that scoring them again never undoes a verdict."""
+    rulings = rulings_table(scored.sparkSession, lake)
+    if not rulings.next_version():
+        return scored
+    ruled = scored.join(rulings.read().select("txn_id", F.col("isFraud").alias("_ruled")), "txn_id", "left")
+    return ruled.withColumn("isFraud", F.coalesce("_ruled", "isFraud")).select(scored.columns)
+
+
 def merge_verdicts(verdicts: DataFrame, lake: Lakehouse) -> None:
     """Give each payment in gold the label of its latest verdict, and quarantine verdicts on unknown payments."""
     spark = verdicts.sparkSession
@@ -59,5 +68,5 @@ def _relabel(overturned: DataFrame, gold_path: str) -> None:
     if not steps:
         return
     stored = read_gold(overturned.sparkSession, gold_path, steps)
-    ruled = stored.join(overturned.select("txn_id", F.col("isFraud").alias("ruled")), "txn_id", "left")
-    replace_steps(ruled.withColumn("isFraud", F.coalesce("ruled", "isFraud")).select(stored.columns), gold_path, steps)
+    ruled = stored.drop("isFraud").join(overturned.select("txn_id", "isFraud"), "txn_id")
+    upsert_payments(ruled.select(stored.columns), gold_path)

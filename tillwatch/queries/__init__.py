@@ -1,7 +1,8 @@
 """Ready-made runs of every job over a folder of Parquet tables, as functions of ``(spark, data_dir)``.
 
-The folder holds ``payments``, ``payment_lines``, ``payment_feed``, ``scored_payments``, ``fraud_verdicts`` and
-``model_trees``. It is only read: whatever a job stores goes to a new folder under ``spark.checkpoint.dir``.
+The folder holds ``payments``, ``payment_lines``, ``payment_feed``, ``scored_payments``, ``fraud_verdicts``,
+``sessions`` and ``model_trees``. It is only read: whatever a job stores goes to a new folder under
+``spark.checkpoint.dir``.
 
 Beside the functions lie ``.sql`` files that state the same results in plain DuckDB SQL; the tests compare the two.
 """

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import drift, metrics
 from tillwatch.operators.changes import latest_rulings
+from tillwatch.operators.label_delay import label_delays
 from tillwatch.plans import calibrate
 from tillwatch.plans.report import write_report
 from tillwatch.queries import inputs
@@ -76,6 +77,14 @@ def metrics_after_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.areas_after_rulings(inputs.scored(spark, data_dir), rulings)
 
 
+def label_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each channel's verdicts take to settle a label, to choose how recent a payment may be for training.
+
+    One row per channel, with exact quantiles of the delay and the shares settled within a day, a week and 30 days.
+    """
+    return label_delays(inputs.scored(spark, data_dir), read_table(spark, data_dir, "fraud_verdicts"))
+
+
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model quality per day and per payment type.
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import drift, velocity
+from tillwatch.operators import devices, drift, velocity
 from tillwatch.operators.splits import TimeSplit
 from tillwatch.plans.publish import publish_account_snapshot
 from tillwatch.queries import inputs
 from tillwatch.sources.scratch import scratch_path
+from tillwatch.sources.tables import read_table
 
 
 def build_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +66,12 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per feature, with its ROC-AUC over the labelled payments that have a value. 0.5 means no signal.
     """
     return drift.feature_auc(inputs.matrix(spark, data_dir))
+
+
+def device_geo_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature matrix with signals from each payment's session: a new or shared device, and impossible travel.
+
+    One row per payment. Signals look only at earlier payments, and are null where the session does not tell.
+    """
+    sessions = read_table(spark, data_dir, "sessions")
+    return devices.with_session_signals(inputs.matrix(spark, data_dir), inputs.payments(spark, data_dir), sessions)

@@ -1,12 +1,18 @@
 """Loading, checking and reading the stored layers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.functions.payments import silver_columns
 from tillwatch.operators import quality
 from tillwatch.plans import ingest
 from tillwatch.queries import inputs
+from tillwatch.schema import PAYMENT_COLUMNS
+from tillwatch.sources.csv_export import archived_name, restore_csv_files
 from tillwatch.sources.gold import read_latest_day, write_gold
-from tillwatch.sources.tables import read_table, table_path
+from tillwatch.sources.scratch import scratch_path, stage
+from tillwatch.sources.silver import ORIGIN_COLUMNS, stored_silver
+from tillwatch.sources.tables import local_table, read_table, table_path
 
 
 def ingest_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +21,31 @@ def ingest_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     Every line but headers and blank ones gives a row, and a cell that cannot be read becomes null. Returns bronze as
     read back.
     """
-    return ingest.load_bronze(spark, inputs.csv_export(spark, data_dir), inputs.new_lake(spark).bronze)
+    bronze = ingest.load_bronze(spark, inputs.csv_export(spark, data_dir), inputs.new_lake(spark).bronze)
+    return bronze.select(*PAYMENT_COLUMNS)
+
+
+def append_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add a growing export to bronze and silver in three loads, and return silver with each payment's origin.
+
+    The first load finds every other file, the second the rest, and the third nothing new. ``first_txn_id`` is the id
+    that a payment had after the first load, which later loads must not change.
+    """
+    lines = read_table(spark, data_dir, "payment_lines")
+    export, lake = scratch_path(spark, "export"), inputs.new_lake(spark)
+    names = sorted(row.file_name for row in lines.select("file_name").distinct().collect())
+    early = local_table(spark, zip(names[::2]), "file_name string")
+
+    restore_csv_files(lines.join(early, "file_name", "semi"), export)
+    ingest.append_export(spark, export, lake.bronze, lake.silver)
+    first_ids = stage(stored_silver(spark, lake.silver).selectExpr("file_name", "line_no", "txn_id AS first_txn_id"))
+    restore_csv_files(lines.join(early, "file_name", "anti"), export)
+    for _ in range(2):
+        ingest.append_export(spark, export, lake.bronze, lake.silver)
+
+    silver = stored_silver(spark, lake.silver).join(first_ids, ["file_name", "line_no"], "left")
+    named = silver.withColumn("file_name", archived_name(F.col("file_name")))
+    return named.select(*ORIGIN_COLUMNS, "txn_id", "first_txn_id", *PAYMENT_COLUMNS, *silver_columns())
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.models import inspection
 from tillwatch.models.external import AmountBaseline, ExternalModel, save_model_object
+from tillwatch.models.loading import load_model
 from tillwatch.models.trees import CURRENT
 from tillwatch.operators.features import feature_matrix
 from tillwatch.operators.joins import side_by_side
 from tillwatch.operators.metrics import areas
 from tillwatch.operators.review import top_share
 from tillwatch.operators.splits import TimeSplit
-from tillwatch.plans import daily, score
+from tillwatch.plans import calibrate, daily, score
 from tillwatch.queries import inputs
 from tillwatch.sources.gold import read_gold
 from tillwatch.sources.scratch import scratch_path, stage
@@ -27,6 +28,18 @@ def score_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_gold(spark, lake.gold)
 
 
+def score_with_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a calibration of the saved model, then score from the two so that gold holds true probabilities.
+
+    The map is monotone and sees only the labels of the training period. Returns gold as read back, with
+    ``calibrated`` beside the model's own score.
+    """
+    lake, calibration = inputs.lake_with_silver(spark, data_dir), scratch_path(spark, "calibration")
+    calibrate.calibrate_model(spark, lake, inputs.model(spark, data_dir), calibration)
+    score.score_to_gold(spark, lake, load_model(spark, lake.model, calibration_path=calibration))
+    return read_gold(spark, lake.gold)
+
+
 def score_with_user_model(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Score every payment with a saved model object; without one, the amount baseline is saved and used.
 

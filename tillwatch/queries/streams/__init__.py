@@ -31,7 +31,7 @@ def stream_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     for lines in _unordered_instalments(read_table(spark, data_dir, "payment_lines"), "file_name"):
         restore_csv_files(lines, landing)
         silver = ingest.catch_up_layers(spark, landing, lake.bronze, lake.silver, checkpoints)
-    return silver
+    return silver.drop("txn_id")
 
 
 def stream_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Training, tuning and promoting the fraud model."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.models.registry import Registry
 from tillwatch.models.training import fit_trees
-from tillwatch.models.trees import CURRENT, TreeModel
+from tillwatch.models.trees import CURRENT
 from tillwatch.operators.splits import TimeSplit, weighted_split
 from tillwatch.plans import experiments, train
 from tillwatch.queries import inputs
+from tillwatch.schema import FEATURES, POINT_IN_TIME
 from tillwatch.sources.scratch import scratch_path
 from tillwatch.sources.tables import local_table
 
@@ -44,11 +48,25 @@ def train_save_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per payment, with its score and its ``split``, so that the held-out rows can be evaluated apart.
     """
-    matrix = train.training_matrix(inputs.silver(spark, data_dir))
-    split = TimeSplit.of(matrix)
-    path = scratch_path(spark, "model")
-    fit_trees(split.train(matrix)).model.save(spark, path)
-    return TreeModel.load(spark, path).score(matrix).select("txn_id", split.part().alias("split"), "isFraud", "score")
+    scored = train.train_and_score(inputs.silver(spark, data_dir), scratch_path(spark, "model"))
+    return scored.select("txn_id", "split", F.col("label").alias("isFraud"), "score")
+
+
+def train_with_chosen_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, save and apply two models that each name their own features, target and kind of velocity.
+
+    ``arrival`` finds fraud from what is known when a payment arrives, and ``rule`` imitates the source's own flag from
+    the amount and the type. One row per model and payment.
+    """
+    objectives = {
+        "arrival": train.Objective(tuple(name for name in FEATURES if name != "step"), velocity=POINT_IN_TIME),
+        "rule": train.Objective(("amount", "type_TRANSFER"), target="isFlaggedFraud"),
+    }
+    runs = []
+    for name, objective in objectives.items():
+        scored = train.train_and_score(inputs.silver(spark, data_dir), scratch_path(spark, name), objective=objective)
+        runs.append(scored.select(F.lit(name).alias("model_name"), "*"))
+    return reduce(DataFrame.union, runs)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.payments import filled
+from tillwatch.functions.payments import filled, is_alert
+from tillwatch.models.registry import Registry
+from tillwatch.models.trees import CURRENT
+from tillwatch.operators.features import to_silver
 from tillwatch.plans import incremental
+from tillwatch.plans.rollout import roll_out
 from tillwatch.plans.score import score_to_gold
 from tillwatch.plans.verdicts import merge_verdicts, rulings_table
 from tillwatch.queries import inputs
 from tillwatch.schema import VELOCITY_FEATURES
 from tillwatch.sources.gold import read_gold, write_gold
-from tillwatch.sources.silver import silver_table
+from tillwatch.sources.silver import ORIGIN_COLUMNS, stored_silver, write_silver
 from tillwatch.sources.tables import read_table
 
 
@@ -22,7 +26,7 @@ def merge_feed_into_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = inputs.lake_with_silver(spark, data_dir)
     incremental.merge_feed(read_table(spark, data_dir, "payment_feed"), lake)
-    return silver_table(spark, lake.silver).read().drop("received_at")
+    return stored_silver(spark, lake.silver).drop("received_at", "day", *ORIGIN_COLUMNS)
 
 
 def score_new_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +67,21 @@ def merge_verdicts_into_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     previous = F.when(filled("verdict_id"), F.col("previous_label")).otherwise(F.col("isFraud"))
     gold = read_gold(spark, lake.gold).join(rulings, "txn_id", "left")
     return gold.select("txn_id", "step", "score", previous.alias("previous_label"), "isFraud", "verdict_id")
+
+
+def roll_out_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promote the candidate model, rescore a retired model's gold with it, and return the published scores.
+
+    The verdicts are merged first, and their labels survive the rescoring. One row per payment, with its score before
+    and after and whether it reaches the new alert threshold.
+    """
+    lake, retired = inputs.new_lake(spark), inputs.scored(spark, data_dir)
+    write_silver(to_silver(retired.drop("score")), lake.silver)
+    write_gold(retired, lake.gold)
+    merge_verdicts(read_table(spark, data_dir, "fraud_verdicts"), lake)
+    for name in (CURRENT, "candidate"):
+        Registry(spark, lake.registry).add(inputs.model(spark, data_dir, name), name)
+
+    alert = is_alert(roll_out(spark, lake, "candidate").first().threshold).alias("alert")
+    scores = spark.read.parquet(f"{lake.published}/scores")
+    return scores.select("txn_id", "step", "model_name", "previous_score", "score", "isFraud", "verdict_id", alert)

@@ -41,7 +41,10 @@ def velocity_names(side: str) -> tuple[str, ...]:
 
 VELOCITY_FEATURES = (*velocity_names("orig"), *velocity_names("dest"))
 
-# The model's inputs, in the order in which every model is trained and scored.
+# Velocity either counts a payment's whole hour, or of that hour only the payments up to its own ``txn_id``.
+HOURLY, POINT_IN_TIME = VELOCITY_KINDS = ("hourly", "point_in_time")
+
+# All inputs that a model can have, in the order in which it gets them unless it names its own.
 FEATURES = (
     "step",
     "amount",

@@ -1,52 +1,71 @@
-"""The raw payment export: CSV files with a header line and the eleven payment columns."""
+"""The raw payment export: CSV files with a header line and the eleven payment columns.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+The files are read as text and parsed line by line. Spark's CSV reader would pass over a blank header and take the
+first payment for it, and it cannot tell where in its file a row stands.
+"""
+
+import re
+from collections.abc import Collection
+from urllib.parse import unquote, urlparse
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.cells import typed_cell
 from tillwatch.schema import PAYMENT_COLUMNS, PAYMENT_SCHEMA
+from tillwatch.sources import files
 from tillwatch.sources.scratch import stage
 
-CELLS_DDL = ", ".join(f"{name} string" for name in PAYMENT_COLUMNS)
+_CELLS_DDL = ", ".join(f"{name} string" for name in PAYMENT_COLUMNS)
 
 # A quote inside a quoted cell is doubled; a backslash is an ordinary character.
-DIALECT = {"mode": "PERMISSIVE", "escape": '"'}
-_FILE_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
+_DIALECT = {"mode": "PERMISSIVE", "escape": '"'}
 
-LINES_PER_FILE = 100_000
+# By default a file stream skips a file whose modification time is a week behind the newest, as a moved file's can be.
+EVERY_FILE = {"maxFileAge": "36500d"}
 
 
-def _typed(cells: DataFrame) -> DataFrame:
-    return cells.select(*(typed_cell(field).alias(field.name) for field in PAYMENT_SCHEMA))
-
-
-def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file or a folder of them with the payment schema.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Leave out headers and blank lines, and add the typed payment columns and their text in the struct ``raw``.
 
     Cells bind by position, whatever the header says. An empty, missing or unreadable cell becomes null while the
     rest of its row stays, and extra cells are dropped.
     """
-    return _typed(spark.read.schema(CELLS_DDL).options(**_FILE_OPTIONS).csv(path))
+    data_lines = lines.where((F.col("line_no") > 1) & (F.trim("line_text") != ""))
+    split = data_lines.withColumn("raw", F.from_csv("line_text", _CELLS_DDL, _DIALECT)).select("*", "raw.*")
+    return split.withColumns({field.name: typed_cell(field) for field in PAYMENT_SCHEMA})
+
 
+def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV file or a folder of them with the payment schema, by the rules of ``parse_lines``."""
+    return parse_lines(read_csv_lines(spark, path)).select(*PAYMENT_COLUMNS)
 
-def watch_payments_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the CSV files that land in a folder as a stream, by the same rules as ``read_payments_csv``."""
-    return _typed(spark.readStream.schema(CELLS_DDL).options(**_FILE_OPTIONS).csv(folder))
 
+def list_csv_files(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of an export's files. A name is the path from the export's folder on."""
+    depth = _folder_depth(spark, path)
+    found = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    return sorted(unquote(urlparse(file).path.split("/", depth + 1)[-1]) for file in found)
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files as ``file_name, line_no, line_text``, with lines counted from 1 in each file.
+
+def read_csv_lines(spark: SparkSession, path: str, only: Collection[str] | None = None) -> DataFrame:
+    """Read an export as ``file_name, line_no, line_text``. With ``only``, no file of another name is opened."""
+    text = _with_origin(spark.read.text(path, recursiveFileLookup=True), path)
+    return number_lines(text if only is None else text.where(F.col("file_name").isin(*only)))
+
+
+def watch_csv_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of the files that land in a folder, as a stream whose batches can go to ``number_lines``."""
+    return _with_origin(spark.readStream.options(**EVERY_FILE).text(folder, recursiveFileLookup=True), folder)
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Count the lines of a text scan from 1 in each file.
 
     A large file is read in blocks by many tasks. Each numbers its own lines, and the sizes of the blocks before
     it turn those into positions in the file.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
-    )
-    lines = stage(lines)
+    lines = stage(text.withColumn("serial", F.monotonically_increasing_id()))
     blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = stage(blocks.select("file_name", "block", (last_line_no - F.col("last")).alias("shift")))
@@ -55,16 +74,39 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def restore_csv_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Add the CSV files that an archive of ``file_name, line_no, line_text`` describes to a folder.
+def restore_csv_files(lines: DataFrame, folder: str) -> None:
+    """Add the files that an archive of ``file_name, line_no, line_text`` describes to a folder, exactly as they were.
 
-    A file longer than ``lines_per_file`` is restored in parts, so that no task has to write it alone. A part
-    that has no header of its own gets the standard one.
+    A missing line number is an empty line. Each file gets a subfolder, from which ``archived_name`` tells its name.
     """
-    text = F.col("line_text")
-    opens_part = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("line_no")) == 1
-    missing_header = F.when(opens_part & (F.col("line_no") > 1), ",".join(PAYMENT_COLUMNS))
-    # Blank lines are left out because Spark would take the line after a blank header for the header.
-    parts = lines.where(text.rlike(r"[^\x00-\x20]")).withColumn("part", F.expr(f"(line_no - 1) div {lines_per_file}"))
-    restored = parts.select("file_name", "part", F.concat_ws("\n", missing_header, text).alias("line_text"))
-    restored.write.mode("append").partitionBy("file_name", "part").text(folder)
+    before = F.lag("line_no", default=0).over(Window.partitionBy("file_name").orderBy("line_no"))
+    missing = F.repeat(F.lit("\n"), (F.col("line_no") - before - 1).cast("int"))
+    restored = lines.select("file_name", F.concat(missing, "line_text").alias("line_text"))
+    restored.write.mode("append").partitionBy("file_name").text(folder)
+
+
+def archived_name(file_name: Column) -> Column:
+    """The name in the archive of a file that ``restore_csv_files`` wrote."""
+    return _unescaped(F.regexp_extract(file_name, "^file_name=(?:__HIVE_DEFAULT_PARTITION__|(.*))/", 1))
+
+
+def _folder_depth(spark: SparkSession, path: str) -> int:
+    """How many folders deep the export's own folder lies; the path may also name a file or hold wildcards."""
+    system, location = files.locate(spark, path)
+    full = system.makeQualified(location).toUri().getPath()
+    if files.is_file(spark, path):
+        return full.count("/") - 1
+    return re.split(r"[*?\[{]", f"{full.rstrip('/')}/")[0].count("/") - 1
+
+
+def _with_origin(text: DataFrame, path: str) -> DataFrame:
+    folder = f"^[^/]*(//[^/]*)?+(/[^/]+){{{_folder_depth(text.sparkSession, path)}}}/"
+    return text.select(
+        _unescaped(F.regexp_replace("_metadata.file_path", folder, "")).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def _unescaped(path: Column) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

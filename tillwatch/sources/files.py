@@ -1,6 +1,8 @@
 """Small files on any file system that Spark can reach: markers, reports and model objects."""
 
 import json
+from collections.abc import Iterable
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,6 +44,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
 def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
     """Read a whole file, refusing one that is larger than ``max_bytes``."""
     system, location = locate(spark, path)
@@ -70,7 +78,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """Read a small JSON note: ``None`` if there is none, and empty if its writer was stopped half-way."""
     try:
-        return json.loads(read_bytes(spark, path, max_bytes=2**24))
+        return json.loads(read_bytes(spark, path, max_bytes=2**30))
     except FileNotFoundError:
         return None
     except json.JSONDecodeError:
@@ -80,3 +88,29 @@ def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Create or replace a small JSON note."""
     write_bytes(spark, path, json.dumps(note).encode())
+
+
+@dataclass(frozen=True)
+class NameLog:
+    """A list of file names that only grows, kept as numbered notes. A note that was left half written is replaced."""
+
+    spark: SparkSession
+    folder: str
+
+    def entries(self) -> list[list[str]]:
+        """The names of each ``append``, oldest first."""
+        notes = (read_note(self.spark, f"{self.folder}/{name}") for name in child_names(self.spark, self.folder))
+        return [note["names"] for note in notes if note]
+
+    def names(self) -> list[str]:
+        """All names, oldest first."""
+        return [name for entry in self.entries() for name in entry]
+
+    def unseen(self, names: Iterable[str]) -> list[str]:
+        """Those of the names that are not in the list."""
+        seen = set(self.names())
+        return [name for name in names if name not in seen]
+
+    def append(self, names: list[str]) -> None:
+        """Add names as one entry."""
+        write_note(self.spark, f"{self.folder}/{len(self.entries()) + 1:010d}.json", {"names": names})

@@ -1,27 +1,25 @@
 """The gold layer: scored payments as Parquet, partitioned by step.
 
 A journal beside the folder says whether the last write finished. Readers refuse a layer that is half written, and
-a replacement of single partitions that was cut short can be finished from its staged copy.
+an update of single partitions that was cut short can be finished from a staged copy of its new rows.
 """
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.periods import DAY, Steps, in_steps, steps_of_day
 from tillwatch.schema import require_columns
-from tillwatch.session import preferring
 from tillwatch.sources import files
-from tillwatch.sources.scratch import scratch_path
-from tillwatch.sources.tables import replace_table
+from tillwatch.sources.scratch import scratch_folder
+from tillwatch.sources.tables import few_listing_tasks, replace_table, write_partitioned
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 class IncompleteGoldError(RuntimeError):
@@ -44,25 +42,27 @@ def read_gold(spark: SparkSession, path: str, steps: Steps | None = None) -> Dat
     journal = files.read_note(spark, _journal_path(path))
     if journal is not None and not journal.get("complete"):
         raise IncompleteGoldError(f"the last write to {path} did not finish; run it again")
-    # Left alone, Spark starts one task for each hour's folder just to list it.
-    with preferring(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-        if journal is None:
-            gold = spark.read.parquet(path)
-        else:
-            gold = _read_partitions(spark, path, StructType.fromJson(journal["schema"]), steps)
-    require_columns(gold, "score", "isFraud", source=path)
+    written = StructType.fromJson(journal["schema"]) if journal else StructType()
+    return require_columns(_read_partitions(spark, path, written, steps), "score", "isFraud", source=path)
+
+
+def _read_partitions(spark: SparkSession, path: str, written: StructType, steps: Steps | None) -> DataFrame:
+    """The columns are those of the files. The schema last ``written`` gives their order, or stands in without files."""
+    names = [name for name in files.child_names(spark, path) if not name.startswith(("_", "."))]
+    if written and not names:
+        return spark.read.schema(written).parquet(path)
+    reader, folders = spark.read, [path]
+    if steps is not None and (partitions := [name for name in names if name.startswith("step=")]):
+        wanted = set(map(_folder_name, steps)).intersection(partitions) or partitions[:1]
+        reader, folders = reader.option("basePath", path), [f"{path}/{name}" for name in wanted]
+    with few_listing_tasks(spark):
+        gold = reader.parquet(*folders)
+    if "step" in gold.columns:
+        gold = gold.withColumn("step", F.col("step").cast("int"))
+    gold = gold.select(list(dict.fromkeys([name for name in written.names if name in gold.columns] + gold.columns)))
     return gold if steps is None else gold.where(in_steps(steps))
 
 
-def _read_partitions(spark: SparkSession, path: str, schema: StructType, steps: Steps | None) -> DataFrame:
-    if steps is None:
-        folders = [path]
-    else:
-        wanted = set(map(_folder_name, steps))
-        folders = [f"{path}/{name}" for name in files.child_names(spark, path) if name in wanted]
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(schema.fieldNames())
-
-
 def read_latest_day(spark: SparkSession, path: str) -> DataFrame:
     """The payments of the newest day in a partitioned gold folder, found from the names of its partitions."""
     steps = (re.fullmatch(r"step=(-?\d+)", name) for name in files.child_names(spark, path))
@@ -83,17 +83,14 @@ def distinct_steps(rows: DataFrame) -> set[int | None]:
 def writing_gold(spark: SparkSession, path: str, schema: StructType, **redo: Any) -> Iterator[None]:
     """Mark gold as incomplete until the block ends without an error."""
     journal = {"schema": schema.jsonValue()}
-    files.write_note(spark, _journal_path(path), {**journal, **redo, "complete": False})
+    files.write_note(spark, _journal_path(path), {**journal, "redo": redo, "complete": False})
     yield
     files.write_note(spark, _journal_path(path), {**journal, "complete": True})
 
 
 def write_partitions(scored: DataFrame, path: str, keep_others: bool = False) -> None:
-    """Write one folder per step. Rebalancing gives a quiet hour one file and spreads a busy one over many tasks."""
-    writer = scored.hint("rebalance", "step").write.mode("overwrite").partitionBy("step")
-    # Small hours cost by the file rather than by the byte, so they must not all be merged into one task.
-    with preferring(scored.sparkSession, _SMALLEST_TASK, "1k"):
-        writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
+    """Write one folder per step."""
+    write_partitioned(scored, path, "step", keep_others=keep_others)
 
 
 def write_gold(scored: DataFrame, path: str) -> None:
@@ -102,37 +99,57 @@ def write_gold(scored: DataFrame, path: str) -> None:
         write_partitions(scored, path)
 
 
-def replace_steps(scored: DataFrame, path: str, steps: Steps, leave_out: Collection[str] = ()) -> DataFrame:
-    """Make ``scored`` the whole content of the given partitions and leave all others untouched.
+def replace_steps(scored: DataFrame, path: str, steps: Steps) -> None:
+    """Make ``scored`` the whole content of the given partitions and leave all others untouched."""
+    spark = scored.sparkSession
+    finish_replacement(spark, path)
+    with scratch_folder(spark, "gold-rows") as copy_path:
+        replace_table(scored, copy_path)
+        _update(spark, path, scored.schema, copy_path, _stored_steps(spark, path, steps), merge=False)
+
+
+def upsert_payments(scored: DataFrame, path: str, former_steps: Steps = ()) -> None:
+    """Insert or replace payments by ``txn_id``, writing each partition that changes once and no other.
 
-    ``scored`` may be derived from gold itself: it is copied in full before any partition changes. The copy is
-    returned, and keeps the columns named in ``leave_out``, which do not go into gold.
+    ``former_steps`` are the steps under which payments that have moved were stored.
     """
     spark = scored.sparkSession
     finish_replacement(spark, path)
-    copy_path = scratch_path(spark, "gold-partitions")
-    copy = replace_table(scored, copy_path)
-    emptied = list(set(steps) - distinct_steps(copy))
-    _replace_from(spark, path, copy.drop(*leave_out).schema, copy_path, emptied)
-    return copy
+    with scratch_folder(spark, "gold-rows") as copy_path:
+        if steps := distinct_steps(replace_table(scored, copy_path)):
+            stored = _stored_steps(spark, path, {*steps, *former_steps})
+            _update(spark, path, scored.schema, copy_path, stored, merge=True)
 
 
 def finish_replacement(spark: SparkSession, path: str) -> None:
-    """Complete a ``replace_steps`` that was stopped half-way, if there is one."""
+    """Complete an update that was stopped half-way, if there is one."""
     journal = files.read_note(spark, _journal_path(path))
     if journal is None or journal.get("complete"):
         return
-    if "copy_path" not in journal:
-        raise IncompleteGoldError(f"the last full write to {path} did not finish; score all payments again")
-    _replace_from(spark, path, StructType.fromJson(journal["schema"]), journal["copy_path"], journal["emptied"])
+    redo = journal.get("redo")
+    # A stop just as Spark swaps a partition loses the rows that a merge has to keep there.
+    if not redo or (redo["merge"] and _stored_steps(spark, path, redo["steps"]) != redo["steps"]):
+        raise IncompleteGoldError(f"the last write to {path} cannot be finished; score all payments again")
+    _update(spark, path, StructType.fromJson(journal["schema"]), **redo)
+
+
+def _stored_steps(spark: SparkSession, path: str, steps: Steps) -> list[int | None]:
+    present = set(files.child_names(spark, path))
+    return [step for step in steps if _folder_name(step) in present]
 
 
-def _replace_from(spark: SparkSession, path: str, schema: StructType, copy_path: str, emptied: Steps) -> None:
+def _update(spark: SparkSession, path: str, schema: StructType, copy_path: str, steps: Steps, merge: bool) -> None:
+    """Write the copied rows in place of the stored ``steps``, or with ``merge`` on top of them. It can be repeated."""
     rows = spark.read.schema(schema).parquet(copy_path)
-    with writing_gold(spark, path, schema, copy_path=copy_path, emptied=emptied):
+    if merge and steps:
+        others = _read_partitions(spark, path, schema, steps).join(rows.select("txn_id"), "txn_id", "anti")
+        rows = others.unionByName(rows, allowMissingColumns=True)
+    emptied = set(steps) - distinct_steps(spark.read.schema(schema).parquet(copy_path)) if steps else set()
+    if emptied and merge:
+        emptied -= distinct_steps(rows.where(in_steps(emptied)))
+    with writing_gold(spark, path, schema, copy_path=copy_path, steps=steps, merge=merge):
         write_partitions(rows, path, keep_others=True)
         # A dynamic overwrite does not touch a partition that gets no rows.
         for step in emptied:
-            folder = f"{path}/{_folder_name(step)}"
-            if files.exists(spark, folder):
-                rows.drop("step").limit(0).write.mode("overwrite").parquet(folder)
+            no_rows = spark.read.schema(rows.drop("step").schema).parquet(copy_path).limit(0)
+            no_rows.write.mode("overwrite").parquet(f"{path}/{_folder_name(step)}")

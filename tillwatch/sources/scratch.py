@@ -38,6 +38,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new path for the block, removed if the block succeeds. After a failure it stays, for the recovery to use."""
+    folder = scratch_path(spark, label)
+    yield folder
+    system, location = files.locate(spark, folder)
+    system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, keeping partitions and row order as they are."""
     shared_folder(rows.sparkSession)

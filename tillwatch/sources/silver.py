@@ -1,32 +1,74 @@
-"""The silver layer: plain Parquet from the last full load, with later merges committed on top of it."""
+"""The silver layer: Parquet by load and day, with later merges committed on top of it, also by day."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.functions.periods import day, is_one_of
 from tillwatch.schema import SILVER_DDL, require_columns
-from tillwatch.sources.tables import with_txn_ids
-from tillwatch.sources.versioned import KeyedTable
+from tillwatch.sources import files
+from tillwatch.sources.tables import few_listing_tasks, write_partitioned
+from tillwatch.sources.versioned import DELETED, KeyedTable
 
-# A merged payment remembers the delivery it came from, so that an older delivery can never replace it.
+# Where a loaded payment came from. A merged one names its delivery instead, so that no older one can replace it.
+ORIGIN_COLUMNS = ("file_name", "line_no", "load_no")
 DELIVERY_COLUMNS = ("delivery_id", "received_at")
-_MERGED_DDL = f"txn_id bigint, {SILVER_DDL}, delivery_id bigint, received_at timestamp"
 
+_STORED_DDL = (
+    f"txn_id bigint, {SILVER_DDL}, delivery_id bigint, received_at timestamp, "
+    "file_name string, line_no bigint, load_no int, day int"
+)
+
+Days = Collection[int | None]
+
+
+def write_silver(silver: DataFrame, path: str, files_per_day: int | None = None) -> DataFrame:
+    """Replace all of silver, merges included, and return it as read back."""
+    placed = silver.withColumn("day", day())
+    if "load_no" not in placed.columns:
+        placed = placed.withColumn("load_no", F.lit(0))
+    if files_per_day is not None:
+        placed = placed.repartition(files_per_day, "txn_id")
+    write_partitioned(placed, path, "load_no", "day", rebalance=files_per_day is None)
+    with few_listing_tasks(silver.sparkSession):
+        return silver.sparkSession.read.schema(placed.schema).parquet(path).select(silver.columns)
+
+
+def add_load(silver: DataFrame, path: str, load_no: int) -> None:
+    """Store the payments of one load, in place of any that an earlier attempt at that load left."""
+    write_partitioned(silver.withColumn("day", day()), f"{path}/load_no={load_no}", "day")
+
+
+def merge_into_silver(changes: DataFrame, path: str, replaced: DataFrame | None = None) -> None:
+    """Insert or replace payments in one commit. ``replaced`` gives the ``txn_id, day`` of their stored versions."""
+    rows = changes.withColumns({"day": day(), DELETED: F.lit(False)})
+    if replaced is not None:
+        moved = replaced.select("txn_id", "day").subtract(rows.select("txn_id", "day"))
+        rows = rows.unionByName(moved.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
+    _table(changes.sparkSession, path).upsert(rows)
+
+
+def stored_silver(spark: SparkSession, path: str, days: Days | None = None) -> DataFrame:
+    """The current payments with their origin, delivery and ``day``. With ``days``, only those partitions are read."""
+    with few_listing_tasks(spark):
+        return _table(spark, path).read(where=None if days is None else is_one_of("day", days))
 
-def _keyed(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _MERGED_DDL, keys=("txn_id",), has_base=True)
 
+def read_silver(spark: SparkSession, path: str, days: Days | None = None) -> DataFrame:
+    """The current payments, each with its unique ``txn_id``; all of them, or those of some ``days``."""
+    return stored_silver(spark, path, days).drop(*ORIGIN_COLUMNS, *DELIVERY_COLUMNS, "day")
 
-def silver_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Open stored silver for merging, which needs payments that were loaded with a ``txn_id``."""
-    require_columns(spark.read.parquet(path), "txn_id", source=path)
-    return _keyed(spark, path)
 
+class _SilverTable(KeyedTable):
+    def base(self) -> DataFrame:
+        loaded = self.spark.read.schema(self.ddl).parquet(self.path)
+        if all(name.startswith(("load_no=", "_", ".")) for name in files.child_names(self.spark, self.path)):
+            return loaded
+        # Silver that another writer stored as plain files has no folders to tell the day.
+        require_columns(self.spark.read.parquet(self.path), "txn_id", source=self.path)
+        return loaded.withColumn("day", day())
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """The current payments of stored silver, each with a unique ``txn_id``.
 
-    Payments that a stream appended from the CSV export have no id, so they are numbered as they are read.
-    """
-    loaded = spark.read.parquet(path)
-    if "txn_id" not in loaded.columns:
-        return with_txn_ids(loaded)
-    return _keyed(spark, path).read().drop(*DELIVERY_COLUMNS)
+def _table(spark: SparkSession, path: str) -> KeyedTable:
+    return _SilverTable(spark, path, _STORED_DDL, keys=("txn_id", "day"), partition_by=("day",))

@@ -1,6 +1,7 @@
 """Plain Parquet tables, and small tables made from Python values."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from typing import Any
 
 import pyarrow as pa
@@ -9,6 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwatch.session import preferring
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a folder of Parquet tables."""
@@ -26,8 +32,28 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_partitioned(rows: DataFrame, path: str, *by: str, rebalance: bool = True, keep_others: bool = False) -> None:
+    """Replace a Parquet table that has one folder per value of ``by``; with ``keep_others``, only the folders written.
+
+    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    """
+    options = {
+        "partitionOverwriteMode": "dynamic" if keep_others else "static",
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    }
+    writer = (rows.hint("rebalance", *by) if rebalance else rows).write.options(**options)
+    # Small partitions cost by the file rather than by the byte, so they must not all be merged into one task.
+    with preferring(rows.sparkSession, _SMALLEST_TASK, "1k"):
+        writer.parquet(path, mode="overwrite", partitionBy=list(by))
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block for opening partitioned tables. Left alone, Spark starts one task for each folder just to list it."""
+    return preferring(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
+
 def with_txn_ids(stored: DataFrame) -> DataFrame:
-    """Number the rows of a table that was stored without a ``txn_id``, as the CSV export is.
+    """Number the rows of a table that another writer stored without a ``txn_id``, only to break ties in one run.
 
     Apply it directly to a file scan, whose row order is the same when a task is run again.
     """

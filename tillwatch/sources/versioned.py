@@ -3,16 +3,20 @@
 A commit is a folder of its own under ``_commits`` and counts only once Spark has marked it with ``_SUCCESS``.
 Stored rows are never rewritten in place, so a stop at any moment leaves the previous state readable, and writing
 the newest commit again, as a restarted stream does, changes nothing.
+
+Every ``fanout``-th commit also takes in those since the last such one, every ``fanout**2``-th likewise, and so on. So
+the folders to read, and the times that a row is rewritten, grow only with the logarithm of the number of commits.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import matching, null_safe_join
 from tillwatch.sources import files
-from tillwatch.sources.tables import local_table
+from tillwatch.sources.tables import local_table, write_partitioned
 
 DELETED = "_deleted"
 _VERSION = "_version"
@@ -23,94 +27,105 @@ class _Commits:
     spark: SparkSession
     path: str
     ddl: str
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/_commits/{version:010d}"
-
-    def _versions(self, before: int | None = None) -> list[int]:
-        versions = [int(name) for name in files.child_names(self.spark, f"{self.path}/_commits")]
-        # Commits are written one after the other, so only the newest can be unfinished.
-        if versions and not files.exists(self.spark, f"{self._folder(versions[-1])}/_SUCCESS"):
-            versions.pop()
-        return [version for version in versions if before is None or version < before]
+    partition_by: tuple[str, ...] = field(default=(), kw_only=True)
+    fanout: int = field(default=8, kw_only=True)
 
     def next_version(self) -> int:
         """The number that the next commit gets."""
-        return max(self._versions(), default=-1) + 1
+        newest = max(map(int, files.child_names(self.spark, f"{self.path}/_commits")), default=0)
+        # Commits are written one after the other, so only the newest can be unfinished.
+        return newest + files.exists(self.spark, f"{self._folder(newest)}/_SUCCESS")
 
-    def _write(self, rows: DataFrame, version: int) -> None:
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:010d}"
+
+    def _first_in(self, version: int) -> int:
+        """The earliest commit whose rows the folder of this one holds."""
+        span = 1
+        while (version + 1) % (span * self.fanout) == 0:
+            span *= self.fanout
+        return version + 1 - span
+
+    def _scan(self, first: int, before: int | None, ddl: str) -> list[DataFrame]:
+        """The folders that hold the commits from ``first`` on."""
+        version, scans = (self.next_version() if before is None else before) - 1, []
+        while version >= first:
+            scans.append(self.spark.read.schema(ddl).parquet(self._folder(version)))
+            version = self._first_in(version) - 1
+        return scans
+
+    def _require_turn(self, version: int) -> None:
         expected = self.next_version()
         if version not in (expected - 1, expected):
             raise ValueError(f"{self.path} expects commit {expected}, not {version}; is this its stream's checkpoint?")
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.mode("overwrite").parquet(self._folder(version))
 
-    def _scan(self, folders: list[str], ddl: str) -> DataFrame:
-        return self.spark.read.schema(ddl).parquet(*folders) if folders else local_table(self.spark, [], ddl)
+    def _write(self, rows: DataFrame, version: int) -> None:
+        write_partitioned(rows, self._folder(version), *self.partition_by, rebalance=bool(self.partition_by))
+
+    def _empty(self) -> DataFrame:
+        return local_table(self.spark, [], self.ddl)
+
+
+def _stacked(*tables: DataFrame) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
 
 
 @dataclass(frozen=True)
 class AppendTable(_Commits):
     """A table that only grows."""
 
-    def append(self, rows: DataFrame, version: int) -> DataFrame:
-        """Add ``rows`` as the given commit and return them as read back."""
-        self._write(rows, version)
-        return self._scan([self._folder(version)], self.ddl)
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Add ``rows`` as the given commit."""
+        self._require_turn(version)
+        self._write(_stacked(rows, *self._scan(self._first_in(version), version, self.ddl)), version)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the commits before a given one."""
-        return self._scan([self._folder(version) for version in self._versions(before)], self.ddl)
+        return _stacked(self._empty(), *self._scan(0, before, self.ddl))
 
 
 @dataclass(frozen=True)
 class KeyedTable(_Commits):
-    """A table with one current row per value of its ``keys``.
-
-    A commit holds only the changed rows. Every ``compact_every``-th commit holds the whole table instead, which
-    bounds the work of a read; folders older than the last such commit are no longer used. With ``has_base`` the
-    plain Parquet files at ``path`` are the state before the first commit.
-    """
+    """A table with one current row per value of its ``keys``. A commit holds only the rows that changed."""
 
     keys: tuple[str, ...]
-    has_base: bool = False
-    compact_every: int = 32
+
+    def base(self) -> DataFrame:
+        """The rows before the first commit."""
+        return self._empty()
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace one row per key; a row whose optional ``_deleted`` is true removes its key."""
         version = self.next_version() if version is None else version
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        if self._is_whole(version):
-            changes = self._overlay(self.read(before=version), changes, changes)
-        self._write(changes.withColumn(_VERSION, F.lit(version).cast("long")), version)
-
-    def read(self, before: int | None = None, for_keys: DataFrame | None = None) -> DataFrame:
+        self._require_turn(version)
+        changes = changes.withColumn(_VERSION, F.lit(version).cast("long"))
+        if earlier := self._changes(self._first_in(version), version):
+            changes = self._newest(_stacked(changes, *earlier))
+        self._write(changes, version)
+
+    def read(
+        self, before: int | None = None, for_keys: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The current rows, or the rows as they were before a commit.
 
-        ``for_keys`` holds some of the key columns and narrows the result before anything is shuffled.
+        ``for_keys`` holds some of the key columns, and ``where`` is a condition on them. Both narrow every scan.
         """
-        versions = self._versions(before)
-        whole = max(filter(self._is_whole, versions), default=-1)
-        base_folders = [self._folder(whole)] if whole >= 0 else [self.path] if self.has_base else []
-        change_folders = [self._folder(version) for version in versions if version > whole]
 
-        def scan(folders: list[str], ddl: str) -> DataFrame:
-            rows = self._scan(folders, ddl)
-            return matching(rows, for_keys) if folders and for_keys is not None else rows
+        def narrowed(rows: DataFrame) -> DataFrame:
+            rows = rows if where is None else rows.where(where)
+            return rows if for_keys is None else matching(rows, for_keys)
 
-        base = scan(base_folders, self.ddl)
-        if not change_folders:
+        columns = self._empty().columns
+        base, folders = narrowed(self.base().select(columns)), self._changes(0, before)
+        if not folders:
             return base
-        changes = scan(change_folders, f"{self.ddl}, {DELETED} boolean, {_VERSION} bigint")
-        if len(change_folders) == 1:
-            return self._overlay(base, changes, changes)
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
-        return self._overlay(base, changes, changes.withColumn("_age", age).where("_age = 1"))
+        changes = narrowed(_stacked(*folders))
+        current = (changes if len(folders) == 1 else self._newest(changes)).where(~F.col(DELETED).eqNullSafe(True))
+        return null_safe_join(base, changes.select(*self.keys), self.keys, "anti").union(current.select(columns))
 
-    def _is_whole(self, version: int) -> bool:
-        return version > 0 and version % self.compact_every == 0
+    def _changes(self, first: int, before: int | None) -> list[DataFrame]:
+        return self._scan(first, before, f"{self.ddl}, {DELETED} boolean, {_VERSION} bigint")
 
-    def _overlay(self, base: DataFrame, changes: DataFrame, latest: DataFrame) -> DataFrame:
-        untouched = null_safe_join(base, changes.select(*self.keys), self.keys, "anti")
-        return untouched.unionByName(latest.where(~F.col(DELETED)).select(base.columns))
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")

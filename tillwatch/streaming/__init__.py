@@ -1,7 +1,6 @@
 """Structured Streaming jobs. Unless the caller sets a limit, no payment is dropped for being late.
 
-Where a result is a plain aggregation, Spark's state store holds the state and each batch upserts the groups that
-changed. The other jobs would need per-key state functions, which hand all rows of a hot key to one task. They keep
-their state in stored tables instead: each batch is reduced with the batch operators and merged with the stored rows
-that it touches. Either way a batch is committed under its id, so running it twice changes nothing.
+State lives in Spark's state store, so a batch costs its own rows and the keys that they touch, however long the
+history is. Rows are summed within each task first, so a busy account reaches its state as a few totals. Each batch
+commits the rows that changed under its id, and running it twice changes nothing.
 """

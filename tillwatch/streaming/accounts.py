@@ -1,54 +1,55 @@
 """Streams that follow the activity of accounts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
 from tillwatch.functions.periods import DAY, MICROS_PER_STEP, long_step
-from tillwatch.functions.velocity import LOOKBACK, MEASURE_NAMES, TOTALS, measures_as_of, merged_totals, named
-from tillwatch.operators.velocity import ACCOUNT_SIDE, account_entries, account_hours
-from tillwatch.sources.versioned import KeyedTable
-from tillwatch.streaming.job import AggregateJob, StreamJob
+from tillwatch.functions.velocity import LOOKBACK, MEASURES, TOTALS, own_totals
+from tillwatch.operators.velocity import account_entries
+from tillwatch.streaming.job import AggregateJob
+from tillwatch.streaming.state import combined, greatest, total, with_state
+
+_FOLDS = dict(zip(TOTALS, (total, total, greatest)))
 
 
-class AccountFeatures(StreamJob):
+class AccountFeatures(AggregateJob):
     """An online feature store: each sender's and receiver's velocity as of its newest payment.
 
-    A stored row carries the account's hourly totals of the last 30 days, at most 721 of them. An older hour can
-    never count again, because the newest step only moves forward.
+    An account's state is its hourly totals of the last 30 days, at most 721 of them. An older hour can never count
+    again, because the newest step only moves forward.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
         ddl = (
             "side string, account string, last_step int, "
-            "tx_count_1d bigint, tx_count_7d bigint, sum_amount_7d double, max_amount_30d double, "
-            "hours array<struct<step: int, payments: bigint, amount_sum: double, amount_max: double>>"
+            "tx_count_1d bigint, tx_count_7d bigint, sum_amount_7d double, max_amount_30d double"
         )
-        self.store = KeyedTable(spark, f"{folder}/store", ddl, ACCOUNT_SIDE)
+        super().__init__(spark, folder, ddl, keys=("side", "account"))
 
     def prepare(self, payments: DataFrame) -> DataFrame:
-        return payments.select("step", "amount", "nameOrig", "nameDest")
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        touched = account_entries(batch.where(filled("step")))
-        stored = self.store.read(before=version, for_keys=touched).select(*ACCOUNT_SIDE, F.inline("hours"))
-        hours = (
-            account_hours(batch)
-            .unionByName(stored)
-            .withColumn("last_step", F.max("step").over(Window.partitionBy(*ACCOUNT_SIDE)))
-            .where(F.col("last_step") - long_step() <= LOOKBACK)
-            .groupBy(*ACCOUNT_SIDE, "last_step", "step")
-            .agg(*merged_totals())
-        )
-        accounts = hours.groupBy(*ACCOUNT_SIDE, "last_step").agg(
-            *named(measures_as_of(F.col("last_step")), MEASURE_NAMES),
-            F.collect_list(F.struct("step", *TOTALS)).alias("hours"),
-        )
-        self.store.upsert(accounts, version)
+        entries = account_entries(payments, "step", "amount").where(filled("account", "step")).withColumns(own_totals())
+        entries = entries.withColumn("payments", F.col("payments").cast("long"))
+        hours = combined(entries, [*self.groups.keys, "step"], payments="sum", amount_sum="sum", amount_max="max")
+        state_ddl = "steps array<int>, payments array<bigint>, amount_sum array<double>, amount_max array<double>"
+        return with_state(hours, self.groups.keys, _add_hours, state_ddl, self.groups.ddl)
+
+
+def _add_hours(state: tuple | None, new_hours: Iterator[tuple]) -> tuple[tuple, list[tuple]]:
+    hours = {step: totals for step, *totals in zip(*state or ())}
+    for step, *totals in new_hours:
+        known = hours.get(step, [None] * len(totals))
+        hours[step] = [fold(*both) for fold, *both in zip(_FOLDS.values(), known, totals)]
+    last_step = max(hours)
+
+    def within(reach: int) -> dict[str, tuple]:
+        rows = ((step, *totals) for step, totals in hours.items() if last_step - step <= reach)
+        return dict(zip(("step", *TOTALS), zip(*rows)))
 
-    def read(self) -> DataFrame:
-        return self.store.read().drop("hours")
+    measures = [_FOLDS[measure.total](*within(measure.reach)[measure.total]) for measure in MEASURES]
+    return tuple(map(list, within(LOOKBACK).values())), [(last_step, *measures)]
 
 
 class ReceiverInflow(AggregateJob):

@@ -1,18 +1,20 @@
 """Streams over scored payments: the running summary, the top list, cases and their verdicts."""
 
+from collections.abc import Iterator
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.payments import amount_total, filled, is_alert
+from tillwatch.functions.payments import filled, is_alert
 from tillwatch.functions.periods import DAY, MICROS_PER_SECOND, MICROS_PER_STEP, STEP_ZERO, WEEK, day, step_start_micros
 from tillwatch.operators.alerts import summary_aggregates
-from tillwatch.operators.joins import lookup, matching, not_in
-from tillwatch.operators.patterns import with_run_start
 from tillwatch.operators.review import top_scores
 from tillwatch.sources.versioned import DELETED, AppendTable, KeyedTable
 from tillwatch.streaming.job import AggregateJob, StreamJob
+from tillwatch.streaming.state import combined, with_state
 
 
 class HourlySummary(AggregateJob):
@@ -47,87 +49,93 @@ class DailyTopScores(StreamJob):
         return self.lists.read()
 
 
-class AlertCases(StreamJob):
-    """One case per run of a sender's alerts that are at most ``max_gap`` steps apart."""
+class AlertCases(AggregateJob):
+    """One case per run of a sender's alerts that are at most ``max_gap`` steps apart. A sender's state is its cases."""
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float, max_gap: int = DAY) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, f"nameOrig string, {_CASE_DDL}", keys=("nameOrig", "first_step"))
         self.threshold, self.max_gap = threshold, max_gap
-        ddl = "nameOrig string, first_step int, last_step int, alerts bigint, amount_sum double, max_score double"
-        self.cases = KeyedTable(spark, f"{folder}/cases", ddl, keys=("nameOrig", "first_step"))
 
     def prepare(self, scored: DataFrame) -> DataFrame:
         alerts = scored.where(filled("nameOrig", "step") & is_alert(self.threshold))
-        return alerts.select("nameOrig", "step", "amount", "score")
+        counted = alerts.withColumn("alerts", F.lit(1).cast("long")).fillna(0.0, "amount")
+        hours = combined(counted, ["nameOrig", "step"], alerts="sum", amount="sum", score="max")
+        update, changes_ddl = partial(_add_alerts, self.max_gap), f"{self.groups.ddl}, {DELETED} boolean"
+        return with_state(hours, ["nameOrig"], update, f"cases array<struct<{_CASE_DDL}>>", changes_ddl)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        hours = batch.groupBy("nameOrig", F.col("step").alias("first_step")).agg(
-            F.max("step").alias("last_step"),
-            F.count("*").alias("alerts"),
-            amount_total().alias("amount_sum"),
-            F.max("score").alias("max_score"),
-        )
-        stored = self.cases.read(before=version, for_keys=batch.select("nameOrig")).withColumn("stored", F.lit(True))
-        spans = with_run_start(hours.unionByName(stored, allowMissingColumns=True), "nameOrig", self.max_gap)
-        cases = spans.groupBy("nameOrig", F.col("run_start").alias("first_step")).agg(
-            F.max("last_step").alias("last_step"),
-            F.sum("alerts").alias("alerts"),
-            F.sum("amount_sum").alias("amount_sum"),
-            F.max("max_score").alias("max_score"),
-            F.lit(False).alias(DELETED),
-        )
-        absorbed = spans.where(F.col("stored") & (F.col("first_step") != F.col("run_start"))).select(
-            "nameOrig", "first_step", F.lit(True).alias(DELETED)
-        )
-        self.cases.upsert(cases.unionByName(absorbed, allowMissingColumns=True), version)
 
-    def read(self) -> DataFrame:
-        return self.cases.read()
+_CASE_DDL = "first_step int, last_step int, alerts bigint, amount_sum double, max_score double"
+
+
+class _Case(NamedTuple):
+    first_step: int
+    last_step: int
+    alerts: int
+    amount_sum: float
+    max_score: float
+
+    def absorb(self, later: "_Case") -> "_Case":
+        last_step, max_score = max(self.last_step, later.last_step), max(self.max_score, later.max_score)
+        alerts, amount_sum = self.alerts + later.alerts, self.amount_sum + later.amount_sum
+        return _Case(self.first_step, last_step, alerts, amount_sum, max_score)
+
+
+def _add_alerts(max_gap: int, state: tuple | None, hours: Iterator[tuple]) -> tuple[tuple, list[tuple]]:
+    """Merge hourly totals into a sender's cases. Those that changed come out, and those absorbed as deleted."""
+    stored = {case[0]: _Case(*case) for case in state[0]} if state else {}
+    spans = dict(stored)
+    for step, *totals in hours:
+        hour = _Case(step, step, *totals)
+        spans[step] = spans[step].absorb(hour) if step in spans else hour
+    cases: list[_Case] = []
+    for span in sorted(spans.values()):
+        continues = cases and span.first_step - cases[-1].last_step <= max_gap
+        cases.append(cases.pop().absorb(span) if continues else span)
+    changed = [(*case, False) for case in cases if stored.pop(case.first_step, None) != case]
+    return (list(map(tuple, cases)),), changed + [(*case, True) for case in stored.values()]
 
 
 class AlertVerdicts(StreamJob):
-    """Alerts with the verdicts that follow within ``max_wait`` steps, whichever of the two arrives first."""
+    """Alerts with the verdicts that follow within ``max_wait`` steps, whichever of the two arrives first.
 
-    ALERT_DDL = "txn_id bigint, step int, score double"
-    VERDICT_DDL = "verdict_id bigint, txn_id bigint, decided_at timestamp, verdict_label int"
-    MATCH_DDL = "txn_id bigint, verdict_id bigint, step int, score double, verdict_label int, wait_seconds bigint"
+    Both wait in the state of a stream-stream join. The verdicts on one payment are dealt over ``salts`` keys.
+    """
+
+    output_mode = "append"
 
     def __init__(
-        self, spark: SparkSession, folder: str, threshold: float, max_wait: int = WEEK, step_zero: datetime = STEP_ZERO
+        self,
+        spark: SparkSession,
+        folder: str,
+        threshold: float,
+        max_wait: int = WEEK,
+        step_zero: datetime = STEP_ZERO,
+        salts: int = 8,
     ) -> None:
         super().__init__(spark, folder)
-        self.threshold, self.max_wait, self.step_zero = threshold, max_wait, step_zero
-        self.alerts = AppendTable(spark, f"{folder}/alerts", self.ALERT_DDL)
-        self.verdicts = AppendTable(spark, f"{folder}/verdicts", self.VERDICT_DDL)
-        self.matches = AppendTable(spark, f"{folder}/matches", self.MATCH_DDL)
+        self.threshold, self.max_wait, self.step_zero, self.salts = threshold, max_wait, step_zero, salts
+        ddl = "txn_id bigint, verdict_id bigint, step int, score double, verdict_label int, wait_seconds bigint"
+        self.events = AppendTable(spark, f"{folder}/events", ddl)
 
     def prepare(self, scored: DataFrame, verdicts: DataFrame) -> DataFrame:
         alerts = scored.where(filled("step") & is_alert(self.threshold)).select("txn_id", "step", "score")
-        rulings = verdicts.where(filled("txn_id")).select(
-            "verdict_id", "txn_id", "decided_at", F.col("isFraud").alias("verdict_label")
-        )
-        return alerts.unionByName(rulings, allowMissingColumns=True)
-
-    def apply(self, batch: DataFrame, version: int) -> None:
-        old_alerts, old_verdicts = self.alerts.read(before=version), self.verdicts.read(before=version)
-        is_verdict = filled("verdict_id")
-        new_alerts = self.alerts.append(batch.where(~is_verdict).select(old_alerts.columns), version)
-        delivered = batch.where(is_verdict).select(old_verdicts.columns).distinct()
-        new_verdicts = self.verdicts.append(not_in(delivered, old_verdicts, "verdict_id"), version)
-
-        # A verdict has one alert at most, so an old verdict with a new alert cannot have been matched before.
-        verdicts = new_verdicts.unionByName(matching(old_verdicts, new_alerts.select("txn_id")))
-        alerts = new_alerts.unionByName(matching(old_alerts, new_verdicts.select("txn_id")))
+        delivered = verdicts.where(filled("txn_id")).dropDuplicates(["verdict_id"])
+        salted = delivered.withColumn("salt", F.pmod(F.hash("verdict_id"), self.salts))
         wait = F.unix_micros("decided_at") - step_start_micros(self.step_zero)
         matches = (
-            lookup(verdicts, alerts, ["txn_id"], spread_by="verdict_id")
+            salted.join(alerts.withColumn("salt", F.explode(F.lit(list(range(self.salts))))), ["txn_id", "salt"])
             .where(wait.between(0, self.max_wait * MICROS_PER_STEP))
-            .withColumn("wait_seconds", F.floor(wait / MICROS_PER_SECOND))
+            .withColumns({"verdict_label": F.col("isFraud"), "wait_seconds": F.floor(wait / MICROS_PER_SECOND)})
+            .select(*alerts.columns, "verdict_id", "verdict_label", "wait_seconds")
         )
-        self.matches.append(matches.drop("decided_at"), version)
+        return matches.unionByName(alerts, allowMissingColumns=True)
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        self.events.append(batch, version)
 
     def read(self) -> DataFrame:
         """The matches, and one row without a verdict for each alert that has none so far."""
-        matches = self.matches.read()
-        waiting = self.alerts.read().join(matches.select("txn_id").distinct(), "txn_id", "anti")
-        return matches.unionByName(waiting, allowMissingColumns=True)
+        events = self.events.read()
+        matches = events.where(filled("verdict_id"))
+        waiting = events.where(F.isnull("verdict_id")).join(matches.select("txn_id").distinct(), "txn_id", "anti")
+        return matches.unionByName(waiting)

@@ -5,38 +5,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.payments import filled
-from tillwatch.operators.changes import arrival
-from tillwatch.operators.features import to_silver
-from tillwatch.operators.joins import not_in
-from tillwatch.schema import FEED_DDL, PAYMENT_COLUMNS, PAYMENT_SCHEMA, SILVER_DDL
-from tillwatch.sources.csv_export import watch_payments_csv
+from tillwatch.plans.ingest import append_lines
+from tillwatch.schema import FEED_DDL, PAYMENT_COLUMNS
+from tillwatch.sources import files
+from tillwatch.sources.csv_export import number_lines, watch_csv_text
+from tillwatch.sources.scratch import stage, temporary_stages
+from tillwatch.sources.silver import read_silver
 from tillwatch.sources.versioned import AppendTable, KeyedTable
 from tillwatch.streaming.job import StreamJob, start_stream
 
 
-def csv_to_bronze(
-    spark: SparkSession, landing: str, bronze_path: str, checkpoint: str, every: str | None = None
+def csv_to_layers(
+    spark: SparkSession, landing: str, bronze_path: str, silver_path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each CSV file that lands in a folder to bronze, exactly once."""
-    writer = watch_payments_csv(spark, landing).writeStream.format("parquet").option("path", bronze_path)
-    return start_stream(writer, checkpoint, every)
+    """Append each CSV file that lands in a folder to bronze and silver, exactly once and as a batch load would."""
 
+    def commit(text: DataFrame, _: int) -> None:
+        with temporary_stages(spark):
+            append_lines(number_lines(text), bronze_path, silver_path)
 
-def bronze_to_silver(
-    spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Append whatever ``csv_to_bronze`` commits to silver, exactly once."""
-    silver = to_silver(spark.readStream.schema(PAYMENT_SCHEMA).parquet(bronze_path))
-    return start_stream(silver.writeStream.format("parquet").option("path", silver_path), checkpoint, every)
+    files.make_folder(spark, silver_path)
+    return start_stream(watch_csv_text(spark, landing).writeStream.foreachBatch(commit), checkpoint, every)
 
 
 def catch_up_layers(
-    spark: SparkSession, landing: str, bronze_path: str, silver_path: str, checkpoints: str
+    spark: SparkSession, landing: str, bronze_path: str, silver_path: str, checkpoint: str
 ) -> DataFrame:
     """Take all CSV files that have landed since the last run through bronze into silver, and return silver."""
-    csv_to_bronze(spark, landing, bronze_path, f"{checkpoints}/bronze").awaitTermination()
-    bronze_to_silver(spark, bronze_path, silver_path, f"{checkpoints}/silver").awaitTermination()
-    return spark.read.schema(SILVER_DDL).parquet(silver_path)
+    csv_to_layers(spark, landing, bronze_path, silver_path, checkpoint).awaitTermination()
+    return read_silver(spark, silver_path)
 
 
 class CurrentPayments(StreamJob):
@@ -44,24 +41,20 @@ class CurrentPayments(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.deliveries = AppendTable(spark, f"{folder}/deliveries", FEED_DDL)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", FEED_DDL)
         self.payments = KeyedTable(spark, f"{folder}/payments", f"{FEED_DDL}, versions bigint", keys=("txn_id",))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.select("delivery_id", "received_at", "txn_id", *PAYMENT_COLUMNS)
+        # A delivery that names no payment forms a group of its own, and so comes out exactly once.
+        stray = F.when(F.isnull("txn_id"), F.col("delivery_id")).alias("stray")
+        latest = F.max(F.struct("received_at", "delivery_id", *PAYMENT_COLUMNS)).alias("latest")
+        per_payment = feed.dropDuplicates(["delivery_id"]).groupBy("txn_id", stray)
+        return per_payment.agg(latest, F.count("*").alias("versions")).select("txn_id", "latest.*", "versions")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        unseen = not_in(batch.distinct(), self.deliveries.read(before=version), "delivery_id")
-        fresh = self.deliveries.append(unseen, version)
-        self.quarantine.append(fresh.where(F.col("txn_id").isNull()), version)
-
-        named = fresh.where(filled("txn_id")).withColumn("versions", F.lit(1))
-        stored = self.payments.read(before=version, for_keys=named.select("txn_id"))
-        latest = F.max_by(F.struct("delivery_id", "received_at", *PAYMENT_COLUMNS), arrival())
-        per_payment = named.unionByName(stored).groupBy("txn_id")
-        merged = per_payment.agg(latest.alias("latest"), F.sum("versions").alias("versions"))
-        self.payments.upsert(merged.select("txn_id", "latest.*", "versions"), version)
+        changed = stage(batch)
+        self.quarantine.append(changed.where(F.isnull("txn_id")).drop("versions"), version)
+        self.payments.upsert(changed.where(filled("txn_id")), version)
 
     def read(self) -> DataFrame:
         return self.payments.read().select("txn_id", "delivery_id", "versions", *PAYMENT_COLUMNS)

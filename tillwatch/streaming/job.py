@@ -5,14 +5,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillwatch.session import preferring
+from tillwatch.sources.csv_export import EVERY_FILE
 from tillwatch.sources.scratch import temporary_stages
 from tillwatch.sources.versioned import KeyedTable
 
 MIN_STATE_STORES = 8
 
 
+def watch_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files that land in a folder as a stream, whatever their age."""
+    return spark.readStream.schema(schema).options(**EVERY_FILE).parquet(folder)
+
+
 def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a stream that runs at an interval such as ``"1 minute"``, or ends once it has caught up."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
@@ -22,6 +29,8 @@ def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -
 class StreamJob(ABC):
     """A stream that keeps its tables and its checkpoint under one folder and resumes from there."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -45,8 +54,11 @@ class StreamJob(ABC):
             with temporary_stages(self.spark):
                 self.apply(batch, version)
 
-        writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(commit)
-        return start_stream(writer, f"{self.folder}/checkpoint", every)
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(commit)
+        # Every batch commits one state store per shuffle partition, and Spark's default of 200 ignores the cluster.
+        stores = max(self.spark.sparkContext.defaultParallelism, MIN_STATE_STORES)
+        with preferring(self.spark, "spark.sql.shuffle.partitions", stores):
+            return start_stream(writer, f"{self.folder}/checkpoint", every)
 
     def replay(self, *inputs: Sequence[DataFrame]) -> DataFrame:
         """Backfill the job from stored rows and return its result.
@@ -59,13 +71,13 @@ class StreamJob(ABC):
             for number, rows in enumerate(instalment):
                 landing = f"{self.folder}/landing/{number}"
                 rows.write.mode("append").parquet(landing)
-                streams.append(self.spark.readStream.schema(rows.schema).parquet(landing))
+                streams.append(watch_table(self.spark, landing, rows.schema))
             self.start(*streams).awaitTermination()
         return self.read()
 
 
 class AggregateJob(StreamJob):
-    """A job whose ``prepare`` is a streaming aggregation by ``keys``, with the changed groups upserted into a table."""
+    """A job whose ``prepare`` keeps state and puts out the rows that changed, which are upserted by ``keys``."""
 
     def __init__(self, spark: SparkSession, folder: str, ddl: str, keys: tuple[str, ...]) -> None:
         super().__init__(spark, folder)
@@ -76,9 +88,3 @@ class AggregateJob(StreamJob):
 
     def read(self) -> DataFrame:
         return self.groups.read()
-
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        # Every batch commits one state store per shuffle partition, and Spark's default of 200 ignores the cluster.
-        stores = max(self.spark.sparkContext.defaultParallelism, MIN_STATE_STORES)
-        with preferring(self.spark, "spark.sql.shuffle.partitions", stores):
-            return super().start(*streams, every=every)

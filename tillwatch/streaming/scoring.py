@@ -1,50 +1,84 @@
 """Scoring each new payment on arrival."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled, row_features
+from tillwatch.functions.periods import is_one_of
+from tillwatch.functions.velocity import LOOKBACK
 from tillwatch.models.loading import Model
 from tillwatch.operators.arrival_velocity import with_arrival_velocity
-from tillwatch.operators.changes import first_deliveries
 from tillwatch.operators.features import to_silver
-from tillwatch.operators.joins import matching
-from tillwatch.schema import VELOCITY_FEATURES
+from tillwatch.operators.velocity import ledger_hours
+from tillwatch.schema import PAYMENT_COLUMNS, VELOCITY_FEATURES
+from tillwatch.sources import files
 from tillwatch.sources.scratch import stage
 from tillwatch.sources.versioned import AppendTable
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.job import StreamJob, watch_table
 
-# What later arrivals need to know of a payment.
-_LEDGER_COLUMNS = ("txn_id", "step", "amount", "nameOrig", "nameDest")
 _SCORES_DDL = ", ".join(
     [
-        "txn_id bigint, step int, amount double, nameOrig string, nameDest string",
+        "txn_id bigint, step int",
         *(f"{name} {'bigint' if name.startswith('tx_count') else 'double'}" for name in VELOCITY_FEATURES),
         "score double",
     ]
 )
+_HOURS_DDL = (
+    "account string, side string, step int, "
+    "payments bigint, amount_sum double, amount_max double, month int, bucket int"
+)
 
 
 class ArrivalScores(StreamJob):
     """Scores the first delivery of each new payment from what was known at that moment; a score is never revised.
 
     Batches must follow the order of arrival. Inside a batch, rows may come in any order.
+
+    The history is read once, at the first start. Its ids go into the state store, and its totals per account and hour
+    into a table that each batch extends. That table is partitioned by month and by one of ``buckets`` groups of
+    accounts, so a batch reads only its own accounts' buckets in the months that it looks back on.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame, model: Model) -> None:
+    def __init__(self, spark: SparkSession, folder: str, history: DataFrame, model: Model, buckets: int = 16) -> None:
         super().__init__(spark, folder)
-        self.history = history.select(*_LEDGER_COLUMNS)
-        self.model = model
+        self.history, self.model, self.buckets = history, model, buckets
         self.scores = AppendTable(spark, f"{folder}/scores", _SCORES_DDL)
+        self.hours = AppendTable(spark, f"{folder}/hours-{buckets}", _HOURS_DDL, partition_by=("month", "bucket"))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.where(filled("txn_id"))
+        known_ids = f"{self.folder}/history"
+        if not files.exists(self.spark, f"{known_ids}/_SUCCESS"):
+            self.hours.append(self._placed_hours(self.history), 0)
+            self.history.select("txn_id").write.mode("overwrite").parquet(known_ids)
+
+        delivery = F.struct("received_at", "delivery_id", *PAYMENT_COLUMNS).alias("delivery")
+        deliveries = feed.where(filled("txn_id")).select("txn_id", delivery, F.current_timestamp().alias("batch_time"))
+        known = watch_table(self.spark, known_ids, "txn_id bigint")
+        sightings = deliveries.unionByName(known, allowMissingColumns=True)
+        # A payment is new while all its sightings are deliveries of one batch, which is then the current one.
+        is_new = F.bool_and(filled("delivery")) & (F.min("batch_time") == F.max("batch_time"))
+        payments = sightings.groupBy("txn_id").agg(F.min("delivery").alias("first"), is_new.alias("is_new"))
+        return payments.where("is_new").select("txn_id", "first.*")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        known = self.history.unionByName(self.scores.read(before=version).select(*_LEDGER_COLUMNS))
-        new = stage(first_deliveries(batch).join(matching(known, batch.select("txn_id")), "txn_id", "anti"))
-        enriched = with_arrival_velocity(to_silver(new), known)
+        new = stage(batch)
+        added = self._placed_hours(new)
+        past = self.hours.read(before=version + 1).where(_within_reach(added))
+        enriched = with_arrival_velocity(to_silver(new), past)
         scored = self.model.score(enriched.withColumns(row_features()))
-        self.scores.append(scored.select(*_LEDGER_COLUMNS, *VELOCITY_FEATURES, "score"), version)
+        self.scores.append(scored.select("txn_id", "step", *VELOCITY_FEATURES, "score"), version)
+        self.hours.append(added, version + 1)
 
     def read(self) -> DataFrame:
-        return self.scores.read().select("txn_id", "step", *VELOCITY_FEATURES, "score")
+        return self.scores.read()
+
+    def _placed_hours(self, payments: DataFrame) -> DataFrame:
+        month, bucket = F.floor(F.col("step") / LOOKBACK).cast("int"), F.pmod(F.hash("account"), self.buckets)
+        return ledger_hours(payments).withColumns({"month": month, "bucket": bucket})
+
+
+def _within_reach(hours: DataFrame) -> Column:
+    """Whether a partition holds totals that the given hours look back on."""
+    touched = hours.select("month", "bucket").distinct().collect()
+    months = {month for month, _ in touched} | {month - 1 for month, _ in touched if month is not None}
+    return is_one_of("month", months) & is_one_of("bucket", {bucket for _, bucket in touched})
