@@ -22,6 +22,7 @@ from tillwatch.operators.joins import lookup
 from tillwatch.sources.scratch import stage
 
 MIN_SIMILARITY = 0.75
+SAMPLE_FILES = 1000
 
 # The templates are broadcast, so their size is bounded.
 MAX_TEMPLATE_CHARACTERS = 2**24
@@ -42,7 +43,7 @@ def scan_licenses(
     """
     vectors = _template_vectors(files.sparkSession, templates)
     key = document_key().withField("path", F.col("path")).alias("key")
-    passages = _passages(_telling_terms(vectors, min_similarity)).alias("passages")
+    passages = _passages(_telling_terms(files, vectors, min_similarity)).alias("passages")
     folder = F.regexp_replace("path", "(^|/)[^/]*$", "").alias("folder")
     listed = stage(files.select(key, folder, passages))
 
@@ -84,15 +85,19 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
     return stage(terms.select("template", "license", "term", "idf", (weight / length).alias("weight")))
 
 
-def _telling_terms(vectors: DataFrame, min_similarity: float) -> list[str]:
+def _telling_terms(files: DataFrame, vectors: DataFrame, min_similarity: float) -> list[str]:
     """Terms of which a passage needs at least one to reach ``min_similarity`` with any template.
 
     A cosine is at most the length of the template's vector over the shared terms. So terms can be set aside until
-    their length would reach the threshold, and short words go first because they are the common ones.
+    their length would reach the threshold. Any order loses no match; the most common in a sample go first.
     """
-    in_order = Window.partitionBy("template").orderBy(F.col("term").rlike("[0-9]"), F.length("term"), "term")
+    sample = files.sample(min(1.0, SAMPLE_FILES / max(files.count(), 1)), seed=0)
+    sampled_terms = sample.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    commonness = sampled_terms.join(F.broadcast(vectors), "term", "semi").groupBy("term").count()
+    in_order = Window.partitionBy("template").orderBy(F.desc("count"), "weight", "term")
     set_aside = F.sqrt(F.sum(F.col("weight") ** 2).over(in_order))
-    telling = vectors.withColumn("length", set_aside).where(F.col("length") >= min_similarity - 1e-6)
+    ordered = vectors.join(commonness, "term", "left").withColumn("length", set_aside)
+    telling = ordered.where(F.col("length") >= min_similarity - 1e-6)
     return [row.term for row in telling.select("term").distinct().collect()]
 
 
@@ -110,29 +115,32 @@ def _passages(telling_terms: Sequence[str]) -> Column:
     return F.when(might_match(text), F.filter(passages, might_match))
 
 
-def _best_matches(listed: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
-    """The files that hold a notice, each with its best one. The least ``notice`` is the best."""
-    passage = ["key", "folder", "passage"]
-    texts = listed.select("key", "folder", F.posexplode("passages").alias("passage", "text"))
-    terms = _term_frequencies(texts.repartition("key").distinct(), *passage)
+def _cosines(passages: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The ``cosine`` of each ``passage`` with each template that shares a term with its ``text``."""
+    terms = _term_frequencies(passages.repartition("passage"), "passage")
     # A term of no template, such as an author's name, gets the least weight that a term can have.
-    weighed = terms.join(F.broadcast(vectors.select("term", "idf").distinct()), "term", "left").select(
-        *passage, "term", (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("own")
-    )
-    length = F.sqrt(F.sum(F.col("own") ** 2).over(Window.partitionBy(*passage)))
-    normed = weighed.withColumn("own", F.col("own") / length)
-    cosines = (
-        normed.join(F.broadcast(vectors), "term")
-        .groupBy(*passage, "template", "license")
+    own = F.col("tf") * F.coalesce("idf", F.lit(1.0))
+    length = F.sqrt(F.sum(own * own).over(Window.partitionBy("passage")))
+    return (
+        terms.join(F.broadcast(vectors.select("term", "idf").distinct()), "term", "left")
+        .select("passage", "term", (own / length).alias("own"))
+        .join(F.broadcast(vectors), "term")
+        .groupBy("passage", "template", "license")
         .agg(F.round(F.sum(F.col("own") * F.col("weight")), 9).alias("cosine"))
     )
-    notice = F.struct(
-        (F.col("license") == NO_GRANT).alias("grants_nothing"),
-        (1 - F.col("cosine")).alias("distance"),
-        "license",
-        F.col("key.path").alias("path"),
-    )
-    return cosines.where(F.col("cosine") >= min_similarity).groupBy("key", "folder").agg(F.min(notice).alias("notice"))
+
+
+def _best_matches(listed: DataFrame, vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """The files that hold a notice, each with its best one, which is the least. Equal passages are scored once."""
+    texts = listed.select("key", "folder", F.explode("passages").alias("text"))
+    texts = texts.withColumn("passage", F.unhex(F.md5("text")))
+    cosines = _cosines(texts.select("passage", "text").distinct(), vectors).where(F.col("cosine") >= min_similarity)
+    grants_nothing = (F.col("license") == NO_GRANT).alias("grants_nothing")
+    match = F.struct(grants_nothing, (1 - F.col("cosine")).alias("distance"), "license")
+    matches = stage(cosines.groupBy("passage").agg(F.min(match).alias("match")))
+    matched = lookup(texts.drop("text"), matches, ["passage"], spread_by="key").where(F.isnotnull("match"))
+    notice = F.col("match").withField("path", F.col("key.path"))
+    return matched.groupBy("key", "folder").agg(F.min(notice).alias("notice"))
 
 
 def _by_folder(listed: DataFrame, notices: DataFrame) -> DataFrame:
