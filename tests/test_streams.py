@@ -87,6 +87,12 @@ def test_an_arrival_reads_only_its_own_accounts_and_months(spark, model, tmp_pat
     assert_rows(scores.select("txn_id", "tx_count_orig_1d", "tx_count_dest_1d"), [(99, 2, 41)])
 
 
+def test_a_late_payment_counts_if_it_is_in_range_and_never_sets_an_account_back(spark, tmp_path):
+    late = builders.payments(spark, {"step": 0}, {"step": 779, "amount": 99.0}, {"step": 780, "amount": 50.0})
+    found = accounts.AccountFeatures(spark, str(tmp_path)).replay([builders.payments(spark, {"step": 1500}), late])
+    assert_rows(found.where("side = 'orig'"), [("orig", "C1", 1500, 1, 1, 10.0, 50.0)])
+
+
 def test_a_late_alert_joins_two_stored_cases(spark, tmp_path):
     def alerts_at(*steps):
         return builders.payments(spark, *({"step": step} for step in steps)).withColumn("score", F.lit(0.9))

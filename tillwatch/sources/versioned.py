@@ -86,9 +86,13 @@ class AppendTable(_Commits):
 
 @dataclass(frozen=True)
 class KeyedTable(_Commits):
-    """A table with one current row per value of its ``keys``. A commit holds only the rows that changed."""
+    """A table with one current row per value of its ``keys``. A commit holds only the rows that changed.
+
+    The current row is that of the newest commit, among those that are greatest in the ``precedence`` columns.
+    """
 
     keys: tuple[str, ...]
+    precedence: tuple[str, ...] = ()
 
     def base(self) -> DataFrame:
         """The rows before the first commit."""
@@ -120,12 +124,13 @@ class KeyedTable(_Commits):
         if not folders:
             return base
         changes = narrowed(_stacked(*folders))
-        current = (changes if len(folders) == 1 else self._newest(changes)).where(~F.col(DELETED).eqNullSafe(True))
+        newest = self._newest(changes) if len(folders) > 1 or self.precedence else changes
+        current = newest.where(~F.col(DELETED).eqNullSafe(True))
         return null_safe_join(base, changes.select(*self.keys), self.keys, "anti").union(current.select(columns))
 
     def _changes(self, first: int, before: int | None) -> list[DataFrame]:
         return self._scan(first, before, f"{self.ddl}, {DELETED} boolean, {_VERSION} bigint")
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*map(F.desc, (*self.precedence, _VERSION))))
         return changes.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -1,25 +1,24 @@
 """Streams that follow the activity of accounts."""
 
-from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import filled
 from tillwatch.functions.periods import DAY, MICROS_PER_STEP, long_step
-from tillwatch.functions.velocity import LOOKBACK, MEASURES, TOTALS, own_totals
-from tillwatch.operators.velocity import account_entries
+from tillwatch.functions.velocity import LOOKBACK, MEASURE_NAMES, TOTALS, measures_as_of, named, own_totals
+from tillwatch.operators.velocity import ACCOUNT_SIDE, account_entries
 from tillwatch.streaming.job import AggregateJob
-from tillwatch.streaming.state import combined, greatest, total, with_state
-
-_FOLDS = dict(zip(TOTALS, (total, total, greatest)))
+from tillwatch.streaming.state import combined
 
 
 class AccountFeatures(AggregateJob):
     """An online feature store: each sender's and receiver's velocity as of its newest payment.
 
-    An account's state is its hourly totals of the last 30 days, at most 721 of them. An older hour can never count
-    again, because the newest step only moves forward.
+    The state lists an account's hourly totals per period of 30 days, together with those of the period before. So
+    the period of its newest payment holds all that can count, and a batch never touches more than 60 days of them.
+    A late payment may also put out the features of an older period, which never replace newer ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -27,29 +26,24 @@ class AccountFeatures(AggregateJob):
             "side string, account string, last_step int, "
             "tx_count_1d bigint, tx_count_7d bigint, sum_amount_7d double, max_amount_30d double"
         )
-        super().__init__(spark, folder, ddl, keys=("side", "account"))
+        super().__init__(spark, folder, ddl, keys=ACCOUNT_SIDE)
+        self.groups = replace(self.groups, precedence=("last_step",))
 
     def prepare(self, payments: DataFrame) -> DataFrame:
         entries = account_entries(payments, "step", "amount").where(filled("account", "step")).withColumns(own_totals())
         entries = entries.withColumn("payments", F.col("payments").cast("long"))
-        hours = combined(entries, [*self.groups.keys, "step"], payments="sum", amount_sum="sum", amount_max="max")
-        state_ddl = "steps array<int>, payments array<bigint>, amount_sum array<double>, amount_max array<double>"
-        return with_state(hours, self.groups.keys, _add_hours, state_ddl, self.groups.ddl)
-
-
-def _add_hours(state: tuple | None, new_hours: Iterator[tuple]) -> tuple[tuple, list[tuple]]:
-    hours = {step: totals for step, *totals in zip(*state or ())}
-    for step, *totals in new_hours:
-        known = hours.get(step, [None] * len(totals))
-        hours[step] = [fold(*both) for fold, *both in zip(_FOLDS.values(), known, totals)]
-    last_step = max(hours)
-
-    def within(reach: int) -> dict[str, tuple]:
-        rows = ((step, *totals) for step, totals in hours.items() if last_step - step <= reach)
-        return dict(zip(("step", *TOTALS), zip(*rows)))
+        hours = combined(entries, [*ACCOUNT_SIDE, "step"], payments="sum", amount_sum="sum", amount_max="max")
+        own_period = F.floor(F.col("step") / LOOKBACK)
+        return (
+            hours.withColumn("period", F.explode(F.array(own_period, own_period + 1)))
+            .groupBy(*ACCOUNT_SIDE, "period")
+            .agg(F.max("step").alias("last_step"), F.collect_list(F.struct("step", *TOTALS)).alias("hours"))
+            .where(F.floor(F.col("last_step") / LOOKBACK) == F.col("period"))
+        )
 
-    measures = [_FOLDS[measure.total](*within(measure.reach)[measure.total]) for measure in MEASURES]
-    return tuple(map(list, within(LOOKBACK).values())), [(last_step, *measures)]
+    def apply(self, batch: DataFrame, version: int) -> None:
+        hours = batch.select(*ACCOUNT_SIDE, "last_step", F.inline("hours")).groupBy(*ACCOUNT_SIDE, "last_step")
+        super().apply(hours.agg(*named(measures_as_of(F.col("last_step")), MEASURE_NAMES)), version)
 
 
 class ReceiverInflow(AggregateJob):

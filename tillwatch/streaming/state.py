@@ -1,7 +1,6 @@
 """State per key for rules that a streaming aggregation cannot express."""
 
 from collections.abc import Callable, Iterator, Sequence
-from typing import Any
 
 import pandas as pd
 import pyarrow as pa
@@ -16,7 +15,11 @@ Update = Callable[[tuple | None, Iterator[tuple]], tuple[tuple, list[tuple]]]
 
 
 def combined(rows: DataFrame, keys: Sequence[str], **folds: str) -> DataFrame:
-    """Fold columns by ``sum`` or ``max`` per key within each task, as no aggregation may precede a state function."""
+    """Fold each micro-batch's columns by ``sum`` or ``max`` per key, keeping no state.
+
+    It stands in for an aggregation, which Spark does not allow before another stateful step. Each task folds its own
+    rows before the shuffle, so a hot key costs one row per task.
+    """
     narrow = rows.select(*keys, *folds)
 
     def fold(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
@@ -33,37 +36,23 @@ def combined(rows: DataFrame, keys: Sequence[str], **folds: str) -> DataFrame:
         if held:
             yield from fold(held)
 
-    return narrow.mapInArrow(fold_task, narrow.schema.toNullable())
+    schema = narrow.schema.toNullable()
+    return narrow.mapInArrow(fold_task, schema).repartition(*keys).mapInArrow(fold_task, schema)
 
 
 def with_state(rows: DataFrame, keys: Sequence[str], update: Update, state_ddl: str, result_ddl: str) -> DataFrame:
     """For each key that a batch touches, call ``update`` with its state and the other columns of its rows.
 
-    It returns the new state, and the rows to put out without their key. Nulls are ``None`` throughout.
+    It returns the new state, and the rows to put out without their key.
     """
     values = [name for name in rows.columns if name not in keys]
     result = StructType.fromDDL(result_ddl)
     columns = pd.Index(result.names)
 
     def apply(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        records = (row for batch in batches for row in zip(*(_with_nulls(batch[name].tolist()) for name in values)))
+        records = (row for batch in batches for row in zip(*(batch[name].tolist() for name in values)))
         updated, changes = update(state.getOption, records)
         state.update(updated)
         yield pd.DataFrame([(*key, *row) for row in changes], columns=columns, dtype=object)
 
     return rows.groupBy(*keys).applyInPandasWithState(apply, result, state_ddl, "update", GroupStateTimeout.NoTimeout)
-
-
-def total(*values: float | None) -> float | None:
-    """The sum of the values that are not null, or null if all are."""
-    known = [value for value in values if value is not None]
-    return sum(known) if known else None
-
-
-def greatest(*values: float | None) -> float | None:
-    """The greatest of the values that are not null, or null if all are."""
-    return max((value for value in values if value is not None), default=None)
-
-
-def _with_nulls(values: list[Any]) -> list[Any]:
-    return [None if pd.isna(value) else value for value in values]
