@@ -2,8 +2,8 @@
 
 A run is a Parquet table of line hashes and document counts, bucketed and sorted by the hash. A new batch is
 merge-anti-joined with the runs to shed the lines already known to be frequent, and the rest becomes a run of level 0.
-Whenever a level fills, its runs are merged into one of the next. All runs share their buckets, so no run is ever
-shuffled, and a hash is rewritten once per level.
+Whenever a level fills, its runs are merged into one of the next. All runs share their buckets, so neither step
+shuffles a run, and a hash is rewritten once per level.
 """
 
 import uuid
