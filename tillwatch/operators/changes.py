@@ -29,11 +29,6 @@ def latest_deliveries(feed: DataFrame) -> DataFrame:
     return one_per_payment(feed, F.desc("received_at"), F.desc("delivery_id"))
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """The delivery with which each payment first became known."""
-    return one_per_payment(feed, F.asc("received_at"), F.asc("delivery_id"))
-
-
 def latest_rulings(verdicts: DataFrame) -> DataFrame:
     """The last verdict that decided each payment; undecided verdicts are ignored."""
     return one_per_payment(verdicts.where(filled("isFraud")), F.desc("decided_at"), F.desc("verdict_id"))

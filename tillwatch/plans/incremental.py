@@ -20,7 +20,7 @@ from tillwatch.plans.score import gold_rows
 from tillwatch.schema import PAYMENT_COLUMNS, VELOCITY_FEATURES
 from tillwatch.sources.gold import distinct_steps, finish_replacement, read_gold, replace_steps, upsert_payments
 from tillwatch.sources.quarantine import add_to_quarantine
-from tillwatch.sources.scratch import scratch_path, stage, temporary_stages
+from tillwatch.sources.scratch import scratch_folder, stage, temporary_stages
 from tillwatch.sources.silver import DELIVERY_COLUMNS, Days, merge_into_silver, read_silver, stored_silver
 
 log = logging.getLogger(__name__)
@@ -76,12 +76,12 @@ def score_new_days(feed: DataFrame, lake: Lakehouse, model: Model) -> list[int]:
     unknown = latest_deliveries(feed).join(matching(loaded, feed.select("txn_id")), "txn_id", "anti")
     new = unknown.withColumn("day", day()).where(is_later)
 
-    folder = scratch_path(spark, "new-days")
-    new.write.partitionBy("day").parquet(folder)
-    by_day = spark.read.schema(new.schema).parquet(folder)
-    days = sorted(row.day for row in by_day.select("day").distinct().collect())
-    for number in days:
-        score_day(by_day.where(F.col("day") == number).drop("day"), number, lake, model)
+    with scratch_folder(spark, "new-days") as folder:
+        new.write.partitionBy("day").parquet(folder)
+        by_day = spark.read.schema(new.schema).parquet(folder)
+        days = sorted(row.day for row in by_day.select("day").distinct().collect())
+        for number in days:
+            score_day(by_day.where(F.col("day") == number).drop("day"), number, lake, model)
     return days
 
 

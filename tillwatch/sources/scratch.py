@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.sources import files
@@ -43,8 +44,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new path for the block, removed if the block succeeds. After a failure it stays, for the recovery to use."""
     folder = scratch_path(spark, label)
     yield folder
-    system, location = files.locate(spark, folder)
-    system.delete(location, True)
+    _remove_own(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -53,6 +53,32 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def rolling_checkpoints(spark: SparkSession) -> Iterator[Callable[[RDD], None]]:
+    """A function that caches and checkpoints the next state of a loop, which must be used before the one after it.
+
+    Only the last two states are kept, and none once the block ends.
+    """
+    shared_folder(spark)
+    kept: list[RDD] = []
+
+    def release(state: RDD) -> None:
+        if folder := state.unpersist().getCheckpointFile():
+            _remove_own(spark, folder)
+
+    def keep(state: RDD) -> None:
+        if len(kept) == 2:
+            release(kept.pop(0))
+        state.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        kept.append(state)
+
+    try:
+        yield keep
+    finally:
+        for state in kept:
+            release(state)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into Parquet, for results that are scanned several times or column by column."""
     folder = scratch_path(rows.sparkSession, "stage")
@@ -70,5 +96,9 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
     finally:
         _staged_in_block.reset(token)
         for folder in made:
-            system, location = files.locate(spark, folder)
-            system.delete(location, True)
+            _remove_own(spark, folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    system, location = files.locate(spark, folder)
+    system.delete(location, True)
