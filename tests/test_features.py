@@ -10,6 +10,7 @@ from tests import brute_force, builders
 from tests.helpers import assert_rows
 from tillwatch.operators import velocity
 from tillwatch.operators.arrival_velocity import with_arrival_velocity
+from tillwatch.operators.velocity import ledger_hours
 from tillwatch.operators.features import feature_matrix, to_silver
 from tillwatch.schema import FEATURES, VELOCITY_FEATURES
 
@@ -90,7 +91,7 @@ def test_arrival_velocity_sees_history_and_earlier_arrivals_only(spark, ledger):
     arrivals.sort(key=lambda row: (row["received_at"], row["delivery_id"]))
     found = with_arrival_velocity(
         builders.table(spark, "payment_feed", arrivals).orderBy(F.hash("txn_id")),
-        builders.table(spark, "payments", history),
+        ledger_hours(builders.table(spark, "payments", history)),
     )
     expected = [brute_force.velocity(row, history + arrivals[:place]) for place, row in enumerate(arrivals, 1)]
     assert_rows(found.select("txn_id", *VELOCITY_FEATURES), expected)
