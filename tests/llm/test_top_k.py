@@ -36,10 +36,24 @@ def test_results_are_exact_with_ties_a_crowd_and_huge_scores(spark, spread):
 @pytest.mark.parametrize("k", [2, 50])
 def test_odd_rows_have_a_defined_part(spark, k):
     sound = [(1, [0, 0]), (2, []), (3, [5]), (4, [1, -2, 3]), *[(5, [2, 2])] * 3, (6, [-1, -1]), (6, [9])]
-    table = vectors(spark, [*sound, (None, [7, 7]), (7, None), (8, [7, None]), (9, [2**40, 0])])
+    table = vectors(spark, [*sound, (None, [7, 7]), (7, None), (8, [7, None])])
     assert_rows(top_k(table, table, k, block_queries=5), brute_force(sound, sound, k))
 
 
+def test_very_long_vectors_take_part_with_exact_scores(spark):
+    queries = [(1, [3, -1]), (2, [-2, 5]), (3, [2**22, 2**22])]
+    candidates = [*queries, (4, [2**40 + 1, 0]), (5, [2**45 + 1, -(2**45)]), (6, [0, -(2**40)])]
+    assert_rows(top_k(vectors(spark, queries), vectors(spark, candidates), k=3), brute_force(queries, candidates, 3))
+
+
+@pytest.mark.parametrize("k", [1, 3, 5, 9])
+def test_scores_beyond_64_bits_become_the_nearest_that_fit(spark, k):
+    rows = [(2, [2**23]), (3, [2**60]), (4, [2**23 - 1]), (5, [0]), (6, [-(2**50)]), (7, [-(2**23)])]
+    scores = [2**63 - 1, 2**63 - 1, 2**63 - 2**40, 0, -(2**63), -(2**63)]
+    expected = [(1, rank, rank + 1, score) for rank, score in enumerate(scores[:k], 1)]
+    assert_rows(top_k(vectors(spark, [(1, [2**40])]), vectors(spark, rows), k), expected)
+
+
 def test_components_round_down_and_unusable_ones_become_null(spark):
     embedding = local_table(spark, [([0.5, -0.001, None, math.nan, -math.inf, 3e38],)], "embedding array<float>")
     assert_rows(embedding.select(quantized(F.col("embedding"), 256)), [([128, -1, None, None, None, None],)])

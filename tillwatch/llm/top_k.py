@@ -5,9 +5,10 @@ report only histograms of the scores. Their sum shows in which bin each query's
 looks at that bin alone, in finer bins. Where scores tie at the k-th place, the same refinement goes on over the ids.
 A last pass keeps the rows up to each query's cut, so no score that misses the result is ever shuffled.
 
-Rows whose id or vector is null, or whose vector holds a null or is so long that a score might overflow, take no part.
-A shorter vector counts as padded with zeros. Every row counts, even if its id repeats, but no row is a candidate for
-a query of the same id. Other columns are not read. Without queries or candidates the result is empty.
+Rows whose id or vector is null, or whose vector holds a null, take no part. A score that does not fit 64 bits becomes
+the nearest one that does. A shorter vector counts as padded with zeros. Every row counts, even if its id repeats, but
+no row is a candidate for a query of the same id. Other columns are not read. Without queries or candidates the result
+is empty.
 """
 
 from collections.abc import Iterator
@@ -34,6 +35,7 @@ BLOCK_COMPONENTS = 2**22
 BIN_BITS = 10
 TILE_SCORES = 2**20
 
+_SCORE_RANGE = np.iinfo(np.int64)
 _RESULT_DDL = "query_id bigint, rank int, vec_id bigint, score bigint"
 
 
@@ -87,7 +89,8 @@ class _Block:
 
     @classmethod
     def of(cls, queries: pa.Table, dimensions: int, longest_candidate: float, least_id: int) -> "_Block":
-        ceiling = (queries["norm"].to_numpy() * longest_candidate * (1 + 1e-9)).astype(np.int64) + 1
+        bounds = queries["norm"].to_numpy() * longest_candidate * (1 + 1e-9)
+        ceiling = np.array([min(int(bound) + 1, _SCORE_RANGE.max) for bound in bounds], np.int64)
         # Doubles are much faster to multiply, and exact while no sum can pass 2**53.
         kind = np.float64 if ceiling.max() < 2**53 else np.int64
         vectors = _matrix(queries["vector"].combine_chunks(), dimensions, kind)
@@ -101,7 +104,7 @@ class _Block:
             for first in range(0, len(batch), step):
                 rows = batch.slice(first, step)
                 ids = rows["vec_id"].to_numpy()
-                scores = (vectors @ _matrix(rows["vector"], dimensions, vectors.dtype).T).astype(np.int64)
+                scores = _inner_products(vectors, _matrix(rows["vector"], dimensions, vectors.dtype))
                 shortfall = (self.ceiling[which, None] - scores).view(np.uint64)
                 yield shortfall, (ids - self.least_id).view(np.uint64), self.ids[which, None] != ids
 
@@ -188,7 +191,17 @@ def _rows_within(cuts: _Cuts, block: Broadcast, candidates: DataFrame, k: int) -
 def _usable(rows: DataFrame) -> DataFrame:
     vectors = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2)))
-    return vectors.withColumn("norm", norm).where(F.isnotnull("vec_id") & (F.col("norm") < 2.0**31))
+    return vectors.withColumn("norm", norm).dropna(subset=["vec_id", "norm"])
+
+
+def _inner_products(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    scores = queries @ candidates.T
+    if scores.dtype == np.float64:
+        return scores.astype(np.int64)
+    # Integer sums wrap around, so one that does not fit is off by a multiple of 2**64, which even doubles show.
+    rough = queries.astype(np.float64) @ candidates.T.astype(np.float64)
+    nearest = np.where(rough > 0, _SCORE_RANGE.max, _SCORE_RANGE.min)
+    return np.where(np.abs(rough - scores) > 2.0**63, nearest, scores)
 
 
 def _matrix(vectors: pa.ListArray, dimensions: int, kind: np.dtype) -> np.ndarray:
