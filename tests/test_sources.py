@@ -14,7 +14,8 @@ from tests.helpers import assert_rows, plan_of
 from tillwatch.functions.cells import typed_cell
 from tillwatch.schema import PAYMENT_SCHEMA
 from tillwatch.session import preferring
-from tillwatch.sources import csv_export, gold, scratch
+from tillwatch.sources import csv_export, files, gold, scratch
+from tillwatch.sources.quarantine import add_to_quarantine
 from tillwatch.sources.tables import local_table
 from tillwatch.sources.versioned import DELETED, AppendTable, KeyedTable
 
@@ -217,3 +218,21 @@ def test_temporary_stages_removes_only_what_the_block_staged(spark):
         made = [Path(urlparse(name).path) for name in scratch.stage(kept).inputFiles()]
         assert made and all(path.exists() for path in made)
     assert not any(path.exists() for path in made) and kept.count() == 3
+
+
+def test_a_folder_is_listed_whatever_its_names_hold(spark, tmp_path):
+    assert files.child_names(spark, str(tmp_path)) == files.child_names(spark, str(tmp_path / "missing")) == []
+    names = ["step=-1", "_SUCCESS", "a, b", "100%", "a%20b", "#1?", "two\nlines\n"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert files.child_names(spark, str(tmp_path)) == sorted(names)
+
+
+def test_a_run_without_bad_messages_adds_no_file_to_the_quarantine(spark, tmp_path):
+    folder = tmp_path / "quarantine"
+    add_to_quarantine(local_table(spark, [(1, "bad")], PAIR_DDL), str(folder), "key")
+    before = set(folder.iterdir())
+    add_to_quarantine(local_table(spark, [], PAIR_DDL), str(folder), "key")
+    assert set(folder.iterdir()) == before
+    add_to_quarantine(local_table(spark, [(1, "bad"), (2, "worse")], PAIR_DDL), str(folder), "key")
+    assert_rows(spark.read.parquet(str(folder)), [(1, "bad"), (2, "worse")])

@@ -7,6 +7,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Hadoop collapses repeated slashes, so no path holds this.
+_BETWEEN_PATHS = "\n///\n"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds a path, and the path as that file system takes it."""
@@ -41,7 +44,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     system, location = locate(spark, path)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Gold has a folder per hour, so the paths cross from the JVM as one string instead of one call at a time.
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(children).mkString(_BETWEEN_PATHS)
+    return sorted(child.rpartition("/")[2] for child in joined.split(_BETWEEN_PATHS) if child)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -11,5 +11,8 @@ def add_to_quarantine(messages: DataFrame, path: str, key: str) -> None:
     spark = messages.sparkSession
     fresh = messages.distinct()
     if files.exists(spark, path):
+        # Appending no rows would still leave one more file for every later run to open.
+        if messages.isEmpty():
+            return
         fresh = not_in(fresh, spark.read.schema(messages.schema).parquet(path), key)
     fresh.select(messages.columns).write.mode("append").parquet(path)
