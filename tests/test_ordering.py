@@ -106,3 +106,16 @@ def test_many_crowded_values_make_no_more_slices_than_the_rows_need(spark):
     sliced = sorted(skew.with_slices(crowded, order()).collect())
     numbers = [row[skew.SLICE] for row in sliced]
     assert numbers == sorted(numbers) and skew.MIN_ORDER_SLICES / 2 < len(set(numbers)) < 2 * skew.MIN_ORDER_SLICES
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_join_behind_a_bloom_filter_gives_the_rows_of_a_plain_join(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
+    stored = local_table(spark, [(key, 1) for key in (*range(-300, 300), 0, None, 2**62)], "id bigint, own int")
+    few = local_table(spark, [(key, 2) for key in (*range(-700, 700, 7), 7, None)], "id int, other int")
+    for how in ("inner", "left"):
+        found = joins.join_few(stored, few, "id", how)
+        assert "bit_or" in plan_of(found)
+        assert_rows(found, stored.join(few, "id", how).collect())
+    assert_rows(joins.without_few(stored, few, "id"), stored.join(few, "id", "anti").collect())

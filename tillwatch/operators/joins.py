@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial, reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ from tillwatch.operators.spans import Span
 
 MAX_BROADCAST_ROWS = 100_000
 
+# A Bloom filter of this many keys per 64-bit word lets a few percent of all other keys through. Beyond the greatest
+# number of words that is broadcast it lets more through, which costs time but never changes a result.
+FILTER_KEYS_PER_WORD = 8
+MAX_FILTER_WORDS = 2_000_000
+
 
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null keys match each other. The key columns of ``rows`` are kept."""
@@ -51,6 +57,32 @@ def not_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return rows.join(matching(stored.select(key), rows.select(key)), key, "anti")
 
 
+def join_few(stored: DataFrame, few: DataFrame, key: str, how: Literal["inner", "left"]) -> DataFrame:
+    """Join a large table to rows that match only a part of it, without shuffling the rest. Both are read twice.
+
+    Where ``few`` are too many to broadcast, a Bloom filter of their whole-number ``key`` is broadcast instead.
+    """
+    count = few.count()
+    if count <= MAX_BROADCAST_ROWS:
+        return stored.join(few, key, how)
+    hashed, words = f"xxhash64(bigint(`{key}`))", min(count // FILTER_KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    word = F.expr(f"pmod(shiftright({hashed}, 24), {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in range(0, 24, 6)))
+    bloom = few.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tested = stored.withColumn("_word", word).join(F.broadcast(bloom), "_word", "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    candidates, others = (tested.where(side).drop("_word", "_bits") for side in (may_match, ~may_match))
+    joined = candidates.join(few, key, how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
+
+
+def without_few(stored: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose ``key`` is not in ``few``, found as in ``join_few``."""
+    # Spark would move an anti-join ahead of the filter, and so shuffle every row.
+    marked = join_few(stored, few.select(key, F.lit(True).alias("_found")), key, "left")
+    return marked.where(F.isnull("_found")).select(stored.columns)
+
+
 def side_by_side(*tables: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Merge tables that have at most one row per group, or just one row, into one with the columns of all."""
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

@@ -14,14 +14,14 @@ from tillwatch.functions.velocity import LOOKBACK
 from tillwatch.models.loading import Model
 from tillwatch.operators.changes import arrival, latest_deliveries, reached_by, velocity_changes
 from tillwatch.operators.features import to_silver
-from tillwatch.operators.joins import matching
+from tillwatch.operators.joins import join_few, matching, without_few
 from tillwatch.plans.lakehouse import Lakehouse
 from tillwatch.plans.score import gold_rows
-from tillwatch.schema import PAYMENT_COLUMNS, VELOCITY_FEATURES
+from tillwatch.schema import PAYMENT_COLUMNS, SIDES, VELOCITY_FEATURES
 from tillwatch.sources.gold import distinct_steps, finish_replacement, read_gold, replace_steps, upsert_payments
 from tillwatch.sources.quarantine import add_to_quarantine
 from tillwatch.sources.scratch import scratch_folder, stage, temporary_stages
-from tillwatch.sources.silver import DELIVERY_COLUMNS, Days, merge_into_silver, read_silver, stored_silver
+from tillwatch.sources.silver import DELIVERY_COLUMNS, merge_into_silver, read_silver, stored_silver
 
 log = logging.getLogger(__name__)
 
@@ -96,18 +96,20 @@ def apply_corrections(feed: DataFrame, lake: Lakehouse, model: Model) -> DataFra
     finish_replacement(spark, lake.gold)
     changes, replaced = _pending_changes(feed, lake)
     corrected, former_steps = changes.drop(*DELIVERY_COLUMNS), distinct_steps(replaced)
+    changed_ids = changes.select("txn_id")
 
-    def unchanged(days: Days) -> DataFrame:
-        return read_silver(spark, lake.silver, days).join(changes, "txn_id", "anti")
-
-    former = read_silver(spark, lake.silver, days_around(former_steps)).join(changes, "txn_id", "semi")
+    former = join_few(read_silver(spark, lake.silver, days_around(former_steps)), changed_ids, "txn_id", "inner")
     moves = stage(velocity_changes(former, corrected))
-    neighbours = reached_by(unchanged(days_around(distinct_steps(moves), ahead=LOOKBACK)), moves)
+    later = read_silver(spark, lake.silver, days_around(distinct_steps(moves), ahead=LOOKBACK))
+    reached = reached_by(later.select("txn_id", "step", *SIDES.values()), moves).select("txn_id")
+    neighbours = join_few(later, stage(reached.join(changed_ids, "txn_id", "anti").distinct()), "txn_id", "inner")
     affected = stage(neighbours.unionByName(corrected))
     steps = distinct_steps(affected)
-    fresh = gold_rows(affected, lake, model, ledger=unchanged(days_around(steps, back=LOOKBACK)).unionByName(corrected))
+    unchanged = without_few(read_silver(spark, lake.silver, days_around(steps, back=LOOKBACK)), changed_ids, "txn_id")
+    fresh = gold_rows(affected, lake, model, ledger=unchanged.unionByName(corrected))
 
-    stored = read_gold(spark, lake.gold, steps | former_steps).select("txn_id", _outcome().alias("before"))
+    outcomes = read_gold(spark, lake.gold, steps | former_steps).select("txn_id", _outcome().alias("before"))
+    stored = join_few(outcomes, affected.select("txn_id").distinct(), "txn_id", "inner")
     named = changes.select("txn_id", F.lit(True).alias("named"))
     rescored = stage(fresh.join(stored, "txn_id", "left").join(named, "txn_id", "left"))
     differing = rescored.where(F.col("named") | ~_outcome().eqNullSafe(F.col("before")))

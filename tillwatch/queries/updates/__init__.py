@@ -7,6 +7,7 @@ from tillwatch.functions.payments import filled, is_alert
 from tillwatch.models.registry import Registry
 from tillwatch.models.trees import CURRENT
 from tillwatch.operators.features import to_silver
+from tillwatch.operators.joins import join_few
 from tillwatch.plans import incremental
 from tillwatch.plans.rollout import roll_out
 from tillwatch.plans.score import score_to_gold
@@ -50,7 +51,7 @@ def rescore_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     score_to_gold(spark, lake)
     feed = read_table(spark, data_dir, "payment_feed")
     rescored = incremental.apply_corrections(feed, lake, inputs.model(spark, data_dir))
-    gold = read_gold(spark, lake.gold).join(rescored.withColumnRenamed("score", "new_score"), "txn_id", "left")
+    gold = join_few(read_gold(spark, lake.gold), rescored.withColumnRenamed("score", "new_score"), "txn_id", "left")
     previous = F.when(filled("new_score"), F.col("previous_score")).otherwise(F.col("score"))
     return gold.select("txn_id", "step", *VELOCITY_FEATURES, previous.alias("previous_score"), "score")
 

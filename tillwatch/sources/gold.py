@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.periods import DAY, Steps, in_steps, steps_of_day
+from tillwatch.operators.joins import without_few
 from tillwatch.schema import require_columns
 from tillwatch.sources import files
 from tillwatch.sources.scratch import scratch_folder
@@ -142,7 +143,7 @@ def _update(spark: SparkSession, path: str, schema: StructType, copy_path: str,
     """Write the copied rows in place of the stored ``steps``, or with ``merge`` on top of them. It can be repeated."""
     rows = spark.read.schema(schema).parquet(copy_path)
     if merge and steps:
-        others = _read_partitions(spark, path, schema, steps).join(rows.select("txn_id"), "txn_id", "anti")
+        others = without_few(_read_partitions(spark, path, schema, steps), rows, "txn_id")
         rows = others.unionByName(rows, allowMissingColumns=True)
     emptied = set(steps) - distinct_steps(spark.read.schema(schema).parquet(copy_path)) if steps else set()
     if emptied and merge:
