@@ -126,3 +126,17 @@ def test_files_that_land_during_a_stop_are_appended_once_however_old_or_odd(spar
         silver = ingest.catch_up_layers(spark, str(landing), lake.bronze, lake.silver, str(tmp_path / "checkpoints"))
     assert_rows(silver.select("step", "is_renewal"), [(1, 1), (2, 1), (None, None), (3, 1)])
     assert spark.read.parquet(lake.bronze).count() == 4
+
+
+def test_the_ids_of_the_history_stay_off_the_heap_in_a_plain_session(spark, model, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    own = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    try:
+        job = scoring.ArrivalScores(spark, str(tmp_path), builders.payments(spark, {}), model)
+        scores = job.replay([builders.feed(spark, {"delivery_id": 1, "txn_id": 1}, {"delivery_id": 2, "txn_id": 99})])
+        assert spark.conf.get(setting, None) is None
+    finally:
+        spark.conf.set(setting, own)
+    assert_rows(scores.select("txn_id", "tx_count_orig_1d"), [(99, 2)])
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()

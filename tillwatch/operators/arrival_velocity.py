@@ -21,7 +21,7 @@ from tillwatch.functions.velocity import (
     own_totals,
     trailing_measures,
 )
-from tillwatch.operators.joins import null_safe_join
+from tillwatch.operators.joins import broadcast_if_small, null_safe_join
 from tillwatch.operators.skew import SLICE, with_slices
 from tillwatch.operators.spans import Span
 from tillwatch.operators.velocity import ACCOUNT_SIDE, account_entries, hourly_totals
@@ -44,6 +44,7 @@ def with_arrival_velocity(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     timed = arrivals.withColumn("arrived", F.unix_micros("received_at"))
     entries = account_entries(timed, "txn_id", "arrived", "delivery_id", "step", "amount")
     sliced = stage(with_slices(entries, [F.col("arrived"), F.col("delivery_id")], ACCOUNT_SIDE))
+    whole, cut = sliced.where(F.col(SLICE) == 0), sliced.where(F.col(SLICE) > 0)
 
     # What was known before the slice has no arrival time and so sorts first.
     so_far = (
@@ -54,7 +55,8 @@ def with_arrival_velocity(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     of_each_side = [F.max(F.when(F.col("side") == side, F.col(name))) for side in SIDES for name in MEASURE_NAMES]
     features = (
         _shares_within_slice(sliced)
-        .unionByName(_known_before_slice(sliced, in_reach), allowMissingColumns=True)
+        .unionByName(_known_from_history(whole, in_reach), allowMissingColumns=True)
+        .unionByName(_known_before_slice(cut, in_reach), allowMissingColumns=True)
         .withColumns({measure.name: measure.fold(measure.name).over(so_far) for measure in MEASURES})
         .where(filled("txn_id"))
         .groupBy("txn_id")
@@ -85,18 +87,41 @@ def _shares_within_slice(sliced: DataFrame) -> DataFrame:
     )
 
 
+def _known_from_history(whole: DataFrame, history: DataFrame) -> DataFrame:
+    """For each ``hour`` of the accounts that have just one slice, the measures over the history.
+
+    All steps group by one key that is never null, so the history is shuffled once. It is summed only for the hours
+    in which its account has an arrival, and in the order of its steps, so that sums round as in a trailing window.
+    """
+    key = F.concat_ws(":", *ACCOUNT_SIDE)
+    asked = whole.groupBy(key.alias("key"), *_ACCOUNT_SLICE).agg(F.collect_set("step").alias("hours"))
+    parts = history.select(key.alias("key"), "step", *TOTALS).join(asked, "key", "semi")
+    past_hours = parts.groupBy("key", "step").agg(*merged_totals())
+    age = F.coalesce(F.col("hour") - long_step(), F.lit(0))
+    measures = [measure.fold(F.when(age <= measure.reach, F.col(measure.total))) for measure in MEASURES]
+    return (
+        past_hours.join(asked.hint("merge"), "key")
+        .sortWithinPartitions("step")
+        .withColumn("hour", F.explode_outer(F.when(filled("step"), F.col("hours"))))
+        .where(F.isnull("step") | (filled("hour") & age.between(0, LOOKBACK)))
+        .groupBy("key", *_ACCOUNT_SLICE, "hour")
+        .agg(*named(measures, MEASURE_NAMES))
+        .drop("key")
+    )
+
+
 def _known_before_slice(sliced: DataFrame, history: DataFrame) -> DataFrame:
     """For each ``hour`` of each slice, the measures over the history and the account's earlier slices."""
     slice_hours = hourly_totals(sliced, _ACCOUNT_SLICE)
     slices = sliced.groupBy(*ACCOUNT_SIDE).agg(F.collect_set(SLICE).alias("slices"))
-    past_hours = history.groupBy(*ACCOUNT_SIDE, "step").agg(*merged_totals())
+    own_history = null_safe_join(history, broadcast_if_small(slices.select(*ACCOUNT_SIDE)), ACCOUNT_SIDE, "semi")
+    past_hours = own_history.groupBy(*ACCOUNT_SIDE, "step").agg(*merged_totals())
 
     # An hour's totals hold from the slice after the one that changed them through the next one that does.
     changes = Window.partitionBy(*ACCOUNT_SIDE, "step").orderBy(SLICE)
     holds_for = F.filter("slices", lambda n: (n > F.col(SLICE)) & (n <= F.coalesce(F.col("next_change"), n)))
     after_each_change = (
-        null_safe_join(past_hours, slices, ACCOUNT_SIDE, "semi")
-        .withColumn(SLICE, F.lit(_HISTORY_SLICE))
+        past_hours.withColumn(SLICE, F.lit(_HISTORY_SLICE))
         .unionByName(slice_hours)
         .withColumns({total: fold(total).over(changes) for total, fold in TOTALS.items()})
         .withColumn("next_change", F.lead(SLICE).over(changes))

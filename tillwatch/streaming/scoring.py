@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.payments import filled, row_features
 from tillwatch.functions.periods import is_one_of
@@ -11,6 +12,7 @@ from tillwatch.operators.arrival_velocity import with_arrival_velocity
 from tillwatch.operators.features import to_silver
 from tillwatch.operators.velocity import ledger_hours
 from tillwatch.schema import PAYMENT_COLUMNS, VELOCITY_FEATURES
+from tillwatch.session import STATE_ON_DISK, STATE_STORE, preferring
 from tillwatch.sources import files
 from tillwatch.sources.scratch import stage
 from tillwatch.sources.versioned import AppendTable
@@ -45,6 +47,11 @@ class ArrivalScores(StreamJob):
         self.scores = AppendTable(spark, f"{folder}/scores", _SCORES_DDL)
         self.hours = AppendTable(spark, f"{folder}/hours-{buckets}", _HOURS_DDL, partition_by=("month", "bucket"))
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        # The state has a row for every payment of the history, and Spark's default store keeps them all on the heap.
+        with preferring(self.spark, STATE_STORE, STATE_ON_DISK):
+            return super().start(*streams, every=every)
+
     def prepare(self, feed: DataFrame) -> DataFrame:
         known_ids = f"{self.folder}/history"
         if not files.exists(self.spark, f"{known_ids}/_SUCCESS"):
